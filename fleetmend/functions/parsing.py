@@ -2,10 +2,9 @@
 
 Spark's casts alone are too lenient: they take ``2024-03`` for a date and ``NaN``, ``1f`` or
 ``0x1p3`` for numbers. So every cast is guarded by the shape that the text must have.
+Each function takes the name of a text column.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,32 +18,32 @@ REGISTRATION_LENGTH = 6
 EXTENSION_LENGTH = 4
 
 
-def leading_day(text: Column) -> Column:
+def leading_day(text: str) -> Column:
     """The real yyyy-mm-dd date that starts the text, if nothing, a space or ``T`` follows it."""
-    return F.when(text.rlike(_LEADING_DAY), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_LEADING_DAY}', try_cast({text} AS date), NULL)")
 
 
-def request_day(text: Column) -> Column:
+def request_day(text: str) -> Column:
     """The real year-month-day date that is the whole text; leading zeros may be left out."""
-    return F.when(text.rlike(_REQUEST_DAY), text.try_cast("date"))
+    return F.expr(f"if({text} RLIKE r'{_REQUEST_DAY}', try_cast({text} AS date), NULL)")
 
 
-def finite_number(text: Column) -> Column:
+def finite_number(text: str) -> Column:
     """The text as a finite decimal number; sign, point, exponent and outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    number = f"try_cast({text} AS double)"
+    return F.expr(f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def aircraft_of_file(file_name: Column) -> Column:
+def aircraft_of_file(file_name: str) -> Column:
     """The registration in a sensor file's name: what stands just before the extension."""
-    stem = F.left(file_name, F.length(file_name) - EXTENSION_LENGTH)
-    return F.substring(stem, -REGISTRATION_LENGTH, REGISTRATION_LENGTH)
+    stem = f"left({file_name}, length({file_name}) - {EXTENSION_LENGTH})"
+    return F.expr(f"substring({stem}, -{REGISTRATION_LENGTH})")
 
 
-def semicolon_fields(line: Column) -> Column:
+def semicolon_fields(line: str) -> Column:
     """The fields of a semicolon-separated line, without the double quotes that enclose them."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1"))
-    return F.split(unquoted.otherwise(line), ";")
+    unquoted = f"regexp_replace({line}, r'{_QUOTED_FIELD}', '$1')"
+    return F.expr(f"""split(if(contains({line}, '"'), {unquoted}, {line}), ';')""")
 
 
 def parsed_once(**columns: Column) -> Column:

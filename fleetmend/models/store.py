@@ -1,12 +1,14 @@
 """Saved trees: loading them from a table of nodes, and a store that adds new ones safely."""
 
-from dataclasses import dataclass, replace
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.models.tree import Node, Tree
+from fleetmend.columns import FEATURES
+from fleetmend.models.tree import ROOT, Node, Tree
 from fleetmend.sources.merged_table import MergedTable
 from fleetmend.sources.readers import MissingInputError, select_required
 from fleetmend.sources.schemas import SCHEMAS
@@ -72,22 +74,57 @@ class ModelStore:
         return table
 
 
+@dataclass(frozen=True)
+class MllibTree:
+    """A saved MLlib ``DecisionTreeClassificationModel`` as a ``model_nodes`` source.
+
+    It must have been fitted on the four features in their usual order, with class 1 meaning
+    maintenance. Such a tree knows categories only by code: ``categories`` gives a feature's
+    values in the order of their codes. Without it, the codes are taken to be the values.
+    """
+
+    path: str
+    categories: Mapping[str, Sequence[float]] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The tree's nodes, as model 1."""
+        rows = spark.read.parquet(f"{self.path}/data").limit(MAX_NODES_PER_TREE + 1).collect()
+        _check_size(rows, MAX_NODES_PER_TREE)
+        tree = Tree.of(self._nodes_below({row.id: row for row in rows}, 0, ROOT))
+        return tree.to_table(spark).selectExpr("1L AS model_id", "*")
+
+    def _nodes_below(self, saved: Mapping[int, Row], saved_id: int, node_no: int) -> Iterator[Node]:
+        row = saved[saved_id]
+        node = Node(node_no, round(row.impurityStats[0]), round(sum(row.impurityStats[1:])))
+        if row.leftChild < 0:
+            yield node
+            return
+        feature, test = FEATURES[row.split.featureIndex], row.split.leftCategoriesOrThreshold
+        if row.split.numCategories < 0:
+            yield replace(node, feature=feature, threshold=test[0])
+        else:
+            values = self.categories.get(feature, range(row.split.numCategories))
+            yield replace(node, feature=feature, categories=[values[int(code)] for code in test])
+        yield from self._nodes_below(saved, row.leftChild, 2 * node_no)
+        yield from self._nodes_below(saved, row.rightChild, 2 * node_no + 1)
+
+
 def _node_columns(nodes: DataFrame) -> DataFrame:
     optional = ["categories"] if "categories" in nodes.columns else []
     return select_required(nodes, "model_nodes", [*SCHEMAS["model_nodes"], *optional])
 
 
-def _trees(rows: list[Row], max_nodes: int) -> list[Tree]:
+def _check_size(rows: list[Row], max_nodes: int) -> None:
     if not rows:
         raise MissingInputError("there is no saved model: model_nodes is empty")
     if len(rows) > max_nodes:
         raise ValueError(f"cannot load more than {max_nodes} tree nodes at once")
-    trees = []
-    for model_id, model_rows in groupby(sorted(rows, key=_model_id), key=_model_id):
-        fields = ({k: v for k, v in row.asDict().items() if k != "model_id"} for row in model_rows)
-        trees.append(Tree.of((Node(**node) for node in fields), model_id))
-    return trees
 
 
-def _model_id(row: Row) -> int:
-    return row.model_id
+def _trees(rows: list[Row], max_nodes: int) -> list[Tree]:
+    _check_size(rows, max_nodes)
+    models = defaultdict(list)
+    for row in rows:
+        node = row.asDict()
+        models[node.pop("model_id")].append(Node(**node))
+    return [Tree.of(models[model_id], model_id) for model_id in sorted(models)]

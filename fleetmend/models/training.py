@@ -6,8 +6,6 @@ The tree is the same, but the rows are only scanned, never cached or visited onc
 the fit works on at most 2 * 32^4 cells however many rows there are.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -65,7 +63,8 @@ class TrainingSet:
 
     def _nodes_below(self, fitted, node_no: int, features: Sequence[str]) -> Iterator[Node]:
         """An MLlib node and its descendants, with their tests turned back into raw values."""
-        weight, positives = (max(0, int(x + 0.5)) for x in fitted.impurityStats().stats()[:2])
+        weight = round(fitted.impurityStats().count())
+        positives = min(max(round(weight * fitted.prediction()), 0), weight)
         counts = {"node_no": node_no, "negatives": weight - positives, "positives": positives}
         if not fitted.numDescendants():
             yield Node(**counts)

@@ -23,7 +23,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     The reason names the first field that could not be read.
     """
     label = F.expr(f"CASE raw.{LABEL} WHEN '0' THEN 0 WHEN '1' THEN 1 END")
-    numbers = {feature: finite_number(F.col(f"raw.{feature}")) for feature in FEATURES}
+    numbers = {feature: finite_number(f"raw.{feature}") for feature in FEATURES}
     as_text = (F.col(column).cast("string").alias(column) for column in EXPORT_COLUMNS)
     cases = " ".join(f"WHEN {column} IS NULL THEN 'bad_{column}'" for column in EXPORT_COLUMNS)
     return (

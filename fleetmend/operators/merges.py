@@ -4,6 +4,8 @@ Each reads only its batch and the partitions that the batch touches, and has no
 table already has a batch of that name.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def period(column: str = "timeid") -> Column:
     return F.trunc(day_of(column), PERIOD)
 
 
+def around_periods(periods: Collection[str]) -> Column:
+    """A filter on ``timeid`` that keeps at least these partitions and can reach the source."""
+    spans = [f"timeid BETWEEN date'{start}' AND add_months(date'{start}', 1)" for start in periods]
+    return F.expr(" OR ".join(spans) or "false")
+
+
 def periods_in(rows: DataFrame, *columns: str) -> set[str]:
     """The partitions that the columns' values fall in; the calendar bounds their number."""
     found = rows.select(F.explode(F.array(*map(period, columns))).alias("period"))

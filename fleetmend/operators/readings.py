@@ -4,7 +4,7 @@ Readings are by far the largest table. Everything here aggregates them before th
 aircraft that sends a large share of them costs no more than the others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY
@@ -20,12 +20,8 @@ _PERCENTILE_ACCURACY = 500
 
 def typed_readings(lines: DataFrame) -> DataFrame:
     """Add ``timeid`` from ``date_text`` and ``reading`` from ``value_text``, null if unreadable."""
-    return lines.select(
-        "*",
-        parsed_once(
-            timeid=leading_day(F.col("date_text")), reading=finite_number(F.col("value_text"))
-        ),
-    )
+    typed = parsed_once(timeid=leading_day("date_text"), reading=finite_number("value_text"))
+    return lines.select("*", typed)
 
 
 def daily_totals(readings: DataFrame, *also_by: str) -> DataFrame:
@@ -101,12 +97,12 @@ def flight_summaries(readings: DataFrame) -> DataFrame:
 def fleet_activity(lines: DataFrame) -> DataFrame:
     """Lines per day, with estimates of the distinct aircraft and flights behind them."""
 
-    def distinct(column: str):
+    def distinct(column: str) -> Column:
         sketch = F.theta_sketch_agg(F.xxhash64(column), _SKETCH_SIZE_LOG2)
         return F.theta_sketch_estimate(sketch)
 
     return (
-        lines.select("aircraftid", "file_id", parsed_once(timeid=leading_day(F.col("date_text"))))
+        lines.select("aircraftid", "file_id", parsed_once(timeid=leading_day("date_text")))
         .where("timeid IS NOT NULL")
         .groupBy("timeid")
         .agg(

@@ -38,7 +38,7 @@ MAX_BROADCAST_AIRCRAFT = 1_000_000
 
 def typed_requests(requests: DataFrame) -> DataFrame:
     """Add ``timeid``, the day that ``day_text`` asks for, or null if it is not a real date."""
-    return requests.select("*", parsed_once(timeid=request_day(F.col("day_text"))))
+    return requests.select("*", parsed_once(timeid=request_day("day_text")))
 
 
 def narrowed_to(
@@ -56,7 +56,7 @@ def narrowed_to(
         F.min("timeid").cast("string"),
         F.max("timeid").cast("string"),
     ).first()
-    files_aircraft = aircraft_of_file(F.col("file_name"))
+    files_aircraft = aircraft_of_file("file_name")
     if estimate <= MAX_LISTED_AIRCRAFT:
         listed = [row.aircraftid for row in aircraft.distinct().collect()]
         files = files.where(files_aircraft.isin(listed))

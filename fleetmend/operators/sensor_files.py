@@ -15,6 +15,7 @@ from fleetmend.operators.readings import typed_readings
 
 READINGS_SCHEMA = "file_name string, aircraftid string, timeid date, reading double"
 
+_FIRST_FILLED_LINE = r"(?dm)^ *+[^ \n].*"
 _READABLE = "date_at IS NOT NULL AND value_at IS NOT NULL"
 _DATA_LINE = "line_no > 0 AND trim(line) != ''"
 
@@ -74,18 +75,16 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the aircraft, the first line that is not blank, and where it names date and value."""
-    text = F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
-    first_line = F.regexp_extract("text", r"(?dm)^ *+[^ \n].*", 0)
-    folded = F.translate("first_line", ascii_uppercase, ascii_lowercase)
     return (
-        files.withColumn("text", text)
-        .withColumn("first_line", first_line)
-        .withColumn("names", semicolon_fields(folded))
+        files.withColumn("text", F.replace("file_text", F.lit("\r\n"), F.lit("\n")))
+        .withColumn("first_line", F.regexp_extract("text", _FIRST_FILLED_LINE, 0))
+        .withColumn("folded", F.translate("first_line", ascii_uppercase, ascii_lowercase))
+        .withColumn("names", semicolon_fields("folded"))
         .select(
             *files.columns,
             "text",
             parsed_once(
-                aircraftid=aircraft_of_file(F.col("file_name")),
+                aircraftid=aircraft_of_file("file_name"),
                 header_line=F.expr("nullif(first_line, '')"),
                 date_at=_only_position("date"),
                 value_at=_only_position("value"),
@@ -96,8 +95,8 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _only_position(name: str) -> Column:
     """The index of a name in the header, if it stands there exactly once."""
-    occurrences = F.size("names") - F.size(F.array_remove("names", name))
-    return F.when(occurrences == 1, F.array_position("names", name).cast("int") - 1)
+    occurrences = f"size(names) - size(array_remove(names, '{name}'))"
+    return F.expr(f"if({occurrences} = 1, int(array_position(names, '{name}')) - 1, NULL)")
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
@@ -105,6 +104,6 @@ def _with_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.ltrim("text", F.lit(" \n")), "\n")
     return (
         files.select("*", F.posexplode_outer(lines).alias("line_no", "line"))
-        .withColumn("fields", semicolon_fields(F.col("line")))
+        .withColumn("fields", semicolon_fields("line"))
         .selectExpr("*", "get(fields, date_at) AS date_text", "get(fields, value_at) AS value_text")
     )

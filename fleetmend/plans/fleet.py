@@ -18,18 +18,19 @@ from fleetmend.operators.history import usable_rows
 from fleetmend.operators.interruptions import LOG_COLUMNS, unscheduled
 from fleetmend.operators.matrix import training_matrix
 from fleetmend.operators.readings import daily_means, typed_readings
-from fleetmend.operators.sensor_files import file_lines
+from fleetmend.operators.requests import known_days, narrowed_to
+from fleetmend.operators.sensor_files import file_lines, file_readings
 from fleetmend.operators.utilization import typed_utilization
 from fleetmend.sources.readers import MissingInputError, Source, select_required, tables_in
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 
-Data = str | PathLike | Mapping[str, Source]
+Data = str | PathLike | Mapping[str, Source | DataFrame]
 
 LINE_COLUMNS = ["aircraftid", "date_text", "value_text"]
 REQUEST_COLUMNS = ["request_id", "aircraftid", "day_text"]
 
 
-def sources_of(data: Data) -> Mapping[str, Source]:
+def sources_of(data: Data) -> Mapping[str, Source | DataFrame]:
     """The source of each input table."""
     return data if isinstance(data, Mapping) else tables_in(str(data))
 
@@ -54,7 +55,7 @@ class Fleet:
         view._since, view._before = since, before
         return view
 
-    def source(self, name: str) -> Source:
+    def source(self, name: str) -> Source | DataFrame:
         """Where a table comes from."""
         if name not in self._sources:
             raise MissingInputError(f"no source was given for {name}")
@@ -104,6 +105,11 @@ class Fleet:
         """The requests, as they were typed."""
         return self.table("prediction_requests", *REQUEST_COLUMNS, *extra)
 
+    def days_for(self, requests: DataFrame) -> DataFrame:
+        """The run-time features of at least the aircraft-days that typed requests ask for."""
+        files, kpis = narrowed_to(requests, self.sensor_files(), self.utilization("record_id"))
+        return known_days(file_readings(files), kpis)
+
     def history_lines(self) -> DataFrame:
         """The exported matrix as text. Lines without an id are numbered by their position."""
         if "line_id" in self._open("history_matrix").columns:
@@ -125,5 +131,7 @@ class Fleet:
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.source(name).read(self.spark)
+            source = self.source(name)
+            is_read = isinstance(source, DataFrame)
+            self._opened[name] = source if is_read else source.read(self.spark)
         return self._opened[name]

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES
 from fleetmend.operators import alerts, requests
 from fleetmend.operators.matrix import scorable_days
-from fleetmend.operators.sensor_files import file_readings
 from fleetmend.operators.utilization import newest_kpis
 from fleetmend.plans.fleet import Data, Fleet
 from fleetmend.sources.scratch import output_folder
@@ -81,8 +80,7 @@ def warning_lead_times(spark: SparkSession, data: Data) -> DataFrame:
 
 def _requests_with_features(fleet: Fleet, *extra: str) -> DataFrame:
     asked = requests.typed_requests(fleet.requests(*extra))
-    files, kpis = requests.narrowed_to(asked, fleet.sensor_files(), fleet.utilization("record_id"))
-    return requests.with_features(asked, requests.known_days(file_readings(files), kpis))
+    return requests.with_features(asked, fleet.days_for(asked))
 
 
 def _fleet_scores(fleet: Fleet) -> DataFrame:

@@ -4,6 +4,7 @@ This is how a standing job is started from history, and how a change to one is t
 Each keeps its progress and outputs under ``out``, and goes on from there after a stop.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -73,9 +74,9 @@ def stream_fleet_risk_board(spark: SparkSession, data: Data, out: str | None = N
     """Keep a board of each aircraft's latest risk, rescored as its readings come in."""
     folder = f"{output_folder(spark, out)}/risk_board"
     fleet = Fleet(spark, data)
-    tree = fleet.current_tree()
+    tree, kpis = fleet.current_tree(), fleet.utilization("record_id")
     lines = _backfill(fleet, folder, "sensor_readings", *LINE_COLUMNS)
-    return run_backfill(RiskBoard(lines.stream, fleet.utilization("record_id"), tree, folder), lines)
+    return run_backfill(RiskBoard(lines.stream, lambda: kpis, lambda: tree, folder), lines)
 
 
 def stream_label_updates(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def stream_classify_requests(spark: SparkSession, data: Data, out: str | None =
     fleet = Fleet(spark, data)
     tree = fleet.current_tree()
     requests = _backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
-    classifier = Classifier(requests.stream, _known_days(fleet), lambda: tree, folder)
+    classifier = _classifier(fleet, requests, lambda: tree, folder)
     return run_backfill(classifier, requests).drop("model_id")
 
 
@@ -123,11 +124,7 @@ def stream_serve_while_retraining(
         return store.current(spark) if store.current_id(spark) else Tree()
 
     classifier, tree = side_by_side(
-        spark,
-        [
-            lambda: Classifier(requests.stream, _known_days(fleet), serving_tree, folder),
-            partial(retrain, 0),
-        ],
+        spark, [partial(_classifier, fleet, requests, serving_tree, folder), partial(retrain, 0)]
     )
     with started(classifier) as query:
         for delivery in range(len(spans)):
@@ -150,8 +147,13 @@ def _tree_as_of(
     return fit_tree(materialize(matrix.complete(rows).where(matrix.label_known_before(now.date()))))
 
 
-def _known_days(fleet: Fleet) -> DataFrame:
-    return known_days(file_readings(fleet.sensor_files()), fleet.utilization("record_id"))
+def _classifier(
+    fleet: Fleet, requests: Backfill, model: Callable[[], Tree], folder: str
+) -> Classifier:
+    """Stored tables do not change, so the features are computed once rather than per batch."""
+    readings = file_readings(fleet.sensor_files())
+    days = materialize(known_days(readings, fleet.utilization("record_id")))
+    return Classifier(requests.stream, lambda _: days, model, folder)
 
 
 def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:

@@ -10,6 +10,7 @@ Partitions that a batch does not touch are neither read nor written. A table has
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -102,8 +103,7 @@ class MergedTable:
             both = [place[name] for place in (self._latest.folders, arrived) for name in shared]
             merged = self._write(combine(self._scan(both, changes.schema)), partition)
         self._commit(batch, changes.schema, {**arrived, **merged})
-        for name in shared:
-            self._data.discard(arrived[name])
+        self._discard(arrived.values(), in_use=self._latest)
 
     def replace(
         self,
@@ -142,13 +142,16 @@ class MergedTable:
         self._log.publish_text(marker, json.dumps(asdict(version)))
         self._markers.append(marker)
         self._latest = version
-        self._discard_expired()
-
-    def _discard_expired(self) -> None:
         if len(self._markers) > KEPT_VERSIONS:
-            expired = set(self._version(KEPT_VERSIONS).folders.values())
-            for folder in expired - set(self._version(KEPT_VERSIONS - 1).folders.values()):
-                self._data.discard(folder)
+            expired = self._version(KEPT_VERSIONS)
+            self._discard(expired.folders.values(), in_use=self._version(KEPT_VERSIONS - 1))
+
+    def _discard(self, folders: Iterable[str], in_use: _Version) -> None:
+        """Remove superseded partitions, as far as this object wrote them itself."""
+        needed = set(in_use.folders.values())
+        needed_parents = set(map(dirname, needed))
+        for folder in set(folders) - needed:
+            self._data.discard(folder if dirname(folder) in needed_parents else dirname(folder))
 
     def _version(self, batches_ago: int) -> _Version:
         if batches_ago >= len(self._markers):

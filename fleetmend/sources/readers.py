@@ -65,8 +65,8 @@ class SensorFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._named(spark.read.text(self.path, wholetext=True))
 
-    def watch(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The files as they land in the folder. Their columns are fixed, whatever the schema."""
+    def watch(self, spark: SparkSession) -> DataFrame:
+        """The files as they land in the folder."""
         return self._named(spark.readStream.text(self.path, wholetext=True))
 
     @staticmethod

@@ -1,5 +1,7 @@
 """Standing jobs that follow the sensor feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,11 @@ from fleetmend.concurrency import side_by_side
 from fleetmend.functions.dates import day_of
 from fleetmend.models.tree import Tree
 from fleetmend.operators.matrix import scorable_days
-from fleetmend.operators.merges import merge_daily_totals, period
+from fleetmend.operators.merges import around_periods, merge_daily_totals, period
 from fleetmend.operators.readings import add_totals, daily_totals, typed_readings, with_mean
 from fleetmend.operators.sensor_files import READINGS_SCHEMA, file_readings, unreadable_files
 from fleetmend.operators.utilization import HAS_KEY, newest_kpis, newest_record, typed_utilization
 from fleetmend.sources.merged_table import MergedTable
-from fleetmend.sources.scratch import materialize
 from fleetmend.sources.writers import append_once, read_appended
 from fleetmend.streaming.job import StandingJob
 
@@ -118,21 +119,30 @@ class FeatureTable(StandingJob):
 
 
 class RiskBoard(StandingJob):
-    """Keeps the score of each aircraft's latest day that can be scored."""
+    """Keeps the score of each aircraft's latest day that can be scored.
+
+    ``utilization`` and ``model`` are asked for the typed KPI rows and the tree before each batch.
+    """
 
-    def __init__(self, lines: DataFrame, utilization: DataFrame, tree: Tree, folder: str):
+    def __init__(
+        self,
+        lines: DataFrame,
+        utilization: Callable[[], DataFrame],
+        model: Callable[[], Tree],
+        folder: str,
+    ):
         super().__init__(lines, folder)
-        self._tree = tree
-        self._kpis = materialize(newest_kpis(utilization).withColumn("period", period()), ["period"])
+        self._utilization = utilization
+        self._model = model
         self._totals = MergedTable(self.spark, f"{folder}/daily_totals")
         self._board = MergedTable(self.spark, f"{folder}/board")
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         merge_daily_totals(self._totals, batch, typed_readings(rows))
         changed = self._totals.changed
-        kpis = self._kpis.where(F.col("period").cast("string").isin(changed))
+        kpis = newest_kpis(self._utilization().where(around_periods(changed)))
         days = scorable_days(with_mean(self._totals.read(changed)), kpis)
-        candidates = self._tree.score(days).withColumn("rescored", F.lit(True))
+        candidates = self._model().score(days).withColumn("rescored", F.lit(True))
         if self._board.batches:
             candidates = candidates.unionByName(self._board.read(), allowMissingColumns=True)
         recency = F.expr("2 * unix_date(timeid) + int(rescored IS NOT NULL)")

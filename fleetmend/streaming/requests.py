@@ -13,7 +13,6 @@ from fleetmend.operators.requests import (
     with_answer,
     with_features,
 )
-from fleetmend.sources.scratch import materialize
 from fleetmend.sources.writers import append_once, read_appended
 from fleetmend.streaming.job import StandingJob
 
@@ -21,18 +20,24 @@ from fleetmend.streaming.job import StandingJob
 class Classifier(StandingJob):
     """Answers each request once, as it arrives, and records which model gave the answer.
 
-    ``days`` holds the features per aircraft-day; it is computed once, not for every batch.
+    ``days_for`` gives the features per aircraft-day that a batch of typed requests may need.
     ``model`` is asked for the tree before each batch, so a new one takes over without a stop.
     """
 
-    def __init__(self, requests: DataFrame, days: DataFrame, model: Callable[[], Tree], folder: str):
-        super().__init__(requests, folder)
-        self._days = materialize(days)
+    def __init__(
+        self,
+        requests: DataFrame,
+        days_for: Callable[[DataFrame], DataFrame],
+        model: Callable[[], Tree],
+        folder: str,
+    ):
+        super().__init__(typed_requests(requests), folder)
+        self._days_for = days_for
         self._model = model
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
         tree = self._model()
-        answers = with_answer(with_features(typed_requests(rows), self._days), tree)
+        answers = with_answer(with_features(rows, self._days_for(rows)), tree)
         model_id = F.lit(tree.model_id).cast("bigint").alias("model_id")
         append_once(answers.select(*ANSWER_COLUMNS, model_id), f"{self.folder}/answers", batch)
 
