@@ -1,4 +1,4 @@
-"""Column names and the definition of the label, shared by all jobs."""
+"""Column names that all jobs share."""
 
 AIRCRAFT_DAY = ["aircraftid", "timeid"]
 KPIS = ["flighthours", "flightcycles", "delayedminutes"]
@@ -8,8 +8,6 @@ LABEL = "maintenance"
 MATRIX_COLUMNS = [*AIRCRAFT_DAY, *FEATURES, LABEL]
 EXPORT_COLUMNS = [LABEL, *FEATURES]
 
-# A day is labelled 1 if an interruption of one of these kinds, caused by this subsystem,
-# starts on that day or at most this many days later.
-UNSCHEDULED_KINDS = ("Delay", "AircraftOnGround", "Safety")
-WATCHED_SUBSYSTEM = "3453"
-HORIZON_DAYS = 7
+LINE_COLUMNS = ["aircraftid", "date_text", "value_text"]
+LOG_COLUMNS = ["aircraftregistration", "starttime", "kind", "subsystem"]
+REQUEST_COLUMNS = ["request_id", "aircraftid", "day_text"]

@@ -1,15 +1,26 @@
-"""Where each input table comes from, as described by a TOML file."""
+"""The inputs of a deployment, as described by a TOML file."""
 
 import os
 import tomllib
 from pathlib import Path
+from typing import Any
 
+from fleetmend.inputs import Inputs
+from fleetmend.label_rule import LabelRule
 from fleetmend.models.store import MllibTree, ModelStore
-from fleetmend.sources.readers import CsvTable, JdbcTable, ParquetTable, SensorFolder, Source
+from fleetmend.sources.readers import (
+    CatalogTable,
+    CsvTable,
+    JdbcTable,
+    ParquetTable,
+    SensorFolder,
+    Source,
+)
 from fleetmend.sources.schemas import SCHEMAS
 
 FORMATS = {
     "parquet": ParquetTable,
+    "catalog": CatalogTable,
     "csv": CsvTable,
     "sensor_folder": SensorFolder,
     "jdbc": JdbcTable,
@@ -18,25 +29,35 @@ FORMATS = {
 }
 
 
-def read_sources(path: str) -> dict[str, Source]:
-    """One source per section, which is named after the table and gives a ``format``.
+class ConfigurationError(ValueError):
+    """The configuration file cannot be used."""
 
-    Its other keys are the arguments of that kind of source. A value written as
-    ``{ env = "NAME" }`` is taken from the environment, which keeps passwords out of the file.
+
+def read_configuration(path: str) -> Inputs:
+    """Read one source per section that is named after a table, and the rule in ``[label]``.
+
+    A table's section gives a ``format``; its other keys are the arguments of that kind of source.
+    A value written as ``{ env = "NAME" }`` is taken from the environment, which keeps passwords
+    out of the file.
     """
-    sources = {}
-    for table, section in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
-        if table not in SCHEMAS:
-            raise ValueError(f"unknown table {table!r}; the tables are {', '.join(SCHEMAS)}")
-        settings = _resolved(section)
-        kind = settings.pop("format", None)
-        if kind not in FORMATS:
-            raise ValueError(f"the format of {table} must be one of {', '.join(FORMATS)}")
-        sources[table] = FORMATS[kind](**settings)
-    return sources
-
-
-def _resolved(value):
+    try:
+        sections = _resolved(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        label = LabelRule(**sections.pop("label", {}))
+        return Inputs({name: _source(name, **keys) for name, keys in sections.items()}, label)
+    except (OSError, TypeError, ValueError) as error:
+        raise ConfigurationError(f"{path}: {error}") from error
+
+
+def _source(table: str, /, **settings: Any) -> Source:
+    if table not in SCHEMAS:
+        raise ValueError(f"unknown table {table!r}; the tables are {', '.join(SCHEMAS)}")
+    kind = settings.pop("format", None)
+    if kind not in FORMATS:
+        raise ValueError(f"the format of {table} must be one of {', '.join(FORMATS)}")
+    return FORMATS[kind](**settings)
+
+
+def _resolved(value: Any) -> Any:
     if not isinstance(value, dict):
         return value
     if list(value) != ["env"]:

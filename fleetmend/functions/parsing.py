@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 _LEADING_DAY = r"^ *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 _REQUEST_DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
-_DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _QUOTED_FIELD = r'(?<![^;])"([^;]*)"(?![^;])'
 
 # A sensor file's name ends in the aircraft's registration and an extension such as ".csv".
@@ -23,15 +22,29 @@ def leading_day(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_LEADING_DAY}', try_cast({text} AS date), NULL)")
 
 
+def without_time(text: str) -> Column:
+    """The part of the text that decides its ``leading_day``. Each day has one such text."""
+    return F.expr(f"substring_index(substring_index(ltrim({text}), ' ', 1), 'T', 1)")
+
+
 def request_day(text: str) -> Column:
     """The real year-month-day date that is the whole text; leading zeros may be left out."""
     return F.expr(f"if({text} RLIKE r'{_REQUEST_DAY}', try_cast({text} AS date), NULL)")
 
 
 def finite_number(text: str) -> Column:
-    """The text as a finite decimal number; sign, point, exponent and outer spaces are allowed."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
+    """The text as a finite decimal number; sign, point, exponent and outer spaces are allowed.
+
+    This runs on every reading, where a regular expression would cost more than the cast. Beyond
+    decimals the cast takes only texts that start with a control character, end in something
+    other than a digit or point, or are hexadecimal, so it is enough to rule those out.
+    """
+    plain = (
+        f"ltrim({text}) >= '+' AND substr(rtrim({text}), -1) BETWEEN '.' AND '9' "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )
+    number = f"if({plain}, try_cast({text} AS double), NULL)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def aircraft_of_file(file_name: str) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmend.columns import FEATURES, HORIZON_DAYS, LABEL
+from fleetmend.columns import FEATURES, LABEL
 from fleetmend.concurrency import side_by_side
 from fleetmend.functions.dates import calendar_day, month_of
 from fleetmend.functions.metrics import CELLS, confusion_counts, ratios
@@ -57,7 +57,9 @@ def feature_ablation(rows: DataFrame) -> DataFrame:
     )
 
 
-def depth_search(rows: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS) -> tuple[int, DataFrame]:
+def depth_search(
+    rows: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS
+) -> tuple[int, DataFrame]:
     """The best depth by cross-validation over ``fold_no``, and every depth's summed counts.
 
     A shallower tree is the top of a deeper one, so one fit per fold serves all depths.
@@ -103,13 +105,14 @@ def out_of_fold_predictions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("prediction", _prediction_by("fold_no", _fold_trees(rows)))
 
 
-def walk_forward(rows: DataFrame) -> DataFrame:
+def walk_forward(rows: DataFrame, horizon_days: int) -> DataFrame:
     """Per month, the confusion counts of a tree fitted on the labels known when it began."""
     dated = rows.withColumn("month_start", month_of("timeid"))
     first_days = dict(dated.groupBy("month_start").agg(F.min("timeid")).collect())
     earliest = min(first_days.values(), default=None)
-    months = [month for month in first_days if (month - earliest).days > HORIZON_DAYS]
-    fits = [partial(fit_tree, rows.where(label_known_before(month))) for month in months]
+    months = [month for month in first_days if (month - earliest).days > horizon_days]
+    pasts = [rows.where(label_known_before(month, horizon_days)) for month in months]
+    fits = [partial(fit_tree, past) for past in pasts]
     trees = dict(zip(map(date.isoformat, months), side_by_side(rows.sparkSession, fits)))
     train_rows = _choose("month_start", {m: F.lit(t.training_rows) for m, t in trees.items()})
     return (
@@ -128,12 +131,14 @@ def walk_forward(rows: DataFrame) -> DataFrame:
     )
 
 
-def challenge(rows: DataFrame, current: Tree, test_from: date) -> tuple[Tree | None, DataFrame]:
+def challenge(
+    rows: DataFrame, current: Tree, test_from: date, horizon_days: int
+) -> tuple[Tree | None, DataFrame]:
     """Fit a challenger on earlier days and compare it with ``current`` from ``test_from`` on.
 
     Returns the challenger if it is right more often, and a one-row account of the contest.
     """
-    challenger = fit_tree(rows.where(label_known_before(test_from)))
+    challenger = fit_tree(rows.where(label_known_before(test_from, horizon_days)))
     test_rows, current_correct, challenger_correct = (
         rows.where(F.col("timeid") >= calendar_day(test_from))
         .agg(F.count("*"), correct_rows(current), correct_rows(challenger))

@@ -14,19 +14,19 @@ def riskiest_per_day(scores: DataFrame, places: int = WORK_LIST_LENGTH) -> DataF
     """Each day's aircraft with the highest probability, and the alerts of the whole fleet."""
     # Spark keeps only the leading places of each task before it brings a day's rows together.
     by_risk = Window.partitionBy("timeid").orderBy(F.desc("probability"), "aircraftid")
-    leaders = scores.withColumn("place", F.row_number().over(by_risk)).where(F.col("place") <= places)
+    leaders = scores.withColumn("place", F.row_number().over(by_risk)).where(f"place <= {places}")
     alerts = scores.groupBy("timeid").agg(F.sum("prediction").alias("fleet_alerts"))
     return leaders.join(alerts, "timeid").select(
         "timeid", "place", "aircraftid", "probability", "prediction", "fleet_alerts"
     )
 
 
-def episodes(scores: DataFrame, interruptions: DataFrame) -> DataFrame:
+def episodes(scores: DataFrame, interruptions: DataFrame, horizon_days: int) -> DataFrame:
     """Runs of alerts on consecutive days, ``confirmed`` if any of their alerts came true.
 
     The window holds at most one row per calendar day of an aircraft.
     """
-    alerts = with_label(scores.where("prediction = 1"), interruptions)
+    alerts = with_label(scores.where("prediction = 1"), interruptions, horizon_days)
     alert_no = F.row_number().over(Window.partitionBy("aircraftid").orderBy("timeid"))
     return (
         alerts.withColumn("run", F.unix_date("timeid") - alert_no)
@@ -42,8 +42,8 @@ def episodes(scores: DataFrame, interruptions: DataFrame) -> DataFrame:
     )
 
 
-def lead_times(scores: DataFrame, interruptions: DataFrame) -> DataFrame:
-    """For each day on which an aircraft was interrupted, the alerts of the week up to it."""
+def lead_times(scores: DataFrame, interruptions: DataFrame, horizon_days: int) -> DataFrame:
+    """For each day on which an aircraft was interrupted, the alerts of the days up to it."""
     events = (
         interruptions.dropna(subset=["aircraftid", "start_day"])
         .groupBy("aircraftid", "start_day")
@@ -51,7 +51,7 @@ def lead_times(scores: DataFrame, interruptions: DataFrame) -> DataFrame:
     )
     alert = F.col("prediction") == 1
     return (
-        warning_days(events)
+        warning_days(events, horizon_days)
         .join(scores, AIRCRAFT_DAY, "left")
         .groupBy("aircraftid", "start_day", "entries")
         .agg(

@@ -1,8 +1,8 @@
-"""Unscheduled interruptions, and the two ways of looking ahead from a day to the next one.
+"""Unscheduled interruptions, and the two ways of relating them to the days before them.
 
-Neither way pairs an aircraft's days with its interruptions. ``warning_days`` turns each
-interruption into the few days that precede it, for a join on equal keys. ``with_next_start``
-scans one timeline per aircraft, and suits long or several horizons.
+Neither way pairs an aircraft's days with all its interruptions. ``with_next_start`` scans one
+timeline per aircraft, and tells each day what comes next. ``warning_days`` turns each interruption
+into the few days that precede it, for a join on equal keys.
 """
 
 from collections.abc import Sequence
@@ -10,30 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmend.columns import HORIZON_DAYS, UNSCHEDULED_KINDS, WATCHED_SUBSYSTEM
 from fleetmend.functions.dates import day_of, day_offsets
+from fleetmend.label_rule import LabelRule
 
-LOG_COLUMNS = ["aircraftregistration", "starttime", "kind", "subsystem"]
 
-
-def unscheduled(
-    log: DataFrame,
-    subsystem: str | None = WATCHED_SUBSYSTEM,
-    kinds: Sequence[str] = UNSCHEDULED_KINDS,
-) -> DataFrame:
-    """The log's unscheduled entries for one subsystem, or for all if it is ``None``.
+def unscheduled(log: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The log's entries of these kinds that name a subsystem, whichever it is.
 
     Adds ``aircraftid`` and ``start_day``. Entries in which either is null stay.
     """
-    caused = F.isnotnull("subsystem") if subsystem is None else F.col("subsystem") == subsystem
-    return log.where(F.col("kind").isin(*kinds) & caused).withColumns(
+    return log.where(F.col("kind").isin(*kinds) & F.isnotnull("subsystem")).withColumns(
         {"aircraftid": F.col("aircraftregistration"), "start_day": day_of("starttime")}
     )
 
 
+def qualifying(log: DataFrame, rule: LabelRule) -> DataFrame:
+    """The unscheduled entries that count for the label."""
+    return unscheduled(log, rule.kinds).where(F.col("subsystem") == rule.subsystem)
+
+
 def start_days(interruptions: DataFrame) -> DataFrame:
     """The distinct ``aircraftid, start_day`` of entries that name an aircraft."""
-    return interruptions.where("aircraftid IS NOT NULL").select("aircraftid", "start_day").distinct()
+    named = interruptions.where("aircraftid IS NOT NULL")
+    return named.select("aircraftid", "start_day").distinct()
 
 
 def days_around(interruptions: DataFrame, first: int, last: int) -> DataFrame:
@@ -43,7 +42,7 @@ def days_around(interruptions: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
-def warning_days(interruptions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def warning_days(interruptions: DataFrame, horizon_days: int) -> DataFrame:
     """One row per interruption and day on which it lay at most ``horizon_days`` ahead."""
     return days_around(interruptions, -horizon_days, 0)
 

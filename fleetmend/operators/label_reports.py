@@ -53,7 +53,7 @@ def balance_by_horizon(
 
 
 def balance_by_subsystem(
-    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame
+    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame, horizon_days: int
 ) -> DataFrame:
     """The size, positives and sensor means of the matrix that each ``subsystem`` would give.
 
@@ -87,7 +87,7 @@ def balance_by_subsystem(
             *(F.sum(f"sums.{amount}").alias(amount) for amount in amounts),
         )
     )
-    warned = warning_days(interruptions).select("subsystem", *AIRCRAFT_DAY).distinct()
+    warned = warning_days(interruptions, horizon_days).select("subsystem", *AIRCRAFT_DAY).distinct()
     positive = (
         lookup(warned, days, AIRCRAFT_DAY)
         .groupBy("subsystem", "magnitude")
@@ -119,7 +119,7 @@ def balance_by_subsystem(
 
 
 def coverage_by_aircraft(
-    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame
+    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame, horizon_days: int
 ) -> DataFrame:
     """Per aircraft, what each source holds and how much of it reaches the training matrix."""
     has_all_kpis = " AND ".join(f"{kpi} IS NOT NULL" for kpi in KPIS)
@@ -129,7 +129,7 @@ def coverage_by_aircraft(
         .groupBy(*AIRCRAFT_DAY)
         .agg(F.count("*").alias("versions"), F.count_if(F.expr(has_all_kpis)).alias("complete"))
     )
-    days = with_label(daily, interruptions).join(kpi_days, AIRCRAFT_DAY, "full")
+    days = with_label(daily, interruptions, horizon_days).join(kpi_days, AIRCRAFT_DAY, "full")
     entries = interruptions.selectExpr("aircraftid", "true AS is_interruption")
     has_sensor = F.isnotnull(LABEL)
 

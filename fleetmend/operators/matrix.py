@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmend.columns import AIRCRAFT_DAY, FEATURES, HORIZON_DAYS, LABEL, MATRIX_COLUMNS
+from fleetmend.columns import AIRCRAFT_DAY, FEATURES, LABEL, MATRIX_COLUMNS
 from fleetmend.functions.dates import calendar_day
-from fleetmend.operators.interruptions import warning_days
+from fleetmend.operators.interruptions import with_next_start
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.utilization import kpi_versions
 
@@ -17,48 +17,38 @@ def with_sensor_mean(utilization: DataFrame, daily: DataFrame) -> DataFrame:
     return lookup(utilization, daily.select(*AIRCRAFT_DAY, "sensorvalue"), AIRCRAFT_DAY)
 
 
-def with_label(
-    days: DataFrame, interruptions: DataFrame, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    """Label each aircraft-day: 1 if an interruption starts 0 to ``horizon_days`` days later."""
-    warned = warning_days(interruptions, horizon_days).select(*AIRCRAFT_DAY).distinct()
-    return days.join(warned.withColumn(LABEL, F.lit(1)), AIRCRAFT_DAY, "left").fillna(0, [LABEL])
+def with_label(days: DataFrame, interruptions: DataFrame, horizon_days: int) -> DataFrame:
+    """Add the label and ``ever_interrupted`` to one row per aircraft-day.
+
+    The label is 1 if an interruption starts 0 to ``horizon_days`` days later, else 0.
+    """
+    label = F.when(F.col("days_ahead") <= horizon_days, 1).otherwise(0).alias(LABEL)
+    return with_next_start(days, interruptions).select(*days.columns, label, "ever_interrupted")
 
 
 def whole_fleet_matrix(
-    daily: DataFrame,
-    utilization: DataFrame,
-    interruptions: DataFrame,
-    horizon_days: int = HORIZON_DAYS,
+    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame, horizon_days: int
 ) -> DataFrame:
     """One labelled row per aircraft-day and version of its KPIs, with ``ever_interrupted``.
 
     Days are labelled before they meet the KPIs, while there is still one row for each.
     """
-    interrupted = interruptions.selectExpr("aircraftid", "true AS ever_interrupted").distinct()
-    days = (
-        with_label(daily.select(*AIRCRAFT_DAY, "sensorvalue"), interruptions, horizon_days)
-        .join(interrupted, "aircraftid", "left")
-        .fillna(False, ["ever_interrupted"])
-    )
+    days = with_label(daily.select(*AIRCRAFT_DAY, "sensorvalue"), interruptions, horizon_days)
     rows = lookup(kpi_versions(utilization), days, AIRCRAFT_DAY)
     return rows.select(*MATRIX_COLUMNS, "ever_interrupted")
 
 
 def training_matrix(
-    daily: DataFrame,
-    utilization: DataFrame,
-    interruptions: DataFrame,
-    horizon_days: int = HORIZON_DAYS,
+    daily: DataFrame, utilization: DataFrame, interruptions: DataFrame, horizon_days: int
 ) -> DataFrame:
     """The labelled rows of the aircraft that have an interruption, even one without a start."""
     fleet = whole_fleet_matrix(daily, utilization, interruptions, horizon_days)
     return fleet.where("ever_interrupted").select(*MATRIX_COLUMNS)
 
 
-def label_known_before(day: date) -> Column:
+def label_known_before(day: date, horizon_days: int) -> Column:
     """Whether a row's label window had ended before this day began."""
-    return F.col("timeid") < F.date_sub(calendar_day(day), HORIZON_DAYS)
+    return F.col("timeid") < F.date_sub(calendar_day(day), horizon_days)
 
 
 def complete(rows: DataFrame) -> DataFrame:

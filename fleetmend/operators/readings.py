@@ -1,14 +1,17 @@
-"""Sensor readings: typing, daily means, and summaries per flight, aircraft and day.
+"""Sensor lines: typing, daily means, and summaries per flight, aircraft and day.
 
-Readings are by far the largest table. Everything here aggregates them before the shuffle, so an
-aircraft that sends a large share of them costs no more than the others.
+A line has ``aircraftid``, ``date_text`` and ``value_text``. Lines are by far the largest table.
+Everything here aggregates them before the shuffle, so an aircraft that sends a large share of
+them costs no more than the others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmend.columns import AIRCRAFT_DAY
-from fleetmend.functions.parsing import finite_number, leading_day, parsed_once
+from fleetmend.columns import AIRCRAFT_DAY, LINE_COLUMNS
+from fleetmend.functions.parsing import finite_number, leading_day, parsed_once, without_time
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
 
@@ -24,19 +27,33 @@ def typed_readings(lines: DataFrame) -> DataFrame:
     return lines.select("*", typed)
 
 
-def daily_totals(readings: DataFrame, *also_by: str) -> DataFrame:
-    """The number and ``total`` of readings per aircraft-day. Unlike means, these can be added."""
+def per_day(lines: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Aggregate the lines that have a day by ``keys`` and ``timeid``. ``reading`` is their number.
+
+    Lines are grouped by the text of their day, which is then parsed once per group, not per line.
+    """
     return (
-        readings.where("timeid IS NOT NULL")
-        .groupBy(*AIRCRAFT_DAY, *also_by)
-        .agg(F.count("reading").alias("readings"), F.sum("reading").alias("total"))
+        lines.withColumn("reading", finite_number("value_text"))
+        .groupBy(*keys, without_time("date_text").alias("day_text"))
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*keys, parsed_once(timeid=leading_day("day_text")), *aggregates)
+        .where("timeid IS NOT NULL")
     )
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Add up daily totals that stem from different batches."""
+def daily_totals(lines: DataFrame, *also_by: str, **further: Column) -> DataFrame:
+    """The number of ``readings`` and their ``total`` per aircraft-day, and further aggregates.
+
+    Unlike means, totals from different batches can be added.
+    """
+    totals = {"readings": F.count("reading"), "total": F.sum("reading")}
+    return per_day(lines, ["aircraftid", *also_by], **totals, **further)
+
+
+def add_totals(totals: DataFrame, *further: Column) -> DataFrame:
+    """Reduce daily totals to one row per aircraft-day, along with further aggregates."""
     return totals.groupBy(*AIRCRAFT_DAY).agg(
-        F.sum("readings").alias("readings"), F.sum("total").alias("total")
+        F.sum("readings").alias("readings"), F.sum("total").alias("total"), *further
     )
 
 
@@ -46,40 +63,29 @@ def with_mean(totals: DataFrame) -> DataFrame:
     return mean.withColumnRenamed("total", "sensorvalue")
 
 
-def daily_means(readings: DataFrame) -> DataFrame:
+def daily_means(lines: DataFrame) -> DataFrame:
     """``aircraftid, timeid, readings, sensorvalue`` for each aircraft-day that has a line."""
-    return with_mean(daily_totals(readings))
+    return with_mean(daily_totals(lines))
 
 
 def daily_means_of_both(training: DataFrame, runtime: DataFrame) -> DataFrame:
-    """Daily means over two sets of readings, with how many numbers each contributed."""
-    columns = [*AIRCRAFT_DAY, "reading"]
-    both = training.select(*columns, F.lit(True).alias("training")).unionByName(
-        runtime.select(*columns, F.lit(False).alias("training"))
+    """Daily means over two sets of lines, with how many numbers each contributed."""
+    both = training.selectExpr(*LINE_COLUMNS, "true AS training").union(
+        runtime.selectExpr(*LINE_COLUMNS, "false AS training")
     )
-    return (
-        both.where("timeid IS NOT NULL")
-        .groupBy(*AIRCRAFT_DAY)
-        .agg(
-            F.expr("count(reading) FILTER (WHERE training)").alias("training_readings"),
-            F.expr("count(reading) FILTER (WHERE NOT training)").alias("runtime_readings"),
-            F.avg("reading").alias("sensorvalue"),
-        )
+    return per_day(
+        both,
+        ["aircraftid"],
+        training_readings=F.expr("count(reading) FILTER (WHERE training)"),
+        runtime_readings=F.expr("count(reading) FILTER (WHERE NOT training)"),
+        sensorvalue=F.avg("reading"),
     )
 
 
-def flight_summaries(readings: DataFrame) -> DataFrame:
+def flight_summaries(lines: DataFrame) -> DataFrame:
     """Statistics of each flight's readings, next to the mean of the day on which it began."""
-    flight_days = materialize(
-        readings.dropna(subset=["timeid", "reading"])
-        .groupBy("file_id", *AIRCRAFT_DAY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("reading").alias("total"),
-            F.min("reading").alias("min_value"),
-            F.max("reading").alias("max_value"),
-        )
-    )
+    extremes = {"min_value": F.min("reading"), "max_value": F.max("reading")}
+    flight_days = materialize(daily_totals(lines, "file_id", **extremes).where("readings > 0"))
     flights = flight_days.groupBy("file_id", "aircraftid").agg(
         F.min("timeid").alias("first_day"),
         F.max("timeid").alias("last_day"),
@@ -101,23 +107,21 @@ def fleet_activity(lines: DataFrame) -> DataFrame:
         sketch = F.theta_sketch_agg(F.xxhash64(column), _SKETCH_SIZE_LOG2)
         return F.theta_sketch_estimate(sketch)
 
-    return (
-        lines.select("aircraftid", "file_id", parsed_once(timeid=leading_day("date_text")))
-        .where("timeid IS NOT NULL")
-        .groupBy("timeid")
-        .agg(
-            F.count("*").alias("line_count"),
-            distinct("aircraftid").alias("aircraft"),
-            distinct("file_id").alias("flights"),
-        )
+    return per_day(
+        lines,
+        [],
+        line_count=F.count("*"),
+        aircraft=distinct("aircraftid"),
+        flights=distinct("file_id"),
     )
 
 
-def usual_ranges(readings: DataFrame) -> DataFrame:
+def usual_ranges(lines: DataFrame) -> DataFrame:
     """Each aircraft's approximate 5th, 50th and 95th percentile of its dated readings."""
     percentiles = F.percentile_approx("reading", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
-        readings.dropna(subset=["timeid", "reading"])
+        typed_readings(lines)
+        .dropna(subset=["timeid", "reading"])
         .groupBy("aircraftid")
         .agg(F.count("*").alias("readings"), percentiles.alias("percentiles"))
         .select(
@@ -126,25 +130,3 @@ def usual_ranges(readings: DataFrame) -> DataFrame:
             *(F.col("percentiles")[place].alias(name) for place, name in enumerate(_PERCENTILES)),
         )
     )
-
-
-def with_rejection(readings: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a reading is unusable. Only such rows keep their raw text."""
-    reason = F.when(F.isnull("timeid"), "no_day").when(F.isnull("reading"), "no_number")
-    raw = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("date_text", "value_text")}
-    return readings.withColumns({"reason": reason, **raw})
-
-
-def storage_account(stored: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Per aircraft, how many lines were stored over which days, and why the others were not."""
-    outcomes = stored.select(*AIRCRAFT_DAY).unionByName(
-        quarantined.select("aircraftid", "reason"), allowMissingColumns=True
-    )
-    return outcomes.groupBy("aircraftid").agg(
-        F.count("timeid").alias("stored_rows"),
-        F.count_if(F.col("reason") == "no_day").alias("no_day"),
-        F.count_if(F.col("reason") == "no_number").alias("no_number"),
-        F.count_distinct("timeid").alias("stored_days"),
-        F.min("timeid").alias("first_day"),
-        F.max("timeid").alias("last_day"),
-    )

@@ -22,6 +22,9 @@ ANSWER_SCHEMA = (
 )
 ANSWER_COLUMNS = [column.split()[0] for column in ANSWER_SCHEMA.split(", ")]
 
+# The answers for the predictions 0 and 1.
+WORDINGS = ["no_maintenance", "unscheduled_maintenance"]
+
 # Why a request gets no prediction. The first that applies is its status; otherwise it is "ok".
 OBSTACLES = {
     "bad_request": "timeid IS NULL",
@@ -67,9 +70,9 @@ def narrowed_to(
     return files, utilization.where(days)
 
 
-def known_days(readings: DataFrame, utilization: DataFrame) -> DataFrame:
+def known_days(lines: DataFrame, utilization: DataFrame) -> DataFrame:
     """The sensor mean and the newest KPIs of each aircraft-day that has either."""
-    return daily_means(readings).join(newest_kpis(utilization), AIRCRAFT_DAY, "full")
+    return daily_means(lines).join(newest_kpis(utilization), AIRCRAFT_DAY, "full")
 
 
 def with_features(requests: DataFrame, days: DataFrame) -> DataFrame:
@@ -80,8 +83,8 @@ def with_features(requests: DataFrame, days: DataFrame) -> DataFrame:
 def with_answer(requests: DataFrame, tree: Tree) -> DataFrame:
     """Add ``prediction`` and its wording, ``answer``. Both are null unless the status is ok."""
     prediction = F.when(F.col("status") == "ok", tree.prediction())
-    answer = "CASE prediction WHEN 0 THEN 'no_maintenance' WHEN 1 THEN 'unscheduled_maintenance' END"
-    return requests.withColumn("prediction", prediction).withColumn("answer", F.expr(answer))
+    answer = F.get(F.lit(WORDINGS), "prediction")
+    return requests.withColumn("prediction", prediction).withColumn("answer", answer)
 
 
 def daily_outcomes(answers: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def explanations(requests: DataFrame, tree: Tree) -> DataFrame:
 
 
 def then_and_now(
-    requests: DataFrame, readings: DataFrame, utilization: DataFrame, tree: Tree
+    requests: DataFrame, lines: DataFrame, utilization: DataFrame, tree: Tree
 ) -> DataFrame:
     """Answer each request twice: from what had arrived when it was asked, and from everything.
 
@@ -125,7 +128,7 @@ def then_and_now(
     share one timeline per aircraft-day, each request once at its own time and once at the end,
     and running aggregates give the state at every point.
     """
-    landings = daily_totals(readings, "landed_at").withColumnRenamed("landed_at", "at")
+    landings = daily_totals(lines, "landed_at").withColumnRenamed("landed_at", "at")
     loads = utilization.where(HAS_KEY).select(
         *AIRCRAFT_DAY, F.col("loaded_at").alias("at"), F.struct("record_id", *KPIS).alias("kpis")
     )

@@ -1,8 +1,9 @@
 """Splitting of per-flight sensor files, each by its own header.
 
 Spark's CSV source applies one header to all files of a scan, so files whose columns stand in
-another order would be misread without any error. Here a file is one row, and the positions of
-``date`` and ``value`` travel with its lines. Any number of layouts costs one scan and no shuffle.
+another order would be misread without any error. Here a file is one row of ``file_name`` and
+``file_text``, and the positions of ``date`` and ``value`` travel with its lines. Any number of
+layouts costs one scan and no shuffle.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,71 +11,66 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmend.columns import AIRCRAFT_DAY, LINE_COLUMNS
 from fleetmend.functions.parsing import aircraft_of_file, parsed_once, semicolon_fields
 from fleetmend.operators.readings import typed_readings
 
-READINGS_SCHEMA = "file_name string, aircraftid string, timeid date, reading double"
-
 _FIRST_FILLED_LINE = r"(?dm)^ *+[^ \n].*"
-_READABLE = "date_at IS NOT NULL AND value_at IS NOT NULL"
 _DATA_LINE = "line_no > 0 AND trim(line) != ''"
+_UNREADABLE_BECAUSE = """CASE
+    WHEN header_line IS NULL THEN 'empty'
+    WHEN date_at IS NULL OR value_at IS NULL THEN 'bad_header'
+END"""
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """The data lines of the readable files, in the form of the table ``sensor_readings``.
 
-    ``files`` has ``file_name`` and ``file_text``; all its columns but the text are kept.
+    All columns of ``files`` but the text are kept.
     """
-    lines = _with_lines(_with_header(files).where(_READABLE)).where(_DATA_LINE)
-    return lines.select(
-        *files.drop("file_text").columns,
-        F.xxhash64("file_name").alias("file_id"),
-        *("line_no", "aircraftid", "date_text", "value_text"),
+    lines = _with_lines(_with_header(files).where("reason IS NULL")).where(_DATA_LINE)
+    file_id = F.xxhash64("file_name").alias("file_id")
+    return lines.select(*files.drop("file_text").columns, file_id, "line_no", *LINE_COLUMNS)
+
+
+def readings_and_rejects(files: DataFrame) -> DataFrame:
+    """A typed row per data line, and a row with ``reason`` and text per unreadable file."""
+    sorted_out = _with_header(files).withColumns(
+        {
+            "text": F.expr("if(reason IS NULL, text, NULL)"),
+            "file_text": F.expr("if(reason IS NULL, NULL, file_text)"),
+        }
     )
-
-
-def file_readings(files: DataFrame) -> DataFrame:
-    """One row per data line of the readable files, with ``aircraftid, timeid, reading``."""
-    return typed_readings(file_lines(files)).drop("file_id", "line_no", "date_text", "value_text")
-
-
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that give no readings for want of a proper header, with the ``reason``."""
-    reason = F.when(F.col("header_line").isNull(), "empty").otherwise("bad_header")
-    unreadable = _with_header(files).where(f"NOT ({_READABLE})")
-    return unreadable.select(*files.columns, reason.alias("reason"))
+    rows = typed_readings(_with_lines(sorted_out).where(f"reason IS NOT NULL OR ({_DATA_LINE})"))
+    return rows.select("file_name", *AIRCRAFT_DAY, "reading", "reason", "file_text")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: its header, its status, and how many lines, dates and values are bad."""
     is_data = F.expr(_DATA_LINE)
-    counted = (
+    return (
         typed_readings(_with_lines(_with_header(files)))
-        .groupBy("file_name", "aircraftid", "header_line", F.expr(_READABLE).alias("readable"))
+        .groupBy("file_name", "aircraftid", "header_line", "reason")
         .agg(
             F.count_if(is_data).alias("data_lines"),
             F.count_if(is_data & F.isnull("timeid")).alias("bad_dates"),
             F.count_if(is_data & F.isnull("reading")).alias("bad_values"),
         )
-    )
-    status = (
-        F.when(F.isnull("header_line"), "empty")
-        .when(~F.col("readable"), "bad_header")
-        .when(F.col("data_lines") == 0, "header_only")
-        .otherwise("ok")
-    )
-    return counted.select(
-        "file_name",
-        "aircraftid",
-        "header_line",
-        status.alias("status"),
-        "data_lines",
-        *(F.when(status == "ok", F.col(name)).alias(name) for name in ("bad_dates", "bad_values")),
+        .withColumn("status", F.expr("coalesce(reason, if(data_lines = 0, 'header_only', 'ok'))"))
+        .selectExpr(
+            "file_name",
+            "aircraftid",
+            "header_line",
+            "status",
+            "data_lines",
+            "if(status = 'ok', bad_dates, NULL) AS bad_dates",
+            "if(status = 'ok', bad_values, NULL) AS bad_values",
+        )
     )
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the aircraft, the first line that is not blank, and where it names date and value."""
+    """Add the aircraft, the header, and where it names date and value or else a ``reason``."""
     return (
         files.withColumn("text", F.replace("file_text", F.lit("\r\n"), F.lit("\n")))
         .withColumn("first_line", F.regexp_extract("text", _FIRST_FILLED_LINE, 0))
@@ -90,6 +86,7 @@ def _with_header(files: DataFrame) -> DataFrame:
                 value_at=_only_position("value"),
             ),
         )
+        .withColumn("reason", F.expr(_UNREADABLE_BECAUSE))
     )
 
 

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from copy import copy
 from datetime import datetime
-from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.columns import AIRCRAFT_DAY, EXPORT_COLUMNS, KPIS, WATCHED_SUBSYSTEM
+from fleetmend.columns import (
+    AIRCRAFT_DAY,
+    EXPORT_COLUMNS,
+    KPIS,
+    LINE_COLUMNS,
+    LOG_COLUMNS,
+    REQUEST_COLUMNS,
+)
 from fleetmend.functions.dates import moment
+from fleetmend.inputs import Data, Inputs
 from fleetmend.models import store
 from fleetmend.models.tree import Tree
+from fleetmend.operators import matrix
 from fleetmend.operators.history import usable_rows
-from fleetmend.operators.interruptions import LOG_COLUMNS, unscheduled
-from fleetmend.operators.matrix import training_matrix
-from fleetmend.operators.readings import daily_means, typed_readings
-from fleetmend.operators.requests import known_days, narrowed_to
-from fleetmend.operators.sensor_files import file_lines, file_readings
-from fleetmend.operators.utilization import typed_utilization
-from fleetmend.sources.readers import MissingInputError, Source, select_required, tables_in
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
-
-Data = str | PathLike | Mapping[str, Source | DataFrame]
-
-LINE_COLUMNS = ["aircraftid", "date_text", "value_text"]
-REQUEST_COLUMNS = ["request_id", "aircraftid", "day_text"]
-
-
-def sources_of(data: Data) -> Mapping[str, Source | DataFrame]:
-    """The source of each input table."""
-    return data if isinstance(data, Mapping) else tables_in(str(data))
+from fleetmend.operators.interruptions import qualifying
+from fleetmend.operators.readings import daily_means
+from fleetmend.operators.requests import known_days, narrowed_to, typed_requests
+from fleetmend.operators.sensor_files import file_lines
+from fleetmend.operators.utilization import kpi_versions, newest_kpis, typed_utilization
+from fleetmend.sources.readers import MissingInputError, Source, select_required
+from fleetmend.sources.schemas import ARRIVAL_COLUMNS
 
 
 class Fleet:
@@ -43,8 +39,10 @@ class Fleet:
     """
 
     def __init__(self, spark: SparkSession, data: Data):
+        inputs = Inputs.of(data)
         self.spark = spark
-        self._sources = sources_of(data)
+        self.label = inputs.label
+        self._sources = inputs.tables
         self._opened: dict[str, DataFrame] = {}
         self._since: datetime | None = None
         self._before: datetime | None = None
@@ -62,28 +60,23 @@ class Fleet:
         return self._sources[name]
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        """Columns of an input table, as the source has them."""
+        """Columns of an input table. The training lines may be given as whole files."""
         rows = self._open(name)
         if self._since:
             rows = rows.where(F.col(ARRIVAL_COLUMNS[name]) >= moment(self._since))
         if self._before:
             rows = rows.where(F.col(ARRIVAL_COLUMNS[name]) < moment(self._before))
+        if name == "sensor_readings" and "file_text" in rows.columns:
+            rows = file_lines(rows)
         return select_required(rows, name, columns)
 
     def sensor_lines(self, *extra: str) -> DataFrame:
-        """The training lines as text, from a table of lines or from a folder of whole files."""
-        if "file_text" in self._open("sensor_readings").columns:
-            lines = file_lines(self.table("sensor_readings", *SCHEMAS["sensor_files"]))
-            return lines.select(*extra, *LINE_COLUMNS)
+        """The training lines, as text."""
         return self.table("sensor_readings", *extra, *LINE_COLUMNS)
 
-    def readings(self, *extra: str) -> DataFrame:
-        """The training lines with their day and number."""
-        return typed_readings(self.sensor_lines(*extra))
-
     def daily_means(self) -> DataFrame:
         """The mean of the training readings per aircraft-day."""
-        return daily_means(self.readings())
+        return daily_means(self.sensor_lines())
 
     def sensor_files(self, *extra: str) -> DataFrame:
         """The files of the run-time folder."""
@@ -93,22 +86,48 @@ class Fleet:
         """All KPI rows."""
         return typed_utilization(self.table("aircraft_utilization", *extra, *AIRCRAFT_DAY, *KPIS))
 
-    def interruptions(self, *extra: str, subsystem: str | None = WATCHED_SUBSYSTEM) -> DataFrame:
-        """The unscheduled interruptions caused by one subsystem, or by any if it is ``None``."""
-        return unscheduled(self.table("operation_interruptions", *extra, *LOG_COLUMNS), subsystem)
+    def current_kpis(self) -> DataFrame:
+        """The newest KPI row of each aircraft-day."""
+        return newest_kpis(self.utilization("record_id"))
+
+    def log(self, *extra: str) -> DataFrame:
+        """All entries of the maintenance log."""
+        return self.table("operation_interruptions", *extra, *LOG_COLUMNS)
+
+    def interruptions(self, *extra: str) -> DataFrame:
+        """The entries of the log that count for the label."""
+        return qualifying(self.log(*extra), self.label)
+
+    def matrix_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The daily means, the KPI rows and the interruptions."""
+        return self.daily_means(), self.utilization(), self.interruptions()
 
     def matrix(self) -> DataFrame:
         """The labelled training matrix."""
-        return training_matrix(self.daily_means(), self.utilization(), self.interruptions())
+        return matrix.training_matrix(*self.matrix_sources(), self.label.horizon_days)
+
+    def whole_fleet_matrix(self) -> DataFrame:
+        """The labelled matrix, including the aircraft that were never interrupted."""
+        return matrix.whole_fleet_matrix(*self.matrix_sources(), self.label.horizon_days)
+
+    def unlabelled_matrix(self) -> DataFrame:
+        """The rows of the whole fleet's matrix, without looking at the log."""
+        return matrix.with_sensor_mean(kpi_versions(self.utilization()), self.daily_means())
+
+    def scores(self) -> DataFrame:
+        """The current model's probability and prediction for each aircraft-day it can score."""
+        tree = self.current_tree()
+        days = matrix.scorable_days(self.daily_means(), self.current_kpis())
+        return tree.score(days).drop("leaf_no")
 
     def requests(self, *extra: str) -> DataFrame:
-        """The requests, as they were typed."""
-        return self.table("prediction_requests", *REQUEST_COLUMNS, *extra)
+        """The requests, each with the day that it asks for."""
+        return typed_requests(self.table("prediction_requests", *REQUEST_COLUMNS, *extra))
 
     def days_for(self, requests: DataFrame) -> DataFrame:
-        """The run-time features of at least the aircraft-days that typed requests ask for."""
+        """The run-time features of at least the aircraft-days that these requests ask for."""
         files, kpis = narrowed_to(requests, self.sensor_files(), self.utilization("record_id"))
-        return known_days(file_readings(files), kpis)
+        return known_days(file_lines(files), kpis)
 
     def history_lines(self) -> DataFrame:
         """The exported matrix as text. Lines without an id are numbered by their position."""

@@ -1,6 +1,7 @@
 """Where data come from and where results go."""
 
 from fleetmend.sources.readers import (
+    CatalogTable,
     CsvTable,
     JdbcTable,
     MissingInputError,
@@ -11,6 +12,7 @@ from fleetmend.sources.readers import (
 )
 
 __all__ = [
+    "CatalogTable",
     "CsvTable",
     "JdbcTable",
     "MissingInputError",

@@ -25,6 +25,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie in the folder and below it, and their size in all."""
+        matches = self._files.globStatus(self._root) or []
+        summaries = [self._files.getContentSummary(match.getPath()) for match in matches]
+        return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
+
     def create(self) -> None:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._root)

@@ -1,14 +1,22 @@
 """The kinds of place that an input table can be read from."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetmend.sources.schemas import SCHEMAS
 
+# A stream that has fallen behind catches up in batches of about this size.
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
+_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 class MissingInputError(ValueError):
     """A table, column or earlier result that a job needs is not there."""
@@ -27,11 +35,25 @@ class ParquetTable:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        with _required(self.path):
+            return spark.read.parquet(self.path)
 
-    def watch(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of files as they land in the folder or below it."""
-        return spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
+    def watch(
+        self, spark: SparkSession, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    ) -> DataFrame:
+        """The rows of the folder's files, and of those that land in it later, as a stream."""
+        return _file_stream(spark, batch_bytes).schema(schema).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table or view of the session's catalog, in whatever format it is kept."""
+
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        with _required(self.name):
+            return spark.read.table(self.name)
 
 
 @dataclass(frozen=True)
@@ -46,9 +68,10 @@ class CsvTable:
     multi_line: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.csv(
-            self.path, header=True, escape='"', enforceSchema=False, multiLine=self.multi_line
-        )
+        with _required(self.path):
+            return spark.read.csv(
+                self.path, header=True, escape='"', enforceSchema=False, multiLine=self.multi_line
+            )
 
 
 @dataclass(frozen=True)
@@ -63,11 +86,12 @@ class SensorFolder:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._named(spark.read.text(self.path, wholetext=True))
+        with _required(self.path):
+            return self._named(spark.read.text(self.path, wholetext=True))
 
-    def watch(self, spark: SparkSession) -> DataFrame:
-        """The files as they land in the folder."""
-        return self._named(spark.readStream.text(self.path, wholetext=True))
+    def watch(self, spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+        """The folder's files, and those that land in it later, as a stream."""
+        return self._named(_file_stream(spark, batch_bytes).text(self.path, wholetext=True))
 
     @staticmethod
     def _named(texts: DataFrame) -> DataFrame:
@@ -129,3 +153,18 @@ def select_required(rows: DataFrame, table: str, columns: Sequence[str]) -> Data
     if missing:
         raise MissingInputError(f"{table} lacks the column(s) {', '.join(missing)}")
     return rows.selectExpr(*(f"{spelling[column]} AS {column}" for column in columns))
+
+
+def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark skips a file whose timestamp is a week older than the newest one's.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+@contextmanager
+def _required(place: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_THERE:
+            raise MissingInputError(f"there is nothing to read in {place}") from error
+        raise

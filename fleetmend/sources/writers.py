@@ -21,19 +21,22 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_section(rows: DataFrame) -> DataFrame:
+    """Add ``section``: ``quarantine`` for rows that have a ``reason``, else ``accepted``."""
+    return rows.withColumn("section", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
+
+
+def accepted(stored: DataFrame) -> DataFrame:
+    """The rows of a table with sections that are not in quarantine."""
+    return stored.where("section = 'accepted'").drop("section", "reason")
+
+
 def write_with_quarantine(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Store the rows that have a ``reason`` apart from the others, in one pass over both.
-
-    Returns the accepted rows and the quarantined ones, which lie in ``section=accepted`` and
-    ``section=quarantine``.
-    """
+) -> DataFrame:
+    """Store the rows in the folders ``section=accepted`` and ``section=quarantine``, in one pass."""
     folders = ["section", *partition_by]
-    sections = rows.withColumn("section", F.expr("if(reason IS NULL, 'accepted', 'quarantine')"))
-    stored = write_table(sections.sortWithinPartitions(*folders, *sort_by), path, folders)
-    accepted = stored.where("section = 'accepted'").drop("section", "reason")
-    return accepted, stored.where("section = 'quarantine'").drop("section")
+    return write_table(with_section(rows).sortWithinPartitions(*folders, *sort_by), path, folders)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
