@@ -6,20 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from fleetmend.configuration import read_sources
+from fleetmend.columns import REQUEST_COLUMNS
+from fleetmend.configuration import ConfigurationError, read_configuration
+from fleetmend.inputs import Inputs
 from fleetmend.models.store import ModelStore
 from fleetmend.plans.catalog import JOBS
-from fleetmend.plans.fleet import REQUEST_COLUMNS
 from fleetmend.plans.live import LiveJobs
 from fleetmend.plans.serving import classify_requests
 from fleetmend.plans.stages import STAGES, run_stages
 from fleetmend.plans.training import MODELS
-from fleetmend.sources.readers import MissingInputError, Source, tables_in
+from fleetmend.sources.readers import MissingInputError, tables_in
 from fleetmend.sources.schemas import declared_schema
 from fleetmend.sources.writers import literal_table, write_table
 
-Sources = dict[str, Source]
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and all Spark settings come from ``spark-submit``."""
@@ -27,57 +26,57 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     spark = SparkSession.builder.appName("fleetmend").getOrCreate()
     try:
-        options.command(spark, _sources(spark, options), options)
-    except MissingInputError as error:
+        options.command(spark, _inputs(spark, options), options)
+    except (ConfigurationError, MissingInputError) as error:
         parser.exit(1, f"fleetmend: {error}\n")
 
 
-def _run(spark: SparkSession, sources: Sources, options: argparse.Namespace) -> None:
+def _run(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
     """Build the matrix, train the tree and answer the requests, or run one of these stages."""
-    results = run_stages(spark, sources, options.out, options.stage, resume=options.resume)
+    results = run_stages(spark, inputs, options.out, options.stage, resume=options.resume)
     if "train" in results:
         results["train"].show(vertical=True)
     print(f"stages run: {', '.join(results) or 'none'}")
 
 
-def _ask(spark: SparkSession, sources: Sources, options: argparse.Namespace) -> None:
+def _ask(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
     """Answer one question about an aircraft and a day."""
     question = {"request_id": 1, "aircraftid": options.aircraft, "day_text": options.day}
     requests = literal_table(
         spark, [question], declared_schema("prediction_requests", *REQUEST_COLUMNS)
     )
-    reply = classify_requests(spark, {**sources, "prediction_requests": requests}).first()
+    reply = classify_requests(spark, inputs.with_tables(prediction_requests=requests)).first()
     print(f"{options.aircraft} {options.day}: {reply.answer or reply.status}")
 
 
-def _job(spark: SparkSession, sources: Sources, options: argparse.Namespace) -> None:
+def _job(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
     """Run any job, store its result in OUT/results/NAME and show the first rows."""
     job = JOBS[options.name]
     stores = {"out": options.out} if "out" in inspect.signature(job).parameters else {}
-    result = write_table(job(spark, sources, **stores), f"{options.out}/results/{options.name}")
+    result = write_table(job(spark, inputs, **stores), f"{options.out}/results/{options.name}")
     result.show(truncate=False)
 
 
-def _watch(spark: SparkSession, sources: Sources, options: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
     """Run a standing job on folders in which files keep landing."""
-    job = getattr(LiveJobs(spark, sources, options.out), options.name)()
-    trigger = {"availableNow": True} if options.once else {"processingTime": options.every}
-    job.writer().trigger(**trigger).start().awaitTermination()
+    job = getattr(LiveJobs(spark, inputs, options.out), options.name)()
+    job.run(None if options.once else options.every)
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     """The data folder's tables, overridden by a model trained into OUT, then by the file."""
-    sources = tables_in(options.data) if options.data else {}
+    tables = tables_in(spark, options.data) if options.data else {}
     trained = ModelStore(f"{options.out}/{MODELS}")
     if trained.current_id(spark) is not None:
-        sources["model_nodes"] = trained
-    return sources | (read_sources(options.sources) if options.sources else {})
+        tables["model_nodes"] = trained
+    configured = read_configuration(options.config) if options.config else Inputs({})
+    return Inputs({**tables, **configured.tables}, configured.label)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetmend", description=__doc__)
     parser.add_argument("--data", help="folder that holds each input table as NAME.parquet")
-    parser.add_argument("--sources", help="TOML file that names other sources for some tables")
+    parser.add_argument("--config", help="TOML file with the sources of tables and the label rule")
     parser.add_argument("--out", required=True, help="folder for everything that is stored")
     parser.set_defaults(command=_run, stage=None, resume=False)
     commands = parser.add_subparsers(title="commands", description="Without one, all stages run.")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from os import PathLike
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.label_rule import LabelRule
 from fleetmend.sources.readers import Source, tables_in
@@ -22,11 +22,11 @@ class Inputs:
     label: LabelRule = LabelRule()
 
     @classmethod
-    def of(cls, data: Data) -> Inputs:
+    def of(cls, spark: SparkSession, data: Data) -> Inputs:
         """Inputs from any of the forms that jobs accept."""
         if isinstance(data, Inputs):
             return data
-        return cls(data if isinstance(data, Mapping) else tables_in(str(data)))
+        return cls(data if isinstance(data, Mapping) else tables_in(spark, str(data)))
 
     def with_tables(self, **tables: Source | DataFrame) -> Inputs:
         """These inputs with some tables taken from elsewhere."""

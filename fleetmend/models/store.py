@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmend.columns import FEATURES
-from fleetmend.models.tree import ROOT, Node, Tree
-from fleetmend.sources.merged_table import MergedTable
+from fleetmend.models.tree import NODE_SCHEMA, ROOT, Node, Tree
+from fleetmend.sources.folders import Folder
 from fleetmend.sources.readers import MissingInputError, select_required
 from fleetmend.sources.schemas import SCHEMAS
+from fleetmend.sources.writers import marked_writer
 
 # Trees become query text, so their size is checked before they are loaded.
 MAX_NODES_PER_TREE = 2**11 - 1
@@ -42,16 +43,15 @@ class ModelStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The nodes of all trees."""
-        return self._opened(spark).read()
+        return self._nodes(spark, self._model_ids(spark))
 
     def current_id(self, spark: SparkSession) -> int | None:
         """The serving tree's ``model_id``, if there is one."""
-        return max(map(int, MergedTable(spark, self.path).partitions), default=None)
+        return max(self._model_ids(spark), default=None)
 
     def current(self, spark: SparkSession) -> Tree:
         """The serving tree."""
-        table = self._opened(spark)
-        return current_tree(table.read([max(table.partitions, key=int)]))
+        return current_tree(self._nodes(spark, self._model_ids(spark)[-1:]))
 
     def save(self, spark: SparkSession, tree: Tree) -> Tree:
         """Make the tree the serving one, and return it with the ``model_id`` that it got.
@@ -63,15 +63,21 @@ class ModelStore:
         latest = self.current_id(spark)
         keeps_its_id = latest is None and tree.model_id is not None
         model_id = tree.model_id if keeps_its_id else (latest or 0) + 1
-        nodes = tree.to_table(spark).selectExpr(f"bigint({model_id}) AS model_id", "*")
-        MergedTable(spark, self.path).replace(model_id, nodes, F.col("model_id"))
+        marked_writer(tree.to_table(spark)).parquet(self._folder_of(model_id))
         return replace(tree, model_id=model_id)
 
-    def _opened(self, spark: SparkSession) -> MergedTable:
-        table = MergedTable(spark, self.path)
-        if not table.partitions:
+    def _model_ids(self, spark: SparkSession) -> list[int]:
+        saved = Folder(spark, self.path).finished_writes()
+        return sorted(int(name.removeprefix("model_id=")) for name in saved)
+
+    def _nodes(self, spark: SparkSession, model_ids: Sequence[int]) -> DataFrame:
+        if not model_ids:
             raise MissingInputError(f"there is no saved model in {self.path}; train one first")
-        return table
+        reader = spark.read.schema(f"{NODE_SCHEMA}, model_id bigint").option("basePath", self.path)
+        return reader.parquet(*map(self._folder_of, model_ids))
+
+    def _folder_of(self, model_id: int) -> str:
+        return f"{self.path}/model_id={model_id}"
 
 
 @dataclass(frozen=True)

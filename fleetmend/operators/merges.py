@@ -1,7 +1,7 @@
-"""Merges of one batch into a stored table, shared by scheduled jobs and streams.
+"""Stored tables that follow their sources batch by batch, for scheduled jobs and streams alike.
 
-Each reads only its batch and the partitions that the batch touches, and has no effect if the
-table already has a batch of that name.
+A merge rewrites only the months that its batch touches, and has no effect if the table already has
+a batch of that name.
 """
 
 from collections.abc import Collection
@@ -11,148 +11,205 @@ from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS, LABEL
 from fleetmend.concurrency import side_by_side
-from fleetmend.functions.dates import day_of
+from fleetmend.functions.dates import day_of, month_of
 from fleetmend.operators.interruptions import start_days, warning_days
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.matrix import training_matrix
-from fleetmend.operators.readings import add_totals, daily_totals, with_mean
+from fleetmend.operators.readings import add_totals, daily_totals
 from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 from fleetmend.sources.merged_table import MergedTable
-from fleetmend.sources.scratch import materialize
+from fleetmend.sources.scratch import cached, materialize
 
-# The calendar unit by which stored tables are partitioned, and so rewritten.
-PERIOD = "month"
+_DAY = "aircraftid string, timeid date"
+_TOTALS = "readings bigint, total double, sensorvalue double"
+_KPIS = ", ".join(f"{kpi} double" for kpi in KPIS)
+_MATRIX = f"{_DAY}, {_KPIS}, sensorvalue double, {LABEL} int"
 
 
-def period(column: str = "timeid") -> Column:
-    """The partition that a date or time belongs to."""
-    return F.trunc(day_of(column), PERIOD)
-
-
-def around_periods(periods: Collection[str]) -> Column:
-    """A filter on ``timeid`` that keeps at least these partitions and can reach the source."""
-    spans = [f"timeid BETWEEN date'{start}' AND add_months(date'{start}', 1)" for start in periods]
+def within_months(months: Collection[str]) -> Column:
+    """A filter on ``timeid`` that keeps these partitions and can be pushed down to a source."""
+    spans = [f"timeid BETWEEN date'{start}' AND last_day(date'{start}')" for start in months]
     return F.expr(" OR ".join(spans) or "false")
 
 
-def periods_in(rows: DataFrame, *columns: str) -> set[str]:
-    """The partitions that the columns' values fall in; the calendar bounds their number."""
-    found = rows.select(F.explode(F.array(*map(period, columns))).alias("period"))
-    return {row[0] for row in found.dropna().distinct().selectExpr("string(period)").collect()}
+class DailyMeansTable(MergedTable):
+    """The number of ``readings``, their ``total`` and their mean per aircraft-day."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{_DAY}, {_TOTALS}", month_of("timeid"))
 
+    def merge(self, batch: str | int, lines: DataFrame) -> None:
+        """Add sensor lines."""
+        self.upsert(batch, daily_totals(lines), add_totals)
 
-def merge_daily_totals(table: MergedTable, batch: str | int, readings: DataFrame) -> None:
-    """Add typed readings to the stored count and total of each aircraft-day."""
-    table.upsert(batch, daily_totals(readings), period(), add_totals)
 
+class TrackedMeansTable(MergedTable):
+    """Daily means that also tell how many ``batches`` fed each day, and the ``last_batch``."""
 
-def merge_tracked_totals(table: MergedTable, batch: str, totals: DataFrame) -> None:
-    """Add daily totals that have a ``last_batch``, and count the batches behind each day."""
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_DAY}, {_TOTALS}, batches int, last_batch date"
+        super().__init__(spark, path, schema, month_of("timeid"))
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*AIRCRAFT_DAY).agg(
-            F.sum("readings").alias("readings"),
-            F.sum("total").alias("total"),
-            F.sum("batches").cast("int").alias("batches"),
-            F.max("last_batch").alias("last_batch"),
+    def merge(self, batch: str | int, totals: DataFrame) -> None:
+        """Add one batch's daily totals, which give the batch's date as ``last_batch``."""
+        changes = totals.selectExpr(
+            *AIRCRAFT_DAY, "readings", "total", "sensorvalue", "1 AS batches", "last_batch"
         )
+        tracking = F.expr("int(sum(batches)) AS batches"), F.expr("max(last_batch) AS last_batch")
+        self.upsert(batch, changes, lambda rows: add_totals(rows, *tracking))
+
 
-    changes = totals.selectExpr(*AIRCRAFT_DAY, "readings", "total", "1 AS batches", "last_batch")
-    table.upsert(batch, changes, period(), combine)
+class CurrentKpisTable(MergedTable):
+    """Each aircraft-day's newest KPI row, and the number of ``source_rows`` received for it."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_DAY}, record_id bigint, {_KPIS}, source_rows bigint"
+        super().__init__(spark, path, schema, month_of("timeid"))
 
-def merge_current_kpis(table: MergedTable, batch: str, utilization: DataFrame) -> None:
-    """Keep each aircraft-day's newest KPI row, and count all rows received for it."""
+    def merge(self, batch: str | int, utilization: DataFrame) -> None:
+        """Add typed KPI rows, in any order. Those without an aircraft or a day are left out."""
+        received = utilization.where(HAS_KEY).withColumn("source_rows", F.lit(1))
+        self.upsert(batch, self._combine(received), self._combine)
 
-    def combine(rows: DataFrame) -> DataFrame:
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
         received = F.sum("source_rows").alias("source_rows")
         return rows.groupBy(*AIRCRAFT_DAY).agg(*newest_record(), received)
 
-    changes = combine(utilization.where(HAS_KEY).withColumn("source_rows", F.lit(1)))
-    table.upsert(batch, changes, period(), combine)
+
+class FeaturesTable(MergedTable):
+    """The sensor mean and the newest KPIs of each aircraft-day, whichever of them has come."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_DAY}, {_TOTALS}, record_id bigint, {_KPIS}"
+        super().__init__(spark, path, schema, month_of("timeid"))
+
+    def merge(self, batch: str | int, updates: DataFrame) -> None:
+        """Add rows that have either ``readings`` and their ``total``, or a KPI record."""
+        self.upsert(batch, self._combine(updates.where(HAS_KEY)), self._combine)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        return add_totals(rows, *newest_record())
 
 
-def merge_deliveries(table: MergedTable, batch: str, lines: DataFrame) -> None:
-    """Keep the lines of each file's latest delivery, each once.
+class CurrentLinesTable(MergedTable):
+    """The typed lines of each file's latest delivery, each once.
 
     Lines are stored by when they landed, so new files go to new partitions. An old partition
     is rewritten only if it holds a file that has come again; finding those reads two columns.
     """
-    if table.has_batch(batch):
-        return
-    stored = table.read() if table.batches else lines.limit(0)
-    winners = materialize(
-        lines.select("file_id", "landed_at")
-        .unionByName(stored.selectExpr("file_id", "landed_at AS held_at"), allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(F.max("landed_at").alias("landed_at"), F.max("held_at").alias("held_at"))
-        .where("landed_at > held_at OR held_at IS NULL")
-    )
-    rows = lines.join(winners, ["file_id", "landed_at"], "left_semi").distinct()
-    touched = periods_in(winners, "landed_at", "held_at") if table.partitions else set()
-    if touched:
-        rows = rows.unionByName(table.read(touched).join(winners, "file_id", "left_anti"))
-    table.replace(batch, rows, period("landed_at"), touched)
-
-
-def merge_labels(matrix: MergedTable, batch: str | int, interruptions: DataFrame) -> None:
-    """Set the label of the stored days that these interruptions follow, and when it was known."""
-    if matrix.has_batch(batch):
-        return
-    warned = warning_days(interruptions)
-    touched = periods_in(warned, "timeid")
-    logged = warned.groupBy(*AIRCRAFT_DAY).agg(F.min(day_of("logged_at")).alias("logged_on"))
-    rows = lookup(matrix.read(touched), logged, AIRCRAFT_DAY, "left").selectExpr(
-        *AIRCRAFT_DAY,
-        *FEATURES,
-        f"if(logged_on IS NULL, {LABEL}, 1) AS {LABEL}",
-        "least(known_on, logged_on) AS known_on",
-    )
-    matrix.replace(batch, rows, period())
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"file_id bigint, line_no int, {_DAY}, reading double, landed_at timestamp_ntz"
+        super().__init__(spark, path, schema, month_of("landed_at"))
+
+    def merge(self, batch: str | int, lines: DataFrame) -> None:
+        """Add whole deliveries. One that is not later than the stored one is ignored."""
+        if self.has_batch(batch):
+            return
+        resent = materialize(self._resent_files(lines))
+        kept = lookup(lines, resent, ["file_id"], "left").where(
+            "newest IS NULL OR (landed_at = newest AND replaces)"
+        )
+        replaced = resent.where("replaces")
+        landings = lines.select("landed_at").union(replaced.select("stored_at"))
+        touched = self.partitions_of(landings) if self.partitions else set()
+        others = self.read(touched).join(replaced, "file_id", "left_anti")
+        self.replace(batch, others.unionByName(kept.select(others.columns).distinct()), touched)
+
+    def _resent_files(self, lines: DataFrame) -> DataFrame:
+        """The batch's files that have several deliveries. They are few next to all its files."""
+        stored = self.read().selectExpr("file_id", "landed_at AS stored_at")
+        return (
+            lines.select("file_id", "landed_at")
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy("file_id")
+            .agg(
+                F.min("landed_at").alias("oldest"),
+                F.max("landed_at").alias("newest"),
+                F.max("stored_at").alias("stored_at"),
+            )
+            .where("newest > oldest OR (newest IS NOT NULL AND stored_at IS NOT NULL)")
+            .withColumn("replaces", F.expr("stored_at IS NULL OR newest > stored_at"))
+        )
+
+
+class LabelsTable(MergedTable):
+    """Matrix rows whose labels follow the log, with the day each positive one was ``known_on``."""
+
+    def __init__(self, spark: SparkSession, path: str, horizon_days: int):
+        super().__init__(spark, path, f"{_MATRIX}, known_on date", month_of("timeid"))
+        self._horizon_days = horizon_days
+
+    def start_with(self, unlabelled: DataFrame) -> None:
+        """Store the rows with label 0, unless the table has been started already."""
+        blank = f"0 AS {LABEL}", "date(NULL) AS known_on"
+        self.replace("start", unlabelled.selectExpr(*AIRCRAFT_DAY, *FEATURES, *blank))
+
+    def merge(self, batch: str | int, interruptions: DataFrame) -> None:
+        """Set the label of the stored days that these interruptions follow."""
+        if self.has_batch(batch):
+            return
+        warned = (
+            warning_days(interruptions, self._horizon_days)
+            .groupBy(*AIRCRAFT_DAY)
+            .agg(F.min(day_of("logged_at")).alias("logged_on"))
+        )
+        with cached(warned):
+            stored = self.read(self.partitions_of(warned))
+            rows = lookup(stored, warned, AIRCRAFT_DAY, "left").selectExpr(
+                *AIRCRAFT_DAY,
+                *FEATURES,
+                f"if(logged_on IS NULL, {LABEL}, 1) AS {LABEL}",
+                "least(known_on, logged_on) AS known_on",
+            )
+            self.replace(batch, rows)
 
 
 class StoredMatrix:
-    """A training matrix that follows its three sources batch by batch.
+    """A training matrix that follows all three of its sources.
 
-    Beside the matrix lie the daily totals, KPI versions and interruption days of the whole
+    Beside the matrix lie the daily means, KPI versions and interruption days of the whole
     fleet. They are small next to the readings, and enough to rebuild any part of the matrix,
     also for an aircraft that enters it only now.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.matrix = MergedTable(spark, f"{path}/matrix")
-        self._totals = MergedTable(spark, f"{path}/daily_totals")
-        self._kpis = MergedTable(spark, f"{path}/kpi_versions")
-        self._starts = MergedTable(spark, f"{path}/start_days")
+    def __init__(self, spark: SparkSession, path: str, horizon_days: int):
+        month = month_of("timeid")
+        self.matrix = MergedTable(spark, f"{path}/matrix", _MATRIX, month)
+        self._horizon_days = horizon_days
+        self._means = DailyMeansTable(spark, f"{path}/daily_means")
+        self._kpis = MergedTable(spark, f"{path}/kpi_versions", f"{_DAY}, {_KPIS}", month)
+        starts_schema = "aircraftid string, start_day date, refresh_no int"
+        self._starts = MergedTable(spark, f"{path}/start_days", starts_schema, F.col("refresh_no"))
 
     def unfinished_batches(self) -> list[str]:
         """Batches that a stop left merged only in part. Refresh with these again first."""
-        begun = {*self._totals.batches, *self._kpis.batches, *self._starts.batches}
+        begun = {*self._means.batches, *self._kpis.batches, *self._starts.batches}
         return sorted(begun.difference(self.matrix.batches))
 
     def refresh(
-        self, batch: str, readings: DataFrame, utilization: DataFrame, interruptions: DataFrame
+        self, batch: str, lines: DataFrame, utilization: DataFrame, interruptions: DataFrame
     ) -> None:
-        """Merge newly arrived rows, and rebuild the partitions of the matrix that they affect."""
+        """Merge newly arrived rows, and rebuild the months of the matrix that they affect."""
         if self.matrix.has_batch(batch):
             return
-        starts = start_days(interruptions).withColumn("since", F.lit(len(self.matrix.batches)))
+        refresh_no = len(self.matrix.batches)
+        starts = start_days(interruptions).withColumn("refresh_no", F.lit(refresh_no))
         side_by_side(
-            self.spark,
+            self.matrix.spark,
             [
-                lambda: merge_daily_totals(self._totals, batch, readings),
-                lambda: self._kpis.upsert(batch, kpi_versions(utilization), period(), _distinct),
-                lambda: self._starts.upsert(batch, starts, F.lit("all"), _first_seen),
+                lambda: self._means.merge(batch, lines),
+                lambda: self._kpis.upsert(batch, kpi_versions(utilization), kpi_versions),
+                lambda: self._starts.replace(batch, starts),
             ],
         )
-        affected = {*self._totals.changed, *self._kpis.changed}
-        if not affected.issuperset(self._totals.partitions):
-            affected |= self._relabelled_periods()
-        rows = training_matrix(
-            with_mean(self._totals.read(affected)), self._kpis.read(affected), self._starts.read()
-        )
-        self.matrix.replace(batch, rows, period())
+        affected = {*self._means.changed, *self._kpis.changed}
+        if not affected.issuperset(self._means.partitions):
+            affected |= self._relabelled_months(refresh_no)
+        sources = self._means.read(affected), self._kpis.read(affected), self._starts.read()
+        self.matrix.replace(batch, training_matrix(*sources, self._horizon_days))
 
     def with_previous_label(self) -> DataFrame:
         """The matrix, with the label that each row had before the latest refresh, if any."""
@@ -164,19 +221,11 @@ class StoredMatrix:
         current = self.matrix.read().select("*", kpis)
         return current.join(previous, [*AIRCRAFT_DAY, "kpis"], "left").drop("kpis")
 
-    def _relabelled_periods(self) -> set[str]:
+    def _relabelled_months(self, refresh_no: int) -> set[str]:
         """Where new interruptions set labels, or bring in an aircraft's earlier days."""
-        is_new = F.col("since") == len(self.matrix.batches)
+        is_new = F.col("refresh_no") == refresh_no
         starts = self._starts.read()
-        newcomers = starts.groupBy("aircraftid").agg(F.min("since").alias("since")).where(is_new)
-        their_days = self._totals.read().join(newcomers, "aircraftid", "left_semi")
-        warned = warning_days(starts.where(is_new))
-        return periods_in(their_days.select("timeid").union(warned.select("timeid")), "timeid")
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
-def _first_seen(starts: DataFrame) -> DataFrame:
-    return starts.groupBy("aircraftid", "start_day").agg(F.min("since").alias("since"))
+        first_seen = starts.groupBy("aircraftid").agg(F.min("refresh_no").alias("refresh_no"))
+        brought_in = self._means.read().join(first_seen.where(is_new), "aircraftid", "left_semi")
+        warned = warning_days(starts.where(is_new), self._horizon_days)
+        return self.matrix.partitions_of(brought_in.select("timeid").union(warned.select("timeid")))

@@ -42,30 +42,24 @@ def per_day(lines: DataFrame, keys: Sequence[str], **aggregates: Column) -> Data
 
 
 def daily_totals(lines: DataFrame, *also_by: str, **further: Column) -> DataFrame:
-    """The number of ``readings`` and their ``total`` per aircraft-day, and further aggregates.
+    """Per aircraft-day the number of ``readings``, their ``total``, and further aggregates.
 
-    Unlike means, totals from different batches can be added.
+    Their mean, ``sensorvalue``, is null without readings. The total is kept next to it because
+    totals from different batches can be added.
     """
     totals = {"readings": F.count("reading"), "total": F.sum("reading")}
-    return per_day(lines, ["aircraftid", *also_by], **totals, **further)
+    return _with_mean(per_day(lines, ["aircraftid", *also_by], **totals, **further))
 
 
 def add_totals(totals: DataFrame, *further: Column) -> DataFrame:
     """Reduce daily totals to one row per aircraft-day, along with further aggregates."""
-    return totals.groupBy(*AIRCRAFT_DAY).agg(
-        F.sum("readings").alias("readings"), F.sum("total").alias("total"), *further
-    )
-
-
-def with_mean(totals: DataFrame) -> DataFrame:
-    """Turn ``total`` into the mean ``sensorvalue``, which is null without readings."""
-    mean = totals.withColumn("total", F.try_divide("total", "readings"))
-    return mean.withColumnRenamed("total", "sensorvalue")
+    sums = (F.sum(column).alias(column) for column in ("readings", "total"))
+    return _with_mean(totals.groupBy(*AIRCRAFT_DAY).agg(*sums, *further))
 
 
 def daily_means(lines: DataFrame) -> DataFrame:
     """``aircraftid, timeid, readings, sensorvalue`` for each aircraft-day that has a line."""
-    return with_mean(daily_totals(lines))
+    return daily_totals(lines).drop("total")
 
 
 def daily_means_of_both(training: DataFrame, runtime: DataFrame) -> DataFrame:
@@ -94,7 +88,7 @@ def flight_summaries(lines: DataFrame) -> DataFrame:
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )
-    days = with_mean(add_totals(flight_days)).selectExpr(
+    days = add_totals(flight_days).selectExpr(
         "aircraftid", "timeid AS first_day", "sensorvalue AS day_mean"
     )
     return lookup(flights, days, ["aircraftid", "first_day"])
@@ -130,3 +124,7 @@ def usual_ranges(lines: DataFrame) -> DataFrame:
             *(F.col("percentiles")[place].alias(name) for place, name in enumerate(_PERCENTILES)),
         )
     )
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("sensorvalue", F.try_divide("total", "readings"))

@@ -149,7 +149,8 @@ def then_and_now(
     )
     asked = (
         states.where("request_id IS NOT NULL")
-        .selectExpr("*", "kpis.*", "try_divide(total, readings) AS sensorvalue")
+        .select("*", "kpis.*")
+        .withColumn("sensorvalue", F.try_divide("total", "readings"))
         .withColumn("status", _status())
     )
     outcome = F.struct("status", "sensorvalue", "prediction")

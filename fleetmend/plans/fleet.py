@@ -39,9 +39,10 @@ class Fleet:
     """
 
     def __init__(self, spark: SparkSession, data: Data):
-        inputs = Inputs.of(data)
+        inputs = Inputs.of(spark, data)
         self.spark = spark
         self.label = inputs.label
+        self.horizon_days = inputs.label.horizon_days
         self._sources = inputs.tables
         self._opened: dict[str, DataFrame] = {}
         self._since: datetime | None = None
@@ -104,11 +105,11 @@ class Fleet:
 
     def matrix(self) -> DataFrame:
         """The labelled training matrix."""
-        return matrix.training_matrix(*self.matrix_sources(), self.label.horizon_days)
+        return matrix.training_matrix(*self.matrix_sources(), self.horizon_days)
 
     def whole_fleet_matrix(self) -> DataFrame:
         """The labelled matrix, including the aircraft that were never interrupted."""
-        return matrix.whole_fleet_matrix(*self.matrix_sources(), self.label.horizon_days)
+        return matrix.whole_fleet_matrix(*self.matrix_sources(), self.horizon_days)
 
     def unlabelled_matrix(self) -> DataFrame:
         """The rows of the whole fleet's matrix, without looking at the log."""

@@ -9,12 +9,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.columns import AIRCRAFT_DAY
 from fleetmend.functions.dates import month_of
+from fleetmend.inputs import Data
 from fleetmend.operators import merges
-from fleetmend.operators.readings import with_mean
+from fleetmend.operators.readings import daily_totals, typed_readings
 from fleetmend.operators.utilization import HAS_KEY
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.plans.fleet import Fleet
 from fleetmend.plans.labelling import DEFAULT_CUTOFF
 from fleetmend.sources.merged_table import MergedTable
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS
@@ -27,21 +27,13 @@ _TICK = timedelta(microseconds=1)
 
 def upsert_daily_means(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Merge each month's readings into ``daily_means``, so that late ones correct old days."""
-    table = MergedTable(spark, f"{output_folder(spark, out)}/daily_means")
-    totals = (
-        _not_yet_in(table, Fleet(spark, data))
-        .readings("landed_at")
-        .where("timeid IS NOT NULL")
-        .groupBy(*AIRCRAFT_DAY, month_of("landed_at").alias("last_batch"))
-        .agg(
-            F.count("reading").alias("readings"),
-            F.sum("reading").alias("total"),
-            F.max("landed_at").alias("landed_at"),
-        )
-    )
-    for batch, rows in _monthly_batches(table, totals, "landed_at"):
-        merges.merge_tracked_totals(table, batch, rows)
-    return with_mean(table.read())
+    table = merges.TrackedMeansTable(spark, f"{output_folder(spark, out)}/daily_means")
+    lines = _not_yet_in(table, Fleet(spark, data)).sensor_lines("landed_at")
+    batched = lines.withColumn("last_batch", month_of("landed_at"))
+    totals = daily_totals(batched, "last_batch", landed_at=F.max("landed_at"))
+    for batch, rows in _monthly_batches(totals, "landed_at"):
+        table.merge(batch, rows)
+    return table.read().drop("total")
 
 
 def upsert_utilization(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -50,23 +42,23 @@ def upsert_utilization(spark: SparkSession, data: Data, out: str | None = None)
     Rows without an aircraft or a day are set aside in ``keyless_kpis``.
     """
     out = output_folder(spark, out)
-    table = MergedTable(spark, f"{out}/current_kpis")
+    table = merges.CurrentKpisTable(spark, f"{out}/current_kpis")
     fleet = Fleet(spark, data)
     keyless = fleet.utilization("record_id", "loaded_at").where(f"NOT ({HAS_KEY})")
     write_table(keyless, f"{out}/keyless_kpis")
     loads = _not_yet_in(table, fleet).utilization("record_id", "loaded_at")
-    for batch, rows in _monthly_batches(table, loads, "loaded_at"):
-        merges.merge_current_kpis(table, batch, rows)
+    for batch, rows in _monthly_batches(loads, "loaded_at"):
+        table.merge(batch, rows)
     return table.read()
 
 
 def merge_resent_files(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Merge each month's files into ``current_lines``, where a resent file replaces the old one."""
-    table = MergedTable(spark, f"{output_folder(spark, out)}/current_lines")
-    readings = _not_yet_in(table, Fleet(spark, data)).readings("file_id", "landed_at", "line_no")
-    lines = readings.drop("date_text", "value_text")
-    for batch, rows in _monthly_batches(table, lines, "landed_at"):
-        merges.merge_deliveries(table, batch, rows)
+    table = merges.CurrentLinesTable(spark, f"{output_folder(spark, out)}/current_lines")
+    lines = _not_yet_in(table, Fleet(spark, data)).sensor_lines("file_id", "line_no", "landed_at")
+    readings = typed_readings(lines).drop("date_text", "value_text")
+    for batch, rows in _monthly_batches(readings, "landed_at"):
+        table.merge(batch, rows)
     return table.read().drop("landed_at")
 
 
@@ -78,11 +70,13 @@ def refresh_labelled_matrix(
     If there is no stored matrix yet, one is first built from what arrived before ``cutoff``.
     """
     fleet = Fleet(spark, data)
-    stored = merges.StoredMatrix(spark, f"{output_folder(spark, out)}/stored_matrix")
+    path = f"{output_folder(spark, out)}/stored_matrix"
+    stored = merges.StoredMatrix(spark, path, fleet.horizon_days)
 
     def take_in(before: datetime) -> None:
         new = _not_yet_in(stored.matrix, fleet, before)
-        stored.refresh(_batch_name(before), new.readings(), new.utilization(), new.interruptions())
+        arrivals = new.sensor_lines(), new.utilization(), new.interruptions()
+        stored.refresh(_batch_name(before), *arrivals)
 
     for batch in stored.unfinished_batches():
         take_in(datetime.fromisoformat(batch))
@@ -102,16 +96,12 @@ def _not_yet_in(table: MergedTable, fleet: Fleet, before: datetime | None = None
     return fleet.arrived(max(map(datetime.fromisoformat, table.batches), default=None), before)
 
 
-def _monthly_batches(
-    table: MergedTable, rows: DataFrame, arrival: str
-) -> Iterator[tuple[str, DataFrame]]:
+def _monthly_batches(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows by month of arrival, oldest first. One pass sorts them, however many months."""
     by_month = materialize(rows.withColumn("month", month_of(arrival)), ["month"])
     months = by_month.groupBy(F.col("month").cast("string")).agg(F.max(arrival)).collect()
     for month, latest in sorted(months):
         yield _batch_name(latest + _TICK), by_month.where(F.col("month") == month).drop("month")
-    if not table.batches:
-        yield _batch_name(datetime.min), rows
 
 
 def _latest_arrival(fleet: Fleet) -> datetime | None:

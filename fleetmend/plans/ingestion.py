@@ -1,32 +1,23 @@
 """Jobs that bring the three sources in, check them and summarize them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, KPIS
-from fleetmend.concurrency import side_by_side
-from fleetmend.functions.dates import week_of
-from fleetmend.operators import readings, sensor_files, utilization
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.inputs import Data
+from fleetmend.operators import reading_store, readings, sensor_files, utilization
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.scratch import output_folder
-from fleetmend.sources.writers import write_table, write_with_quarantine
+from fleetmend.sources.writers import accepted, write_table, write_with_quarantine
 
 
 def ingest_sensor_files(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Read the folder of sensor files, each by its own header, into one typed table.
 
-    Stores ``file_readings``, and sets files without a proper header aside in ``unreadable_files``.
+    Stores ``file_readings``, with the files that lack a proper header in its quarantine.
     """
-    out = output_folder(spark, out)
-    files = Fleet(spark, data).sensor_files()
-    stored, _ = side_by_side(
-        spark,
-        [
-            lambda: write_table(sensor_files.file_readings(files), f"{out}/file_readings"),
-            lambda: write_table(sensor_files.unreadable_files(files), f"{out}/unreadable_files"),
-        ],
-    )
-    return stored
+    rows = sensor_files.readings_and_rejects(Fleet(spark, data).sensor_files())
+    stored = write_with_quarantine(rows, f"{output_folder(spark, out)}/file_readings")
+    return accepted(stored).drop("file_text")
 
 
 def sensor_file_audit(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,22 +28,15 @@ def sensor_file_audit(spark: SparkSession, data: Data) -> DataFrame:
 def store_typed_readings(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Store the training lines typed, quarantine the unusable ones, and account for every line.
 
-    ``typed_readings`` has a folder per ``week``, and its files are sorted by aircraft and day, so
-    a lookup opens one folder and a few pages. Spark splits a week that is too large for one task.
+    The store, ``typed_readings``, is laid out for looking up one aircraft's day.
     """
-    lines = readings.with_rejection(Fleet(spark, data).readings("file_id", "line_no", "landed_at"))
-    by_week = lines.withColumn("week", F.when(F.isnull("reason"), week_of("timeid")))
-    stored, quarantined = write_with_quarantine(
-        by_week.hint("rebalance", "week"),
-        f"{output_folder(spark, out)}/typed_readings",
-        partition_by=["week"],
-        sort_by=AIRCRAFT_DAY,
-    )
-    return readings.storage_account(stored, quarantined)
+    lines = Fleet(spark, data).sensor_lines("file_id", "line_no", "landed_at")
+    stored = reading_store.store_readings(lines, f"{output_folder(spark, out)}/typed_readings")
+    return reading_store.storage_account(stored)
 
 
 def extract_utilization(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Copy the needed columns of the warehouse's KPI table to the typed ``utilization`` snapshot."""
+    """Copy the needed columns of the warehouse's KPIs to the typed snapshot ``utilization``."""
     snapshot = Fleet(spark, data).utilization("record_id")
     return write_table(snapshot, f"{output_folder(spark, out)}/utilization")
 
@@ -77,13 +61,13 @@ def daily_sensor_mean(spark: SparkSession, data: Data) -> DataFrame:
 def daily_mean_both_folders(spark: SparkSession, data: Data) -> DataFrame:
     """Combine the training lines and the run-time folder into one daily series per aircraft."""
     fleet = Fleet(spark, data)
-    runtime = sensor_files.file_readings(fleet.sensor_files())
-    return readings.daily_means_of_both(fleet.readings(), runtime)
+    runtime = sensor_files.file_lines(fleet.sensor_files())
+    return readings.daily_means_of_both(fleet.sensor_lines(), runtime)
 
 
 def flight_sensor_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Summarize each flight next to its day, to find the flights behind an odd daily mean."""
-    return readings.flight_summaries(Fleet(spark, data).readings("file_id"))
+    return readings.flight_summaries(Fleet(spark, data).sensor_lines("file_id"))
 
 
 def approx_daily_fleet_activity(spark: SparkSession, data: Data) -> DataFrame:
@@ -93,4 +77,4 @@ def approx_daily_fleet_activity(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_sensor_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each aircraft's usual range of readings, which spikes do not distort."""
-    return readings.usual_ranges(Fleet(spark, data).readings())
+    return readings.usual_ranges(Fleet(spark, data).sensor_lines())

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.columns import AIRCRAFT_DAY, EXPORT_COLUMNS
+from fleetmend.inputs import Data, Inputs
 from fleetmend.operators import label_reports, matrix
-from fleetmend.operators.interruptions import with_next_start
-from fleetmend.operators.readings import daily_means
-from fleetmend.operators.sensor_files import file_readings
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.operators.interruptions import unscheduled, with_next_start
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.scratch import output_folder
 from fleetmend.sources.writers import write_csv, write_table
 
@@ -35,26 +34,34 @@ def labelled_matrix(spark: SparkSession, data: Data, out: str | None = None) ->
 
 def labelled_matrix_whole_fleet(spark: SparkSession, data: Data) -> DataFrame:
     """Label the whole fleet, keeping aircraft that were never interrupted as negative examples."""
-    return matrix.whole_fleet_matrix(*_three_sources(Fleet(spark, data)))
+    return Fleet(spark, data).whole_fleet_matrix()
 
 
 def build_matrix_from_files(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Go from a folder of sensor files, the KPI table and the log to the exported matrix.
 
+    This is ``export_matrix`` with the files of the run-time folder as the training lines.
+    """
+    inputs = Inputs.of(spark, data)
+    files = Fleet(spark, inputs).sensor_files()
+    return export_matrix(spark, inputs.with_tables(sensor_readings=files), out)
+
+
+def export_matrix(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Export the labelled matrix for training, without aircraft and day.
+
     Stores the label and the four features as comma-separated text in ``matrix_export``.
     """
-    fleet = Fleet(spark, data)
-    daily = daily_means(file_readings(fleet.sensor_files()))
-    rows = matrix.training_matrix(daily, fleet.utilization(), fleet.interruptions())
-    return write_csv(rows.select(EXPORT_COLUMNS), f"{output_folder(spark, out)}/{MATRIX_EXPORT}")
+    rows = Fleet(spark, data).matrix().select(EXPORT_COLUMNS)
+    return write_csv(rows, f"{output_folder(spark, out)}/{MATRIX_EXPORT}")
 
 
 def matrix_as_of_cutoff(
     spark: SparkSession, data: Data, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Rebuild the matrix from what had arrived by a past moment, with only its settled labels."""
-    known = Fleet(spark, data).arrived(before=cutoff).matrix()
-    return known.where(matrix.label_known_before(cutoff.date()))
+    fleet = Fleet(spark, data).arrived(before=cutoff)
+    return fleet.matrix().where(matrix.label_known_before(cutoff.date(), fleet.horizon_days))
 
 
 def days_to_next_interruption(spark: SparkSession, data: Data) -> DataFrame:
@@ -66,27 +73,25 @@ def days_to_next_interruption(spark: SparkSession, data: Data) -> DataFrame:
 
 def label_balance_by_horizon(spark: SparkSession, data: Data) -> DataFrame:
     """Show how the share of positive labels changes with the length of the warning horizon."""
-    return label_reports.balance_by_horizon(*_three_sources(Fleet(spark, data)))
+    return label_reports.balance_by_horizon(*Fleet(spark, data).matrix_sources())
 
 
 def label_balance_by_subsystem(spark: SparkSession, data: Data) -> DataFrame:
     """Show for every subsystem how many positive days it has and whether the sensor shows them."""
     fleet = Fleet(spark, data)
+    interruptions = unscheduled(fleet.log(), fleet.label.kinds)
     return label_reports.balance_by_subsystem(
-        fleet.daily_means(), fleet.utilization(), fleet.interruptions(subsystem=None)
+        fleet.daily_means(), fleet.utilization(), interruptions, fleet.horizon_days
     )
 
 
 def matrix_coverage_by_aircraft(spark: SparkSession, data: Data) -> DataFrame:
     """Reconcile the three sources per aircraft, showing what the matrix loses and why."""
-    return label_reports.coverage_by_aircraft(*_three_sources(Fleet(spark, data)))
+    fleet = Fleet(spark, data)
+    return label_reports.coverage_by_aircraft(*fleet.matrix_sources(), fleet.horizon_days)
 
 
 def sensor_lead_up_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Show the daily sensor mean from two weeks before an interruption to one week after it."""
     fleet = Fleet(spark, data)
     return label_reports.lead_up_profile(fleet.daily_means(), fleet.interruptions())
-
-
-def _three_sources(fleet: Fleet) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return fleet.daily_means(), fleet.utilization(), fleet.interruptions()

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmend.operators.matrix import with_sensor_mean
+from fleetmend.inputs import Data
 from fleetmend.operators.sensor_files import file_lines
-from fleetmend.operators.utilization import kpi_versions
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.readers import ParquetTable, SensorFolder
 from fleetmend.sources.schemas import declared_schema
 from fleetmend.streaming.labels import LabelUpdates
@@ -63,9 +62,9 @@ class LiveJobs:
 
     def label_updates(self) -> LabelUpdates:
         fleet = self._fleet()
-        unlabelled = with_sensor_mean(kpi_versions(fleet.utilization()), fleet.daily_means())
         log = self._feed("operation_interruptions")
-        return LabelUpdates(log, unlabelled, f"{self._out}/label_updates")
+        folder = f"{self._out}/label_updates"
+        return LabelUpdates(log, fleet.unlabelled_matrix(), fleet.label, folder)
 
     def classifier(self) -> Classifier:
         return Classifier(

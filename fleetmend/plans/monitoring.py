@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.columns import LABEL
 from fleetmend.functions.dates import week_of
+from fleetmend.inputs import Data
 from fleetmend.models import evaluation
 from fleetmend.models.store import ModelStore
 from fleetmend.operators.matrix import complete
-from fleetmend.plans.fleet import Data, Fleet
-from fleetmend.plans.labelling import labelled_matrix_whole_fleet
+from fleetmend.plans.fleet import Fleet
 
 
 def score_history_matrix(spark: SparkSession, data: Data) -> DataFrame:
@@ -63,8 +63,8 @@ def weekly_model_metrics(spark: SparkSession, data: Data) -> DataFrame:
 
 def aircraft_model_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Judge the current model per aircraft, including those that were never interrupted."""
-    tree = Fleet(spark, data).current_tree()
-    scored = tree.score(complete(labelled_matrix_whole_fleet(spark, data)))
+    fleet = Fleet(spark, data)
+    scored = fleet.current_tree().score(complete(fleet.whole_fleet_matrix()))
     return evaluation.metrics(scored, "aircraftid", "ever_interrupted")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.columns import LABEL
 from fleetmend.functions.splits import DEFAULT_SEED, side
+from fleetmend.inputs import Data
 from fleetmend.operators import history, profiles
 from fleetmend.operators.matrix import with_sensor_mean
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.scratch import output_folder
-from fleetmend.sources.writers import write_with_quarantine
+from fleetmend.sources.writers import accepted, write_with_quarantine
 
 TRAINING_ROWS = "training_rows"
 
@@ -16,8 +17,8 @@ TRAINING_ROWS = "training_rows"
 def load_history_matrix(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Type the exported matrix and store it as ``training_rows``, unusable lines in quarantine."""
     lines = history.typed_lines(Fleet(spark, data).history_lines())
-    usable, _ = write_with_quarantine(lines, f"{output_folder(spark, out)}/{TRAINING_ROWS}")
-    return usable.drop("raw")
+    stored = write_with_quarantine(lines, f"{output_folder(spark, out)}/{TRAINING_ROWS}")
+    return accepted(stored).drop("raw")
 
 
 def label_index(spark: SparkSession, data: Data) -> DataFrame:

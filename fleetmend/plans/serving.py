@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES
+from fleetmend.inputs import Data
 from fleetmend.operators import alerts, requests
-from fleetmend.operators.matrix import scorable_days
-from fleetmend.operators.sensor_files import file_readings
-from fleetmend.operators.utilization import newest_kpis
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.operators.sensor_files import file_lines
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.scratch import output_folder
 from fleetmend.sources.writers import write_table
 
@@ -49,8 +48,8 @@ def replay_requests_as_asked(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each request's answer from the data of its time with that from complete data."""
     fleet = Fleet(spark, data)
     return requests.then_and_now(
-        requests.typed_requests(fleet.requests("requested_at")),
-        file_readings(fleet.sensor_files("landed_at")),
+        fleet.requests("requested_at"),
+        file_lines(fleet.sensor_files("landed_at")),
         fleet.utilization("record_id", "loaded_at"),
         fleet.current_tree(),
     )
@@ -58,33 +57,27 @@ def replay_requests_as_asked(spark: SparkSession, data: Data) -> DataFrame:
 
 def score_fleet_days(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Score every aircraft-day of the fleet's history and store the result as ``fleet_scores``."""
-    scores = _fleet_scores(Fleet(spark, data))
+    scores = Fleet(spark, data).scores()
     return write_table(scores, f"{output_folder(spark, out)}/fleet_scores")
 
 
 def daily_riskiest_aircraft(spark: SparkSession, data: Data) -> DataFrame:
     """List each day's ten aircraft most likely to need maintenance, as a work list."""
-    return alerts.riskiest_per_day(_fleet_scores(Fleet(spark, data)))
+    return alerts.riskiest_per_day(Fleet(spark, data).scores())
 
 
 def alert_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Merge consecutive alert days into episodes, and tell which an interruption confirmed."""
     fleet = Fleet(spark, data)
-    return alerts.episodes(_fleet_scores(fleet), fleet.interruptions())
+    return alerts.episodes(fleet.scores(), fleet.interruptions(), fleet.horizon_days)
 
 
 def warning_lead_times(spark: SparkSession, data: Data) -> DataFrame:
     """Tell for each interruption whether the current model would have warned, and how early."""
     fleet = Fleet(spark, data)
-    return alerts.lead_times(_fleet_scores(fleet), fleet.interruptions())
+    return alerts.lead_times(fleet.scores(), fleet.interruptions(), fleet.horizon_days)
 
 
 def _requests_with_features(fleet: Fleet, *extra: str) -> DataFrame:
-    asked = requests.typed_requests(fleet.requests(*extra))
+    asked = fleet.requests(*extra)
     return requests.with_features(asked, fleet.days_for(asked))
-
-
-def _fleet_scores(fleet: Fleet) -> DataFrame:
-    tree = fleet.current_tree()
-    days = scorable_days(fleet.daily_means(), newest_kpis(fleet.utilization("record_id")))
-    return tree.score(days).drop("leaf_no")

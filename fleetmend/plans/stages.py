@@ -9,20 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.columns import EXPORT_COLUMNS, FEATURES
+from fleetmend.columns import FEATURES
+from fleetmend.inputs import Data, Inputs
 from fleetmend.models.store import ModelStore
-from fleetmend.plans.fleet import Data, Fleet, sources_of
-from fleetmend.plans.labelling import MATRIX_EXPORT
+from fleetmend.plans.fleet import Fleet
+from fleetmend.plans.labelling import MATRIX_EXPORT, export_matrix
 from fleetmend.plans.preparation import TRAINING_ROWS
 from fleetmend.plans.serving import ANSWERS, classify_requests
 from fleetmend.plans.training import HOLDOUT_METRICS, MODELS, train_maintenance_tree
 from fleetmend.sources.readers import CsvTable, MissingInputError
 from fleetmend.sources.scratch import output_folder
-from fleetmend.sources.writers import is_finished, write_csv
-
-
-def _build_matrix(spark: SparkSession, data: Data, out: str) -> DataFrame:
-    return write_csv(Fleet(spark, data).matrix().select(EXPORT_COLUMNS), f"{out}/{MATRIX_EXPORT}")
+from fleetmend.sources.writers import is_finished
 
 
 def _train(spark: SparkSession, data: Data, out: str) -> DataFrame:
@@ -33,13 +30,13 @@ def _train(spark: SparkSession, data: Data, out: str) -> DataFrame:
 
 
 def _score(spark: SparkSession, data: Data, out: str) -> DataFrame:
-    sources = {**sources_of(data), "model_nodes": ModelStore(f"{out}/{MODELS}")}
-    return classify_requests(spark, sources, out)
+    inputs = Inputs.of(spark, data).with_tables(model_nodes=ModelStore(f"{out}/{MODELS}"))
+    return classify_requests(spark, inputs, out)
 
 
 # Each stage, in order, with the output that it writes last.
 STAGES = {
-    "matrix": (_build_matrix, MATRIX_EXPORT),
+    "matrix": (export_matrix, MATRIX_EXPORT),
     "train": (_train, HOLDOUT_METRICS),
     "score": (_score, ANSWERS),
 }

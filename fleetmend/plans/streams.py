@@ -11,23 +11,20 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmend.columns import AIRCRAFT_DAY, KPIS
+from fleetmend.columns import AIRCRAFT_DAY, KPIS, LINE_COLUMNS, LOG_COLUMNS, REQUEST_COLUMNS
 from fleetmend.concurrency import side_by_side
+from fleetmend.inputs import Data
 from fleetmend.models.store import ModelStore
 from fleetmend.models.training import fit_tree
 from fleetmend.models.tree import Tree
 from fleetmend.operators import matrix
-from fleetmend.operators.interruptions import LOG_COLUMNS
-from fleetmend.operators.merges import merge_daily_totals
-from fleetmend.operators.readings import with_mean
+from fleetmend.operators.merges import DailyMeansTable
 from fleetmend.operators.requests import known_days
-from fleetmend.operators.sensor_files import file_readings
-from fleetmend.operators.utilization import kpi_versions
-from fleetmend.plans.fleet import LINE_COLUMNS, REQUEST_COLUMNS, Data, Fleet
-from fleetmend.sources.merged_table import MergedTable
+from fleetmend.operators.sensor_files import file_lines
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS
 from fleetmend.sources.scratch import materialize, output_folder
-from fleetmend.streaming.backfill import Backfill, catch_up, run_backfill, started
+from fleetmend.streaming.backfill import Backfill, catch_up, run_backfill
 from fleetmend.streaming.labels import LabelUpdates
 from fleetmend.streaming.readings import (
     ClosedDailyMeans,
@@ -83,9 +80,9 @@ def stream_label_updates(spark: SparkSession, data: Data, out: str | None = None
     """Turn stored labels to 1 as interruptions are logged, and record when each became known."""
     folder = f"{output_folder(spark, out)}/label_updates"
     fleet = Fleet(spark, data)
-    unlabelled = matrix.with_sensor_mean(kpi_versions(fleet.utilization()), fleet.daily_means())
     log = _backfill(fleet, folder, "operation_interruptions", *LOG_COLUMNS)
-    return run_backfill(LabelUpdates(log.stream, unlabelled, folder), log)
+    job = LabelUpdates(log.stream, fleet.unlabelled_matrix(), fleet.label, folder)
+    return run_backfill(job, log)
 
 
 def stream_classify_requests(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -111,14 +108,14 @@ def stream_serve_while_retraining(
     fleet = Fleet(spark, data)
     requests = _backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
     store = ModelStore(f"{folder}/models")
-    totals = MergedTable(spark, f"{folder}/daily_totals")
+    means = DailyMeansTable(spark, f"{folder}/daily_means")
     spans = list(pairwise([None, *requests.starts]))
 
     def retrain(delivery: int) -> Tree:
         """The tree for a delivery; one without nodes if it is not needed or saved already."""
         if delivery >= len(spans) or (store.current_id(spark) or 0) > delivery:
             return Tree()
-        return _tree_as_of(fleet, totals, delivery, *spans[delivery])
+        return _tree_as_of(fleet, means, delivery, *spans[delivery])
 
     def serving_tree() -> Tree:
         return store.current(spark) if store.current_id(spark) else Tree()
@@ -126,7 +123,7 @@ def stream_serve_while_retraining(
     classifier, tree = side_by_side(
         spark, [partial(_classifier, fleet, requests, serving_tree, folder), partial(retrain, 0)]
     )
-    with started(classifier) as query:
+    with classifier.running(processingTime="0 seconds") as (query,):
         for delivery in range(len(spans)):
             if tree.nodes:
                 store.save(spark, tree)
@@ -136,23 +133,24 @@ def stream_serve_while_retraining(
 
 
 def _tree_as_of(
-    fleet: Fleet, totals: MergedTable, batch: int, since: datetime | None, now: datetime
+    fleet: Fleet, means: DailyMeansTable, batch: int, since: datetime | None, now: datetime
 ) -> Tree:
-    """Add the readings that came since the last fit to ``totals``, and fit on the settled days."""
-    merge_daily_totals(totals, batch, fleet.arrived(since, now).readings())
+    """Add the readings that came since the last fit to ``means``, and fit on the settled days."""
+    means.merge(batch, fleet.arrived(since, now).sensor_lines())
     known = fleet.arrived(before=now)
     rows = matrix.training_matrix(
-        with_mean(totals.read()), known.utilization(), known.interruptions()
+        means.read(), known.utilization(), known.interruptions(), fleet.horizon_days
     )
-    return fit_tree(materialize(matrix.complete(rows).where(matrix.label_known_before(now.date()))))
+    settled = matrix.label_known_before(now.date(), fleet.horizon_days)
+    return fit_tree(materialize(matrix.complete(rows).where(settled)))
 
 
 def _classifier(
     fleet: Fleet, requests: Backfill, model: Callable[[], Tree], folder: str
 ) -> Classifier:
     """Stored tables do not change, so the features are computed once rather than per batch."""
-    readings = file_readings(fleet.sensor_files())
-    days = materialize(known_days(readings, fleet.utilization("record_id")))
+    lines = file_lines(fleet.sensor_files())
+    days = materialize(known_days(lines, fleet.utilization("record_id")))
     return Classifier(requests.stream, lambda _: days, model, folder)
 
 

@@ -3,15 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, KPIS, LABEL
 from fleetmend.functions.splits import DEFAULT_SEED, fold, on_side, side
+from fleetmend.inputs import Data
 from fleetmend.models import alternatives, evaluation, validation
 from fleetmend.models.store import ModelStore
 from fleetmend.models.training import fit_tree
 from fleetmend.operators.matrix import complete
-from fleetmend.plans.fleet import Data, Fleet
+from fleetmend.plans.fleet import Fleet
 from fleetmend.plans.labelling import DEFAULT_CUTOFF
 from fleetmend.plans.preparation import load_history_matrix
 from fleetmend.sources.readers import CsvTable
@@ -62,7 +62,7 @@ def fitted_tree_nodes(spark: SparkSession, data: Data, out: str | None = None) -
 
 def tree_holdout_predictions(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train on the freshly labelled matrix and score its train and test rows, to study errors."""
-    rows = _stored_matrix(spark, data).withColumn("side", side(*AIRCRAFT_DAY, *KPIS, seed=seed))
+    rows = _stored_matrix(Fleet(spark, data)).withColumn("side", side(*AIRCRAFT_DAY, *KPIS, seed=seed))
     return fit_tree(rows.where(on_side("train"))).score(rows)
 
 
@@ -94,14 +94,15 @@ def tune_tree_depth(
 
 def walk_forward_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Retrain at the start of each month on the past only, and test on that month."""
-    return validation.walk_forward(_stored_matrix(spark, data))
+    fleet = Fleet(spark, data)
+    return validation.walk_forward(_stored_matrix(fleet), fleet.horizon_days)
 
 
 def unseen_aircraft_validation(
     spark: SparkSession, data: Data, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Predict each aircraft's days with a tree that was fitted on other aircraft only."""
-    rows = materialize(validation.with_aircraft_fold(_stored_matrix(spark, data), seed))
+    rows = materialize(validation.with_aircraft_fold(_stored_matrix(Fleet(spark, data)), seed))
     return validation.out_of_fold_predictions(rows)
 
 
@@ -141,12 +142,14 @@ def retrain_and_promote(
 
     The model store serves the winner. An empty one first takes the current one of ``model_nodes``.
     """
+    fleet = Fleet(spark, data)
     store = ModelStore(f"{output_folder(spark, out)}/{MODELS}")
     if store.current_id(spark) is None:
-        current = store.save(spark, Fleet(spark, data).current_tree())
+        current = store.save(spark, fleet.current_tree())
     else:
         current = store.current(spark)
-    winner, account = validation.challenge(_stored_matrix(spark, data), current, test_from)
+    rows = _stored_matrix(fleet)
+    winner, account = validation.challenge(rows, current, test_from, fleet.horizon_days)
     if winner:
         store.save(spark, winner)
     return account
@@ -156,5 +159,5 @@ def _stored_history(spark: SparkSession, data: Data) -> DataFrame:
     return materialize(Fleet(spark, data).history())
 
 
-def _stored_matrix(spark: SparkSession, data: Data) -> DataFrame:
-    return materialize(complete(Fleet(spark, data).matrix()))
+def _stored_matrix(fleet: Fleet) -> DataFrame:
+    return materialize(complete(fleet.matrix()))

@@ -1,12 +1,16 @@
-"""Small file operations on whatever file system Spark reads: HDFS, object stores or local."""
+"""Listing and making folders on whatever file system Spark reads: HDFS, object stores or local."""
 
 import uuid
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
+# The file that Spark leaves in a folder once a write has run to its end.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 class Folder:
-    """A folder, which need not exist yet. Only names and small markers pass through here."""
+    """A folder, which need not exist yet. Only names pass through here, never data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
@@ -19,26 +23,24 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names in the folder, sorted; none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return sorted("/".join(e.getPath().toString().split("/")[-depth:]) for e in entries)
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """How many files lie in the folder and below it, and their size in all."""
-        matches = self._files.globStatus(self._root) or []
-        summaries = [self._files.getContentSummary(match.getPath()) for match in matches]
-        return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
+    def finished_writes(self) -> list[str]:
+        """The subfolders that hold a whole write, sorted."""
+        return [dirname(marker) for marker in self.matching(f"*/{SUCCESS_MARKER}")]
 
-    def create(self) -> None:
-        """Make the folder, unless it exists."""
-        self._files.mkdirs(self._root)
+    def create(self, name: str) -> None:
+        """Make a subfolder, unless it exists."""
+        self._files.mkdirs(self._child(name))
 
     def new_subfolder(self, prefix: str, temporary: bool = False) -> str:
         """Make a subfolder and return its unique name. A temporary one ends with the JVM."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+        self.create(name)
         self._made_here.add(name)
         if temporary:
             self._files.deleteOnExit(self._child(name))
@@ -50,24 +52,6 @@ class Folder:
         if subfolder in self._made_here and ".." not in below:
             self._files.delete(self._child(name), True)
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Write a small new file so that readers see all of it or nothing."""
-        draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.rename(draft, name)
-
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken."""
         if self.has(new_name):

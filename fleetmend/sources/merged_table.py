@@ -1,165 +1,104 @@
-"""A Parquet table into which each batch is merged exactly once.
+"""A partitioned Parquet table into which each batch is merged exactly once.
 
 Overwriting the partitions that a merge has just read loses them if the job stops halfway, and
-repeating a merge counts its batch twice. So a merge writes the partitions it changes to a new
-folder, and then publishes a small marker that says where each partition now lies. Until the
-marker is there, readers see the table as it was; once it is there, the batch is skipped.
-Partitions that a batch does not touch are neither read nor written. A table has one writer.
+repeating a merge counts its batch twice. So each batch writes the partitions that it changes to a
+folder of its own, and a partition is read from the latest finished folder that has it. Partitions
+that a batch does not touch are neither read nor written. A table has one writer.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from posixpath import dirname
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fleetmend.sources.folders import Folder
-from fleetmend.sources.readers import MissingInputError
-from fleetmend.sources.writers import literal_table
+from fleetmend.sources.scratch import cached
+from fleetmend.sources.writers import marked_writer, read_folders
 
-# Readers that opened one of this many latest versions can still finish.
-KEPT_VERSIONS = 4
+# Readers that opened the table within this many latest batches can still finish.
+KEPT_BATCHES = 4
 
 _PARTITION = "partition"
 
 
-@dataclass(frozen=True)
-class _Version:
-    """What a marker holds."""
-
-    schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    changed: list[str] = field(default_factory=list)
-    note: str | None = None
-
-
 class MergedTable:
     """The table at ``path`` as of its latest finished batch.
 
-    Partitions are named by their value as text, so they should be dates, numbers or plain words.
+    ``partition`` gives a row's partition as a date, a number or a plain word.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
-        self.path = path
-        self._data = Folder(spark, path)
-        self._log = Folder(spark, f"{path}/_batches")
-        self._markers = [name for name in self._log.names() if name[0].isdigit()]
-        self._latest = self._version(0)
+        self._schema = schema
+        self._partition = partition.cast("string").alias(_PARTITION)
+        self._folder = Folder(spark, path)
+        self._written: dict[str, list[str]] = {name: [] for name in self._folder.finished_writes()}
+        for entry in self._folder.matching(f"*/{_PARTITION}=*"):
+            name, _, value = entry.partition(f"/{_PARTITION}=")
+            if name in self._written:
+                self._written[name].append(value)
 
     @property
     def batches(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
-        return [marker.partition("-")[2] for marker in self._markers]
+        return [name.partition("-")[2].rpartition("-")[0] for name in self._written]
 
     @property
     def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._latest.folders)
+        """The partitions written so far."""
+        return sorted(self._places())
 
     @property
     def changed(self) -> list[str]:
         """The partitions that the latest batch wrote."""
-        return self._latest.changed
-
-    @property
-    def note(self) -> str | None:
-        """What the writer recorded along with the latest batch."""
-        return self._latest.note
+        return next(reversed(self._written.values()), [])
 
     def has_batch(self, batch: str | int) -> bool:
         """Whether this batch has been merged."""
         return str(batch) in self.batches
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to."""
+        return {value for (value,) in rows.select(self._partition).dropna().distinct().collect()}
+
     def read(self, partitions: Collection[str] | None = None, batches_ago: int = 0) -> DataFrame:
         """The rows of the table, or of some of its partitions."""
-        version = self._version(batches_ago) if batches_ago else self._latest
-        if version.schema is None:
-            raise MissingInputError(f"nothing has been stored in {self.path}")
-        wanted = version.folders if partitions is None else partitions
-        folders = [version.folders[name] for name in wanted if name in version.folders]
-        return self._scan(folders, StructType.fromJson(version.schema))
+        paths = [
+            f"{self._folder.path}/{place}"
+            for value, place in self._places(batches_ago).items()
+            if partitions is None or value in partitions
+        ]
+        return read_folders(self.spark, paths, self._schema)
 
     def upsert(
-        self,
-        batch: str | int,
-        changes: DataFrame,
-        partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        self, batch: str | int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Merge ``changes``, which have the table's columns and one row per key.
 
-        ``partition`` must follow from the key. ``combine`` reduces the stored and the new rows
-        of the partitions that both have to one row per key. New partitions are written once.
+        ``combine`` reduces stored and new rows to one row per key. The key decides the partition.
         """
+        if self.has_batch(batch) or not self.partitions:
+            self.replace(batch, changes)
+            return
+        with cached(changes):
+            stored = self.read(self.partitions_of(changes))
+            self.replace(batch, combine(stored.unionByName(changes)))
+
+    def replace(self, batch: str | int, rows: DataFrame, cleared: Collection[str] = ()) -> None:
+        """Put ``rows`` in the place of their own partitions and of those named in ``cleared``."""
         if self.has_batch(batch):
             return
-        arrived = self._write(changes, partition)
-        shared = [name for name in arrived if name in self._latest.folders]
-        merged = {}
-        if shared:
-            both = [place[name] for place in (self._latest.folders, arrived) for name in shared]
-            merged = self._write(combine(self._scan(both, changes.schema)), partition)
-        self._commit(batch, changes.schema, {**arrived, **merged})
-        self._discard(arrived.values(), in_use=self._latest)
-
-    def replace(
-        self,
-        batch: str | int,
-        rows: DataFrame,
-        partition: Column,
-        replaced: Collection[str] = (),
-        note: str | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of their own partitions and of those named in ``replaced``."""
-        if not self.has_batch(batch):
-            self._commit(batch, rows.schema, self._write(rows, partition), replaced, note)
-
-    def _write(self, rows: DataFrame, partition: Column) -> dict[str, str]:
-        name = self._data.new_subfolder(f"v{len(self._markers)}")
-        path = f"{self.path}/{name}"
-        partitioned = rows.withColumn(_PARTITION, partition)
-        partitioned.write.parquet(path, mode="append", partitionBy=_PARTITION)
-        return {
-            folder.partition("=")[2]: f"{name}/{folder}"
-            for folder in Folder(self.spark, path).names()
-            if folder.startswith(f"{_PARTITION}=")
-        }
-
-    def _commit(
-        self,
-        batch: str | int,
-        schema: StructType,
-        written: Mapping[str, str],
-        replaced: Collection[str] = (),
-        note: str | None = None,
-    ) -> None:
-        kept = {name: place for name, place in self._latest.folders.items() if name not in replaced}
-        version = _Version(schema.jsonValue(), {**kept, **written}, sorted(written), note)
-        marker = f"{len(self._markers):010d}-{batch}"
-        self._log.publish_text(marker, json.dumps(asdict(version)))
-        self._markers.append(marker)
-        self._latest = version
-        if len(self._markers) > KEPT_VERSIONS:
-            expired = self._version(KEPT_VERSIONS)
-            self._discard(expired.folders.values(), in_use=self._version(KEPT_VERSIONS - 1))
-
-    def _discard(self, folders: Iterable[str], in_use: _Version) -> None:
-        """Remove superseded partitions, as far as this object wrote them itself."""
-        needed = set(in_use.folders.values())
-        needed_parents = set(map(dirname, needed))
-        for folder in set(folders) - needed:
-            self._data.discard(folder if dirname(folder) in needed_parents else dirname(folder))
-
-    def _version(self, batches_ago: int) -> _Version:
-        if batches_ago >= len(self._markers):
-            return _Version()
-        return _Version(**json.loads(self._log.read_text(self._markers[-1 - batches_ago])))
-
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return literal_table(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*paths)
+        name = self._folder.new_subfolder(f"{len(self._written):010d}-{batch}")
+        for value in cleared:
+            self._folder.create(f"{name}/{_PARTITION}={value}")
+        writer = marked_writer(rows.select("*", self._partition)).partitionBy(_PARTITION)
+        writer.parquet(f"{self._folder.path}/{name}", mode="append")
+        written = self._folder.matching(f"{name}/{_PARTITION}=*")
+        self._written[name] = [entry.rpartition("=")[2] for entry in written]
+        still_read = self._places(KEPT_BATCHES - 1).values()
+        for place in set(self._places(KEPT_BATCHES).values()).difference(still_read):
+            self._folder.discard(place)
+
+    def _places(self, batches_ago: int = 0) -> dict[str, str]:
+        """The folder that holds each partition."""
+        known = list(self._written.items())[: -batches_ago or None]
+        return {value: f"{name}/{_PARTITION}={value}" for name, values in known for value in values}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fleetmend.sources.folders import Folder
 from fleetmend.sources.schemas import SCHEMAS
 
 # A stream that has fallen behind catches up in batches of about this size.
@@ -141,9 +142,20 @@ class JdbcTable:
         }
 
 
-def tables_in(folder: str) -> dict[str, Source]:
-    """Every input table as ``NAME.parquet`` in one folder."""
-    return {name: ParquetTable(f"{folder}/{name}.parquet") for name in SCHEMAS}
+def tables_in(spark: SparkSession, path: str) -> dict[str, Source]:
+    """The input tables of one folder.
+
+    Sensor files may lie as they were delivered in the subfolders ``sensor_readings`` and
+    ``sensor_files``, and the exported matrix as ``history_matrix.csv``. Every table that does not
+    is read from ``NAME.parquet``.
+    """
+    folder = Folder(spark, path)
+    tables: dict[str, Source] = {name: ParquetTable(f"{path}/{name}.parquet") for name in SCHEMAS}
+    for name in filter(folder.has, ["sensor_readings", "sensor_files"]):
+        tables[name] = SensorFolder(f"{path}/{name}")
+    if folder.has("history_matrix.csv"):
+        tables["history_matrix"] = CsvTable(f"{path}/history_matrix.csv")
+    return tables
 
 
 def select_required(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -3,21 +3,31 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.sources.folders import Folder
+from fleetmend.sources.folders import SUCCESS_MARKER, Folder
+
+# Set on every write, since jobs that go on after a stop rely on both.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
+
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole target and marks it when it has finished."""
+    return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to this path ran to its end."""
-    return Folder(spark, path).has("_SUCCESS")
+    return Folder(spark, path).has(SUCCESS_MARKER)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as Parquet, replacing any earlier table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    marked_writer(rows).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -34,20 +44,15 @@ def accepted(stored: DataFrame) -> DataFrame:
 def write_with_quarantine(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the rows in the folders ``section=accepted`` and ``section=quarantine``, in one pass."""
+    """Store the rows in one pass in the folders ``section=accepted`` and ``section=quarantine``."""
     folders = ["section", *partition_by]
     return write_table(with_section(rows).sortWithinPartitions(*folders, *sort_by), path, folders)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as comma-separated files with a header, replacing any earlier export."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    marked_writer(rows).csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True, escape='"')
 
@@ -56,14 +61,18 @@ def append_once(rows: DataFrame, path: str, batch: int) -> None:
     """Add a batch to a table that is partitioned by batch, unless it has been added already."""
     batch_path = f"{path}/batch={batch}"
     if not is_finished(rows.sparkSession, batch_path):
-        rows.write.mode("overwrite").parquet(batch_path)
+        marked_writer(rows).parquet(batch_path)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that a stream has appended to a table; none before its first batch."""
-    if not Folder(spark, path).names():
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+    """The rows of all batches that have been added to a table in full."""
+    batches = Folder(spark, path).finished_writes()
+    return read_folders(spark, [f"{path}/{batch}" for batch in batches], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of Parquet folders, even of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

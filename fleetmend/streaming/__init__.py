@@ -1,6 +1,5 @@
 """Standing jobs. Each takes streaming DataFrames and keeps its outputs and progress in a folder.
 
-Nothing here may drop a row for being late, so there is no watermark after which state could be
-let go. The state therefore lives in stored tables, of which a batch reads only the partitions it
-touches, rather than in the executors' state stores, where it would grow for ever.
+Where days close, a watermark bounds Spark's state. Where no row is ever too late, state could
+never be let go; it then lives in stored tables, of which a batch reads only the months it touches.
 """

@@ -1,7 +1,5 @@
 """Feeding a standing job with the rows that arrived before it was started."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +10,7 @@ from fleetmend.functions.dates import moment
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.readers import ParquetTable
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
-from fleetmend.sources.writers import is_finished
+from fleetmend.sources.writers import is_finished, marked_writer
 from fleetmend.streaming.job import StandingJob
 
 DELIVERIES = 3
@@ -33,16 +31,14 @@ class Backfill:
             [first + (last - first) * no / deliveries for no in range(deliveries)] if first else []
         )
         self._folder = Folder(spark, f"{folder}/{table}")
-        waiting, inbox = f"{self._folder.path}/waiting", f"{self._folder.path}/inbox"
-        if not self.starts:
-            # One file without rows, so that the job still sets up its empty outputs.
-            rows.write.parquet(inbox, mode="ignore")
-        elif not is_finished(spark, waiting):
+        waiting = f"{self._folder.path}/waiting"
+        if not is_finished(spark, waiting):
             begun = ((F.col(arrival) >= moment(start)).cast("int") for start in self.starts[1:])
             numbered = rows.withColumn("delivery", sum(begun, F.lit(0)))
-            numbered.write.parquet(waiting, mode="overwrite", partitionBy="delivery")
-        Folder(spark, inbox).create()
-        self.stream = ParquetTable(inbox).watch(spark, declared_schema(table, *rows.columns))
+            marked_writer(numbered).parquet(waiting, partitionBy="delivery")
+        self._folder.create("inbox")
+        inbox = ParquetTable(f"{self._folder.path}/inbox/*")
+        self.stream = inbox.watch(spark, declared_schema(table, *rows.columns))
 
     def land(self, delivery: int) -> None:
         """Move a delivery into the inbox, unless it is empty or has landed already."""
@@ -50,28 +46,20 @@ class Backfill:
             self._folder.rename(f"waiting/delivery={delivery}", f"inbox/{delivery}")
 
 
-@contextmanager
-def started(job: StandingJob) -> Iterator[StreamingQuery]:
-    """The job's query, running until the block ends."""
-    query = job.writer().start()
-    try:
-        yield query
-    finally:
-        query.stop()
+def run_backfill(job: StandingJob, *backfills: Backfill) -> DataFrame:
+    """Run the job through all deliveries, and return its output.
+
+    The job is started anew from its checkpoint for each, as it would be by a scheduler.
+    """
+    for delivery in range(max(1, *(len(backfill.starts) for backfill in backfills))):
+        for backfill in backfills:
+            backfill.land(delivery)
+        job.run()
+    return job.result()
 
 
 def catch_up(query: StreamingQuery) -> None:
-    """Wait until the query has stored everything that had landed before this call."""
+    """Wait until a running query has stored everything that had landed before this call."""
     # The first wait may be ended by a look at the inbox that began before the files landed.
     query.processAllAvailable()
     query.processAllAvailable()
-
-
-def run_backfill(job: StandingJob, *backfills: Backfill) -> DataFrame:
-    """Run the job through all deliveries, one batch each, and return its output."""
-    with started(job) as query:
-        for delivery in range(max(1, *(len(backfill.starts) for backfill in backfills))):
-            for backfill in backfills:
-                backfill.land(delivery)
-            catch_up(query)
-    return job.result()

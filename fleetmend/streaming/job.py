@@ -1,33 +1,64 @@
 """What all standing jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_FAILURE_CHECK_SECONDS = 10
 
-class StandingJob(ABC):
-    """A stream whose batches are stored under ``folder``.
 
-    Spark records in ``folder`` which input each batch holds, and after a stop hands the last
-    batch over again. ``take_in`` must thus have no effect on a batch that it has already stored.
-    """
+class StandingJob(ABC):
+    """Streaming queries that go on after a stop from the progress recorded in ``folder``."""
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = str(folder)
 
-    def writer(self) -> DataStreamWriter:
-        """The query, ready to be given a trigger and started."""
-        return self.stream.writeStream.foreachBatch(self.take_in).option(
-            "checkpointLocation", f"{self.folder}/checkpoint"
-        )
-
     @abstractmethod
-    def take_in(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch of the stream."""
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The job's queries by name, without trigger and checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as it stands."""
+
+    @contextmanager
+    def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
+        """The job's queries, started with this trigger and stopped when the block ends."""
+        with ExitStack() as stops:
+            queries = []
+            for name, writer in self.writers().items():
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                stops.callback(queries[-1].stop)
+            yield queries
+
+    def run(self, every: str | None = None) -> None:
+        """Take in what has landed and stop or, given an interval, go on until a query fails."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with self.running(**trigger) as active:
+            while active:
+                active = [q for q in active if not q.awaitTermination(_FAILURE_CHECK_SECONDS)]
+
+    def _appended_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
+        """A query for Spark's file sink, which adds every row exactly once."""
+        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+
+
+class BatchwiseJob(StandingJob):
+    """A standing job that stores each batch itself.
+
+    After a stop Spark hands the last batch over again, so ``take_in`` must have no effect on a
+    batch that it has already stored.
+    """
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"batches": self.stream.writeStream.foreachBatch(self.take_in)}
+
+    @abstractmethod
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch of the stream."""

@@ -2,29 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from fleetmend.columns import AIRCRAFT_DAY, FEATURES, LABEL
-from fleetmend.operators.interruptions import unscheduled
-from fleetmend.operators.merges import merge_labels, period
-from fleetmend.sources.merged_table import MergedTable
-from fleetmend.streaming.job import StandingJob
+from fleetmend.label_rule import LabelRule
+from fleetmend.operators.interruptions import qualifying
+from fleetmend.operators.merges import LabelsTable
+from fleetmend.streaming.job import BatchwiseJob
 
 
-class LabelUpdates(StandingJob):
+class LabelUpdates(BatchwiseJob):
     """Turns the labels of stored days to 1 as interruptions are logged, and notes since when.
 
     On its first start the job stores ``unlabelled``, the rows of the matrix, all with label 0.
     """
 
-    def __init__(self, log: DataFrame, unlabelled: DataFrame, folder: str):
-        super().__init__(unscheduled(log).select("aircraftid", "start_day", "logged_at"), folder)
-        self._matrix = MergedTable(self.spark, f"{folder}/matrix")
-        negatives = unlabelled.selectExpr(
-            *AIRCRAFT_DAY, *FEATURES, f"0 AS {LABEL}", "date(NULL) AS known_on"
-        )
-        self._matrix.replace("start", negatives, period())
+    def __init__(self, log: DataFrame, unlabelled: DataFrame, rule: LabelRule, folder: str):
+        entries = qualifying(log, rule).select("aircraftid", "start_day", "logged_at")
+        super().__init__(entries, folder)
+        self._matrix = LabelsTable(self.spark, f"{folder}/matrix", rule.horizon_days)
+        self._matrix.start_with(unlabelled)
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        merge_labels(self._matrix, batch, rows)
+        self._matrix.merge(batch, rows)
 
     def result(self) -> DataFrame:
         return self._matrix.read()

@@ -4,99 +4,98 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS
-from fleetmend.concurrency import side_by_side
+from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS, LINE_COLUMNS
 from fleetmend.functions.dates import day_of
 from fleetmend.models.tree import Tree
 from fleetmend.operators.matrix import scorable_days
-from fleetmend.operators.merges import around_periods, merge_daily_totals, period
-from fleetmend.operators.readings import add_totals, daily_totals, typed_readings, with_mean
-from fleetmend.operators.sensor_files import READINGS_SCHEMA, file_readings, unreadable_files
-from fleetmend.operators.utilization import HAS_KEY, newest_kpis, newest_record, typed_utilization
+from fleetmend.operators.merges import DailyMeansTable, FeaturesTable, within_months
+from fleetmend.operators.readings import typed_readings
+from fleetmend.operators.sensor_files import readings_and_rejects
+from fleetmend.operators.utilization import newest_kpis, typed_utilization
 from fleetmend.sources.merged_table import MergedTable
-from fleetmend.sources.writers import append_once, read_appended
-from fleetmend.streaming.job import StandingJob
+from fleetmend.sources.writers import accepted, with_section
+from fleetmend.streaming.job import BatchwiseJob, StandingJob
 
 # A day's mean is final from 00:00 this many days after the day began.
 DAYS_UNTIL_CLOSED = 3
 
-_MEANS_SCHEMA = "aircraftid string, timeid date, readings bigint, sensorvalue double"
+_BOARD_SCHEMA = (
+    "aircraftid string, timeid date, sensorvalue double, probability double, prediction int"
+)
 
 
 class FileIngestion(StandingJob):
-    """Appends the typed lines of each newly landed file, and sets unreadable files aside."""
+    """Appends the typed lines of each new file to ``readings``, unreadable files in quarantine."""
 
-    def take_in(self, rows: DataFrame, batch: int) -> None:
-        side_by_side(
-            self.spark,
-            [
-                lambda: append_once(file_readings(rows), f"{self.folder}/readings", batch),
-                lambda: append_once(unreadable_files(rows), f"{self.folder}/unreadable", batch),
-            ],
-        )
+    def __init__(self, files: DataFrame, folder: str):
+        super().__init__(with_section(readings_and_rejects(files)), folder)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"readings": self._appended_to("readings", self.stream).partitionBy("section")}
 
     def result(self) -> DataFrame:
-        return read_appended(self.spark, f"{self.folder}/readings", READINGS_SCHEMA)
+        stored = self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/readings")
+        return accepted(stored).drop("file_text")
 
 
-class DailyMeans(StandingJob):
+class DailyMeans(BatchwiseJob):
     """Keeps the mean of every aircraft-day current, however late its lines come."""
 
     def __init__(self, lines: DataFrame, folder: str):
-        super().__init__(lines, folder)
-        self._totals = MergedTable(self.spark, f"{folder}/daily_totals")
+        super().__init__(lines.select(LINE_COLUMNS), folder)
+        self._means = DailyMeansTable(self.spark, f"{folder}/daily_means")
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        merge_daily_totals(self._totals, batch, typed_readings(rows))
+        self._means.merge(batch, rows)
 
     def result(self) -> DataFrame:
-        return with_mean(self._totals.read())
+        return self._means.read().drop("total")
 
 
 class ClosedDailyMeans(StandingJob):
-    """Publishes each aircraft-day's mean once, when the day closes, and diverts later lines.
+    """Appends each aircraft-day's mean to ``published`` when it closes, later lines to ``late``.
 
-    The clock is the greatest ``landed_at`` so far. It never follows the dates in the lines, so a
-    sensor whose clock runs ahead cannot close other aircraft's days, as it would by a watermark.
+    Lines must be delivered in order of ``landed_at``. For a feed that can be out of order, give
+    its greatest ``disorder``: publishing then waits that much longer.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
-        super().__init__(lines, folder)
-        self._pending = MergedTable(self.spark, f"{folder}/pending")
+    def __init__(self, lines: DataFrame, folder: str, disorder: str = "0 seconds"):
+        super().__init__(typed_readings(lines), folder)
+        self._disorder = disorder
 
-    def take_in(self, rows: DataFrame, batch: int) -> None:
-        if not self._pending.has_batch(batch):
-            self._sort_in(typed_readings(rows), batch)
-        closed = self._pending.read().where(_closed_on(self._today()))
-        append_once(with_mean(closed), f"{self.folder}/published", batch)
+    def writers(self) -> dict[str, DataStreamWriter]:
+        late = self.stream.where(day_of("landed_at") >= _closing_day())
+        return {
+            "published": self._appended_to("published", self._closed_means()),
+            "late": self._appended_to("late", late),
+        }
 
     def result(self) -> DataFrame:
-        return read_appended(self.spark, f"{self.folder}/published", _MEANS_SCHEMA)
-
-    def _sort_in(self, readings: DataFrame, batch: int) -> None:
-        """Divert the late lines, add the others to the open days, and advance the clock."""
-        # A line that the stream delivers out of order is judged by when it was delivered.
-        seen_on = F.greatest(day_of("landed_at"), self._today())
-        late = _closed_on(seen_on)
-        today, _ = side_by_side(
-            self.spark,
-            [
-                lambda: readings.agg(F.max(seen_on).cast("string")).first()[0],
-                lambda: append_once(readings.where(late), f"{self.folder}/late", batch),
-            ],
+        schema = self._closed_means().schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/published")
+
+    def _closed_means(self) -> DataFrame:
+        """Spark emits a day when the watermark reaches the moment at which the day is ``due``.
+
+        The watermark is the earlier of two, and that of ``clock`` follows the landings alone. So
+        a sensor whose own clock runs ahead cannot close other aircraft's days.
+        """
+        landed = _instant(F.col("landed_at"))
+        due = F.greatest(_instant(_closing_day()), landed)
+        lines = self.stream.withColumn("due", due).withWatermark("due", self._disorder)
+        clock = self.stream.select("landed_at", landed.alias("due"))
+        return (
+            lines.unionByName(clock.withWatermark("due", self._disorder), allowMissingColumns=True)
+            .where(F.col("due") > landed)
+            .groupBy(*AIRCRAFT_DAY, "due")
+            .agg(F.count("reading").alias("readings"), F.avg("reading").alias("sensorvalue"))
+            .drop("due")
         )
-        totals = daily_totals(readings.where(~late))
-        if self._pending.partitions:
-            still_open = self._pending.read().where(~_closed_on(self._today()))
-            totals = add_totals(totals.unionByName(still_open))
-        self._pending.replace(batch, totals, F.lit("all"), ["all"], today or self._pending.note)
-
-    def _today(self) -> Column:
-        return F.lit(self._pending.note).cast("date")
 
 
-class FeatureTable(StandingJob):
+class FeatureTable(BatchwiseJob):
     """Joins the streams of lines and of KPI loads into the current features per aircraft-day.
 
     Both streams update the same stored row, so either side may come first, by any length of time.
@@ -108,17 +107,17 @@ class FeatureTable(StandingJob):
         )
         kpis = typed_utilization(loads).select(*AIRCRAFT_DAY, "record_id", *KPIS)
         super().__init__(readings.unionByName(kpis, allowMissingColumns=True), folder)
-        self._days = MergedTable(self.spark, f"{folder}/features")
+        self._days = FeaturesTable(self.spark, f"{folder}/features")
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        self._days.upsert(batch, _one_row_per_day(rows.where(HAS_KEY)), period(), _one_row_per_day)
+        self._days.merge(batch, rows)
 
     def result(self) -> DataFrame:
         both_sides = self._days.read().dropna(subset=["readings", "record_id"])
-        return with_mean(both_sides).select(*AIRCRAFT_DAY, "record_id", *FEATURES)
+        return both_sides.select(*AIRCRAFT_DAY, "record_id", *FEATURES)
 
 
-class RiskBoard(StandingJob):
+class RiskBoard(BatchwiseJob):
     """Keeps the score of each aircraft's latest day that can be scored.
 
     ``utilization`` and ``model`` are asked for the typed KPI rows and the tree before each batch.
@@ -131,37 +130,36 @@ class RiskBoard(StandingJob):
         model: Callable[[], Tree],
         folder: str,
     ):
-        super().__init__(lines, folder)
+        super().__init__(lines.select(LINE_COLUMNS), folder)
         self._utilization = utilization
         self._model = model
-        self._totals = MergedTable(self.spark, f"{folder}/daily_totals")
-        self._board = MergedTable(self.spark, f"{folder}/board")
+        self._means = DailyMeansTable(self.spark, f"{folder}/daily_means")
+        self._board = MergedTable(self.spark, f"{folder}/board", _BOARD_SCHEMA, F.lit("fleet"))
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        merge_daily_totals(self._totals, batch, typed_readings(rows))
-        changed = self._totals.changed
-        kpis = newest_kpis(self._utilization().where(around_periods(changed)))
-        days = scorable_days(with_mean(self._totals.read(changed)), kpis)
-        candidates = self._model().score(days).withColumn("rescored", F.lit(True))
-        if self._board.batches:
-            candidates = candidates.unionByName(self._board.read(), allowMissingColumns=True)
-        recency = F.expr("2 * unix_date(timeid) + int(rescored IS NOT NULL)")
-        shown = ("timeid", "sensorvalue", "probability", "prediction")
-        board = candidates.groupBy("aircraftid").agg(
-            *(F.max_by(column, recency).alias(column) for column in shown)
+        self._means.merge(batch, rows)
+        changed = self._means.changed
+        kpis = newest_kpis(self._utilization().where(within_months(changed)))
+        rescored = self._model().score(scorable_days(self._means.read(changed), kpis))
+        shown = self._board.read()
+        # The latest day wins, and for the same day the new score, which alone has a leaf.
+        recency = F.expr("2 * unix_date(timeid) + int(leaf_no IS NOT NULL)")
+        board = (
+            rescored.unionByName(shown, allowMissingColumns=True)
+            .groupBy("aircraftid")
+            .agg(*(F.max_by(column, recency).alias(column) for column in shown.columns[1:]))
         )
-        self._board.replace(batch, board, F.lit("all"))
+        self._board.replace(batch, board)
 
     def result(self) -> DataFrame:
         return self._board.read()
 
 
-def _closed_on(day: Column) -> Column:
-    """Whether a row's ``timeid`` is closed on the given day."""
-    return F.datediff(day, "timeid") >= DAYS_UNTIL_CLOSED
+def _closing_day() -> Column:
+    return F.date_add("timeid", DAYS_UNTIL_CLOSED)
 
 
-def _one_row_per_day(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*AIRCRAFT_DAY).agg(
-        F.sum("readings").alias("readings"), F.sum("total").alias("total"), *newest_record()
-    )
+def _instant(time: Column) -> Column:
+    """A date or wall-clock time as the zoned timestamp that watermarks need, read as UTC."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, time.cast("timestamp_ntz")))

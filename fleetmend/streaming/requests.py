@@ -14,10 +14,10 @@ from fleetmend.operators.requests import (
     with_features,
 )
 from fleetmend.sources.writers import append_once, read_appended
-from fleetmend.streaming.job import StandingJob
+from fleetmend.streaming.job import BatchwiseJob
 
 
-class Classifier(StandingJob):
+class Classifier(BatchwiseJob):
     """Answers each request once, as it arrives, and records which model gave the answer.
 
     ``days_for`` gives the features per aircraft-day that a batch of typed requests may need.
