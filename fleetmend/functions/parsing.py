@@ -8,6 +8,7 @@ Each function takes the name of a text column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DAY_LENGTH = len("yyyy-mm-dd")
 _LEADING_DAY = r"^ *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 _REQUEST_DAY = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 _QUOTED_FIELD = r'(?<![^;])"([^;]*)"(?![^;])'
@@ -24,7 +25,8 @@ def leading_day(text: str) -> Column:
 
 def without_time(text: str) -> Column:
     """The part of the text that decides its ``leading_day``. Each day has one such text."""
-    return F.expr(f"substring_index(substring_index(ltrim({text}), ' ', 1), 'T', 1)")
+    ends_there = f"substr(ltrim({text}), {_DAY_LENGTH + 1}, 1) IN (' ', 'T', '')"
+    return F.expr(f"if({ends_there}, left(ltrim({text}), {_DAY_LENGTH}), NULL)")
 
 
 def request_day(text: str) -> Column:

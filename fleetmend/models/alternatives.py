@@ -65,8 +65,8 @@ def fit_logistic(rows: DataFrame) -> dict[str, float]:
         labelCol=LABEL, family="binomial", tol=_LOGISTIC_TOLERANCE, maxIter=_LOGISTIC_MAX_ITERATIONS
     )
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    model = learner.fit(_two_classes(vectors))
-    return {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
+    model = learner.fit(vectors)
+    return {"intercept": model.intercept} | dict(zip(FEATURES, map(float, model.coefficients)))
 
 
 def logistic_probability(coefficients: dict[str, float]) -> Column:

@@ -74,7 +74,7 @@ class Binning:
 
         def kind(feature: str) -> dict:
             if feature in self.categories:
-                return {"type": "nominal", "num_vals": len(self.categories[feature]) + 1}
+                return {"type": "nominal", "num_vals": len(self.categories[feature])}
             return {"type": "numeric"}
 
         for feature in features:

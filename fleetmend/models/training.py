@@ -112,7 +112,10 @@ def training_set(rows: DataFrame, find_categories: bool = True) -> Iterator[Trai
 
 
 def fit_tree(
-    rows: DataFrame, max_depth: int = MAX_DEPTH, balanced: bool = False, find_categories: bool = True
+    rows: DataFrame,
+    max_depth: int = MAX_DEPTH,
+    balanced: bool = False,
+    find_categories: bool = True,
 ) -> Tree:
     """Fit one tree on all four features."""
     with training_set(rows, find_categories) as training:

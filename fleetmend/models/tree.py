@@ -144,7 +144,8 @@ class Tree:
     def steps(self) -> Column:
         """The tests on a row's way from the root to its leaf, as an array of structs."""
         ways = {number: self._way_to(node) for number, node in self.nodes.items() if node.is_leaf}
-        by_leaf = F.from_json(F.lit(json.dumps(ways)), f"map<string, array<struct<{_STEP_SCHEMA}>>>")
+        schema = f"map<string, array<struct<{_STEP_SCHEMA}>>>"
+        by_leaf = F.from_json(F.lit(json.dumps(ways)), schema)
         return by_leaf[self._at_leaf(lambda leaf: f"'{leaf.node_no}'", "string")]
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -7,7 +7,7 @@ into the few days that precede it, for a join on equal keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmend.functions.dates import day_of, day_offsets
@@ -19,14 +19,14 @@ def unscheduled(log: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
     Adds ``aircraftid`` and ``start_day``. Entries in which either is null stay.
     """
-    return log.where(F.col("kind").isin(*kinds) & F.isnotnull("subsystem")).withColumns(
+    return log.where(_is_exactly("kind", *kinds) & F.isnotnull("subsystem")).withColumns(
         {"aircraftid": F.col("aircraftregistration"), "start_day": day_of("starttime")}
     )
 
 
 def qualifying(log: DataFrame, rule: LabelRule) -> DataFrame:
     """The unscheduled entries that count for the label."""
-    return unscheduled(log, rule.kinds).where(F.col("subsystem") == rule.subsystem)
+    return unscheduled(log, rule.kinds).where(_is_exactly("subsystem", rule.subsystem))
 
 
 def start_days(interruptions: DataFrame) -> DataFrame:
@@ -72,3 +72,13 @@ def with_next_start(days: DataFrame, interruptions: DataFrame) -> DataFrame:
             "ever_interrupted",
         )
     )
+
+
+def _is_exactly(column: str, *texts: str) -> Column:
+    """Whether the column holds one of the texts, byte for byte.
+
+    The first test is pushed down to the source. A database may ignore case or trailing spaces in
+    it, so the second is one that Spark makes itself.
+    """
+    value = F.col(column)
+    return value.isin(*texts) & value.cast("binary").isin(*map(str.encode, texts))

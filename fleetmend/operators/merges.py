@@ -15,7 +15,7 @@ from fleetmend.functions.dates import day_of, month_of
 from fleetmend.operators.interruptions import start_days, warning_days
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.matrix import training_matrix
-from fleetmend.operators.readings import add_totals, daily_totals
+from fleetmend.operators.readings import TYPED_LINE_SCHEMA, add_totals, daily_totals
 from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 from fleetmend.sources.merged_table import MergedTable
 from fleetmend.sources.scratch import cached, materialize
@@ -101,8 +101,7 @@ class CurrentLinesTable(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"file_id bigint, line_no int, {_DAY}, reading double, landed_at timestamp_ntz"
-        super().__init__(spark, path, schema, month_of("landed_at"))
+        super().__init__(spark, path, TYPED_LINE_SCHEMA, month_of("landed_at"))
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add whole deliveries. One that is not later than the stored one is ignored."""

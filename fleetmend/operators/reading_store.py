@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY
-from fleetmend.functions.dates import calendar_day, week_of
-from fleetmend.operators.readings import typed_readings
-from fleetmend.sources.writers import accepted, write_with_quarantine
+from fleetmend.functions.dates import week_of
+from fleetmend.operators.readings import TYPED_LINE_SCHEMA, typed_readings
+from fleetmend.sources.folders import Folder
+from fleetmend.sources.writers import read_folders, write_with_quarantine
 
 _RAW_COLUMNS = ("date_text", "value_text")
 
@@ -30,13 +31,10 @@ def store_readings(lines: DataFrame, path: str) -> DataFrame:
 
 def readings_on(spark: SparkSession, path: str, aircraft: str, day: date) -> DataFrame:
     """The stored readings of one aircraft and day."""
-    monday = day - timedelta(days=day.weekday())
-    return (
-        accepted(spark.read.parquet(path))
-        .where(F.col("week") == calendar_day(monday))
-        .where((F.col("aircraftid") == aircraft) & (F.col("timeid") == calendar_day(day)))
-        .drop("week", *_RAW_COLUMNS)
-    )
+    week = f"section=accepted/week={day - timedelta(days=day.weekday())}"
+    folders = [f"{path}/{week}"] if Folder(spark, path).has(week) else []
+    readings = read_folders(spark, folders, TYPED_LINE_SCHEMA)
+    return readings.where(F.col("aircraftid") == aircraft).where(f"timeid = date'{day}'")
 
 
 def storage_account(stored: DataFrame) -> DataFrame:

@@ -15,6 +15,11 @@ from fleetmend.functions.parsing import finite_number, leading_day, parsed_once,
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
 
+TYPED_LINE_SCHEMA = (
+    "file_id bigint, line_no int, aircraftid string, timeid date, reading double, "
+    "landed_at timestamp_ntz"
+)
+
 # Sketches of 2^14 entries count exactly up to that size, and within about 0.8% beyond it.
 _SKETCH_SIZE_LOG2 = 14
 _PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -17,7 +17,16 @@ from fleetmend.plans import (
     training,
 )
 
-_JOB_MODULES = (ingestion, labelling, preparation, training, monitoring, serving, incremental, streams)
+_JOB_MODULES = (
+    ingestion,
+    labelling,
+    preparation,
+    training,
+    monitoring,
+    serving,
+    incremental,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     **{

@@ -1,8 +1,11 @@
 """The standing jobs on live feeds: folders in which new files keep landing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.inputs import Data
+from fleetmend.models.tree import Tree
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.readers import ParquetTable, SensorFolder
@@ -56,7 +59,7 @@ class LiveJobs:
         return RiskBoard(
             self._lines(),
             lambda: self._fleet().utilization("record_id"),
-            lambda: self._fleet().current_tree(),
+            self._model(),
             f"{self._out}/risk_board",
         )
 
@@ -70,13 +73,18 @@ class LiveJobs:
         return Classifier(
             self._feed("prediction_requests"),
             lambda requests: self._fleet().days_for(requests),
-            lambda: self._fleet().current_tree(),
+            self._model(),
             f"{self._out}/classifier",
         )
 
     def _fleet(self) -> Fleet:
         return Fleet(self._spark, self._data)
 
+    def _model(self) -> Callable[[], Tree]:
+        """Loads the serving tree. It is tried now, so that a job without one does not start."""
+        self._fleet().current_tree()
+        return lambda: self._fleet().current_tree()
+
     def _lines(self) -> DataFrame:
         feed = self._feed("sensor_readings")
         return file_lines(feed) if "file_text" in feed.columns else feed

@@ -6,5 +6,6 @@ SELECT
     avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value,
     stddev_samp(value) AS std_value
 FROM labelled_matrix
-UNPIVOT INCLUDE NULLS (value FOR feature IN (flighthours, flightcycles, delayedminutes, sensorvalue))
+UNPIVOT INCLUDE NULLS
+    (value FOR feature IN (flighthours, flightcycles, delayedminutes, sensorvalue))
 GROUP BY ALL

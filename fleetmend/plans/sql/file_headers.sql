@@ -10,7 +10,9 @@ SELECT
 FROM (
     SELECT *, [lower(regexp_replace(f, '^"(.*)"$', '\1')) FOR f IN split(lines[1], ';')] AS names
     FROM (
-        SELECT *, [l FOR l IN regexp_split_to_array(file_text, '\r?\n') IF trim(l, ' ') <> ''] AS lines
+        SELECT
+            *,
+            [l FOR l IN regexp_split_to_array(file_text, '\r?\n') IF trim(l, ' ') <> ''] AS lines
         FROM sensor_files
     )
 )

@@ -3,7 +3,8 @@
 SELECT f.*, d.sensorvalue AS day_mean
 FROM (
     SELECT
-        file_id, aircraftid, min(timeid) AS first_day, max(timeid) AS last_day, count(*) AS readings,
+        file_id, aircraftid, min(timeid) AS first_day, max(timeid) AS last_day,
+        count(*) AS readings,
         avg(reading) AS mean_value, min(reading) AS min_value, max(reading) AS max_value
     FROM typed_readings
     WHERE timeid IS NOT NULL AND reading IS NOT NULL

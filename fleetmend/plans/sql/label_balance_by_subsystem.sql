@@ -10,7 +10,8 @@ SELECT
 FROM (
     SELECT
         subsystem, aircraftid, timeid, flighthours, flightcycles, delayedminutes, sensorvalue,
-        max(CASE WHEN starttime::DATE BETWEEN timeid AND timeid + 7 THEN 1 ELSE 0 END) AS maintenance
+        max(CASE WHEN starttime::DATE BETWEEN timeid AND timeid + 7 THEN 1 ELSE 0 END)
+            AS maintenance
     FROM feature_matrix
     JOIN operation_interruptions ON aircraftregistration = aircraftid
     WHERE kind IN ('Delay', 'AircraftOnGround', 'Safety') AND subsystem IS NOT NULL

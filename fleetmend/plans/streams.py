@@ -36,7 +36,9 @@ from fleetmend.streaming.readings import (
 from fleetmend.streaming.requests import Classifier
 
 
-def stream_ingest_sensor_files(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def stream_ingest_sensor_files(
+    spark: SparkSession, data: Data, out: str | None = None
+) -> DataFrame:
     """Append each sensor file to the typed readings exactly once, as it lands."""
     folder = f"{output_folder(spark, out)}/file_ingestion"
     files = _backfill(Fleet(spark, data), folder, "sensor_files", "file_name", "file_text")
@@ -128,7 +130,8 @@ def stream_serve_while_retraining(
             if tree.nodes:
                 store.save(spark, tree)
             requests.land(delivery)
-            _, tree = side_by_side(spark, [partial(catch_up, query), partial(retrain, delivery + 1)])
+            answering, retraining = partial(catch_up, query), partial(retrain, delivery + 1)
+            _, tree = side_by_side(spark, [answering, retraining])
     return classifier.result()
 
 

@@ -60,9 +60,12 @@ def fitted_tree_nodes(spark: SparkSession, data: Data, out: str | None = None) -
     return write_table(nodes, f"{output_folder(spark, out)}/tree_nodes")
 
 
-def tree_holdout_predictions(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
+def tree_holdout_predictions(
+    spark: SparkSession, data: Data, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Train on the freshly labelled matrix and score its train and test rows, to study errors."""
-    rows = _stored_matrix(Fleet(spark, data)).withColumn("side", side(*AIRCRAFT_DAY, *KPIS, seed=seed))
+    sides = side(*AIRCRAFT_DAY, *KPIS, seed=seed)
+    rows = _stored_matrix(Fleet(spark, data)).withColumn("side", sides)
     return fit_tree(rows.where(on_side("train"))).score(rows)
 
 

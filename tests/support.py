@@ -1,18 +1,87 @@
 """Helpers for building small input tables and comparing results."""
 
+from __future__ import annotations
+
+import inspect
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetmend.definitions import sql_definition
 from fleetmend.sources.schemas import SCHEMAS, declared_schema
+from fleetmend.sources.writers import literal_table
+
+DATA_SETS = ("sample", "awkward", "empty")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a job returned, which folder it read, and where it stored its outputs."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+    data: str
+    out: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, job: Callable, data: str, out: str) -> Outcome:
+        stores = {"out": out} if "out" in inspect.signature(job).parameters else {}
+        result = job(spark, data, **stores)
+        return cls(result.dtypes, result.collect(), data, out)
+
+    def collect(self) -> list[Row]:
+        return self.rows
+
+    def frame(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+
+def outcomes_of(job: str, data_sets: Sequence[str] = ("sample", "awkward")) -> pytest.MarkDecorator:
+    """Run a test once with the job's ``outcome`` on each data set."""
+    cases = [pytest.param(name, marks=pytest.mark.job(job, name)) for name in data_sets]
+    return pytest.mark.parametrize("outcome", cases, indirect=True)
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a DataFrame. ``schema`` is DDL, or the name of an input table."""
+    schema = declared_schema(schema) if schema in SCHEMAS else schema
+    names = [column.split()[0] for column in schema.split(", ")]
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return literal_table(spark, records, schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, in its final form if the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write every input table into the folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -42,15 +111,15 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def defined_rows(folder: str, name: str) -> list[Mapping]:
-    """The rows of a result according to its SQL definition."""
+def defined(folder: str, name: str) -> pd.DataFrame:
+    """A result according to its SQL definition."""
     with database_over(folder) as database:
         result = database.sql(sql_definition(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        return pd.DataFrame(result.fetchall(), columns=result.columns)
 
 
-def assert_as_defined(actual: DataFrame, folder: str, name: str) -> None:
-    """The frame has the columns, types and rows of the result's SQL definition."""
+def assert_as_defined(actual: DataFrame | Outcome, folder: str, name: str) -> None:
+    """The result has the columns, types and rows of its SQL definition."""
     with database_over(folder) as database:
         expected = database.sql(sql_definition(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
