@@ -1,6 +1,13 @@
 """Other kinds of model, against which to judge the single tree."""
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from collections.abc import Mapping
+
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -9,45 +16,42 @@ from pyspark.sql import functions as F
 from fleetmend.columns import FEATURES, LABEL
 from fleetmend.concurrency import side_by_side
 from fleetmend.functions.splits import DEFAULT_SEED, on_side
+from fleetmend.models.binning import CODES, Binning, cell_number
 from fleetmend.models.evaluation import metrics
-from fleetmend.models.training import MAX_DEPTH, training_set
+from fleetmend.models.training import MAX_DEPTH, TrainingSet, training_set
 from fleetmend.operators.profiles import MAX_BINS
 
 FOREST_TREES = 20
 BOOSTED_TREES = 10
 COMPARED_MODELS = ("tree", "forest", "boosted")
 
+# The forest's bootstrap draws from at most this many pieces, plus one for each cell.
+_BOOTSTRAP_PIECES = 20_000
 _LOGISTIC_TOLERANCE = 1e-14
 _LOGISTIC_MAX_ITERATIONS = 200
 
 
 def with_ensemble_probabilities(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add the probability of a tree, a forest and boosted trees, fitted on the train ``side``."""
-    train = rows.where(on_side("train"))
-    settings = {"labelCol": LABEL, "maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": seed}
+    settings = {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": seed}
+    settings |= {"labelCol": LABEL, "weightCol": "row_count"}
     forest = RandomForestClassifier(numTrees=FOREST_TREES, **settings)
-    boosted = GBTClassifier(maxIter=BOOSTED_TREES, weightCol="row_count", **settings)
-    with training_set(train) as training:
+    boosted = GBTClassifier(maxIter=BOOSTED_TREES, **settings)
+    with training_set(rows.where(on_side("train"))) as training:
         binning = training.binning
         if not binning.row_count:
             unknown = F.lit(None).cast("double")
             return rows.withColumns({f"{name}_probability": unknown for name in COMPARED_MODELS})
-        # The forest draws a bootstrap sample of rows for each tree, so cells will not do for it.
         tree, *ensembles = side_by_side(
             rows.sparkSession,
             [
                 training.fit_tree,
-                lambda: forest.fit(_two_classes(binning.with_vectors(binning.with_codes(train)))),
+                lambda: forest.fit(_two_classes(binning.with_vectors(_in_pieces(training)))),
                 lambda: boosted.fit(_two_classes(binning.with_vectors(training.cells))),
             ],
         )
-    scored = binning.with_vectors(binning.with_codes(rows))
-    probabilities = [tree.probability().alias("tree_probability")]
-    for name, model in zip(COMPARED_MODELS[1:], ensembles):
-        model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
-        scored = model.transform(scored)
-        probabilities.append(vector_to_array(name)[1].alias(f"{name}_probability"))
-    return scored.select(*rows.columns, *probabilities)
+    scored = rows.withColumn("tree_probability", tree.probability())
+    return _with_probabilities(scored, binning, dict(zip(COMPARED_MODELS[1:], ensembles)))
 
 
 def ensemble_metrics(scored: DataFrame) -> DataFrame:
@@ -75,6 +79,32 @@ def logistic_probability(coefficients: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(coefficients["intercept"]))))
 
 
+def _in_pieces(training: TrainingSet) -> DataFrame:
+    """The cells, with large ones cut up so that no bootstrap sample misses one altogether."""
+    piece_size = max(1, training.binning.row_count / _BOOTSTRAP_PIECES)
+    pieces = F.ceil(F.col("row_count") / piece_size).cast("int")
+    weights = F.array_repeat(F.col("row_count") / pieces, pieces)
+    return training.cells.withColumn("row_count", F.explode(weights))
+
+
+def _with_probabilities(
+    rows: DataFrame, binning: Binning, models: Mapping[str, ProbabilisticClassificationModel]
+) -> DataFrame:
+    """Add ``NAME_probability`` for each model.
+
+    A model sees only a row's cell, so it is applied once per cell. The results are broadcast,
+    which is safe because there are at most 32^4 cells.
+    """
+    coded = binning.with_codes(rows).withColumn("cell", cell_number())
+    cells = binning.with_vectors(coded.select("cell", *CODES.values()).distinct())
+    for name, model in models.items():
+        model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
+        cells = model.transform(cells)
+    probabilities = {f"{name}_probability": vector_to_array(name)[1] for name in models}
+    by_cell = cells.withColumns(probabilities).select("cell", *probabilities)
+    return coded.join(F.broadcast(by_cell), "cell", "left").select(*rows.columns, *probabilities)
+
+
 def _two_classes(rows: DataFrame) -> DataFrame:
     """Tell MLlib that there are two labels, even if these rows show only one."""
     return rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})

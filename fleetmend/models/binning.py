@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.columns import FEATURES, LABEL
+from fleetmend.models.tree import sql_double
 from fleetmend.operators.history import MAX_CATEGORIES, categories_of, category_code
-from fleetmend.operators.profiles import quantile_boundaries
+from fleetmend.operators.profiles import MAX_BINS, quantile_boundaries
 
 CODES = {feature: f"{feature}_code" for feature in FEATURES}
 
@@ -54,30 +54,36 @@ class Binning:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add each feature's code."""
-        # A bucket excludes its upper end, whereas a bin includes its boundary.
-        splits = [
-            [-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf]
-            for cuts in self.boundaries.values()
-        ]
-        if splits:
-            rows = Bucketizer(
-                splitsArray=splits,
-                inputCols=list(self.boundaries),
-                outputCols=[CODES[feature] for feature in self.boundaries],
-            ).transform(rows)
-        return rows.withColumns(
-            {CODES[name]: category_code(name, values) for name, values in self.categories.items()}
-        )
+        bins = {
+            CODES[feature]: F.expr(_bin_search(feature, cuts))
+            for feature, cuts in self.boundaries.items()
+        }
+        categories = {
+            CODES[feature]: category_code(feature, values)
+            for feature, values in self.categories.items()
+        }
+        return rows.withColumns(bins | categories)
 
     def with_vectors(self, coded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
         """Add ``features``: the codes as one vector that tells MLlib which are categorical."""
-
-        def kind(feature: str) -> dict:
-            if feature in self.categories:
-                return {"type": "nominal", "num_vals": len(self.categories[feature])}
-            return {"type": "numeric"}
-
-        for feature in features:
-            coded = coded.withMetadata(CODES[feature], {"ml_attr": kind(feature)})
+        for feature, values in self.categories.items():
+            nominal = {"type": "nominal", "num_vals": len(values)}
+            coded = coded.withMetadata(CODES[feature], {"ml_attr": nominal})
         inputs = [CODES[feature] for feature in features]
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(coded)
+
+
+def cell_number() -> Column:
+    """One number for a row's combination of codes."""
+    digits = (f"{code} * {MAX_BINS**place}" for place, code in enumerate(CODES.values()))
+    return F.expr(f"int({' + '.join(digits)})")
+
+
+def _bin_search(feature: str, cuts: Sequence[float], first_bin: int = 0) -> str:
+    """A binary search for the feature's bin, in SQL."""
+    if not cuts:
+        return sql_double(first_bin)
+    middle = len(cuts) // 2
+    lower = _bin_search(feature, cuts[:middle], first_bin)
+    upper = _bin_search(feature, cuts[middle + 1 :], first_bin + middle + 1)
+    return f"if({feature} <= {sql_double(cuts[middle])}, {lower}, {upper})"

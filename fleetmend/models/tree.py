@@ -69,8 +69,8 @@ class Node:
     def test(self) -> str:
         """The node's test in SQL."""
         if self.categories:
-            return f"{self.feature} IN ({', '.join(map(_double, self.categories))})"
-        return f"{self.feature} <= {_double(self.threshold)}"
+            return f"{self.feature} IN ({', '.join(map(sql_double, self.categories))})"
+        return f"{self.feature} <= {sql_double(self.threshold)}"
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class Tree:
 
     def probability(self) -> Column:
         """The share of label 1 among the training rows of the leaf that a row reaches."""
-        return self._at_leaf(lambda leaf: _double(leaf.probability), "double")
+        return self._at_leaf(lambda leaf: sql_double(leaf.probability), "double")
 
     def prediction(self) -> Column:
         """1 if most training rows of that leaf had label 1, else 0."""
@@ -178,6 +178,6 @@ class Tree:
         return [*self._way_to(parent), step]
 
 
-def _double(value: float) -> str:
+def sql_double(value: float) -> str:
     """An exact SQL constant for any double, infinities included."""
     return f"double('{float(value)!r}')"

@@ -6,6 +6,8 @@ into the few days that precede it, for a join on equal keys.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,8 +79,9 @@ def with_next_start(days: DataFrame, interruptions: DataFrame) -> DataFrame:
 def _is_exactly(column: str, *texts: str) -> Column:
     """Whether the column holds one of the texts, byte for byte.
 
-    The first test is pushed down to the source. A database may ignore case or trailing spaces in
-    it, so the second is one that Spark makes itself.
+    A database may ignore case or trailing spaces when it compares text. So only a test of the
+    beginning is pushed down to the source, and Spark itself compares the rows that pass it.
     """
     value = F.col(column)
-    return value.isin(*texts) & value.cast("binary").isin(*map(str.encode, texts))
+    candidate = reduce(or_, map(value.startswith, texts))
+    return candidate & value.cast("binary").isin(*map(str.encode, texts))

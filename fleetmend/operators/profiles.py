@@ -92,10 +92,8 @@ def _exact_bins(rows: DataFrame, bins: int) -> list[Row]:
     """
     counts = feature_values(rows).groupBy("feature", "value").agg(F.count("*").alias("copies"))
     ranked = running(counts, ["feature"], ["value"], {"position": (F.sum, "copies")})
-    row_count = ranked.where(F.col("feature") == FEATURES[0]).select(F.sum("copies")).scalar()
     found = (
-        ranked.withColumn("row_count", row_count)
-        .withColumn("bin_no", F.expr(f"int((position - copies) * {bins} div row_count)"))
+        ranked.withColumn("bin_no", F.expr(f"int((position - copies) * {bins} div final_position)"))
         .groupBy("feature", "bin_no")
         .agg(F.sum("copies").alias("history_rows"), F.max("value").alias("top"))
     )

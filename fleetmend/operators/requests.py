@@ -125,50 +125,47 @@ def then_and_now(
     """Answer each request twice: from what had arrived when it was asked, and from everything.
 
     This is an as-of join, done without pairing requests with arrivals. Arrivals and requests
-    share one timeline per aircraft-day, each request once at its own time and once at the end,
-    and running aggregates give the state at every point.
+    share one timeline per aircraft-day, and running aggregates give the state at every point.
     """
-    landings = daily_totals(lines, "landed_at").withColumnRenamed("landed_at", "at")
+    landings = daily_totals(lines, "landed_at").selectExpr(
+        *AIRCRAFT_DAY, "landed_at AS at", "readings", "total"
+    )
     loads = utilization.where(HAS_KEY).select(
         *AIRCRAFT_DAY, F.col("loaded_at").alias("at"), F.struct("record_id", *KPIS).alias("kpis")
     )
-    questions = requests.selectExpr(
-        *AIRCRAFT_DAY, "requested_at AS at", "request_id", "explode(array(false, true)) AS at_end"
-    )
     timeline = (
-        questions.unionByName(landings, allowMissingColumns=True)
+        requests.selectExpr(*AIRCRAFT_DAY, "requested_at AS at", "request_id")
+        .unionByName(landings, allowMissingColumns=True)
         .unionByName(loads, allowMissingColumns=True)
-        .fillna(False, ["at_end"])
     )
     # Arrivals have no request_id and so sort before a request of the same instant.
     states = running(
         timeline,
         AIRCRAFT_DAY,
-        ["at_end", "at", "request_id"],
+        ["at", "request_id", "kpis.record_id"],
         {"readings": (F.sum, "readings"), "total": (F.sum, "total"), "kpis": (F.max, "kpis")},
+    ).where("request_id IS NOT NULL")
+    then = _answer_from_state(states, tree).selectExpr(
+        "request_id",
+        "timeid",
+        *(f"{column} AS {column}_then" for column in ("status", "sensorvalue", "prediction")),
+        *(f"final_{column} AS {column}" for column in ("readings", "total", "kpis")),
     )
-    asked = (
-        states.where("request_id IS NOT NULL")
-        .select("*", "kpis.*")
-        .withColumn("sensorvalue", F.try_divide("total", "readings"))
-        .withColumn("status", _status())
-    )
-    outcome = F.struct("status", "sensorvalue", "prediction")
-    return (
-        with_answer(asked, tree)
-        .groupBy("request_id")
-        .agg(F.min_by(outcome, "at_end").alias("asked"), F.max_by(outcome, "at_end").alias("final"))
-        .selectExpr(
-            "request_id",
-            "asked.status AS status_then",
-            "asked.sensorvalue AS sensorvalue_then",
-            "asked.prediction AS prediction_then",
-            "final.status AS status_now",
-            "final.prediction AS prediction_now",
-        )
+    return _answer_from_state(then, tree).selectExpr(
+        "request_id",
+        "status_then",
+        "sensorvalue_then",
+        "prediction_then",
+        "status AS status_now",
+        "prediction AS prediction_now",
     )
 
 
+def _answer_from_state(states: DataFrame, tree: Tree) -> DataFrame:
+    features = states.selectExpr("*", "kpis.*", "try_divide(total, readings) AS sensorvalue")
+    return with_answer(features.withColumn("status", _status()), tree)
+
+
 def _status() -> Column:
     cases = " ".join(f"WHEN {applies} THEN '{status}'" for status, applies in OBSTACLES.items())
     return F.expr(f"CASE {cases} ELSE 'ok' END")

@@ -9,6 +9,8 @@ from fleetmend.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def running(
     rows: DataFrame,
@@ -16,11 +18,13 @@ def running(
     order: Sequence[Column | str],
     aggregates: Mapping[str, tuple[Aggregate, str]],
 ) -> DataFrame:
-    """Add for each ``name: (aggregate, column)`` the aggregate up to and including each row.
+    """Add two columns for each ``name: (aggregate, column)``.
+
+    ``name`` is the aggregate up to and including the row, and ``final_name`` that of its group.
 
     A plain window sorts each group in one task. Here the ordered rows are cut into slices of
-    about equal size, wherever the groups end. Each slice is scanned on its own, starting from
-    one extra row that carries the aggregate of the group's earlier slices.
+    about equal size, wherever the groups end. Each slice is scanned on its own, between two
+    extra rows that carry the aggregates of the group's earlier and later slices.
 
     An aggregate must be one that can be applied to its own results, such as ``sum`` or ``max``.
     Rows that tie in ``order`` are taken in any order.
@@ -30,32 +34,17 @@ def running(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumns({name: F.col(column) for name, (_, column) in aggregates.items()})
     folds = {name: aggregate(name) for name, (aggregate, _) in aggregates.items()}
-
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy("_slice", *group)
-        .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .select(
-            "_slice",
-            *group,
-            *(fold.over(earlier_slices).alias(name) for name, fold in folds.items()),
-            (F.count("*").over(earlier_slices) > 0).alias("_carried"),
-        )
-        .where("_carried")
-    )
-    so_far = (
-        Window.partitionBy("_slice", *group)
-        .orderBy(F.desc("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_slice = Window.partitionBy("_slice", *group).orderBy("_side", *order)
+    so_far, whole = in_slice.rowsBetween(_START, 0), in_slice.rowsBetween(_START, _END)
     return (
-        sliced.withColumn("_carried", F.lit(False))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: fold.over(so_far) for name, fold in folds.items()})
-        .where("NOT _carried")
-        .drop("_slice", "_carried")
+        sliced.withColumn("_side", F.lit(0))
+        .unionByName(_carried_rows(sliced, group, folds), allowMissingColumns=True)
+        .withColumns(
+            {name: fold.over(so_far) for name, fold in folds.items()}
+            | {f"final_{name}": fold.over(whole) for name, fold in folds.items()}
+        )
+        .where("_side = 0")
+        .drop("_slice", "_side")
     )
 
 
@@ -63,4 +52,22 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     """Number all rows from 0, without gaps, in the given order."""
     ones = rows.withColumn("_one", F.lit(1))
     counted = running(ones, ["_one"], order, {name: (F.sum, "_one")})
-    return counted.withColumn(name, F.col(name) - 1).drop("_one")
+    return counted.select(*rows.columns, (F.col(name) - 1).alias(name))
+
+
+def _carried_rows(sliced: DataFrame, group: Sequence[str], folds: dict[str, Column]) -> DataFrame:
+    """For each slice of a group that was cut, what lies before it (``_side`` -1) and after (1)."""
+
+    def carried(side: int) -> Column:
+        farthest_first = F.col("_slice") * -side
+        frame = Window.partitionBy(*group).orderBy(farthest_first).rowsBetween(_START, -1)
+        values = (fold.over(frame).alias(name) for name, fold in folds.items())
+        return F.when(F.count("*").over(frame) > 0, F.struct(F.lit(side).alias("_side"), *values))
+
+    return (
+        sliced.groupBy("_slice", *group)
+        .agg(*(fold.alias(name) for name, fold in folds.items()))
+        .select("_slice", *group, F.array(carried(-1), carried(1)).alias("sides"))
+        .select("_slice", *group, F.inline("sides"))
+        .where("_side IS NOT NULL")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from copy import copy
 from datetime import datetime
 
@@ -27,8 +28,15 @@ from fleetmend.operators.readings import daily_means
 from fleetmend.operators.requests import known_days, narrowed_to, typed_requests
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.operators.utilization import kpi_versions, newest_kpis, typed_utilization
-from fleetmend.sources.readers import MissingInputError, Source, select_required
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS
+from fleetmend.sources.readers import (
+    DEFAULT_BATCH_BYTES,
+    MissingInputError,
+    ParquetTable,
+    SensorFolder,
+    Source,
+    select_required,
+)
+from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
 
 
 class Fleet:
@@ -61,15 +69,28 @@ class Fleet:
         return self._sources[name]
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        """Columns of an input table. The training lines may be given as whole files."""
+        """Columns of an input table."""
         rows = self._open(name)
         if self._since:
             rows = rows.where(F.col(ARRIVAL_COLUMNS[name]) >= moment(self._since))
         if self._before:
             rows = rows.where(F.col(ARRIVAL_COLUMNS[name]) < moment(self._before))
-        if name == "sensor_readings" and "file_text" in rows.columns:
-            rows = file_lines(rows)
-        return select_required(rows, name, columns)
+        return _columns_of(rows, name, columns)
+
+    def can_watch(self, name: str) -> bool:
+        """Whether a table is a folder of files, and so can be read as a stream."""
+        return isinstance(self.source(name), ParquetTable | SensorFolder)
+
+    def watch(self, name: str, *columns: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+        """Columns of an input table, or all, as a stream of the files that land in its folder."""
+        if not self.can_watch(name):
+            raise MissingInputError(f"{name} is no folder of Parquet or sensor files to watch")
+        source = self.source(name)
+        if isinstance(source, SensorFolder):
+            stream = source.watch(self.spark, batch_bytes)
+        else:
+            stream = source.watch(self.spark, declared_schema(name, *columns), batch_bytes)
+        return _columns_of(stream, name, columns or list(SCHEMAS[name]))
 
     def sensor_lines(self, *extra: str) -> DataFrame:
         """The training lines, as text."""
@@ -155,3 +176,10 @@ class Fleet:
             is_read = isinstance(source, DataFrame)
             self._opened[name] = source if is_read else source.read(self.spark)
         return self._opened[name]
+
+
+def _columns_of(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Select from a table as it was read. The training lines may have come as whole files."""
+    if table == "sensor_readings" and "file_text" in rows.columns:
+        rows = file_lines(rows)
+    return select_required(rows, table, columns)

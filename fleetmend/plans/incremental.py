@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmend.functions.dates import month_of
+from fleetmend.functions.dates import moment, month_of
 from fleetmend.inputs import Data
 from fleetmend.operators import merges
 from fleetmend.operators.readings import daily_totals, typed_readings
@@ -30,7 +30,8 @@ def upsert_daily_means(spark: SparkSession, data: Data, out: str | None = None)
     table = merges.TrackedMeansTable(spark, f"{output_folder(spark, out)}/daily_means")
     lines = _not_yet_in(table, Fleet(spark, data)).sensor_lines("landed_at")
     batched = lines.withColumn("last_batch", month_of("landed_at"))
-    totals = daily_totals(batched, "last_batch", landed_at=F.max("landed_at"))
+    # One pass over the lines serves all batches, however many months there are to catch up on.
+    totals = materialize(daily_totals(batched, "last_batch", landed_at=F.max("landed_at")))
     for batch, rows in _monthly_batches(totals, "landed_at"):
         table.merge(batch, rows)
     return table.read().drop("total")
@@ -97,11 +98,11 @@ def _not_yet_in(table: MergedTable, fleet: Fleet, before: datetime | None = None
 
 
 def _monthly_batches(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows by month of arrival, oldest first. One pass sorts them, however many months."""
-    by_month = materialize(rows.withColumn("month", month_of(arrival)), ["month"])
-    months = by_month.groupBy(F.col("month").cast("string")).agg(F.max(arrival)).collect()
-    for month, latest in sorted(months):
-        yield _batch_name(latest + _TICK), by_month.where(F.col("month") == month).drop("month")
+    """The rows by month of arrival, oldest first, selected by filters that reach the source."""
+    spans = rows.groupBy(month_of(arrival)).agg(F.min(arrival), F.max(arrival)).collect()
+    for _, first, last in sorted(spans):
+        arrived = F.col(arrival).between(moment(first), moment(last))
+        yield _batch_name(last + _TICK), rows.where(arrived)
 
 
 def _latest_arrival(fleet: Fleet) -> datetime | None:

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmend.inputs import Data
 from fleetmend.models.tree import Tree
-from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
-from fleetmend.sources.readers import ParquetTable, SensorFolder
-from fleetmend.sources.schemas import declared_schema
 from fleetmend.streaming.labels import LabelUpdates
 from fleetmend.streaming.readings import (
     ClosedDailyMeans,
@@ -46,18 +43,18 @@ class LiveJobs:
         return FileIngestion(self._feed("sensor_files"), f"{self._out}/file_ingestion")
 
     def daily_means(self) -> DailyMeans:
-        return DailyMeans(self._lines(), f"{self._out}/daily_means")
+        return DailyMeans(self._feed("sensor_readings"), f"{self._out}/daily_means")
 
     def closed_daily_means(self) -> ClosedDailyMeans:
-        return ClosedDailyMeans(self._lines(), f"{self._out}/closed_daily_means")
+        return ClosedDailyMeans(self._feed("sensor_readings"), f"{self._out}/closed_daily_means")
 
     def feature_table(self) -> FeatureTable:
         loads = self._feed("aircraft_utilization")
-        return FeatureTable(self._lines(), loads, f"{self._out}/feature_table")
+        return FeatureTable(self._feed("sensor_readings"), loads, f"{self._out}/feature_table")
 
     def risk_board(self) -> RiskBoard:
         return RiskBoard(
-            self._lines(),
+            self._feed("sensor_readings"),
             lambda: self._fleet().utilization("record_id"),
             self._model(),
             f"{self._out}/risk_board",
@@ -85,14 +82,5 @@ class LiveJobs:
         self._fleet().current_tree()
         return lambda: self._fleet().current_tree()
 
-    def _lines(self) -> DataFrame:
-        feed = self._feed("sensor_readings")
-        return file_lines(feed) if "file_text" in feed.columns else feed
-
     def _feed(self, table: str) -> DataFrame:
-        source = self._fleet().source(table)
-        if isinstance(source, SensorFolder):
-            return source.watch(self._spark)
-        if isinstance(source, ParquetTable):
-            return source.watch(self._spark, declared_schema(table))
-        raise ValueError(f"{table} must be a folder of Parquet or sensor files to be watched")
+        return self._fleet().watch(table)

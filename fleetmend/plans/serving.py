@@ -47,12 +47,11 @@ def request_outcomes_daily(spark: SparkSession, data: Data) -> DataFrame:
 def replay_requests_as_asked(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each request's answer from the data of its time with that from complete data."""
     fleet = Fleet(spark, data)
-    return requests.then_and_now(
-        fleet.requests("requested_at"),
-        file_lines(fleet.sensor_files("landed_at")),
-        fleet.utilization("record_id", "loaded_at"),
-        fleet.current_tree(),
+    tree, asked = fleet.current_tree(), fleet.requests("requested_at")
+    files, loads = requests.narrowed_to(
+        asked, fleet.sensor_files("landed_at"), fleet.utilization("record_id", "loaded_at")
     )
+    return requests.then_and_now(asked, file_lines(files), loads, tree)
 
 
 def score_fleet_days(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:

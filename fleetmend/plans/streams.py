@@ -1,4 +1,4 @@
-"""The standing jobs, run over the stored tables in order of arrival until all rows are in.
+"""The standing jobs, run over the stored tables until all rows are in.
 
 This is how a standing job is started from history, and how a change to one is tried out.
 Each keeps its progress and outputs under ``out``, and goes on from there after a stop.
@@ -22,9 +22,16 @@ from fleetmend.operators.merges import DailyMeansTable
 from fleetmend.operators.requests import known_days
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
+from fleetmend.sources.folders import Folder
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS
 from fleetmend.sources.scratch import materialize, output_folder
-from fleetmend.streaming.backfill import Backfill, catch_up, run_backfill
+from fleetmend.streaming.backfill import (
+    BACKFILL_BATCHES,
+    Backfill,
+    OrderedBackfill,
+    catch_up,
+    run_backfill,
+)
 from fleetmend.streaming.labels import LabelUpdates
 from fleetmend.streaming.readings import (
     ClosedDailyMeans,
@@ -56,7 +63,7 @@ def stream_closed_daily_means(spark: SparkSession, data: Data, out: str | None =
     """Publish each day's mean for good two days after it ends, and divert later readings."""
     folder = f"{output_folder(spark, out)}/closed_daily_means"
     fleet = Fleet(spark, data)
-    lines = _backfill(fleet, folder, "sensor_readings", "file_id", "line_no", *LINE_COLUMNS)
+    lines = _ordered_backfill(fleet, folder, "sensor_readings", "file_id", "line_no", *LINE_COLUMNS)
     return run_backfill(ClosedDailyMeans(lines.stream, folder), lines)
 
 
@@ -108,7 +115,7 @@ def stream_serve_while_retraining(
     """
     folder = f"{output_folder(spark, out)}/retrained_classifier"
     fleet = Fleet(spark, data)
-    requests = _backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
+    requests = _ordered_backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
     store = ModelStore(f"{folder}/models")
     means = DailyMeansTable(spark, f"{folder}/daily_means")
     spans = list(pairwise([None, *requests.starts]))
@@ -158,4 +165,15 @@ def _classifier(
 
 
 def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
-    return Backfill(table, fleet.table(table, *columns, ARRIVAL_COLUMNS[table]), folder)
+    """A table's rows in any order: straight from its files, if they make several batches."""
+    if fleet.can_watch(table):
+        files, size = Folder(fleet.spark, fleet.source(table).path).files_and_bytes()
+        if files > BACKFILL_BATCHES:
+            # A stream would read a missing column as nulls, whereas this fails.
+            fleet.table(table, *columns)
+            return Backfill(fleet.watch(table, *columns, batch_bytes=size // BACKFILL_BATCHES + 1))
+    return _ordered_backfill(fleet, folder, table, *columns)
+
+
+def _ordered_backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
+    return OrderedBackfill(table, fleet.table(table, *columns, ARRIVAL_COLUMNS[table]), folder)

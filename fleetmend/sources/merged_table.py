@@ -29,7 +29,7 @@ class MergedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
         self.spark = spark
         self._schema = schema
-        self._partition = partition.cast("string").alias(_PARTITION)
+        self._partition = partition
         self._folder = Folder(spark, path)
         self._written: dict[str, list[str]] = {name: [] for name in self._folder.finished_writes()}
         for entry in self._folder.matching(f"*/{_PARTITION}=*"):
@@ -58,7 +58,8 @@ class MergedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
-        return {value for (value,) in rows.select(self._partition).dropna().distinct().collect()}
+        found = rows.select(self._partition.alias(_PARTITION)).distinct()
+        return {value for (value,) in found.selectExpr(f"string({_PARTITION})").collect() if value}
 
     def read(self, partitions: Collection[str] | None = None, batches_ago: int = 0) -> DataFrame:
         """The rows of the table, or of some of its partitions."""
@@ -90,7 +91,7 @@ class MergedTable:
         name = self._folder.new_subfolder(f"{len(self._written):010d}-{batch}")
         for value in cleared:
             self._folder.create(f"{name}/{_PARTITION}={value}")
-        writer = marked_writer(rows.select("*", self._partition)).partitionBy(_PARTITION)
+        writer = marked_writer(rows.withColumn(_PARTITION, self._partition)).partitionBy(_PARTITION)
         writer.parquet(f"{self._folder.path}/{name}", mode="append")
         written = self._folder.matching(f"{name}/{_PARTITION}=*")
         self._written[name] = [entry.rpartition("=")[2] for entry in written]

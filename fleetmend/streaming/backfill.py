@@ -1,5 +1,6 @@
 """Feeding a standing job with the rows that arrived before it was started."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,23 +14,35 @@ from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
 from fleetmend.sources.writers import is_finished, marked_writer
 from fleetmend.streaming.job import StandingJob
 
-DELIVERIES = 3
+# A backfill runs in about this many batches, so that a stop loses only part of the work.
+BACKFILL_BATCHES = 3
 
 
 class Backfill:
-    """A stored input table, cut into equal spans of arrival time that land in an inbox in turn.
+    """A ``stream`` over files that are all in their place already."""
+
+    starts: Sequence[datetime] = ()
+
+    def __init__(self, stream: DataFrame):
+        self.stream = stream
+
+    def land(self, delivery: int) -> None:
+        """Let the stream see the rows that arrived from ``starts[delivery]`` to the next start."""
+
+
+class OrderedBackfill(Backfill):
+    """A copy of a table, cut into equal spans of arrival time that land in an inbox in turn.
 
     ``stream`` reads that inbox with the table's declared schema, just as a live feed is read.
     Deliveries that have landed stay landed, so a stopped backfill goes on where it was.
     """
 
-    def __init__(self, table: str, rows: DataFrame, folder: str, deliveries: int = DELIVERIES):
+    def __init__(self, table: str, rows: DataFrame, folder: str, spans: int = BACKFILL_BATCHES):
         spark, arrival = rows.sparkSession, ARRIVAL_COLUMNS[table]
         rows = rows.select(*(F.col(name).cast(SCHEMAS[table][name]) for name in rows.columns))
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        self.starts: list[datetime] = (
-            [first + (last - first) * no / deliveries for no in range(deliveries)] if first else []
-        )
+        if first:
+            self.starts = [first + (last - first) * no / spans for no in range(spans)]
         self._folder = Folder(spark, f"{folder}/{table}")
         waiting = f"{self._folder.path}/waiting"
         if not is_finished(spark, waiting):
@@ -38,10 +51,9 @@ class Backfill:
             marked_writer(numbered).parquet(waiting, partitionBy="delivery")
         self._folder.create("inbox")
         inbox = ParquetTable(f"{self._folder.path}/inbox/*")
-        self.stream = inbox.watch(spark, declared_schema(table, *rows.columns))
+        super().__init__(inbox.watch(spark, declared_schema(table, *rows.columns)))
 
     def land(self, delivery: int) -> None:
-        """Move a delivery into the inbox, unless it is empty or has landed already."""
         if self._folder.has(f"waiting/delivery={delivery}"):
             self._folder.rename(f"waiting/delivery={delivery}", f"inbox/{delivery}")
 

@@ -18,7 +18,7 @@ CONCURRENT_JOBS = 5
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, which must not change any result."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -Dderby.system.home={home}"
+    java_options = f"-XX:+UseParallelGC -Xmn256m -Dderby.system.home={home}"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "3g")
@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.checkpoint.dir", str(home / "shared"))

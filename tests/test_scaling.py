@@ -35,11 +35,12 @@ TINY_PARTITIONS = {
         serving.warning_lead_times,
     ],
 )
-def test_three_columns_of_the_readings_are_scanned_once(spark, folders, job):
+def test_the_readings_are_scanned_once_and_only_the_needed_columns(spark, folders, job):
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}):
         plan = plan_of(job(spark, folders["sample"]))
-    scans = re.findall(r"ReadSchema: struct<(.*value_text.*)>", plan)
-    assert scans == ["aircraftid:string,date_text:string,value_text:string"]
+    values = "" if job is labelling.label_balance_by_horizon else ",value_text:string"
+    scans = re.findall(r"ReadSchema: struct<(.*date_text.*)>", plan)
+    assert scans == [f"aircraftid:string,date_text:string{values}"]
     assert "Cartesian" not in plan and "Broadcast" not in plan
 
 
@@ -48,7 +49,7 @@ def test_filters_on_arrival_and_kind_reach_the_scans(spark, folders):
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     for column in ("landed_at", "loaded_at", "logged_at"):
         assert f"LessThan({column}" in pushed
-    assert "In(kind" in pushed and "EqualTo(subsystem,3453)" in pushed
+    assert "StartsWith(kind,Delay)" in pushed and "StartsWith(subsystem,3453)" in pushed
 
 
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
@@ -68,7 +69,8 @@ def test_running_aggregates_carry_over_between_the_slices_of_a_group(spark):
         result = sorted(running(rows, ["key"], ["id"], aggregates).collect())
         places = numbered(rows, [F.desc("id")], "place").collect()
     for key in (None, 1, 2):
-        _, _, values, totals, peaks = zip(*(row for row in result if row.key == key))
+        _, _, values, totals, peaks, *finals = zip(*(row for row in result if row.key == key))
+        assert set(zip(*finals)) == {(sum(values), max(values))}
         assert len(values) == 10_000
         assert (totals, peaks) == (tuple(accumulate(values)), tuple(accumulate(values, max)))
     assert all(row.place == 29_999 - row.id for row in places)

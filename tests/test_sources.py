@@ -100,7 +100,7 @@ def test_database_tables_give_the_same_results(spark, folders, database, job):
 
 def test_the_database_filters_and_is_read_in_parallel(spark, database):
     plan = plan_of(ingestion.extract_unscheduled_interruptions(spark, database))
-    assert "*EqualTo(SUBSYSTEM,3453)" in plan
+    assert "*StringStartsWith(SUBSYSTEM,3453)" in plan
     assert "LOGGED_AT" not in re.search("ReadSchema: .*", plan).group()
     assert database["aircraft_utilization"].read(spark).rdd.getNumPartitions() == 4
 

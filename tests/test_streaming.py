@@ -13,7 +13,7 @@ from fleetmend.plans import streams
 from fleetmend.plans.live import LiveJobs
 from fleetmend.sources import MissingInputError, ParquetTable, SensorFolder
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS
-from fleetmend.streaming.backfill import Backfill, catch_up
+from fleetmend.streaming.backfill import OrderedBackfill, catch_up
 from tests.small_fleet import at
 from tests.support import assert_as_defined, write_rows
 
@@ -166,7 +166,7 @@ def test_the_classifier_does_not_start_without_a_model(site):
 
 
 def test_a_stopped_backfill_goes_on_where_it_was(spark, folders, tmp_path, monkeypatch):
-    land = Backfill.land
+    land = OrderedBackfill.land
 
     def land_and_stop(backfill, delivery):
         land(backfill, delivery)
@@ -174,7 +174,16 @@ def test_a_stopped_backfill_goes_on_where_it_was(spark, folders, tmp_path, monke
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Backfill, "land", land_and_stop)
+        patch.setattr(OrderedBackfill, "land", land_and_stop)
         streams.stream_daily_sensor_mean(spark, folders["awkward"], tmp_path)
     result = streams.stream_daily_sensor_mean(spark, folders["awkward"], tmp_path)
     assert_as_defined(result, folders["awkward"], "daily_sensor_mean")
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folders, tmp_path):
+    lines = spark.read.parquet(f"{folders['awkward']}/sensor_readings.parquet")
+    lines.repartition(9).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    result = streams.stream_daily_sensor_mean(spark, tmp_path, tmp_path)
+    assert_as_defined(result, folders["awkward"], "daily_sensor_mean")
+    assert not (tmp_path / "live_daily_means/sensor_readings").exists()
+    assert len(list(tmp_path.glob("live_daily_means/daily_means/*"))) >= 3
