@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -52,8 +52,8 @@ def _ask(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> No
 def _job(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
     """Run any job, store its result in OUT/results/NAME and show the first rows."""
     job = JOBS[options.name]
-    stores = {"out": options.out} if "out" in inspect.signature(job).parameters else {}
-    result = write_table(job(spark, inputs, **stores), f"{options.out}/results/{options.name}")
+    settings = {setting.name: getattr(options, setting.name) for setting in _settings_of(job)}
+    result = write_table(job(spark, inputs, **settings), f"{options.out}/results/{options.name}")
     result.show(truncate=False)
 
 
@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(command=_run, stage=None, resume=False)
     commands = parser.add_subparsers(title="commands", description="Without one, all stages run.")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         return added
@@ -94,11 +94,31 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("aircraft", help="the registration")
     ask.add_argument("day", help="yyyy-mm-dd")
 
-    job = command("job", _job)
-    job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of %(choices)s")
+    jobs = command("job", _job).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, job in JOBS.items():
+        summary = inspect.getdoc(job).splitlines()[0]
+        _add_settings(jobs.add_parser(name, help=summary, description=job.__doc__), job)
 
     watch = command("watch", _watch)
     watch.add_argument("name", choices=LiveJobs.NAMES)
     watch.add_argument("--every", default="1 minute", help="time between batches")
     watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
     return parser
+
+
+def _settings_of(job: Callable) -> list[inspect.Parameter]:
+    """What a job takes besides the session and the data."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_settings(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer a job's seed or dates as options. Its ``out`` is that of all commands."""
+    for setting in _settings_of(job):
+        if setting.name != "out":
+            kind = type(setting.default)
+            parser.add_argument(
+                f"--{setting.name.replace('_', '-')}",
+                type=getattr(kind, "fromisoformat", kind),
+                default=setting.default,
+                help="default: %(default)s",
+            )

@@ -6,18 +6,23 @@ The tree is the same, but the rows are only scanned, never cached or visited onc
 the fit works on at most 2 * 32^4 cells however many rows there are.
 """
 
+from __future__ import annotations
+
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.columns import FEATURES, LABEL
+from fleetmend.functions.metrics import total_if
 from fleetmend.models.binning import CODES, Binning
-from fleetmend.models.tree import ROOT, Node, Tree
+from fleetmend.models.tree import Tree
 from fleetmend.operators.profiles import MAX_BINS
+from fleetmend.sources.scratch import cached
 
 MAX_DEPTH = 5
 
@@ -26,6 +31,9 @@ _MIN_GAIN = 1e-12
 _CELLS_PER_TASK = 250_000
 _MAX_CELLS = 2 * MAX_BINS ** len(FEATURES)
 
+# MLlib describes a tree from the root down, left branch first, with such a line for each node.
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) (?:<= |in \{)([\d.,]+)|Predict:")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -34,59 +42,52 @@ class TrainingSet:
     binning: Binning
     cells: DataFrame
 
-    def fit_tree(
-        self, features: Sequence[str] = FEATURES, max_depth: int = MAX_DEPTH, balanced: bool = False
-    ) -> Tree:
-        """The tree that lowers Gini impurity most at each split; it has no nodes without rows.
+    def balanced(self) -> TrainingSet:
+        """The same cells, weighted so that both labels count the same in all."""
+        negatives, positives = max(1, self.binning.negatives), max(1, self.binning.positives)
+        weighted = F.expr(f"row_count * if({LABEL} = 1, {negatives}D, {positives}D)")
+        return replace(self, cells=self.cells.withColumn("row_count", weighted))
 
-        With ``balanced``, both labels weigh the same in all, and the nodes count weight.
-        """
+    def fit_tree(self, features: Sequence[str] = FEATURES, max_depth: int = MAX_DEPTH) -> Tree:
+        """The tree that lowers Gini impurity most at each split; it has no nodes without rows."""
         if not self.binning.row_count:
             return Tree()
-        weight = F.col("row_count").cast("double")
-        if balanced and self.binning.positives and self.binning.negatives:
-            weight *= F.expr(f"if({LABEL} = 1, {self.binning.negatives}, {self.binning.positives})")
         # The variance of a 0/1 label is half its Gini impurity, so the regressor makes the same
         # splits as the classifier. The classifier would then merge leaves of the same majority,
         # and with them the different risks that the scores are ranked by.
         learner = DecisionTreeRegressor(
             labelCol=LABEL,
-            weightCol="weight",
+            weightCol="row_count",
+            leafCol="leaf",
             maxDepth=max_depth,
             maxBins=MAX_BINS,
             minInfoGain=_MIN_GAIN,
             seed=0,
         )
-        cells = self.binning.with_vectors(self.cells.withColumn("weight", weight), features)
-        root = learner.fit(cells)._call_java("rootNode")
-        return Tree.of(self._nodes_below(root, ROOT, features))
-
-    def _nodes_below(self, fitted, node_no: int, features: Sequence[str]) -> Iterator[Node]:
-        """An MLlib node and its descendants, with their tests turned back into raw values."""
-        weight = round(fitted.impurityStats().count())
-        positives = min(max(round(weight * fitted.prediction()), 0), weight)
-        counts = {"node_no": node_no, "negatives": weight - positives, "positives": positives}
-        if not fitted.numDescendants():
-            yield Node(**counts)
-            return
-        split, children = fitted.split(), [fitted.leftChild(), fitted.rightChild()]
-        feature = features[split.featureIndex()]
+        cells = self.binning.with_vectors(self.cells, features)
+        model = learner.fit(cells)
+        counts = (total_if(F.col(LABEL) == label, "row_count") for label in (0, 1))
+        per_leaf = sorted(model.transform(cells).groupBy("leaf").agg(*counts).collect())
+        leaves = (Tree.leaf(int(negatives), int(positives)) for _, negatives, positives in per_leaf)
+        return self._next_branch(_DESCRIBED_NODE.finditer(model.toDebugString), leaves, features)
+
+    def _next_branch(
+        self, described: Iterator[re.Match], leaves: Iterator[Tree], features: Sequence[str]
+    ) -> Tree:
+        """The next node and all below it, with their tests turned back into raw values."""
+        place, test = next(described).groups()
+        if place is None:
+            return next(leaves)
+        feature, codes = features[int(place)], [int(float(code)) for code in test.split(",")]
+        left, right = (self._next_branch(described, leaves, features) for _ in range(2))
         if feature in self.binning.boundaries:
-            threshold = self.binning.boundaries[feature][int(split.threshold())]
-            yield Node(**counts, feature=feature, threshold=threshold)
-        else:
-            # The smaller branch is the one named, so that unknown values follow the larger.
-            left_codes = set(split.leftCategories())
-            left_is_smaller = 2 * children[0].impurityStats().count() <= weight
-            named = [
-                value
-                for code, value in enumerate(self.binning.categories[feature])
-                if (code in left_codes) == left_is_smaller
-            ]
-            children = children if left_is_smaller else children[::-1]
-            yield Node(**counts, feature=feature, categories=named)
-        for offset, child in enumerate(children):
-            yield from self._nodes_below(child, 2 * node_no + offset, features)
+            return Tree.split(feature, left, right, self.binning.boundaries[feature][codes[0]])
+        values = self.binning.categories[feature]
+        named = [values[code] for code in codes]
+        # The smaller branch is the one named, so that unknown values follow the larger.
+        if left.training_rows > right.training_rows:
+            left, right, named = right, left, [value for value in values if value not in named]
+        return Tree.split(feature, left, right, categories=named)
 
 
 @contextmanager
@@ -103,12 +104,9 @@ def training_set(rows: DataFrame, find_categories: bool = True) -> Iterator[Trai
         .agg(F.count("*").alias("row_count"))
         .repartition(tasks, *CODES.values())
         .sortWithinPartitions(*CODES.values(), LABEL)
-        .persist()
     )
-    try:
+    with cached(cells):
         yield TrainingSet(binning, cells)
-    finally:
-        cells.unpersist()
 
 
 def fit_tree(
@@ -117,6 +115,6 @@ def fit_tree(
     balanced: bool = False,
     find_categories: bool = True,
 ) -> Tree:
-    """Fit one tree on all four features."""
+    """Fit one tree on all four features. If it is ``balanced``, its nodes count weight."""
     with training_set(rows, find_categories) as training:
-        return training.fit_tree(max_depth=max_depth, balanced=balanced)
+        return (training.balanced() if balanced else training).fit_tree(max_depth=max_depth)

@@ -99,6 +99,30 @@ class Tree:
             waiting.extend(node.children)
         return cls(reachable, model_id)
 
+    @classmethod
+    def leaf(cls, negatives: int, positives: int) -> Tree:
+        """The tree that makes no test."""
+        return cls({ROOT: Node(ROOT, negatives, positives)})
+
+    @classmethod
+    def split(
+        cls,
+        feature: str,
+        left: Tree,
+        right: Tree,
+        threshold: float | None = None,
+        categories: list[float] | None = None,
+    ) -> Tree:
+        """The tree that hands a row to ``left`` if it passes the test, else to ``right``."""
+        negatives = left.nodes[ROOT].negatives + right.nodes[ROOT].negatives
+        positives = left.nodes[ROOT].positives + right.nodes[ROOT].positives
+        below = (
+            replace(node, node_no=node.node_no + branch_no * 2**node.depth)
+            for branch_no, branch in enumerate((left, right), start=1)
+            for node in branch.nodes.values()
+        )
+        return cls.of([Node(ROOT, negatives, positives, feature, threshold, categories), *below])
+
     @property
     def training_rows(self) -> int:
         """How many rows the tree was fitted on."""

@@ -6,6 +6,7 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame
 
 from fleetmend.plans import (
+    feeds,
     incremental,
     ingestion,
     labelling,
@@ -19,6 +20,7 @@ from fleetmend.plans import (
 
 _JOB_MODULES = (
     ingestion,
+    feeds,
     labelling,
     preparation,
     training,

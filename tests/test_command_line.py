@@ -70,6 +70,17 @@ def test_any_job_can_be_run_by_name(fleetmend, spark, folders, tmp_path):
     assert_as_defined(result, folders["awkward"], "extract_utilization")
 
 
+def test_a_job_takes_its_settings_as_options(fleetmend, spark, tmp_path):
+    assert fleetmend("job", "matrix_as_of_cutoff", "--cutoff", "2024-02-10")[0] == 0
+    matrix = spark.read.parquet(f"{tmp_path}/results/matrix_as_of_cutoff")
+    assert str(max(row.timeid for row in matrix.collect())) == "2024-02-02"
+
+
+def test_help_says_what_each_job_does(fleetmend):
+    code, printed = fleetmend("job", "--help")
+    assert code == 0 and "alert_episodes" in printed and "Merge consecutive alert days" in printed
+
+
 def test_a_configured_folder_can_be_watched(fleetmend, spark, tmp_path):
     (tmp_path / "flights").mkdir()
     (tmp_path / "flights/1-XA-AAA.csv").write_text("date;value\n2024-01-01;5")

@@ -28,14 +28,17 @@ def with_features(outcome):
     return rows
 
 
-def best_rule(rows, features=("sensorvalue",), weights=None):
+def below_each_threshold(rows, features, weights=1):
+    """The weight of label 0 and of label 1 at or below every value of every feature."""
+    by_label = pd.DataFrame({0: weights * (1 - rows[LABEL]), 1: weights * rows[LABEL]})
+    below = pd.concat(by_label.groupby(rows[feature]).sum().cumsum() for feature in features)
+    return below.to_numpy().T
+
+
+def best_rule(rows, features=("sensorvalue",), weights=1):
     """The accuracy of the best rule "alarm above a threshold" on one of the features."""
-    labels = rows[LABEL].to_numpy()
-    return max(
-        np.average((values > threshold) == labels, weights=weights)
-        for values in rows[list(features)].to_numpy().T
-        for threshold in np.unique(values)
-    )
+    negatives, positives = below_each_threshold(rows, features, weights)
+    return max(negatives + positives.max() - positives) / (negatives.max() + positives.max())
 
 
 def accuracy(rows, weights=None):
@@ -86,12 +89,9 @@ def test_exported_nodes_count_their_rows_and_lower_impurity(outcome):
         return impurity_of_leaves(2 * number, left) + impurity_of_leaves(2 * number + 1, right)
 
     nodes, lines = {node.node_no: node for node in outcome.rows}, history(outcome)
-    labels = lines[LABEL].to_numpy()
-    best_split = min(
-        impurity(labels[values <= threshold]) + impurity(labels[values > threshold])
-        for values in lines[FEATURES].to_numpy().T
-        for threshold in np.unique(values)
-    )
+    below = below_each_threshold(lines, FEATURES)
+    sides = below, below.max(axis=1, keepdims=True) - below
+    best_split = min(sum(2 * side.prod(axis=0) / side.sum(axis=0).clip(1) for side in sides))
     assert impurity_of_leaves(1, lines) <= best_split + 0.005 * len(lines)
     assert not nodes
 
@@ -117,7 +117,7 @@ def test_both_labels_weigh_the_same(outcome):
     positive = (weights * train[LABEL]).groupby(train.leaf_no).sum()
     shares = positive / weights.groupby(train.leaf_no).sum()
     assert np.allclose(rows.probability, rows.leaf_no.map(shares))
-    baseline = best_rule(train, weights=weights.to_numpy())
+    baseline = best_rule(train, weights=weights)
     assert accuracy(train, weights) >= baseline - 1 / sqrt(len(rows))
 
 
