@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from fleetmend.columns import FEATURES, LABEL
 from fleetmend.concurrency import side_by_side
 from fleetmend.functions.splits import DEFAULT_SEED, on_side
-from fleetmend.models.binning import CODES, Binning, cell_number
+from fleetmend.models.binning import Binning, cell_number
 from fleetmend.models.evaluation import metrics
 from fleetmend.models.training import MAX_DEPTH, TrainingSet, training_set
+from fleetmend.models.tree import Tree
 from fleetmend.operators.profiles import MAX_BINS
 
 FOREST_TREES = 20
@@ -50,8 +51,7 @@ def with_ensemble_probabilities(rows: DataFrame, seed: int = DEFAULT_SEED) -> Da
                 lambda: boosted.fit(_two_classes(binning.with_vectors(training.cells))),
             ],
         )
-    scored = rows.withColumn("tree_probability", tree.probability())
-    return _with_probabilities(scored, binning, dict(zip(COMPARED_MODELS[1:], ensembles)))
+    return _with_probabilities(rows, binning, tree, dict(zip(COMPARED_MODELS[1:], ensembles)))
 
 
 def ensemble_metrics(scored: DataFrame) -> DataFrame:
@@ -88,19 +88,24 @@ def _in_pieces(training: TrainingSet) -> DataFrame:
 
 
 def _with_probabilities(
-    rows: DataFrame, binning: Binning, models: Mapping[str, ProbabilisticClassificationModel]
+    rows: DataFrame,
+    binning: Binning,
+    tree: Tree,
+    ensembles: Mapping[str, ProbabilisticClassificationModel],
 ) -> DataFrame:
     """Add ``NAME_probability`` for each model.
 
-    A model sees only a row's cell, so it is applied once per cell. The results are broadcast,
-    which is safe because there are at most 32^4 cells.
+    A model cannot tell the rows of a cell apart, so it is applied to one of them. The results are
+    broadcast, which is safe because there are at most 32^4 cells.
     """
     coded = binning.with_codes(rows).withColumn("cell", cell_number())
-    cells = binning.with_vectors(coded.select("cell", *CODES.values()).distinct())
-    for name, model in models.items():
+    cells = coded.select("cell", *FEATURES).dropDuplicates(["cell"])
+    cells = binning.with_vectors(binning.with_codes(cells))
+    probabilities = {"tree_probability": tree.probability()}
+    for name, model in ensembles.items():
         model.setProbabilityCol(name).setRawPredictionCol("").setPredictionCol("")
         cells = model.transform(cells)
-    probabilities = {f"{name}_probability": vector_to_array(name)[1] for name in models}
+        probabilities[f"{name}_probability"] = vector_to_array(name)[1]
     by_cell = cells.withColumns(probabilities).select("cell", *probabilities)
     return coded.join(F.broadcast(by_cell), "cell", "left").select(*rows.columns, *probabilities)
 

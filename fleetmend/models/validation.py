@@ -4,6 +4,7 @@ The fits of an experiment run side by side, and one scan then judges them all. T
 several times, so they should be stored rather than costly to compute.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetmend.columns import FEATURES, LABEL
 from fleetmend.concurrency import side_by_side
 from fleetmend.functions.dates import calendar_day, month_of
-from fleetmend.functions.metrics import CELLS, confusion_counts, ratios
+from fleetmend.functions.metrics import CELLS, confusion_counts, ratios, total_if
 from fleetmend.functions.splits import DEFAULT_SEED, on_side, uniform_draw
 from fleetmend.models.training import MAX_DEPTH, fit_tree, training_set
 from fleetmend.models.tree import Tree
@@ -65,18 +66,18 @@ def depth_search(
     A shallower tree is the top of a deeper one, so one fit per fold serves all depths.
     """
     trees = _fold_trees(rows, max(depths))
-    predictions = [
-        _prediction_by("fold_no", {no: tree.up_to_depth(depth) for no, tree in trees.items()})
-        for depth in depths
-    ]
-    tallies = rows.groupBy(LABEL, F.array(*predictions).alias("predictions")).count().collect()
+
+    def alarms(depth: int) -> Column:
+        # With an aggregate for each tree, the generated methods stay small enough for the JIT.
+        shallow = {no: tree.up_to_depth(depth).prediction() for no, tree in trees.items()}
+        return sum(total_if(F.col("fold_no") == no, alarm) for no, alarm in shallow.items())
+
+    tallies = rows.groupBy(LABEL).agg(F.array(F.count("*"), *map(alarms, depths)))
+    by_label = defaultdict(lambda: [0] * (1 + len(depths)), tallies.collect())
+    (negatives, *false_alarms), (positives, *caught) = by_label[0], by_label[1]
     results = [
-        {"max_depth": depth}
-        | {
-            cell: sum(count for label, said, count in tallies if (said[place], label) == outcome)
-            for cell, outcome in CELLS.items()
-        }
-        for place, depth in enumerate(depths)
+        {"max_depth": depth, "tp": tp, "fp": fp, "fn": positives - tp, "tn": negatives - fp}
+        for depth, tp, fp in zip(depths, caught, false_alarms)
     ]
     best = min(results, key=lambda r: (r["fp"] + r["fn"], r["max_depth"]))["max_depth"]
     schema = "max_depth int, tp bigint, fp bigint, fn bigint, tn bigint"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.columns import EXPORT_COLUMNS, FEATURES, LABEL
@@ -24,10 +24,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """
     label = F.expr(f"CASE raw.{LABEL} WHEN '0' THEN 0 WHEN '1' THEN 1 END")
     numbers = {feature: finite_number(f"raw.{feature}") for feature in FEATURES}
-    as_text = (F.col(column).cast("string").alias(column) for column in EXPORT_COLUMNS)
     cases = " ".join(f"WHEN {column} IS NULL THEN 'bad_{column}'" for column in EXPORT_COLUMNS)
     return (
-        lines.select("line_id", F.struct(*as_text).alias("raw"))
+        lines.select("line_id", F.struct(*EXPORT_COLUMNS).alias("raw"))
         .select("line_id", parsed_once(**{LABEL: label}, **numbers), "raw")
         .withColumn("reason", F.expr(f"CASE {cases} END"))
         .withColumn("raw", F.expr("if(reason IS NULL, NULL, raw)"))
@@ -59,27 +58,30 @@ def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
 
 def feature_cardinalities(rows: DataFrame) -> DataFrame:
     """Each feature's exact number of distinct values and, if they are few, its categories."""
-    distinct = feature_values(rows).distinct()
-    counts = distinct.groupBy("feature").agg(F.count("value").alias("distinct_values"))
-    # Spark applies this limit within each task before it brings a feature's values together.
-    code_order = Window.partitionBy("feature").orderBy(F.col("value") != 0, "value")
-    first_values = (
-        distinct.withColumn("code", F.row_number().over(code_order))
-        .where(F.col("code") <= MAX_CATEGORIES)
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list(F.struct("code", "value")))["value"].alias("first_values"))
-    )
+    # As many evenly spaced quantiles as there can be categories hit every category.
+    shares = [(code + 0.5) / MAX_CATEGORIES for code in range(MAX_CATEGORIES)]
     features = literal_table(
-        rows.sparkSession,
-        [{"feature": feature, "feature_no": number} for number, feature in enumerate(FEATURES)],
-        "feature string, feature_no int",
+        rows.sparkSession, [{"feature": feature} for feature in FEATURES], "feature string"
     )
+    feature_no = F.array_position(F.lit(FEATURES), F.col("feature")) - 1
+    zero_first = "array_union(array_intersect(quantiles, array(0D)), quantiles)"
     return (
-        features.join(counts.join(first_values, "feature"), "feature", "left")
-        .fillna(0, ["distinct_values"])
+        feature_values(rows)
+        .distinct()
+        .unionByName(features, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.percentile_approx("value", shares), F.array()).alias("quantiles"),
+        )
         .withColumn("categorical", F.col("distinct_values") <= MAX_CATEGORIES)
-        .withColumn("categories", F.expr("if(categorical, coalesce(first_values, array()), NULL)"))
-        .drop("first_values")
+        .select(
+            "feature",
+            feature_no.cast("int").alias("feature_no"),
+            "distinct_values",
+            "categorical",
+            F.expr(f"if(categorical, {zero_first}, NULL) AS categories"),
+        )
     )
 
 

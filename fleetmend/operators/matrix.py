@@ -9,7 +9,8 @@ from fleetmend.columns import AIRCRAFT_DAY, FEATURES, LABEL, MATRIX_COLUMNS
 from fleetmend.functions.dates import calendar_day
 from fleetmend.operators.interruptions import with_next_start
 from fleetmend.operators.joins import lookup
-from fleetmend.operators.utilization import kpi_versions
+from fleetmend.operators.readings import add_totals
+from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 
 
 def with_sensor_mean(utilization: DataFrame, daily: DataFrame) -> DataFrame:
@@ -56,6 +57,16 @@ def complete(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=FEATURES)
 
 
-def scorable_days(daily: DataFrame, current_kpis: DataFrame) -> DataFrame:
+def current_features(updates: DataFrame) -> DataFrame:
+    """Reduce daily totals and KPI records to each aircraft-day's sensor mean and newest KPIs."""
+    return add_totals(updates.where(HAS_KEY), *newest_record())
+
+
+def known_days(totals: DataFrame, kpi_records: DataFrame) -> DataFrame:
+    """The features of each aircraft-day that has either side, by one aggregation and no join."""
+    return current_features(totals.unionByName(kpi_records, allowMissingColumns=True))
+
+
+def scorable_days(totals: DataFrame, kpi_records: DataFrame) -> DataFrame:
     """The aircraft-days whose sensor mean and newest KPIs give all four features."""
-    return complete(daily.join(current_kpis, AIRCRAFT_DAY).select(*AIRCRAFT_DAY, *FEATURES))
+    return complete(known_days(totals, kpi_records).select(*AIRCRAFT_DAY, *FEATURES))

@@ -14,7 +14,7 @@ from fleetmend.concurrency import side_by_side
 from fleetmend.functions.dates import day_of, month_of
 from fleetmend.operators.interruptions import start_days, warning_days
 from fleetmend.operators.joins import lookup
-from fleetmend.operators.matrix import training_matrix
+from fleetmend.operators.matrix import current_features, training_matrix
 from fleetmend.operators.readings import TYPED_LINE_SCHEMA, add_totals, daily_totals
 from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 from fleetmend.sources.merged_table import MergedTable
@@ -86,11 +86,7 @@ class FeaturesTable(MergedTable):
 
     def merge(self, batch: str | int, updates: DataFrame) -> None:
         """Add rows that have either ``readings`` and their ``total``, or a KPI record."""
-        self.upsert(batch, self._combine(updates.where(HAS_KEY)), self._combine)
-
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return add_totals(rows, *newest_record())
+        self.upsert(batch, current_features(updates), current_features)
 
 
 class CurrentLinesTable(MergedTable):

@@ -12,9 +12,9 @@ from fleetmend.functions.parsing import (
 )
 from fleetmend.models.tree import Tree
 from fleetmend.operators.joins import lookup
-from fleetmend.operators.readings import daily_means, daily_totals
+from fleetmend.operators.readings import daily_totals
 from fleetmend.operators.running import running
-from fleetmend.operators.utilization import HAS_KEY, newest_kpis
+from fleetmend.operators.utilization import HAS_KEY
 
 ANSWER_SCHEMA = (
     "request_id bigint, aircraftid string, timeid date, status string, "
@@ -70,11 +70,6 @@ def narrowed_to(
     return files, utilization.where(days)
 
 
-def known_days(lines: DataFrame, utilization: DataFrame) -> DataFrame:
-    """The sensor mean and the newest KPIs of each aircraft-day that has either."""
-    return daily_means(lines).join(newest_kpis(utilization), AIRCRAFT_DAY, "full")
-
-
 def with_features(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each typed request its features, as far as ``days`` has them, and its ``status``."""
     return lookup(requests, days, AIRCRAFT_DAY, "left").withColumn("status", _status())

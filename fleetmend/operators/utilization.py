@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, KPIS
-from fleetmend.functions.dates import day_of
 
 HAS_KEY = "aircraftid IS NOT NULL AND timeid IS NOT NULL"
 
 
 def typed_utilization(rows: DataFrame) -> DataFrame:
-    """Make ``timeid`` a date and the KPIs doubles, whatever types the source uses."""
-    doubles = {kpi: F.col(kpi).try_cast("double") for kpi in KPIS}
-    return rows.withColumns({"timeid": day_of("timeid"), **doubles})
+    """Make the KPIs doubles, like all features."""
+    return rows.withColumns({kpi: F.expr(f"double({kpi})") for kpi in KPIS})
 
 
 def kpi_versions(utilization: DataFrame) -> DataFrame:
@@ -43,8 +41,7 @@ def conflicting_days(rows: DataFrame) -> DataFrame:
     versions = (
         rows.where(HAS_KEY)
         .groupBy(
-            "aircraftid",
-            day_of("timeid").alias("timeid"),
+            *AIRCRAFT_DAY,
             "flighthours",
             F.col("flightcycles").cast("bigint").alias("flightcycles"),
             F.col("delayedminutes").cast("bigint").alias("delayedminutes"),

@@ -24,8 +24,8 @@ from fleetmend.models.tree import Tree
 from fleetmend.operators import matrix
 from fleetmend.operators.history import usable_rows
 from fleetmend.operators.interruptions import qualifying
-from fleetmend.operators.readings import daily_means
-from fleetmend.operators.requests import known_days, narrowed_to, typed_requests
+from fleetmend.operators.readings import daily_means, daily_totals
+from fleetmend.operators.requests import narrowed_to, typed_requests
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.operators.utilization import kpi_versions, newest_kpis, typed_utilization
 from fleetmend.sources.readers import (
@@ -34,6 +34,7 @@ from fleetmend.sources.readers import (
     ParquetTable,
     SensorFolder,
     Source,
+    conformed,
     select_required,
 )
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
@@ -108,9 +109,18 @@ class Fleet:
         """All KPI rows."""
         return typed_utilization(self.table("aircraft_utilization", *extra, *AIRCRAFT_DAY, *KPIS))
 
+    def kpi_records(self) -> DataFrame:
+        """All KPI rows, with the ``record_id`` by which serving picks one of a day's rows.
+
+        A source without that column gets a hash in its place, so that the pick is repeatable.
+        """
+        if "record_id" in self._open("aircraft_utilization").columns:
+            return self.utilization("record_id")
+        return self.utilization().withColumn("record_id", F.xxhash64(F.to_json(F.struct(*KPIS))))
+
     def current_kpis(self) -> DataFrame:
         """The newest KPI row of each aircraft-day."""
-        return newest_kpis(self.utilization("record_id"))
+        return newest_kpis(self.kpi_records())
 
     def log(self, *extra: str) -> DataFrame:
         """All entries of the maintenance log."""
@@ -139,7 +149,7 @@ class Fleet:
     def scores(self) -> DataFrame:
         """The current model's probability and prediction for each aircraft-day it can score."""
         tree = self.current_tree()
-        days = matrix.scorable_days(self.daily_means(), self.current_kpis())
+        days = matrix.scorable_days(daily_totals(self.sensor_lines()), self.kpi_records())
         return tree.score(days).drop("leaf_no")
 
     def requests(self, *extra: str) -> DataFrame:
@@ -148,8 +158,8 @@ class Fleet:
 
     def days_for(self, requests: DataFrame) -> DataFrame:
         """The run-time features of at least the aircraft-days that these requests ask for."""
-        files, kpis = narrowed_to(requests, self.sensor_files(), self.utilization("record_id"))
-        return known_days(file_lines(files), kpis)
+        files, kpis = narrowed_to(requests, self.sensor_files(), self.kpi_records())
+        return matrix.known_days(daily_totals(file_lines(files)), kpis)
 
     def history_lines(self) -> DataFrame:
         """The exported matrix as text. Lines without an id are numbered by their position."""
@@ -173,8 +183,8 @@ class Fleet:
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
             source = self.source(name)
-            is_read = isinstance(source, DataFrame)
-            self._opened[name] = source if is_read else source.read(self.spark)
+            rows = source if isinstance(source, DataFrame) else source.read(self.spark)
+            self._opened[name] = conformed(rows, name)
         return self._opened[name]
 
 

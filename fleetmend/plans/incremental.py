@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current batch by batch, without a full rebuild.
 
-Run again with the same ``out``, each takes up only what has arrived since its last batch.
+Run again with the same ``out``, each takes up only what has arrived since its last batch. That
+is told by the arrival times in the tables, so these must never be backdated.
 """
 
 from collections.abc import Iterator

@@ -55,7 +55,7 @@ class LiveJobs:
     def risk_board(self) -> RiskBoard:
         return RiskBoard(
             self._feed("sensor_readings"),
-            lambda: self._fleet().utilization("record_id"),
+            lambda: self._fleet().kpi_records(),
             self._model(),
             f"{self._out}/risk_board",
         )

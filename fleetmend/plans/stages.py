@@ -4,7 +4,9 @@ Stages share nothing but what they store under ``out``, so each can run alone, i
 application or on another day.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from fleetmend.plans.labelling import MATRIX_EXPORT, export_matrix
 from fleetmend.plans.preparation import TRAINING_ROWS
 from fleetmend.plans.serving import ANSWERS, classify_requests
 from fleetmend.plans.training import HOLDOUT_METRICS, MODELS, train_maintenance_tree
+from fleetmend.sources.folders import Folder
 from fleetmend.sources.readers import CsvTable, MissingInputError
 from fleetmend.sources.scratch import output_folder
 from fleetmend.sources.writers import is_finished
@@ -34,11 +37,17 @@ def _score(spark: SparkSession, data: Data, out: str) -> DataFrame:
     return classify_requests(spark, inputs, out)
 
 
-# Each stage, in order, with the output that it writes last.
+class Stage(NamedTuple):
+    """What a stage does, and the output that it writes last."""
+
+    run: Callable[[SparkSession, Data, str], DataFrame]
+    last_output: str
+
+
 STAGES = {
-    "matrix": (export_matrix, MATRIX_EXPORT),
-    "train": (_train, HOLDOUT_METRICS),
-    "score": (_score, ANSWERS),
+    "matrix": Stage(export_matrix, MATRIX_EXPORT),
+    "train": Stage(_train, HOLDOUT_METRICS),
+    "score": Stage(_score, ANSWERS),
 }
 
 
@@ -47,17 +56,24 @@ def run_stages(
 ) -> dict[str, DataFrame]:
     """Run the named stage, or all three, and return what each stored.
 
-    With ``resume``, stages that an earlier run finished are skipped, up to the first that it
-    did not.
+    With ``resume``, stages whose stored output is up to date are skipped.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; choose one of {', '.join(STAGES)}")
-    results = {}
-    for name in [stage] if stage else STAGES:
-        run, last_output = STAGES[name]
-        if results or not (resume and is_finished(spark, f"{out}/{last_output}")):
-            results[name] = run(spark, data, str(out))
-    return results
+    skipped = list(_up_to_date(spark, out)) if resume else []
+    wanted = [stage] if stage else STAGES
+    return {name: STAGES[name].run(spark, data, str(out)) for name in wanted if name not in skipped}
+
+
+def _up_to_date(spark: SparkSession, out: str) -> Iterator[str]:
+    """The stages that have finished, from the first on, each later than the one before it."""
+    previous = 0
+    for name, stage in STAGES.items():
+        finished_at = Folder(spark, f"{out}/{stage.last_output}").finished_at()
+        if finished_at is None or finished_at < previous:
+            return
+        previous = finished_at
+        yield name
 
 
 def run_all_stages(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetmend.models.training import fit_tree
 from fleetmend.models.tree import Tree
 from fleetmend.operators import matrix
 from fleetmend.operators.merges import DailyMeansTable
-from fleetmend.operators.requests import known_days
+from fleetmend.operators.readings import daily_totals
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.folders import Folder
@@ -80,7 +80,7 @@ def stream_fleet_risk_board(spark: SparkSession, data: Data, out: str | None = N
     """Keep a board of each aircraft's latest risk, rescored as its readings come in."""
     folder = f"{output_folder(spark, out)}/risk_board"
     fleet = Fleet(spark, data)
-    tree, kpis = fleet.current_tree(), fleet.utilization("record_id")
+    tree, kpis = fleet.current_tree(), fleet.kpi_records()
     lines = _backfill(fleet, folder, "sensor_readings", *LINE_COLUMNS)
     return run_backfill(RiskBoard(lines.stream, lambda: kpis, lambda: tree, folder), lines)
 
@@ -159,14 +159,15 @@ def _classifier(
     fleet: Fleet, requests: Backfill, model: Callable[[], Tree], folder: str
 ) -> Classifier:
     """Stored tables do not change, so the features are computed once rather than per batch."""
-    lines = file_lines(fleet.sensor_files())
-    days = materialize(known_days(lines, fleet.utilization("record_id")))
+    totals = daily_totals(file_lines(fleet.sensor_files()))
+    days = materialize(matrix.known_days(totals, fleet.kpi_records()))
     return Classifier(requests.stream, lambda _: days, model, folder)
 
 
 def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
     """A table's rows in any order: straight from its files, if they make several batches."""
-    if fleet.can_watch(table):
+    was_copied = Folder(fleet.spark, folder).has(table)
+    if fleet.can_watch(table) and not was_copied:
         files, size = Folder(fleet.spark, fleet.source(table).path).files_and_bytes()
         if files > BACKFILL_BATCHES:
             # A stream would read a missing column as nulls, whereas this fails.

@@ -23,6 +23,12 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def finished_at(self) -> int | None:
+        """When the write into this folder ended, in milliseconds since 1970, if it did."""
+        if not self.has(SUCCESS_MARKER):
+            return None
+        return self._files.getFileStatus(self._child(SUCCESS_MARKER)).getModificationTime()
+
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -158,13 +158,28 @@ def tables_in(spark: SparkSession, path: str) -> dict[str, Source]:
     return tables
 
 
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """Give an input table's columns their declared names and types, whatever the source uses.
+
+    A value that does not fit its type becomes null. Decimals are not rounded to fit.
+    """
+
+    def as_declared(name: str, found: str) -> str:
+        declared = SCHEMAS[table].get(name.lower(), found)
+        if declared.startswith("decimal"):
+            declared = found if found.startswith("decimal") else "double"
+        value = f"`{name}`" if declared == found else f"try_cast(`{name}` AS {declared})"
+        return f"{value} AS `{name.lower()}`"
+
+    return rows.selectExpr(*(as_declared(name, found) for name, found in rows.dtypes))
+
+
 def select_required(rows: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """Select the columns, whatever case the source spells them in, or say which are missing."""
-    spelling = {column.lower(): column for column in rows.columns}
-    missing = [column for column in columns if column not in spelling]
+    """Select the columns, or say which of them are missing."""
+    missing = [column for column in columns if column not in rows.columns]
     if missing:
         raise MissingInputError(f"{table} lacks the column(s) {', '.join(missing)}")
-    return rows.selectExpr(*(f"{spelling[column]} AS {column}" for column in columns))
+    return rows.selectExpr(*columns)
 
 
 def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:

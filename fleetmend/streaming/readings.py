@@ -13,7 +13,7 @@ from fleetmend.operators.matrix import scorable_days
 from fleetmend.operators.merges import DailyMeansTable, FeaturesTable, within_months
 from fleetmend.operators.readings import typed_readings
 from fleetmend.operators.sensor_files import readings_and_rejects
-from fleetmend.operators.utilization import newest_kpis, typed_utilization
+from fleetmend.operators.utilization import typed_utilization
 from fleetmend.sources.merged_table import MergedTable
 from fleetmend.sources.writers import accepted, with_section
 from fleetmend.streaming.job import BatchwiseJob, StandingJob
@@ -21,6 +21,7 @@ from fleetmend.streaming.job import BatchwiseJob, StandingJob
 # A day's mean is final from 00:00 this many days after the day began.
 DAYS_UNTIL_CLOSED = 3
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 _BOARD_SCHEMA = (
     "aircraftid string, timeid date, sensorvalue double, probability double, prediction int"
 )
@@ -57,13 +58,13 @@ class DailyMeans(BatchwiseJob):
 class ClosedDailyMeans(StandingJob):
     """Appends each aircraft-day's mean to ``published`` when it closes, later lines to ``late``.
 
-    Lines must be delivered in order of ``landed_at``. For a feed that can be out of order, give
-    its greatest ``disorder``: publishing then waits that much longer.
+    Lines must be delivered in order of ``landed_at``. For a feed that can be out of order, let
+    publishing wait ``grace_days`` longer; that changes no mean.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, disorder: str = "0 seconds"):
+    def __init__(self, lines: DataFrame, folder: str, grace_days: int = 0):
         super().__init__(typed_readings(lines), folder)
-        self._disorder = disorder
+        self._grace = f"{grace_days} days"
 
     def writers(self) -> dict[str, DataStreamWriter]:
         late = self.stream.where(day_of("landed_at") >= _closing_day())
@@ -82,12 +83,12 @@ class ClosedDailyMeans(StandingJob):
         The watermark is the earlier of two, and that of ``clock`` follows the landings alone. So
         a sensor whose own clock runs ahead cannot close other aircraft's days.
         """
-        landed = _instant(F.col("landed_at"))
-        due = F.greatest(_instant(_closing_day()), landed)
-        lines = self.stream.withColumn("due", due).withWatermark("due", self._disorder)
+        landed = _midnight(day_of("landed_at"))
+        due = F.greatest(_midnight(_closing_day()), landed)
+        lines = self.stream.withColumn("due", due).withWatermark("due", self._grace)
         clock = self.stream.select("landed_at", landed.alias("due"))
         return (
-            lines.unionByName(clock.withWatermark("due", self._disorder), allowMissingColumns=True)
+            lines.unionByName(clock.withWatermark("due", self._grace), allowMissingColumns=True)
             .where(F.col("due") > landed)
             .groupBy(*AIRCRAFT_DAY, "due")
             .agg(F.count("reading").alias("readings"), F.avg("reading").alias("sensorvalue"))
@@ -139,7 +140,7 @@ class RiskBoard(BatchwiseJob):
     def take_in(self, rows: DataFrame, batch: int) -> None:
         self._means.merge(batch, rows)
         changed = self._means.changed
-        kpis = newest_kpis(self._utilization().where(within_months(changed)))
+        kpis = self._utilization().where(within_months(changed))
         rescored = self._model().score(scorable_days(self._means.read(changed), kpis))
         shown = self._board.read()
         # The latest day wins, and for the same day the new score, which alone has a leaf.
@@ -159,7 +160,6 @@ def _closing_day() -> Column:
     return F.date_add("timeid", DAYS_UNTIL_CLOSED)
 
 
-def _instant(time: Column) -> Column:
-    """A date or wall-clock time as the zoned timestamp that watermarks need, read as UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, time.cast("timestamp_ntz")))
+def _midnight(day: Column) -> Column:
+    """The start of a day in UTC, since a watermark needs a timestamp with a time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)

@@ -31,10 +31,15 @@ def test_stages_go_on_from_what_is_stored(fleetmend, spark, tmp_path):
     assert "recall_positive" in printed and printed.endswith("stages run: train, score\n")
     assert fleetmend("run", "--resume") == (0, "stages run: none\n")
     answers = sorted(spark.read.parquet(f"{tmp_path}/answers").collect())
-    assert fleetmend()[1].endswith("stages run: matrix, train, score\n")
+    fleetmend("run", "matrix")
+    assert fleetmend("run", "--resume")[1].endswith("stages run: train, score\n")
     assert sorted(spark.read.parquet(f"{tmp_path}/answers").collect()) == answers
 
 
+def test_without_a_command_all_stages_run(fleetmend):
+    assert fleetmend()[1].endswith("stages run: matrix, train, score\n")
+
+
 @pytest.mark.parametrize(("stage", "lack"), [("train", "no matrix"), ("score", "no saved model")])
 def test_a_stage_says_which_earlier_output_it_lacks(fleetmend, stage, lack):
     code, printed = fleetmend("run", stage)

@@ -10,6 +10,7 @@ import pytest
 from fleetmend.columns import EXPORT_COLUMNS
 from fleetmend.operators.reading_store import readings_on
 from fleetmend.plans import ingestion, labelling, preparation, serving
+from fleetmend.plans.fleet import Fleet
 from fleetmend.sources import (
     CatalogTable,
     CsvTable,
@@ -70,6 +71,14 @@ def test_file_names_and_byte_order_marks_are_undone(spark, tmp_path):
     assert rows.collect() == [("a b+50%-XA-AAA.csv", "XA-AAA", date(2024, 1, 1), 5.0)]
 
 
+def test_files_of_other_aircraft_are_not_opened_for_a_request(spark, folders, tmp_path):
+    (tmp_path / "1-XA-AAA.csv").write_text(f"date;value\n{small_fleet.LAST_DAY};5")
+    (tmp_path / "2-XY-YYYY.gz").write_text("made up to fail when it is unpacked")
+    tables = tables_in(spark, folders["awkward"]) | {"sensor_files": SensorFolder(str(tmp_path))}
+    found = serving.request_features(spark, tables).collect()
+    assert {row.sensorvalue for row in found} == {5, None}
+
+
 def test_an_empty_folder_gives_empty_results(spark, folders, tmp_path):
     tables = tables_in(spark, folders["awkward"]) | {"sensor_files": SensorFolder(str(tmp_path))}
     for job in (ingestion.ingest_sensor_files, labelling.build_matrix_from_files):
@@ -105,6 +114,22 @@ def test_the_database_filters_and_is_read_in_parallel(spark, database):
     assert database["aircraft_utilization"].read(spark).rdd.getNumPartitions() == 4
 
 
+def test_text_columns_get_their_declared_types(spark, tmp_path):
+    header = "Record_Id,AircraftId,TimeId,FlightHours,FlightCycles,DelayedMinutes,a remark"
+    (tmp_path / "kpis.csv").write_text(f"{header}\n10,XA-AAA,2024-01-01 10:00,1.234,2,none,fine")
+    snapshot = ingestion.extract_utilization(
+        spark, {"aircraft_utilization": CsvTable(f"{tmp_path}/kpis.csv")}
+    )
+    assert snapshot.collect() == [(10, "XA-AAA", date(2024, 1, 1), 1.234, 2, None)]
+
+
+def test_serving_does_without_record_ids(spark, folders):
+    tables = tables_in(spark, folders["awkward"])
+    one_row_per_day = Fleet(spark, tables).current_kpis().drop("record_id")
+    found = serving.request_features(spark, tables | {"aircraft_utilization": one_row_per_day})
+    assert_as_defined(found, folders["awkward"], "request_features")
+
+
 def test_catalog_tables_are_sources(spark, folders):
     tables = tables_in(spark, folders["awkward"])
     tables["aircraft_utilization"].read(spark).createOrReplaceTempView("kpis")

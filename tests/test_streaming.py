@@ -12,13 +12,15 @@ from fleetmend.models.tree import Node, Tree
 from fleetmend.plans import streams
 from fleetmend.plans.live import LiveJobs
 from fleetmend.sources import MissingInputError, ParquetTable, SensorFolder
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS
+from fleetmend.sources.schemas import ARRIVAL_COLUMNS, declared_schema
 from fleetmend.streaming.backfill import OrderedBackfill, catch_up
+from fleetmend.streaming.readings import ClosedDailyMeans
 from tests.small_fleet import at
 from tests.support import assert_as_defined, write_rows
 
 DAY = date(2024, 3, 8)
 NEXT_DAY = DAY + timedelta(days=1)
+LINE_SCHEMA = declared_schema("sensor_readings")
 ABOVE_65 = Tree.of([Node(1, 4, 4, "sensorvalue", 65.0), Node(2, 3, 1), Node(3, 1, 3)])
 
 
@@ -106,6 +108,15 @@ def test_a_day_closes_at_midnight_by_the_landings_alone(spark, site):
     assert late.select("timeid", "reading").collect() == [(DAY, 100)]
 
 
+def test_days_of_grace_let_in_lines_that_are_delivered_out_of_order(spark, site):
+    lines = ParquetTable(f"{site.home}/sensor_readings").watch(spark, LINE_SCHEMA)
+    job = ClosedDailyMeans(lines, site.home / "out", grace_days=1)
+    for hours, value in [(80, 100), (70, 1), (96, 100)]:
+        site.land_readings(at(DAY, hours), (DAY, value))
+        job.run()
+    assert job.result().collect() == [("XA-AAA", DAY, 1, 1.0)]
+
+
 def test_either_side_of_the_features_may_come_first(site):
     columns = ("timeid", "flighthours", "sensorvalue")
     site.land_readings(at(DAY), (DAY, 60))
