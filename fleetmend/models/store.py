@@ -20,7 +20,7 @@ MAX_NODES_IN_ALL = 100_000
 
 
 def current_tree(nodes: DataFrame) -> Tree:
-    """The saved tree with the greatest ``model_id``."""
+    """The saved tree with the greatest ``model_id``. A table without that column is model 1."""
     newest_first = _node_columns(nodes).orderBy(F.desc("model_id"), "node_no")
     rows = newest_first.limit(MAX_NODES_PER_TREE + 1).collect()
     return _trees([row for row in rows if row.model_id == rows[0].model_id], MAX_NODES_PER_TREE)[0]
@@ -67,7 +67,7 @@ class ModelStore:
         return replace(tree, model_id=model_id)
 
     def _model_ids(self, spark: SparkSession) -> list[int]:
-        saved = Folder(spark, self.path).finished_writes()
+        saved = Folder(spark, self.path).finished_writes("model_id=*")
         return sorted(int(name.removeprefix("model_id=")) for name in saved)
 
     def _nodes(self, spark: SparkSession, model_ids: Sequence[int]) -> DataFrame:
@@ -93,11 +93,11 @@ class MllibTree:
     categories: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The tree's nodes, as model 1."""
+        """The tree's nodes."""
         rows = spark.read.parquet(f"{self.path}/data").limit(MAX_NODES_PER_TREE + 1).collect()
         _check_size(rows, MAX_NODES_PER_TREE)
         tree = Tree.of(self._nodes_below({row.id: row for row in rows}, 0, ROOT))
-        return tree.to_table(spark).selectExpr("1L AS model_id", "*")
+        return tree.to_table(spark)
 
     def _nodes_below(self, saved: Mapping[int, Row], saved_id: int, node_no: int) -> Iterator[Node]:
         row = saved[saved_id]
@@ -116,6 +116,8 @@ class MllibTree:
 
 
 def _node_columns(nodes: DataFrame) -> DataFrame:
+    if "model_id" not in nodes.columns:
+        nodes = nodes.withColumn("model_id", F.lit(1))
     optional = ["categories"] if "categories" in nodes.columns else []
     return select_required(nodes, "model_nodes", [*SCHEMAS["model_nodes"], *optional])
 

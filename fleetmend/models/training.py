@@ -22,7 +22,6 @@ from fleetmend.functions.metrics import total_if
 from fleetmend.models.binning import CODES, Binning
 from fleetmend.models.tree import Tree
 from fleetmend.operators.profiles import MAX_BINS
-from fleetmend.sources.scratch import cached
 
 MAX_DEPTH = 5
 
@@ -104,9 +103,12 @@ def training_set(rows: DataFrame, find_categories: bool = True) -> Iterator[Trai
         .agg(F.count("*").alias("row_count"))
         .repartition(tasks, *CODES.values())
         .sortWithinPartitions(*CODES.values(), LABEL)
+        .persist()
     )
-    with cached(cells):
+    try:
         yield TrainingSet(binning, cells)
+    finally:
+        cells.unpersist()
 
 
 def fit_tree(

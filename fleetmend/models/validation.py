@@ -17,6 +17,7 @@ from fleetmend.concurrency import side_by_side
 from fleetmend.functions.dates import calendar_day, month_of
 from fleetmend.functions.metrics import CELLS, confusion_counts, ratios, total_if
 from fleetmend.functions.splits import DEFAULT_SEED, on_side, uniform_draw
+from fleetmend.models.evaluation import metrics
 from fleetmend.models.training import MAX_DEPTH, fit_tree, training_set
 from fleetmend.models.tree import Tree
 from fleetmend.operators.joins import lookup
@@ -33,6 +34,16 @@ def correct_rows(tree: Tree) -> Column:
     return F.count_if(tree.prediction() == F.col(LABEL))
 
 
+def holdout_report(rows: DataFrame, tree: Tree) -> DataFrame:
+    """One row with the metrics, on the test ``side``, of a tree fitted on the train side."""
+    tested = rows.where(on_side("test")).withColumn("prediction", tree.prediction())
+    return metrics(tested.fillna(0, ["prediction"])).selectExpr(
+        f"tp + fp + fn + tn + {tree.training_rows} AS usable_rows",
+        f"bigint({tree.training_rows}) AS train_rows",
+        "*",
+    )
+
+
 def feature_ablation(rows: DataFrame) -> DataFrame:
     """The test accuracy of a tree on all features and of one without each. Rows have a ``side``."""
     subsets = {name: [kept for kept in FEATURES if kept != name] for name in ["none", *FEATURES]}

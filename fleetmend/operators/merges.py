@@ -18,7 +18,7 @@ from fleetmend.operators.matrix import current_features, training_matrix
 from fleetmend.operators.readings import TYPED_LINE_SCHEMA, add_totals, daily_totals
 from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 from fleetmend.sources.merged_table import MergedTable
-from fleetmend.sources.scratch import cached, materialize
+from fleetmend.sources.scratch import materialize
 
 _DAY = "aircraftid string, timeid date"
 _TOTALS = "readings bigint, total double, sensorvalue double"
@@ -144,22 +144,22 @@ class LabelsTable(MergedTable):
 
     def merge(self, batch: str | int, interruptions: DataFrame) -> None:
         """Set the label of the stored days that these interruptions follow."""
-        if self.has_batch(batch):
-            return
         warned = (
             warning_days(interruptions, self._horizon_days)
+            .where(HAS_KEY)
             .groupBy(*AIRCRAFT_DAY)
             .agg(F.min(day_of("logged_at")).alias("logged_on"))
         )
-        with cached(warned):
-            stored = self.read(self.partitions_of(warned))
-            rows = lookup(stored, warned, AIRCRAFT_DAY, "left").selectExpr(
-                *AIRCRAFT_DAY,
-                *FEATURES,
-                f"if(logged_on IS NULL, {LABEL}, 1) AS {LABEL}",
-                "least(known_on, logged_on) AS known_on",
-            )
-            self.replace(batch, rows)
+        self.rewrite(batch, warned, self._relabelled)
+
+    @staticmethod
+    def _relabelled(stored: DataFrame, warned: DataFrame) -> DataFrame:
+        return lookup(stored, warned, AIRCRAFT_DAY, "left").selectExpr(
+            *AIRCRAFT_DAY,
+            *FEATURES,
+            f"if(logged_on IS NULL, {LABEL}, 1) AS {LABEL}",
+            "least(known_on, logged_on) AS known_on",
+        )
 
 
 class StoredMatrix:

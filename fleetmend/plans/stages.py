@@ -29,7 +29,10 @@ def _train(spark: SparkSession, data: Data, out: str) -> DataFrame:
     export = CsvTable(f"{out}/{MATRIX_EXPORT}")
     if not is_finished(spark, export.path):
         raise MissingInputError(f"there is no matrix in {export.path}; run the matrix stage first")
-    return train_maintenance_tree(spark, {"history_matrix": export}, out)
+    report = train_maintenance_tree(spark, {"history_matrix": export}, out)
+    if not report.first().train_rows:
+        raise MissingInputError(f"there are no usable training rows in {export.path}")
+    return report
 
 
 def _score(spark: SparkSession, data: Data, out: str) -> DataFrame:

@@ -64,7 +64,8 @@ def stream_closed_daily_means(spark: SparkSession, data: Data, out: str | None =
     folder = f"{output_folder(spark, out)}/closed_daily_means"
     fleet = Fleet(spark, data)
     lines = _ordered_backfill(fleet, folder, "sensor_readings", "file_id", "line_no", *LINE_COLUMNS)
-    return run_backfill(ClosedDailyMeans(lines.stream, folder), lines)
+    job = ClosedDailyMeans(lines.stream, folder, state_partitions=lines.state_partitions())
+    return run_backfill(job, lines)
 
 
 def stream_feature_matrix(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -176,5 +177,5 @@ def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
     return _ordered_backfill(fleet, folder, table, *columns)
 
 
-def _ordered_backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
+def _ordered_backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> OrderedBackfill:
     return OrderedBackfill(table, fleet.table(table, *columns, ARRIVAL_COLUMNS[table]), folder)

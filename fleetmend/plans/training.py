@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmend.columns import AIRCRAFT_DAY, KPIS, LABEL
 from fleetmend.functions.splits import DEFAULT_SEED, fold, on_side, side
 from fleetmend.inputs import Data
-from fleetmend.models import alternatives, evaluation, validation
+from fleetmend.models import alternatives, validation
 from fleetmend.models.store import ModelStore
 from fleetmend.models.training import fit_tree
 from fleetmend.operators.matrix import complete
@@ -29,7 +29,8 @@ def train_maintenance_tree(
 
     The matrix is read as comma-separated text. One that is kept in a table is first exported to
     ``training_input``, so that the text behind a model always stays with it. The metrics are
-    those of the tree as loaded back from the store, and are kept in ``holdout_metrics``.
+    those of the tree as loaded back from the store, and are kept in ``holdout_metrics``. Without
+    training rows neither is stored.
     """
     out = output_folder(spark, out)
     fleet = Fleet(spark, data)
@@ -40,16 +41,12 @@ def train_maintenance_tree(
     usable = load_history_matrix(spark, {"history_matrix": export}, out)
     rows = usable.withColumn("side", side("line_id", seed=seed))
 
+    tree = fit_tree(rows.where(on_side("train")))
+    if not tree.nodes:
+        return validation.holdout_report(rows, tree)
     store = ModelStore(f"{out}/{MODELS}")
-    store.save(spark, fit_tree(rows.where(on_side("train"))))
-    tree = store.current(spark)
-
-    tested = rows.where(on_side("test")).withColumn("prediction", tree.prediction())
-    report = evaluation.metrics(tested).selectExpr(
-        f"tp + fp + fn + tn + {tree.training_rows} AS usable_rows",
-        f"bigint({tree.training_rows}) AS train_rows",
-        "*",
-    )
+    store.save(spark, tree)
+    report = validation.holdout_report(rows, store.current(spark))
     return write_table(report, f"{out}/{HOLDOUT_METRICS}")
 
 

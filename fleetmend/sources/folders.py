@@ -35,9 +35,9 @@ class Folder:
         entries = self._files.globStatus(self._child(pattern)) or []
         return sorted("/".join(e.getPath().toString().split("/")[-depth:]) for e in entries)
 
-    def finished_writes(self) -> list[str]:
-        """The subfolders that hold a whole write, sorted."""
-        return [dirname(marker) for marker in self.matching(f"*/{SUCCESS_MARKER}")]
+    def finished_writes(self, pattern: str) -> list[str]:
+        """The subfolders that match a glob pattern and hold a whole write, sorted."""
+        return [dirname(marker) for marker in self.matching(f"{pattern}/{SUCCESS_MARKER}")]
 
     def files_and_bytes(self) -> tuple[int, int]:
         """How many files lie in the folder and below it, and their size in all."""

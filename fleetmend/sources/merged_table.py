@@ -6,12 +6,11 @@ folder of its own, and a partition is read from the latest finished folder that
 that a batch does not touch are neither read nor written. A table has one writer.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetmend.sources.folders import Folder
-from fleetmend.sources.scratch import cached
 from fleetmend.sources.writers import marked_writer, read_folders
 
 # Readers that opened the table within this many latest batches can still finish.
@@ -19,6 +18,8 @@ KEPT_BATCHES = 4
 
 _PARTITION = "partition"
 
+Update = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class MergedTable:
     """The table at ``path`` as of its latest finished batch.
@@ -31,7 +32,8 @@ class MergedTable:
         self._schema = schema
         self._partition = partition
         self._folder = Folder(spark, path)
-        self._written: dict[str, list[str]] = {name: [] for name in self._folder.finished_writes()}
+        finished = self._folder.finished_writes("[0-9]*")
+        self._written: dict[str, list[str]] = {name: [] for name in finished}
         for entry in self._folder.matching(f"*/{_PARTITION}=*"):
             name, _, value = entry.partition(f"/{_PARTITION}=")
             if name in self._written:
@@ -77,12 +79,26 @@ class MergedTable:
 
         ``combine`` reduces stored and new rows to one row per key. The key decides the partition.
         """
-        if self.has_batch(batch) or not self.partitions:
+        if self.partitions:
+            self.rewrite(batch, changes, lambda stored, new: combine(stored.unionByName(new)))
+        else:
             self.replace(batch, changes)
+
+    def rewrite(self, batch: str | int, changes: DataFrame, update: Update) -> None:
+        """Replace the partitions that ``changes`` fall in by ``update(their rows, changes)``.
+
+        The changes are written first. That computes them once, and shows their partitions.
+        """
+        if self.has_batch(batch):
             return
-        with cached(changes):
-            stored = self.read(self.partitions_of(changes))
-            self.replace(batch, combine(stored.unionByName(changes)))
+        name = self._folder.new_subfolder("changes")
+        try:
+            touched = self._write(changes, name)
+            paths = [f"{self._folder.path}/{name}/{_PARTITION}={value}" for value in touched]
+            written = read_folders(self.spark, paths, changes.schema)
+            self.replace(batch, update(self.read(touched), written))
+        finally:
+            self._folder.discard(name)
 
     def replace(self, batch: str | int, rows: DataFrame, cleared: Collection[str] = ()) -> None:
         """Put ``rows`` in the place of their own partitions and of those named in ``cleared``."""
@@ -91,15 +107,26 @@ class MergedTable:
         name = self._folder.new_subfolder(f"{len(self._written):010d}-{batch}")
         for value in cleared:
             self._folder.create(f"{name}/{_PARTITION}={value}")
+        self._written[name] = self._write(rows, name)
+        for place in set(self._places(KEPT_BATCHES).values()).intersection(self.outdated()):
+            self._folder.discard(place)
+
+    def outdated(self) -> list[str]:
+        """The subfolders that no reader needs any more. Those of earlier runs stay on disk."""
+        needed = set(self._places(KEPT_BATCHES - 1).values())
+        return [place for _, place in self._copies(KEPT_BATCHES) if place not in needed]
+
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        """Write the rows into a new subfolder, and return the partitions that it then has."""
         writer = marked_writer(rows.withColumn(_PARTITION, self._partition)).partitionBy(_PARTITION)
         writer.parquet(f"{self._folder.path}/{name}", mode="append")
-        written = self._folder.matching(f"{name}/{_PARTITION}=*")
-        self._written[name] = [entry.rpartition("=")[2] for entry in written]
-        still_read = self._places(KEPT_BATCHES - 1).values()
-        for place in set(self._places(KEPT_BATCHES).values()).difference(still_read):
-            self._folder.discard(place)
+        entries = self._folder.matching(f"{name}/{_PARTITION}=*")
+        return [entry.rpartition("=")[2] for entry in entries]
 
     def _places(self, batches_ago: int = 0) -> dict[str, str]:
         """The folder that holds each partition."""
-        known = list(self._written.items())[: -batches_ago or None]
-        return {value: f"{name}/{_PARTITION}={value}" for name, values in known for value in values}
+        return dict(self._copies(batches_ago))
+
+    def _copies(self, batches_ago: int) -> Iterator[tuple[str, str]]:
+        for name, values in list(self._written.items())[: -batches_ago or None]:
+            yield from ((value, f"{name}/{_PARTITION}={value}") for value in values)

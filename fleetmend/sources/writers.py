@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetmend.sources.folders import SUCCESS_MARKER, Folder
 
@@ -66,11 +67,11 @@ def append_once(rows: DataFrame, path: str, batch: int) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of all batches that have been added to a table in full."""
-    batches = Folder(spark, path).finished_writes()
+    batches = Folder(spark, path).finished_writes("batch=*")
     return read_folders(spark, [f"{path}/{batch}" for batch in batches], schema)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of Parquet folders, even of none."""
     return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
 

@@ -12,11 +12,13 @@ from fleetmend.sources.folders import Folder
 from fleetmend.sources.readers import ParquetTable
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
 from fleetmend.sources.writers import is_finished, marked_writer
-from fleetmend.streaming.job import StandingJob
+from fleetmend.streaming.job import SHUFFLE_PARTITIONS, StandingJob
 
 # A backfill runs in about this many batches, so that a stop loses only part of the work.
 BACKFILL_BATCHES = 3
 
+_LEAST_BYTES_PER_PARTITION = 2 * 2**20
+
 
 class Backfill:
     """A ``stream`` over files that are all in their place already."""
@@ -34,7 +36,8 @@ class OrderedBackfill(Backfill):
     """A copy of a table, cut into equal spans of arrival time that land in an inbox in turn.
 
     ``stream`` reads that inbox with the table's declared schema, just as a live feed is read.
-    Deliveries that have landed stay landed, so a stopped backfill goes on where it was.
+    Deliveries that have landed stay landed, so a stopped backfill goes on where it was. Rows that
+    are added to the table after the first run are not part of it.
     """
 
     def __init__(self, table: str, rows: DataFrame, folder: str, spans: int = BACKFILL_BATCHES):
@@ -57,6 +60,12 @@ class OrderedBackfill(Backfill):
         if self._folder.has(f"waiting/delivery={delivery}"):
             self._folder.rename(f"waiting/delivery={delivery}", f"inbox/{delivery}")
 
+    def state_partitions(self) -> int:
+        """The session's number of shuffle partitions, or fewer if the rows would not fill them."""
+        _, size = self._folder.files_and_bytes()
+        usual = int(self.stream.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        return min(usual, 1 + size // _LEAST_BYTES_PER_PARTITION)
+
 
 def run_backfill(job: StandingJob, *backfills: Backfill) -> DataFrame:
     """Run the job through all deliveries, and return its output.

@@ -3,20 +3,29 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _FAILURE_CHECK_SECONDS = 10
+_SETTING_LOCK = Lock()
 
 
 class StandingJob(ABC):
-    """Streaming queries that go on after a stop from the progress recorded in ``folder``."""
+    """Streaming queries that go on after a stop from the progress recorded in ``folder``.
+
+    Spark fixes the number of a query's ``state_partitions`` at its first start and never adapts
+    it. Without one, it takes the session's number of shuffle partitions.
+    """
 
-    def __init__(self, stream: DataFrame, folder: str):
+    def __init__(self, stream: DataFrame, folder: str, state_partitions: int | None = None):
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = str(folder)
+        self._state_partitions = state_partitions
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -32,8 +41,8 @@ class StandingJob(ABC):
         with ExitStack() as stops:
             queries = []
             for name, writer in self.writers().items():
-                checkpoint = f"{self.folder}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                queries.append(self._start(writer.trigger(**trigger)))
                 stops.callback(queries[-1].stop)
             yield queries
 
@@ -44,6 +53,18 @@ class StandingJob(ABC):
             while active:
                 active = [q for q in active if not q.awaitTermination(_FAILURE_CHECK_SECONDS)]
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self._state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts; it has no option for this one.
+        with _SETTING_LOCK:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self._state_partitions)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
     def _appended_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
         """A query for Spark's file sink, which adds every row exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")

@@ -62,8 +62,14 @@ class ClosedDailyMeans(StandingJob):
     publishing wait ``grace_days`` longer; that changes no mean.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, grace_days: int = 0):
-        super().__init__(typed_readings(lines), folder)
+    def __init__(
+        self,
+        lines: DataFrame,
+        folder: str,
+        grace_days: int = 0,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(typed_readings(lines), folder, state_partitions)
         self._grace = f"{grace_days} days"
 
     def writers(self) -> dict[str, DataStreamWriter]:

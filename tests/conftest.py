@@ -13,6 +13,11 @@ from tests.support import Outcome, write_tables
 
 CONCURRENT_JOBS = 5
 
+# On a local disk, the default way of writing checkpoints starts several processes for each file.
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -28,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_CHECKPOINT_FILES)
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -63,6 +63,7 @@ def test_a_writer_removes_its_own_outdated_copies_and_no_others(spark, tmp_path)
     assert len(list(tmp_path.glob("*/partition=2024-01-01"))) == 1 + KEPT_BATCHES
     reopened = merges.DailyMeansTable(spark, tmp_path)
     assert means(reopened) == {JANUARY: 1, FEBRUARY: 2} and reopened.has_batch(0)
+    assert ["earlier" in place for place in reopened.outdated()] == [True]
 
 
 def test_the_order_of_kpi_batches_does_not_matter(spark, folders, tmp_path):

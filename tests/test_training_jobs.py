@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from fleetmend.columns import FEATURES, LABEL, MATRIX_COLUMNS
-from fleetmend.models.store import ModelStore
+from fleetmend.models.store import ModelStore, current_tree
 from tests.support import assert_same_rows, defined, outcomes_of
 
 
@@ -96,6 +96,12 @@ def test_exported_nodes_count_their_rows_and_lower_impurity(outcome):
     assert not nodes
 
 
+@outcomes_of("fitted_tree_nodes")
+def test_exported_nodes_can_be_loaded_for_serving(spark, outcome):
+    tree = current_tree(spark.read.parquet(f"{outcome.out}/tree_nodes"))
+    assert sorted(tree.nodes) == sorted(node.node_no for node in outcome.rows)
+
+
 @outcomes_of("tree_holdout_predictions")
 def test_leaf_probabilities_come_from_train_rows_alone(outcome):
     rows = outcome.frame()
@@ -238,6 +244,7 @@ def test_new_models_take_over_while_every_request_is_answered_once(outcome):
     [
         pytest.param(row_count, id=job, marks=pytest.mark.job(job, "empty"))
         for job, row_count in {
+            "train_maintenance_tree": 1,
             "fitted_tree_nodes": 0,
             "tree_holdout_predictions": 0,
             "class_weighted_tree": 0,
