@@ -1,7 +1,7 @@
 """Stored tables that follow their sources batch by batch, for scheduled jobs and streams alike.
 
-A merge rewrites only the months that its batch touches, and has no effect if the table already has
-a batch of that name.
+A merge rewrites only the partitions that its batch touches, and has no effect if the table already
+has a batch of that name.
 """
 
 from collections.abc import Collection
@@ -92,41 +92,50 @@ class FeaturesTable(MergedTable):
 class CurrentLinesTable(MergedTable):
     """The typed lines of each file's latest delivery, each once.
 
-    Lines are stored by when they landed, so new files go to new partitions. An old partition
-    is rewritten only if it holds a file that has come again; finding those reads two columns.
+    Lines stay in the partition of the batch that brought them, which is rewritten only when one of
+    its files comes again. A list of each batch's files shows that without reading stored lines.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, TYPED_LINE_SCHEMA, month_of("landed_at"))
+        super().__init__(spark, path, f"{TYPED_LINE_SCHEMA}, batch_no int", F.col("batch_no"))
+        schema = "file_id bigint, oldest timestamp_ntz, newest timestamp_ntz, batch_no int"
+        self._files = MergedTable(spark, f"{path}/files", schema, F.col("batch_no"))
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add whole deliveries. One that is not later than the stored one is ignored."""
         if self.has_batch(batch):
             return
-        resent = materialize(self._resent_files(lines))
-        kept = lookup(lines, resent, ["file_id"], "left").where(
-            "newest IS NULL OR (landed_at = newest AND replaces)"
-        )
+        batch_no = F.lit(len(self.batches)).alias("batch_no")
+        landings = F.min("landed_at").alias("oldest"), F.max("landed_at").alias("newest")
+        # Listed under a new name each time, so that the list of a stopped attempt is replaced.
+        files = lines.groupBy("file_id").agg(*landings, batch_no)
+        self._files.replace(len(self._files.batches), files, cleared=[str(len(self.batches))])
+
+        resent = materialize(self._resent_files())
         replaced = resent.where("replaces")
-        landings = lines.select("landed_at").union(replaced.select("stored_at"))
-        touched = self.partitions_of(landings) if self.partitions else set()
+        touched = self.partitions_of(replaced) if self.partitions else set()
         others = self.read(touched).join(replaced, "file_id", "left_anti")
-        self.replace(batch, others.unionByName(kept.select(others.columns).distinct()), touched)
+        kept = (
+            lookup(lines, resent, ["file_id"], "left")
+            .where("newest IS NULL OR (landed_at = newest AND replaces)")
+            .select(*lines.columns, batch_no)
+            .distinct()
+        )
+        self.replace(batch, others.unionByName(kept), touched)
 
-    def _resent_files(self, lines: DataFrame) -> DataFrame:
-        """The batch's files that have several deliveries. They are few next to all its files."""
-        stored = self.read().selectExpr("file_id", "landed_at AS stored_at")
+    def _resent_files(self) -> DataFrame:
+        """The few files of this batch that have several deliveries, and where they are stored."""
+        arrived = self._files.read([str(len(self.batches))]).drop("batch_no")
+        earlier = self._files.read([str(number) for number in range(len(self.batches))])
+        stored = earlier.selectExpr("file_id", "newest AS stored_at", "batch_no")
         return (
-            lines.select("file_id", "landed_at")
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy("file_id")
+            arrived.join(stored, "file_id", "left")
+            .where("newest > oldest OR stored_at IS NOT NULL")
+            .groupBy("file_id", "newest")
             .agg(
-                F.min("landed_at").alias("oldest"),
-                F.max("landed_at").alias("newest"),
-                F.max("stored_at").alias("stored_at"),
+                F.expr("every(stored_at IS NULL OR newest > stored_at) AS replaces"),
+                F.expr("max_by(batch_no, struct(stored_at, -batch_no)) AS batch_no"),
             )
-            .where("newest > oldest OR (newest IS NOT NULL AND stored_at IS NOT NULL)")
-            .withColumn("replaces", F.expr("stored_at IS NULL OR newest > stored_at"))
         )
 
 

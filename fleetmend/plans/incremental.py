@@ -61,7 +61,7 @@ def merge_resent_files(spark: SparkSession, data: Data, out: str | None = None)
     readings = typed_readings(lines).drop("date_text", "value_text")
     for batch, rows in _monthly_batches(readings, "landed_at"):
         table.merge(batch, rows)
-    return table.read().drop("landed_at")
+    return table.read().drop("landed_at", "batch_no")
 
 
 def refresh_labelled_matrix(

@@ -112,7 +112,8 @@ def stream_serve_while_retraining(
 
     While one delivery of requests is being answered, the tree for the next is fitted on the days
     whose labels are settled by the time it begins. No answer thus rests on a model that knew the
-    future. Returns the answers, each with the ``model_id`` that was serving.
+    future. Returns the answers, each with the ``model_id`` that was serving; until some labels
+    are settled there is none, and so no prediction.
     """
     folder = f"{output_folder(spark, out)}/retrained_classifier"
     fleet = Fleet(spark, data)

@@ -95,7 +95,7 @@ class MergedTable:
         try:
             touched = self._write(changes, name)
             paths = [f"{self._folder.path}/{name}/{_PARTITION}={value}" for value in touched]
-            written = read_folders(self.spark, paths, changes.schema)
+            written = read_folders(self.spark, paths, changes.schema.toDDL())
             self.replace(batch, update(self.read(touched), written))
         finally:
             self._folder.discard(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetmend.functions.dates import moment
+from fleetmend.functions.dates import day_of, moment
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.readers import ParquetTable
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
@@ -33,19 +33,17 @@ class Backfill:
 
 
 class OrderedBackfill(Backfill):
-    """A copy of a table, cut into equal spans of arrival time that land in an inbox in turn.
+    """A copy of a table, cut by day of arrival into deliveries that land in an inbox in turn.
 
     ``stream`` reads that inbox with the table's declared schema, just as a live feed is read.
     Deliveries that have landed stay landed, so a stopped backfill goes on where it was. Rows that
     are added to the table after the first run are not part of it.
     """
 
-    def __init__(self, table: str, rows: DataFrame, folder: str, spans: int = BACKFILL_BATCHES):
+    def __init__(self, table: str, rows: DataFrame, folder: str):
         spark, arrival = rows.sparkSession, ARRIVAL_COLUMNS[table]
         rows = rows.select(*(F.col(name).cast(SCHEMAS[table][name]) for name in rows.columns))
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-        if first:
-            self.starts = [first + (last - first) * no / spans for no in range(spans)]
+        self.starts = _even_starts(rows, arrival)
         self._folder = Folder(spark, f"{folder}/{table}")
         waiting = f"{self._folder.path}/waiting"
         if not is_finished(spark, waiting):
@@ -84,3 +82,14 @@ def catch_up(query: StreamingQuery) -> None:
     # The first wait may be ended by a look at the inbox that began before the files landed.
     query.processAllAvailable()
     query.processAllAvailable()
+
+
+def _even_starts(rows: DataFrame, arrival: str) -> list[datetime]:
+    """The first arrival of each delivery, such that they hold about equally many rows."""
+    days = sorted(rows.groupBy(day_of(arrival)).agg(F.min(arrival), F.count("*")).collect())
+    all_rows = sum(count for _, _, count in days)
+    starts, earlier_rows = {}, 0
+    for _, first, count in days:
+        starts.setdefault(earlier_rows * BACKFILL_BATCHES // all_rows, first)
+        earlier_rows += count
+    return list(starts.values())

@@ -27,6 +27,10 @@ def means(table):
     return {row.timeid: row.sensorvalue for row in table.read().collect()}
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_a_repeated_batch_counts_once(spark, tmp_path):
     for batch, value in [("a", 1), ("b", 5), ("b", 5), ("a", 1)]:
         merges.DailyMeansTable(spark, tmp_path).merge(batch, lines(spark, (JANUARY, value)))
@@ -74,7 +78,7 @@ def test_the_order_of_kpi_batches_does_not_matter(spark, folders, tmp_path):
     assert_as_defined(table.read(), folders["awkward"], "upsert_utilization")
 
 
-def test_only_a_later_delivery_replaces_a_file(spark, tmp_path):
+def test_only_a_later_delivery_replaces_a_file(spark, tmp_path, monkeypatch):
     table = merges.CurrentLinesTable(spark, tmp_path)
 
     def after_delivery(landed_on, *readings):
@@ -85,6 +89,9 @@ def test_only_a_later_delivery_replaces_a_file(spark, tmp_path):
     assert after_delivery(FEBRUARY, 1, 2) == [1, 2]
     assert after_delivery(FEBRUARY, 1, 2) == [1, 2]
     assert after_delivery(JANUARY, 3, 4, 5) == [1, 2]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(merges, "lookup", stop)
+        after_delivery(MARCH, 6)
     assert after_delivery(MARCH, 6) == [6]
 
 
@@ -127,9 +134,6 @@ def test_a_later_run_takes_up_what_has_arrived_since(spark, folders, tmp_path, j
 def test_a_stopped_or_repeated_refresh_ends_with_the_same_matrix(
     spark, folders, tmp_path, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(merges, "training_matrix", stop)
         incremental.refresh_labelled_matrix(spark, folders["awkward"], tmp_path)
