@@ -5,6 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stored tables keep all days before the first of these together, and all after the last, so that
+# corrupt dates cannot scatter a table over thousands of tiny partitions.
+FIRST_FILING_DAY = date(2000, 1, 1)
+LAST_FILING_DAY = date(2060, 1, 1)
+
 
 def moment(value: datetime) -> Column:
     """A wall-clock time as a literal that can be compared with arrival times."""
@@ -16,21 +21,26 @@ def calendar_day(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def day_of(column: str) -> Column:
+def day_of(column: Column | str) -> Column:
     """The calendar day of a date or time, as written."""
-    return F.col(column).try_cast("date")
+    return F.to_date(column)
 
 
-def week_of(column: str) -> Column:
+def week_of(column: Column | str) -> Column:
     """The Monday on or before a date or time."""
     return F.trunc(day_of(column), "week")
 
 
-def month_of(column: str) -> Column:
+def month_of(column: Column | str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(day_of(column), "month")
 
 
+def filing_day(column: str) -> Column:
+    """The day by which a row's partition is chosen: its own, unless that is implausible."""
+    return F.expr(f"least(greatest({column}, date'{FIRST_FILING_DAY}'), date'{LAST_FILING_DAY}')")
+
+
 def day_offsets(first: int, last: int) -> Column:
     """One row for each whole number from ``first`` to ``last``, both included."""
     return F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(1)))

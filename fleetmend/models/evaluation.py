@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +13,12 @@ from fleetmend.operators.history import feature_values
 from fleetmend.operators.running import running
 from fleetmend.sources.writers import literal_table
 
-_AGREEMENT_SCHEMA = (
-    "model_a bigint, model_b bigint, "
-    "both_right bigint, only_a_right bigint, only_b_right bigint, both_wrong bigint"
-)
+_AGREEMENTS = {
+    "both_right": "is_right[a] AND is_right[b]",
+    "only_a_right": "is_right[a] AND NOT is_right[b]",
+    "only_b_right": "NOT is_right[a] AND is_right[b]",
+    "both_wrong": "NOT is_right[a] AND NOT is_right[b]",
+}
 
 
 def metrics(predictions: DataFrame, *by: str) -> DataFrame:
@@ -72,28 +73,25 @@ def alarm_curves(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 
 
 def disagreements(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """For every two trees, on how many rows both, one or neither of them is right."""
-    verdicts = [
-        (tree.prediction() == F.col(LABEL)).alias(f"right_{place}")
-        for place, tree in enumerate(trees)
-    ]
-
-    def comparison(a: int, b: int) -> str:
-        cases = [f"{x}right_{a} AND {y}right_{b}" for x in ("", "NOT ") for y in ("", "NOT ")]
-        counts = ", ".join(f"coalesce(sum(row_count) FILTER (WHERE {case}), 0)" for case in cases)
-        return f"struct({trees[a].model_id}L, {trees[b].model_id}L, {counts})"
+    """For every two trees, on how many rows both, one or neither of them is right.
 
-    comparisons = ", ".join(comparison(a, b) for a, b in combinations(range(len(trees)), 2))
-    differing = "only_a_right + only_b_right"
+    Rows are counted by which of all the trees are right, and only these counts meet the pairs.
+    """
+    verdicts = F.array(*(tree.prediction() == F.col(LABEL) for tree in trees))
+    ids = F.lit([tree.model_id for tree in trees]).cast("array<bigint>")
+    counts = (total_if(F.expr(case), "count").alias(name) for name, case in _AGREEMENTS.items())
+    differing = total_if(F.expr("is_right[a] != is_right[b]"), "count")
+    # Keeps each pair in the report when there are no rows.
+    no_rows = literal_table(rows.sparkSession, [{"count": 0}], "count bigint")
     return (
-        rows.groupBy(*verdicts)
-        .agg(F.count("*").alias("row_count"))
-        .selectExpr(f"CAST(array({comparisons}) AS array<struct<{_AGREEMENT_SCHEMA}>>) AS compared")
-        .select(F.inline("compared"))
-        .withColumn(
-            "disagreement",
-            F.expr(f"try_divide({differing}, both_right + {differing} + both_wrong)"),
-        )
+        rows.groupBy(verdicts.alias("is_right"))
+        .count()
+        .unionByName(no_rows, allowMissingColumns=True)
+        .select("*", F.posexplode(ids).alias("a", "model_a"))
+        .select("*", F.posexplode(ids).alias("b", "model_b"))
+        .where("model_a < model_b")
+        .groupBy("model_a", "model_b")
+        .agg(*counts, F.try_divide(differing, F.sum("count")).alias("disagreement"))
     )
 
 

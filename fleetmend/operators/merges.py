@@ -5,13 +5,20 @@ has a batch of that name.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS, LABEL
 from fleetmend.concurrency import side_by_side
-from fleetmend.functions.dates import day_of, month_of
+from fleetmend.functions.dates import (
+    FIRST_FILING_DAY,
+    LAST_FILING_DAY,
+    day_of,
+    filing_day,
+    month_of,
+)
 from fleetmend.operators.interruptions import start_days, warning_days
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.matrix import current_features, training_matrix
@@ -26,17 +33,27 @@ _KPIS = ", ".join(f"{kpi} double" for kpi in KPIS)
 _MATRIX = f"{_DAY}, {_KPIS}, sensorvalue double, {LABEL} int"
 
 
+def stored_month() -> Column:
+    """The partition of an aircraft-day."""
+    return month_of(filing_day("timeid"))
+
+
 def within_months(months: Collection[str]) -> Column:
     """A filter on ``timeid`` that keeps these partitions and can be pushed down to a source."""
-    spans = [f"timeid BETWEEN date'{start}' AND last_day(date'{start}')" for start in months]
-    return F.expr(" OR ".join(spans) or "false")
+
+    def span(start: date) -> str:
+        begun = f"timeid >= date'{start}'" if start > FIRST_FILING_DAY else "true"
+        not_over = f"timeid <= last_day(date'{start}')" if start < LAST_FILING_DAY else "true"
+        return f"{begun} AND {not_over}"
+
+    return F.expr(" OR ".join(span(date.fromisoformat(month)) for month in months) or "false")
 
 
 class DailyMeansTable(MergedTable):
     """The number of ``readings``, their ``total`` and their mean per aircraft-day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_DAY}, {_TOTALS}", month_of("timeid"))
+        super().__init__(spark, path, f"{_DAY}, {_TOTALS}", stored_month())
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add sensor lines."""
@@ -48,7 +65,7 @@ class TrackedMeansTable(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{_DAY}, {_TOTALS}, batches int, last_batch date"
-        super().__init__(spark, path, schema, month_of("timeid"))
+        super().__init__(spark, path, schema, stored_month())
 
     def merge(self, batch: str | int, totals: DataFrame) -> None:
         """Add one batch's daily totals, which give the batch's date as ``last_batch``."""
@@ -64,7 +81,7 @@ class CurrentKpisTable(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{_DAY}, record_id bigint, {_KPIS}, source_rows bigint"
-        super().__init__(spark, path, schema, month_of("timeid"))
+        super().__init__(spark, path, schema, stored_month())
 
     def merge(self, batch: str | int, utilization: DataFrame) -> None:
         """Add typed KPI rows, in any order. Those without an aircraft or a day are left out."""
@@ -82,7 +99,7 @@ class FeaturesTable(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{_DAY}, {_TOTALS}, record_id bigint, {_KPIS}"
-        super().__init__(spark, path, schema, month_of("timeid"))
+        super().__init__(spark, path, schema, stored_month())
 
     def merge(self, batch: str | int, updates: DataFrame) -> None:
         """Add rows that have either ``readings`` and their ``total``, or a KPI record."""
@@ -143,7 +160,7 @@ class LabelsTable(MergedTable):
     """Matrix rows whose labels follow the log, with the day each positive one was ``known_on``."""
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int):
-        super().__init__(spark, path, f"{_MATRIX}, known_on date", month_of("timeid"))
+        super().__init__(spark, path, f"{_MATRIX}, known_on date", stored_month())
         self._horizon_days = horizon_days
 
     def start_with(self, unlabelled: DataFrame) -> None:
@@ -180,7 +197,7 @@ class StoredMatrix:
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int):
-        month = month_of("timeid")
+        month = stored_month()
         self.matrix = MergedTable(spark, f"{path}/matrix", _MATRIX, month)
         self._horizon_days = horizon_days
         self._means = DailyMeansTable(spark, f"{path}/daily_means")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY
-from fleetmend.functions.dates import week_of
+from fleetmend.functions.dates import FIRST_FILING_DAY, LAST_FILING_DAY, filing_day, week_of
 from fleetmend.operators.readings import TYPED_LINE_SCHEMA, typed_readings
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.writers import read_folders, write_with_quarantine
@@ -22,7 +22,7 @@ def store_readings(lines: DataFrame, path: str) -> DataFrame:
     """Store all lines typed. Unusable ones go to quarantine with a ``reason`` and their text."""
     reason = F.when(F.isnull("timeid"), "no_day").when(F.isnull("reading"), "no_number")
     raw = {name: F.when(reason.isNotNull(), F.col(name)) for name in _RAW_COLUMNS}
-    week = F.when(reason.isNull(), week_of("timeid"))
+    week = F.when(reason.isNull(), week_of(filing_day("timeid")))
     rows = typed_readings(lines).withColumns({"reason": reason, "week": week, **raw})
     # Unlike repartition, this splits a week that is too large for one task.
     balanced = rows.hint("rebalance", "week")
@@ -31,7 +31,8 @@ def store_readings(lines: DataFrame, path: str) -> DataFrame:
 
 def readings_on(spark: SparkSession, path: str, aircraft: str, day: date) -> DataFrame:
     """The stored readings of one aircraft and day."""
-    week = f"section=accepted/week={day - timedelta(days=day.weekday())}"
+    filed_on = min(max(day, FIRST_FILING_DAY), LAST_FILING_DAY)
+    week = f"section=accepted/week={filed_on - timedelta(days=filed_on.weekday())}"
     folders = [f"{path}/{week}"] if Folder(spark, path).has(week) else []
     readings = read_folders(spark, folders, TYPED_LINE_SCHEMA)
     return readings.where(F.col("aircraftid") == aircraft).where(f"timeid = date'{day}'")

@@ -1,6 +1,7 @@
 """The jobs. Each takes a session and the fleet's data and returns a DataFrame.
 
-``data`` is a folder that holds each input table as ``NAME.parquet``, or a mapping from table
-names to sources or DataFrames. Jobs that store something also take ``out``, the folder for their
-outputs. Without it they use a scratch folder that lasts as long as the application.
+``data`` is a folder that holds the input tables, a mapping from table names to sources or
+DataFrames, or ``Inputs``, which can also set the label rule. Jobs that store something also take
+``out``, the folder for their outputs. Without it they use a scratch folder that lasts as long as
+the application.
 """

@@ -46,6 +46,15 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
     assert means(table) == {JANUARY: 1, FEBRUARY: 3}
 
 
+def test_corrupt_dates_share_two_partitions_and_are_found_there(spark, tmp_path):
+    days = [date(year, 5, 5) for year in (1, 1970, 1999, 2024, 2061, 9999)]
+    table = merges.DailyMeansTable(spark, tmp_path)
+    table.merge(0, lines(spark, *((day, 1) for day in days)))
+    assert table.partitions == ["2000-01-01", "2024-05-01", "2060-01-01"]
+    corrupt = table.read().where(merges.within_months(["2000-01-01", "2060-01-01"]))
+    assert sorted(row.timeid.year for row in corrupt.collect()) == [1, 1970, 1999, 2061, 9999]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = merges.DailyMeansTable(spark, tmp_path)
     table.merge(0, lines(spark, (JANUARY, 1)))

@@ -191,6 +191,7 @@ def test_one_aircraft_day_is_read_without_the_rest_of_the_store(spark, folders,
     assert sorted(row.reading for row in found.collect()) == sorted(expected.reading)
     assert len({Path(file).parent for file in found.inputFiles()}) == 1
     assert "EqualTo(aircraftid,XB-BBB)" in plan_of(found)
+    assert readings_on(spark, f"{tmp_path}/typed_readings", "XA-AAA", date(1970, 1, 1)).count() == 1
     kept = spark.read.parquet(f"{tmp_path}/typed_readings/section=quarantine")
     texts = kept.select("reason", "date_text", "value_text").collect()
     assert ("no_day", "03/02/2024", "60") in texts and ("no_number", str(day), "61,803") in texts
