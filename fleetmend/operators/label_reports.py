@@ -16,6 +16,9 @@ from fleetmend.sources.scratch import materialize
 HORIZONS = (0, 1, 3, 7, 14, 30)
 LEAD_UP_DAYS = (-14, 7)
 
+# What is summed over matrix rows: their number, how many have a sensor mean, and those means.
+_AMOUNTS = ("matrix_rows", "measured", "total")
+
 
 def balance_by_horizon(
     daily: DataFrame,
@@ -70,30 +73,9 @@ def balance_by_subsystem(
             "coalesce(sensorvalue * matrix_rows, 0) AS total",
         )
     )
-    amounts = ("matrix_rows", "measured", "total")
-    per_aircraft = (
-        days.groupBy("aircraftid", "magnitude")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .groupBy("aircraftid")
-        .agg(F.collect_list(F.struct("magnitude", *amounts)).alias("by_magnitude"))
+    both = _sums_of_affected_aircraft(days, interruptions).unionByName(
+        _sums_of_warning_days(days, interruptions, horizon_days), allowMissingColumns=True
     )
-    affected = interruptions.select("subsystem", "aircraftid").distinct()
-    whole = (
-        lookup(affected, per_aircraft, ["aircraftid"])
-        .select("subsystem", F.posexplode("by_magnitude").alias("place", "sums"))
-        .groupBy("subsystem", "sums.magnitude")
-        .agg(
-            F.count_if(F.col("place") == 0).alias("aircraft"),
-            *(F.sum(f"sums.{amount}").alias(amount) for amount in amounts),
-        )
-    )
-    warned = warning_days(interruptions, horizon_days).select("subsystem", *AIRCRAFT_DAY).distinct()
-    positive = (
-        lookup(warned, days, AIRCRAFT_DAY)
-        .groupBy("subsystem", "magnitude")
-        .agg(*(F.sum(amount).alias(f"positive_{amount}") for amount in amounts))
-    )
-    both = whole.unionByName(positive, allowMissingColumns=True)
     sums = [column for column in both.columns if column not in ("subsystem", "magnitude")]
     return (
         both.groupBy("subsystem", "magnitude")
@@ -173,7 +155,41 @@ def lead_up_profile(
 
 def _matrix_days(daily: DataFrame, utilization: DataFrame) -> DataFrame:
     """One row per aircraft-day of the matrix, with the number of ``matrix_rows`` it stands for."""
-    versions = kpi_versions(utilization).groupBy(*AIRCRAFT_DAY).agg(
-        F.count("*").alias("matrix_rows")
-    )
+    matrix_rows = F.count("*").alias("matrix_rows")
+    versions = kpi_versions(utilization).groupBy(*AIRCRAFT_DAY).agg(matrix_rows)
     return daily.select(*AIRCRAFT_DAY, "sensorvalue").join(versions, AIRCRAFT_DAY)
+
+
+def _sums_of_affected_aircraft(days: DataFrame, interruptions: DataFrame) -> DataFrame:
+    """Per subsystem and magnitude, the amounts over all days of the aircraft it has interrupted.
+
+    An aircraft's list has one entry per magnitude, of which doubles have about a hundred.
+    """
+    per_aircraft = (
+        days.groupBy("aircraftid", "magnitude")
+        .agg(*(F.sum(amount).alias(amount) for amount in _AMOUNTS))
+        .groupBy("aircraftid")
+        .agg(F.collect_list(F.struct("magnitude", *_AMOUNTS)).alias("by_magnitude"))
+    )
+    affected = interruptions.select("subsystem", "aircraftid").distinct()
+    return (
+        lookup(affected, per_aircraft, ["aircraftid"])
+        .select("subsystem", F.posexplode("by_magnitude").alias("place", "sums"))
+        .groupBy("subsystem", "sums.magnitude")
+        .agg(
+            F.count_if(F.col("place") == 0).alias("aircraft"),
+            *(F.sum(f"sums.{amount}").alias(amount) for amount in _AMOUNTS),
+        )
+    )
+
+
+def _sums_of_warning_days(
+    days: DataFrame, interruptions: DataFrame, horizon_days: int
+) -> DataFrame:
+    """Per subsystem and magnitude, the amounts over the days that it would label 1."""
+    warned = warning_days(interruptions, horizon_days).select("subsystem", *AIRCRAFT_DAY).distinct()
+    return (
+        lookup(warned, days, AIRCRAFT_DAY)
+        .groupBy("subsystem", "magnitude")
+        .agg(*(F.sum(amount).alias(f"positive_{amount}") for amount in _AMOUNTS))
+    )

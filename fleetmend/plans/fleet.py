@@ -29,7 +29,6 @@ from fleetmend.operators.requests import narrowed_to, typed_requests
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.operators.utilization import kpi_versions, newest_kpis, typed_utilization
 from fleetmend.sources.readers import (
-    DEFAULT_BATCH_BYTES,
     MissingInputError,
     ParquetTable,
     SensorFolder,
@@ -82,7 +81,7 @@ class Fleet:
         """Whether a table is a folder of files, and so can be read as a stream."""
         return isinstance(self.source(name), ParquetTable | SensorFolder)
 
-    def watch(self, name: str, *columns: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def watch(self, name: str, *columns: str, batch_bytes: int | None = None) -> DataFrame:
         """Columns of an input table, or all, as a stream of the files that land in its folder."""
         if not self.can_watch(name):
             raise MissingInputError(f"{name} is no folder of Parquet or sensor files to watch")

@@ -17,6 +17,9 @@ from fleetmend.streaming.readings import (
 )
 from fleetmend.streaming.requests import Classifier
 
+# A job that has fallen behind catches up in batches of about this size.
+CATCH_UP_BYTES = 256 * 2**30
+
 
 class LiveJobs:
     """Sets up each standing job, with its progress and outputs in a folder of its own.
@@ -46,7 +49,9 @@ class LiveJobs:
         return DailyMeans(self._feed("sensor_readings"), f"{self._out}/daily_means")
 
     def closed_daily_means(self) -> ClosedDailyMeans:
-        return ClosedDailyMeans(self._feed("sensor_readings"), f"{self._out}/closed_daily_means")
+        # Cutting a backlog into batches could close a day before all its files are read.
+        lines = self._fleet().watch("sensor_readings")
+        return ClosedDailyMeans(lines, f"{self._out}/closed_daily_means")
 
     def feature_table(self) -> FeatureTable:
         loads = self._feed("aircraft_utilization")
@@ -83,4 +88,4 @@ class LiveJobs:
         return lambda: self._fleet().current_tree()
 
     def _feed(self, table: str) -> DataFrame:
-        return self._fleet().watch(table)
+        return self._fleet().watch(table, batch_bytes=CATCH_UP_BYTES)

@@ -13,9 +13,6 @@ from pyspark.sql.streaming import DataStreamReader
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.schemas import SCHEMAS
 
-# A stream that has fallen behind catches up in batches of about this size.
-DEFAULT_BATCH_BYTES = 256 * 2**30
-
 _NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 
@@ -39,9 +36,7 @@ class ParquetTable:
         with _required(self.path):
             return spark.read.parquet(self.path)
 
-    def watch(
-        self, spark: SparkSession, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-    ) -> DataFrame:
+    def watch(self, spark: SparkSession, schema: str, batch_bytes: int | None = None) -> DataFrame:
         """The rows of the folder's files, and of those that land in it later, as a stream."""
         return _file_stream(spark, batch_bytes).schema(schema).parquet(self.path)
 
@@ -90,7 +85,7 @@ class SensorFolder:
         with _required(self.path):
             return self._named(spark.read.text(self.path, wholetext=True))
 
-    def watch(self, spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def watch(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
         """The folder's files, and those that land in it later, as a stream."""
         return self._named(_file_stream(spark, batch_bytes).text(self.path, wholetext=True))
 
@@ -182,9 +177,11 @@ def select_required(rows: DataFrame, table: str, columns: Sequence[str]) -> Data
     return rows.selectExpr(*columns)
 
 
-def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+def _file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader whose batches hold about ``batch_bytes``, or else all files that have landed."""
     # By default Spark skips a file whose timestamp is a week older than the newest one's.
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 @contextmanager

@@ -36,6 +36,8 @@ class OrderedBackfill(Backfill):
     """A copy of a table, cut by day of arrival into deliveries that land in an inbox in turn.
 
     ``stream`` reads that inbox with the table's declared schema, just as a live feed is read.
+    It takes a delivery as one batch, since the rows within one are in no order.
+
     Deliveries that have landed stay landed, so a stopped backfill goes on where it was. Rows that
     are added to the table after the first run are not part of it.
     """

@@ -86,8 +86,8 @@ class ClosedDailyMeans(StandingJob):
     def _closed_means(self) -> DataFrame:
         """Spark emits a day when the watermark reaches the moment at which the day is ``due``.
 
-        The watermark is the earlier of two, and that of ``clock`` follows the landings alone. So
-        a sensor whose own clock runs ahead cannot close other aircraft's days.
+        Of two watermarks Spark takes the earlier, and that of ``clock`` follows the landings alone.
+        So a sensor whose own clock runs ahead cannot close other aircraft's days.
         """
         landed = _midnight(day_of("landed_at"))
         due = F.greatest(_midnight(_closing_day()), landed)

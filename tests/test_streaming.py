@@ -108,6 +108,13 @@ def test_a_day_closes_at_midnight_by_the_landings_alone(spark, site):
     assert late.select("timeid", "reading").collect() == [(DAY, 100)]
 
 
+def test_a_backlog_in_any_order_closes_no_day_too_soon(site, monkeypatch):
+    monkeypatch.setattr("fleetmend.plans.live.CATCH_UP_BYTES", 1)
+    for hours in (900, 800, 30):
+        site.land_readings(at(DAY, hours), (DAY, hours))
+    assert site.run("closed_daily_means", "timeid", "sensorvalue") == [(DAY, 30)]
+
+
 def test_days_of_grace_let_in_lines_that_are_delivered_out_of_order(spark, site):
     lines = ParquetTable(f"{site.home}/sensor_readings").watch(spark, LINE_SCHEMA)
     job = ClosedDailyMeans(lines, site.home / "out", grace_days=1)
