@@ -90,7 +90,7 @@ def stream_label_updates(spark: SparkSession, data: Data, out: str | None = None
     """Turn stored labels to 1 as interruptions are logged, and record when each became known."""
     folder = f"{output_folder(spark, out)}/label_updates"
     fleet = Fleet(spark, data)
-    log = _backfill(fleet, folder, "operation_interruptions", *LOG_COLUMNS)
+    log = _backfill(fleet, folder, "operation_interruptions", *LOG_COLUMNS, "logged_at")
     job = LabelUpdates(log.stream, fleet.unlabelled_matrix(), fleet.label, folder)
     return run_backfill(job, log)
 
@@ -179,4 +179,5 @@ def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
 
 
 def _ordered_backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> OrderedBackfill:
-    return OrderedBackfill(table, fleet.table(table, *columns, ARRIVAL_COLUMNS[table]), folder)
+    with_arrival = dict.fromkeys([*columns, ARRIVAL_COLUMNS[table]])
+    return OrderedBackfill(table, fleet.table(table, *with_arrival), folder)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from fleetmend.plans.catalog import JOBS
 from tests import small_fleet
-from tests.support import Outcome, write_tables
+from tests.support import Outcome, scatter_tables, write_tables
 
 CONCURRENT_JOBS = 5
 
@@ -53,6 +53,7 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
         "awkward": write_tables(home / "awkward", **small_fleet.tables()),
+        "scattered": scatter_tables(home / "scattered", 6, **small_fleet.tables()),
         "empty": write_tables(home / "empty", model_nodes=small_fleet.MODEL_NODES),
     }
 

@@ -90,6 +90,14 @@ def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def scatter_tables(folder: Path, files: int, **tables: Sequence[Sequence]) -> str:
+    """Write each table as a folder of files, dealing its rows out in turn."""
+    for name, rows in tables.items():
+        for no in range(files):
+            write_rows(folder / f"{name}.parquet" / f"{no}.parquet", name, rows[no::files])
+    return str(folder)
+
+
 def write_rows(path: Path, table: str, rows: Sequence[Sequence]) -> None:
     """Write rows of an input table, in the order of its declared columns, as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
