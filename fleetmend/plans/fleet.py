@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from copy import copy
 from datetime import datetime
 
@@ -36,7 +37,7 @@ from fleetmend.sources.readers import (
     conformed,
     select_required,
 )
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
+from fleetmend.sources.schemas import ARRIVAL_COLUMNS, declared_schema
 
 
 class Fleet:
@@ -82,15 +83,18 @@ class Fleet:
         return isinstance(self.source(name), ParquetTable | SensorFolder)
 
     def watch(self, name: str, *columns: str, batch_bytes: int | None = None) -> DataFrame:
-        """Columns of an input table, or all, as a stream of the files that land in its folder."""
+        """Columns of an input table, as a stream of the files that land in its folder."""
         if not self.can_watch(name):
             raise MissingInputError(f"{name} is no folder of Parquet or sensor files to watch")
         source = self.source(name)
         if isinstance(source, SensorFolder):
-            stream = source.watch(self.spark, batch_bytes)
-        else:
-            stream = source.watch(self.spark, declared_schema(name, *columns), batch_bytes)
-        return _columns_of(stream, name, columns or list(SCHEMAS[name]))
+            return _columns_of(source.watch(self.spark, batch_bytes), name, columns)
+        # A stream reads a missing column as nulls, so files that have landed are checked first.
+        with suppress(MissingInputError):
+            self._open(name)
+        if name in self._opened:
+            select_required(self._opened[name], name, columns)
+        return source.watch(self.spark, declared_schema(name, *columns), batch_bytes)
 
     def sensor_lines(self, *extra: str) -> DataFrame:
         """The training lines, as text."""

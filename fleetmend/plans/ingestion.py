@@ -28,7 +28,8 @@ def sensor_file_audit(spark: SparkSession, data: Data) -> DataFrame:
 def store_typed_readings(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Store the training lines typed, quarantine the unusable ones, and account for every line.
 
-    The store, ``typed_readings``, is laid out for looking up one aircraft's day.
+    The store, ``typed_readings``, is laid out for ``reading_store.readings_on``, which looks up
+    one aircraft's day.
     """
     lines = Fleet(spark, data).sensor_lines("file_id", "line_no", "landed_at")
     stored = reading_store.store_readings(lines, f"{output_folder(spark, out)}/typed_readings")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmend.columns import AIRCRAFT_DAY, KPIS, LINE_COLUMNS, LOG_COLUMNS, REQUEST_COLUMNS
 from fleetmend.inputs import Data
 from fleetmend.models.tree import Tree
 from fleetmend.plans.fleet import Fleet
@@ -43,37 +44,42 @@ class LiveJobs:
         self._out = f"{out}/live"
 
     def file_ingestion(self) -> FileIngestion:
-        return FileIngestion(self._feed("sensor_files"), f"{self._out}/file_ingestion")
+        """Type the lines of each sensor file as it lands."""
+        files = self._feed("sensor_files", "file_name", "file_text")
+        return FileIngestion(files, f"{self._out}/file_ingestion")
 
     def daily_means(self) -> DailyMeans:
-        return DailyMeans(self._feed("sensor_readings"), f"{self._out}/daily_means")
+        """Keep every day's mean current."""
+        return DailyMeans(self._lines(), f"{self._out}/daily_means")
 
-    def closed_daily_means(self) -> ClosedDailyMeans:
+    def closed_daily_means(self, grace_days: int = 0) -> ClosedDailyMeans:
+        """Publish each day's final mean."""
         # Cutting a backlog into batches could close a day before all its files are read.
-        lines = self._fleet().watch("sensor_readings")
-        return ClosedDailyMeans(lines, f"{self._out}/closed_daily_means")
+        columns = ["file_id", "line_no", "landed_at", *LINE_COLUMNS]
+        lines = self._fleet().watch("sensor_readings", *columns)
+        return ClosedDailyMeans(lines, f"{self._out}/closed_daily_means", grace_days)
 
     def feature_table(self) -> FeatureTable:
-        loads = self._feed("aircraft_utilization")
-        return FeatureTable(self._feed("sensor_readings"), loads, f"{self._out}/feature_table")
+        """Keep the features current as readings and KPIs come in."""
+        loads = self._feed("aircraft_utilization", "record_id", *AIRCRAFT_DAY, *KPIS)
+        return FeatureTable(self._lines(), loads, f"{self._out}/feature_table")
 
     def risk_board(self) -> RiskBoard:
-        return RiskBoard(
-            self._feed("sensor_readings"),
-            lambda: self._fleet().kpi_records(),
-            self._model(),
-            f"{self._out}/risk_board",
-        )
+        """Keep each aircraft's latest score."""
+        folder = f"{self._out}/risk_board"
+        return RiskBoard(self._lines(), lambda: self._fleet().kpi_records(), self._model(), folder)
 
     def label_updates(self) -> LabelUpdates:
+        """Set labels as interruptions are logged."""
         fleet = self._fleet()
-        log = self._feed("operation_interruptions")
+        log = self._feed("operation_interruptions", *LOG_COLUMNS, "logged_at")
         folder = f"{self._out}/label_updates"
         return LabelUpdates(log, fleet.unlabelled_matrix(), fleet.label, folder)
 
     def classifier(self) -> Classifier:
+        """Answer requests as they arrive."""
         return Classifier(
-            self._feed("prediction_requests"),
+            self._feed("prediction_requests", *REQUEST_COLUMNS),
             lambda requests: self._fleet().days_for(requests),
             self._model(),
             f"{self._out}/classifier",
@@ -87,5 +93,8 @@ class LiveJobs:
         self._fleet().current_tree()
         return lambda: self._fleet().current_tree()
 
-    def _feed(self, table: str) -> DataFrame:
-        return self._fleet().watch(table, batch_bytes=CATCH_UP_BYTES)
+    def _lines(self) -> DataFrame:
+        return self._feed("sensor_readings", *LINE_COLUMNS)
+
+    def _feed(self, table: str, *columns: str) -> DataFrame:
+        return self._fleet().watch(table, *columns, batch_bytes=CATCH_UP_BYTES)

@@ -172,8 +172,6 @@ def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
     if fleet.can_watch(table) and not was_copied:
         files, size = Folder(fleet.spark, fleet.source(table).path).files_and_bytes()
         if files > BACKFILL_BATCHES:
-            # A stream would read a missing column as nulls, whereas this fails.
-            fleet.table(table, *columns)
             return Backfill(fleet.watch(table, *columns, batch_bytes=size // BACKFILL_BATCHES + 1))
     return _ordered_backfill(fleet, folder, table, *columns)
 

@@ -183,6 +183,12 @@ def test_the_classifier_does_not_start_without_a_model(site):
         site.jobs.classifier()
 
 
+def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
+    spark.sql("SELECT '' AS aircraftid").write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    with pytest.raises(MissingInputError, match="date_text, value_text"):
+        LiveJobs(spark, tmp_path, tmp_path).daily_means()
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, folders, tmp_path, monkeypatch):
     land = OrderedBackfill.land
 
