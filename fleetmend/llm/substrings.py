@@ -27,6 +27,7 @@ from fleetmend.llm.arrays import (
     listed_by,
     offsets_of,
     ranges,
+    slices,
     starts_run,
 )
 from fleetmend.llm.fm_index import FMIndex
@@ -43,6 +44,7 @@ from fleetmend.llm.spans import covered, merged_spans, outside
 
 _SHARDS_PER_BLOCK = 3
 _COPIES_PER_SHARD = 1024
+_WORDS_AT_ONCE = 2**18
 
 _COUNTED = "group long, anchors array<long>, counts array<int>, block long"
 _SHARED = "block long, anchors array<long>, crowded array<boolean>"
@@ -170,15 +172,14 @@ class _Sharder:
         lengths = list_lengths(words)
         index = FMIndex(symbols, lengths, owners[np.unique(copy_of, return_index=True)[1]])
 
-        streamed = symbols[ranges(offsets_of(lengths)[copy_of], lengths[copy_of])]
-        matched = index.matching_statistics(streamed, lengths[copy_of], owners)
-        edges = np.flatnonzero(np.diff(matched >= self.window, prepend=False, append=False))
-        offsets = offsets_of(lengths[copy_of])
-        cuts = np.union1d(edges, offsets)
-        long = matched[cuts[:-1]] >= self.window
-        starts, ends = cuts[:-1][long], cuts[1:][long] + self.window - 1
-        row = np.searchsorted(offsets, starts, side="right") - 1
-        shift = shard["start"].to_numpy()[row] - offsets[row]
+        offsets, found = offsets_of(lengths), []
+        for part in slices(lengths[copy_of], _WORDS_AT_ONCE):
+            sizes = lengths[copy_of[part]]
+            streamed = symbols[ranges(offsets[copy_of[part]], sizes)]
+            matched = index.matching_statistics(streamed, sizes, owners[part])
+            found.append(_long_matches(matched, sizes, self.window) + [[part.start], [0], [0]])
+        row, starts, ends = np.concatenate(found, axis=1)
+        shift = shard["start"].to_numpy()[row]
         return (
             shard.select(["rank", "text_hash"])
             .take(row)
@@ -209,21 +210,30 @@ def _hashes(texts: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, texts), np.uint64, len(texts))
 
 
+def _long_matches(matched: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    """The excerpt, start and end of each stretch that matches of ``window`` or more words cover."""
+    offsets, long = offsets_of(lengths), matched >= window
+    cuts = np.union1d(np.flatnonzero(starts_run(long)), offsets)
+    starts, ends = cuts[:-1][long[cuts[:-1]]], cuts[1:][long[cuts[:-1]]] + window - 1
+    excerpt = np.searchsorted(offsets, starts, side="right") - 1
+    return np.array([excerpt, starts - offsets[excerpt], ends - offsets[excerpt]])
+
+
 def _with_copies_salted(excerpts: pa.Table, routes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which rows to send where, so that a passage in a third of all documents floods no shard.
 
-    Only a block's first copy of an excerpt takes its route. The later ones need nothing but that
-    copy to match, so they go elsewhere in small parties, each of which takes the first one along.
+    An excerpt takes its route only from the block's first document that has it. Later copies need
+    nothing but that one to match, so they go elsewhere in small parties that each take it along.
     """
     copy_of = excerpts["words"].combine_chunks().dictionary_encode().indices.to_numpy()
-    order = np.lexsort((excerpts["rank"].to_numpy(), copy_of))
-    is_first = starts_run(copy_of[order])
-    first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
-    party, place = np.divmod(np.arange(len(order)) - first - 1, _COPIES_PER_SHARD)
-    origin = excerpts["text_hash"].to_numpy()[order[first]] ^ excerpts["rank"].to_numpy()[order[first]]
-    salted = combined_hash(routes[order], origin.view(np.uint64), party.view(np.uint64))
-    leads = place == 0
+    ranks = excerpts["rank"].to_numpy()
+    order = np.lexsort((ranks, copy_of))
+    first = order[starts_run(copy_of[order])][copy_of]
+    earliest, later = np.flatnonzero(ranks == ranks[first]), order[(ranks > ranks[first])[order]]
+    party = np.arange(len(later), dtype=np.uint64) // _COPIES_PER_SHARD
+    salted = combined_hash(ranks[first[later]].view(np.uint64), first[later].view(np.uint64), party)
+    leads = starts_run(salted)
     return (
-        np.concatenate([order[is_first], order[~is_first], order[first[leads]]]),
-        np.concatenate([routes[order[is_first]], salted[~is_first], salted[leads]]),
+        np.concatenate([earliest, later, first[later[leads]]]),
+        np.concatenate([routes[earliest], salted, salted[leads]]),
     )
