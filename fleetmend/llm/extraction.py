@@ -2,13 +2,14 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmend.llm.frames import text_or_empty
-from fleetmend.llm.markup import CLOSE, GROUP_TAGS, OPEN, Page, Place, Token
+from fleetmend.llm.markup import GROUP_TAGS, OPEN, Page, Place, Token
 from fleetmend.llm.templates import Template
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
@@ -129,12 +130,12 @@ def _article_place(page: Page, mass: dict[Place, float]) -> Place:
 
 def _article_blocks(page: Page, content: list[Token], article: Place) -> list[str]:
     """The content inside the article, led by the headline before it if it has none of its own."""
-    within = {article}
+    within, headline = {article}, []
     for token in page.tokens:
-        if token.kind != CLOSE and token.place.parent in within:
+        if token.kind == OPEN and token.place.parent in within:
             within.add(token.place)
-    inside = [number for number, token in enumerate(content) if token.place in within]
-    headlines = [number for number, token in enumerate(content) if token.place.tag == "h1"]
-    if inside and not set(inside).intersection(headlines):
-        inside = [number for number in headlines if number < inside[0]][-1:] + inside
-    return [content[number].text for number in inside]
+    inside = [token for token in content if token.place in within]
+    if all(token.place.tag != "h1" for token in inside):
+        before = set(takewhile(lambda token: token.place is not article, page.tokens))
+        headline = [token for token in content if token.place.tag == "h1" and token in before][-1:]
+    return [token.text for token in headline + inside]

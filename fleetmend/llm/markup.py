@@ -67,6 +67,13 @@ class Place:
             self.children[tag, name, marked] = Place(tag, self, marked or inherited)
         return self.children[tag, name, marked]
 
+    def path(self) -> list[Place]:
+        """The places from the root down to this one."""
+        upwards = [self]
+        while upwards[-1].parent:
+            upwards.append(upwards[-1].parent)
+        return upwards[::-1]
+
 
 class Token(NamedTuple):
     """The start or end of a block-level element, or a run of text between two of those."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from fleetmend.llm.markup import TEXT, Page, Place, Token
 
@@ -27,13 +28,16 @@ class TokenClass:
     tokens: list[Token]
     support: int
 
-    def by_element(self) -> list[TokenClass]:
-        """The smaller classes that are still worth trying when this one is not valid."""
-        parts: dict[Place, list[Token]] = defaultdict(list)
-        for token in self.tokens:
-            parts[token.place].append(token)
-        smaller = [TokenClass(tokens, self.support) for tokens in parts.values()]
-        return [part for part in smaller if len(smaller) > 1 and _has_markup(part.tokens)]
+    def parts(self) -> list[TokenClass]:
+        """The smaller classes to try if this one is invalid: one for each branch of the page."""
+        paths = [token.place.path() for token in self.tokens]
+        for steps in zip_longest(*paths):
+            if len(set(steps)) > 1:
+                branches = defaultdict(list)
+                for step, token in zip(steps, self.tokens):
+                    branches[step].append(token)
+                return [TokenClass(own, self.support) for own in branches.values() if _has_markup(own)]
+        return []
 
 
 # A slot is a class, and the number of its tokens that come before the gap.
@@ -65,7 +69,7 @@ class Template:
                     (group,), changed = invalid.args, True
                     for token in group.tokens:
                         del class_of[token]
-                    class_of |= {token: part for part in group.by_element() for token in part.tokens}
+                    class_of |= {token: part for part in group.parts() for token in part.tokens}
             if not changed:
                 places = frozenset(token.place for token in class_of if token.kind != TEXT)
                 return cls(places, fillings)
@@ -111,11 +115,14 @@ def _fill_slots(page: Page, class_of: dict[Token, TokenClass]) -> Iterator[tuple
             continue
         if token == group.tokens[0]:
             inside.append((group, 0))
-        current, done = inside.pop()
+        # Fixed text may stand in an element of an inner class, such as one of many paragraphs.
+        depth = -2 if token.kind == TEXT and inside[-1][0] not in (group, None) else -1
+        current, done = inside[depth]
         if current is not group:
             weaker = current if current and current.support < group.support else group
             raise _InvalidClass(weaker)
         if token != group.tokens[done]:
             raise _InvalidClass(group)
-        if done + 1 < len(group.tokens):
-            inside.append((group, done + 1))
+        inside[depth] = group, done + 1
+        if done + 1 == len(group.tokens):
+            del inside[depth]
