@@ -14,7 +14,13 @@ from fleetmend.llm.templates import Template
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
 
-_HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+_HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]{1,255})"
+
+# Beyond so many hosts that need several cohorts, their list is joined by a shuffle.
+MAX_BROADCAST_HOSTS = 1_000_000
+
+_BYTES_PER_ROW = 256
+_LEAST_COHORT = 16
 
 # Shares of an element's text: a part with more is searched in its place, unless the element's own
 # paragraphs hold the smaller share. An <article> needs only the smaller share of the page.
@@ -24,28 +30,30 @@ _DOMINANT, _SUBSTANTIAL = 0.6, 0.2
 def extract_articles(pages: DataFrame, cohort_bytes: int = 2**20) -> DataFrame:
     """Return ``page_id``, ``url`` and the main ``text`` of every row, taken from its ``html``.
 
-    Each host's pages are hashed into cohorts of about ``cohort_bytes``, though of at least about
-    eight pages, so a host of any size is spread over many tasks. Every cohort deduces the template
-    from all of its pages. The text is the article's blocks in page order, with character references
+    Each host's pages are hashed into cohorts of about ``cohort_bytes``, or of a dozen pages if that
+    is more, so a host of any size is spread over many tasks. Every cohort deduces the template from
+    all of its pages. The text is the article's blocks in page order, with character references
     decoded and white space collapsed, joined by single spaces.
 
     A null or empty page gives the empty text. A page whose URL has no host, or which is alone on
     its host, is read without a template. Repeated rows each get a row; other columns are ignored.
     """
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html")
-    ).withColumn("page", F.xxhash64("page_id", "url"))
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    rows = rows.withColumn("host", host)
-    by_size = F.ceil(F.sum(F.octet_length("html") + 256) / cohort_bytes)
+        F.col("page_id").cast("long"),
+        "url",
+        text_or_empty("html").alias("html"),
+        F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
+    )
+    by_size = F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_ROW) / cohort_bytes)
     split_hosts = materialize(
         rows.groupBy("host")
-        .agg(F.least(by_size, F.ceil(F.count("*") / 8)).alias("cohorts"))
+        .agg(F.least(by_size, F.ceil(F.count("*") / _LEAST_COHORT)).alias("cohorts"))
         .where("cohorts > 1")
     )
-    cohort = F.when(F.col("host").isNull(), F.xxhash64("page", "html")).otherwise(
-        F.pmod(F.xxhash64("page", "html"), F.coalesce("cohorts", F.lit(1)))
-    )
+    if split_hosts.count() <= MAX_BROADCAST_HOSTS:
+        split_hosts = F.broadcast(split_hosts)
+    draw = F.xxhash64("page_id", "url", "html")
+    cohort = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, "cohorts"))
     return (
         lookup(rows, split_hosts, ["host"], "left")
         .select("page_id", "url", "html", "host", cohort.alias("cohort"))
@@ -113,9 +121,9 @@ def _text_below(page: Page, content: list[Token]) -> dict[Place, float]:
 def _article_place(page: Page, mass: dict[Place, float]) -> Place:
     """The element that holds the article: a weighty ``<article>``, or else the dominant part."""
     place = page.tokens[0].place
-    articles = [one for one in mass if one.tag == "article" and mass[one] > _SUBSTANTIAL * mass[place]]
-    if articles:
-        return max(articles, key=mass.get)
+    article = max((one for one in mass if one.tag == "article"), key=mass.get, default=None)
+    if article and mass[article] > _SUBSTANTIAL * mass[place]:
+        return article
     occurrences = Counter(token.place for token in page.tokens if token.kind == OPEN)
     while True:
         parts = [one for one in place.children.values() if one in mass and one.tag in GROUP_TAGS]

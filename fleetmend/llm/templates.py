@@ -16,7 +16,8 @@ from itertools import zip_longest
 from fleetmend.llm.markup import TEXT, Page, Place, Token
 
 # A class must show on this share of the pages. Fixed text must also go with so many different
-# stories, or else copies of one article would make that article a template.
+# stories, or else copies of one article would make that article a template; and with twice as many
+# if it has no element of its own, since a few articles may share a paragraph by chance.
 MIN_SUPPORT = 0.2
 MIN_STORIES = 3
 
@@ -36,7 +37,8 @@ class TokenClass:
                 branches = defaultdict(list)
                 for step, token in zip(steps, self.tokens):
                     branches[step].append(token)
-                return [TokenClass(own, self.support) for own in branches.values() if _has_markup(own)]
+                with_markup = filter(_has_markup, branches.values())
+                return [TokenClass(tokens, self.support) for tokens in with_markup]
         return []
 
 
@@ -87,8 +89,12 @@ def equivalence_classes(pages: Sequence[Page]) -> Iterator[TokenClass]:
             groups[tuple(vector)].append(token)
     stories = [_story(page) for page in pages]
     for vector, tokens in groups.items():
-        if len({stories[number] for number, _ in vector}) < MIN_STORIES:
+        n_stories = len({stories[number] for number, _ in vector})
+        if n_stories < MIN_STORIES:
             tokens = [token for token in tokens if token.kind != TEXT]
+        elif n_stories < 2 * MIN_STORIES:
+            own = {token.place for token in tokens if token.kind != TEXT}
+            tokens = [token for token in tokens if token.place in own]
         if _has_markup(tokens):
             yield TokenClass(tokens, len(vector))
 
