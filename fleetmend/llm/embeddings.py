@@ -57,9 +57,9 @@ def near_duplicate_vectors(
     def leading(embeddings: pa.Array) -> pa.Array:
         return pa.array(_unit(_matrix(embeddings, len(axes.value))) @ axes.value[:, 0])
 
-    nodes = materialize(
-        numbered(distinct.withColumn("leading", leading("embedding")), ["leading", "embedding"], "node")
-    ).withColumn("block", F.floor(F.col("node") / block_rows))
+    projected = distinct.withColumn("leading", leading("embedding"))
+    nodes = materialize(numbered(projected, ["leading", "embedding"], "node"))
+    nodes = nodes.withColumn("block", F.floor(F.col("node") / block_rows))
     found = materialize(
         nodes.join(_tiles_in_reach(nodes, threshold), "block")
         .select("low", "high", "block", "node", "copies", "embedding")
@@ -69,7 +69,8 @@ def near_duplicate_vectors(
         )
     )
     own_copies = nodes.select("node", (F.col("copies") - 1).alias("links"))
-    counts = own_copies.union(found.drop("parent")).groupBy("node").agg(F.sum("links").alias("links"))
+    links = own_copies.union(found.drop("parent"))
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     firsts = first_of_components(nodes.select("node", "first"), found.drop("links"))
     results = nodes.select("node", "embedding").join(counts, "node").join(firsts, "node")
     component = F.coalesce("first", "vec_id")

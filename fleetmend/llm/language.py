@@ -162,7 +162,8 @@ def _with_verdicts(docs: DataFrame, model: LanguageModel, switch_penalty: float)
     def verdicts(texts: pa.Array) -> pa.Array:
         local = LanguageModel(**shared.value)
         parts = (texts[part].to_pylist() for part in text_slices(texts, _BYTES_AT_ONCE))
-        return pa.array([one for part in parts for one in local.label(part, switch_penalty)], _VERDICT)
+        found = [verdict for part in parts for verdict in local.label(part, switch_penalty)]
+        return pa.array(found, _VERDICT)
 
     return wrapped(docs, verdict=once(verdicts(text_or_empty())))
 

@@ -43,10 +43,11 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     leaves = rounds[-1].where("above IS NULL").join(
         rounds[0].select(F.col("above").alias("node")).distinct(), "node", "left_anti"
     )
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc("length"), "node")
+    best_first = F.desc("path_score"), F.desc("length"), "node"
+    in_tree = Window.partitionBy("conv_id")
     paths = (
-        leaves.withColumns({"conv_id": F.col("node.conv_id"), "path_score": F.expr("score / length")})
-        .withColumn("branch", F.row_number().over(best_first))
+        leaves.selectExpr("*", "node.conv_id", "score / length AS path_score")
+        .withColumn("branch", F.row_number().over(in_tree.orderBy(*best_first)))
         .select("conv_id", "branch", "path_score", (F.col("length") - 1).alias("position"), "node")
     )
     if paths_per_tree is not None:
@@ -90,7 +91,7 @@ def _doubling_rounds(stretches: DataFrame) -> list[DataFrame]:
 def _with_ancestors(paths: DataFrame, jumps: DataFrame) -> DataFrame:
     """Add to the messages known on each path those that lie one jump above them."""
     here = F.struct("position", "node")
-    there = F.struct((F.col("position") - F.col("length")).alias("position"), F.col("above").alias("node"))
+    there = F.expr("struct(position - length AS position, above AS node)")
     return (
         paths.join(jumps.where("above IS NOT NULL"), "node", "left")
         .select("conv_id", "branch", "path_score", F.inline(F.array(here, there)))

@@ -79,7 +79,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             for wildcard, mask in enumerate(_variant_masks(max_distance))
         )
     )
-    members = fingerprints.select(F.explode(variants).alias("bucket"), F.col("node").alias("member"))
+    members = fingerprints.select(F.explode(variants), "node").toDF("bucket", "member")
     chunks = bucket_chunks(members, _FINGERPRINTS_PER_CHUNK, min_members=2)
     candidates = tiles(chunks, chunks).where("left_chunk <= right_chunk").select("left", "right")
     return candidates.mapInArrow(partial(_verified_links, max_distance), LINK_SCHEMA)

@@ -12,10 +12,15 @@ def merged_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("reached").isNull() | (F.col("start") > F.col("reached"))
-    starts = F.sort_array(F.collect_list(F.when(opens, F.col("start"))))
-    ends = F.array_append(F.sort_array(F.collect_list(F.when(opens, F.col("reached")))), F.max("end"))
-    merged = F.arrays_zip(starts, ends).cast("array<struct<start: int, end: int>>")
-    return spans.withColumn("reached", reached).groupBy("key").agg(merged.alias("spans"), *aggregates)
+    starts, earlier_ends = (
+        F.sort_array(F.collect_list(F.when(opens, F.col(edge)))) for edge in ("start", "reached")
+    )
+    merged = F.arrays_zip(starts, F.array_append(earlier_ends, F.max("end")))
+    return (
+        spans.withColumn("reached", reached)
+        .groupBy("key")
+        .agg(merged.cast("array<struct<start: int, end: int>>").alias("spans"), *aggregates)
+    )
 
 
 def covered(spans: Column) -> Column:
