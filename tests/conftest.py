@@ -46,16 +46,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataSets(dict):
+    """Folders by name. A test that asks for the sample data is skipped if there is none."""
+
+    def __missing__(self, name: str) -> str:
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the sample data")
+        return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+def folders(tmp_path_factory: pytest.TempPathFactory) -> DataSets:
     """The folder of each data set."""
     home = tmp_path_factory.mktemp("data")
-    return {
-        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
-        "awkward": write_tables(home / "awkward", **small_fleet.tables()),
-        "scattered": scatter_tables(home / "scattered", 6, **small_fleet.tables()),
-        "empty": write_tables(home / "empty", model_nodes=small_fleet.MODEL_NODES),
-    }
+    return DataSets(
+        awkward=write_tables(home / "awkward", **small_fleet.tables()),
+        scattered=scatter_tables(home / "scattered", 6, **small_fleet.tables()),
+        empty=write_tables(home / "empty", model_nodes=small_fleet.MODEL_NODES),
+    )
+
+
+@pytest.fixture
+def sample_folder(folders: DataSets) -> str:
+    """The folder of the sample tables."""
+    return folders["sample"]
 
 
 @pytest.fixture(scope="module")
