@@ -18,7 +18,7 @@ from fleetmend.concurrency import side_by_side
 from fleetmend.functions.splits import DEFAULT_SEED, on_side
 from fleetmend.models.binning import Binning, cell_number
 from fleetmend.models.evaluation import metrics
-from fleetmend.models.training import MAX_DEPTH, TrainingSet, training_set
+from fleetmend.models.training import MAX_DEPTH, training_set
 from fleetmend.models.tree import Tree
 from fleetmend.operators.profiles import MAX_BINS
 
@@ -26,28 +26,28 @@ FOREST_TREES = 20
 BOOSTED_TREES = 10
 COMPARED_MODELS = ("tree", "forest", "boosted")
 
-# The forest's bootstrap draws from at most this many pieces, plus one for each cell.
-_BOOTSTRAP_PIECES = 20_000
 _LOGISTIC_TOLERANCE = 1e-14
 _LOGISTIC_MAX_ITERATIONS = 200
 
 
 def with_ensemble_probabilities(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add the probability of a tree, a forest and boosted trees, fitted on the train ``side``."""
-    settings = {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": seed}
-    settings |= {"labelCol": LABEL, "weightCol": "row_count"}
+    settings = {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": seed, "labelCol": LABEL}
     forest = RandomForestClassifier(numTrees=FOREST_TREES, **settings)
-    boosted = GBTClassifier(maxIter=BOOSTED_TREES, **settings)
-    with training_set(rows.where(on_side("train"))) as training:
+    boosted = GBTClassifier(maxIter=BOOSTED_TREES, weightCol="row_count", **settings)
+    train_rows = rows.where(on_side("train"))
+    with training_set(train_rows) as training:
         binning = training.binning
         if not binning.row_count:
             unknown = F.lit(None).cast("double")
             return rows.withColumns({f"{name}_probability": unknown for name in COMPARED_MODELS})
+        # The forest's bootstrap draws single rows, so it cannot be fitted on counted cells.
+        coded_rows = binning.with_codes(train_rows)
         tree, *ensembles = side_by_side(
             rows.sparkSession,
             [
                 training.fit_tree,
-                lambda: forest.fit(_two_classes(binning.with_vectors(_in_pieces(training)))),
+                lambda: forest.fit(_two_classes(binning.with_vectors(coded_rows))),
                 lambda: boosted.fit(_two_classes(binning.with_vectors(training.cells))),
             ],
         )
@@ -79,14 +79,6 @@ def logistic_probability(coefficients: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(coefficients["intercept"]))))
 
 
-def _in_pieces(training: TrainingSet) -> DataFrame:
-    """The cells, with large ones cut up so that no bootstrap sample misses one altogether."""
-    piece_size = max(1, training.binning.row_count / _BOOTSTRAP_PIECES)
-    pieces = F.ceil(F.col("row_count") / piece_size).cast("int")
-    weights = F.array_repeat(F.col("row_count") / pieces, pieces)
-    return training.cells.withColumn("row_count", F.explode(weights))
-
-
 def _with_probabilities(
     rows: DataFrame,
     binning: Binning,

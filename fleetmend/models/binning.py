@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmend.columns import FEATURES, LABEL
 from fleetmend.models.tree import sql_double
-from fleetmend.operators.history import MAX_CATEGORIES, categories_of, category_code
+from fleetmend.operators.history import MAX_CATEGORIES, category_code, in_code_order
 from fleetmend.operators.profiles import MAX_BINS, quantile_boundaries
 
 CODES = {feature: f"{feature}_code" for feature in FEATURES}
 
+# The distribution of a feature is first sketched in this many equal shares.
+_SHARES = 16 * MAX_BINS
+# A feature whose distinct values are estimated above this certainly has more than there are bins.
+_CLEARLY_MANY = 2 * MAX_BINS
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -32,21 +39,35 @@ class Binning:
 
     @classmethod
     def learn(cls, rows: DataFrame, find_categories: bool = True) -> Binning:
-        """Count the labels and cut each feature at its quantiles."""
+        """Count the labels and choose each feature's bins, in two scans without a shuffle of rows.
+
+        A feature with no more values than bins is cut at every one. Otherwise a frequent value
+        gets a bin to itself, and the other bins share the remaining rows evenly.
+        """
+        sketches = (
+            F.struct(
+                quantile_boundaries(feature, _SHARES).alias("quantiles"),
+                F.approx_count_distinct(feature).alias("values"),
+            ).alias(feature)
+            for feature in FEATURES
+        )
         summary = rows.agg(
             F.expr(f"count_if({LABEL} = 0) AS negatives"),
             F.expr(f"count_if({LABEL} = 1) AS positives"),
-            *(quantile_boundaries(feature).alias(feature) for feature in FEATURES),
+            *sketches,
+        ).first()
+        shares = {feature: Counter(summary[feature].quantiles) for feature in FEATURES}
+        exact = rows.agg(
+            *(_landmarks(name, shares[name], summary[name].values).alias(name) for name in FEATURES)
         ).first()
         boundaries, categories = {}, {}
         for feature in FEATURES:
-            cuts = sorted(set(summary[feature] or [0.0]))
-            if find_categories and len(cuts) <= MAX_CATEGORIES:
-                categories[feature] = categories_of(rows, feature)
-            if not categories.get(feature):
-                boundaries[feature] = cuts
-        found = {feature: values for feature, values in categories.items() if values}
-        return cls(summary.negatives, summary.positives, boundaries, found)
+            values = sorted({*exact[feature], *shares[feature]} - {None})
+            if find_categories and 0 < len(values) <= MAX_CATEGORIES:
+                categories[feature] = in_code_order(values)
+            else:
+                boundaries[feature] = _even_cuts(values, shares[feature])
+        return cls(summary.negatives, summary.positives, boundaries, categories)
 
     @property
     def row_count(self) -> int:
@@ -79,6 +100,68 @@ def cell_number() -> Column:
     return F.expr(f"int({' + '.join(digits)})")
 
 
+def split_candidates(rows: DataFrame) -> DataFrame:
+    """Per feature its thresholds, the rows of each label at or below them, and their Gini gains."""
+
+    def impurity(negatives: Column, positives: Column) -> Column:
+        return 2.0 * negatives * positives / (negatives + positives) / binning.row_count
+
+    binning = Binning.learn(rows, find_categories=False)
+    tops = (
+        F.struct(
+            F.lit(feature).alias("feature"),
+            F.get(F.lit(cuts).cast("array<double>"), F.expr(f"int({CODES[feature]})")).alias("top"),
+        )
+        for feature, cuts in binning.boundaries.items()
+    )
+    upwards = Window.partitionBy("feature").orderBy(F.asc_nulls_last("top"))
+    left, both = (F.col("n"), F.col("p")), (F.lit(binning.negatives), F.lit(binning.positives))
+    right = both[0] - left[0], both[1] - left[1]
+    gain = impurity(left[0] + right[0], left[1] + right[1]) - impurity(*left) - impurity(*right)
+    cut = F.when(F.isnotnull("top"), F.struct("top", *left, gain.alias("gain")))
+    return (
+        binning.with_codes(rows)
+        .select(LABEL, F.inline(F.array(*tops)))
+        .groupBy("feature", "top")
+        .agg(F.sum(1 - F.col(LABEL)).alias("n"), F.sum(LABEL).alias("p"))
+        .withColumns({name: F.sum(name).over(upwards) for name in ("n", "p")})
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+        .selectExpr(
+            "feature",
+            f"bigint({binning.row_count}) AS row_count",
+            "cuts.top AS thresholds",
+            "cuts.n AS left_negatives",
+            "cuts.p AS left_positives",
+            "cuts.gain AS gains",
+        )
+    )
+
+
+def _landmarks(feature: str, shares: Mapping[float, int], estimated_values: int) -> Column:
+    """Aggregate: all values if they are few, else the greatest and that below each frequent one."""
+    if estimated_values <= _CLEARLY_MANY:
+        return F.collect_set(feature)
+    frequent = [value for value, share in shares.items() if share > _SHARES // MAX_BINS]
+    below = (f"max(if({feature} < {sql_double(value)}, {feature}, NULL))" for value in frequent)
+    return F.array(F.max(feature), *map(F.expr, below))
+
+
+def _even_cuts(values: list[float], shares: Mapping[float, int]) -> list[float]:
+    """The tops of all bins but the last, with the least capacity at which the bins suffice."""
+    if len(values) <= MAX_BINS:
+        return values[:-1]
+    for capacity in count(1):
+        cuts, filled = [], shares[values[0]]
+        for below, value in zip(values, values[1:]):
+            if filled + shares[value] > capacity:
+                cuts.append(below)
+                filled = 0
+            filled += shares[value]
+        if len(cuts) < MAX_BINS:
+            return cuts
+
+
 def _bin_search(feature: str, cuts: Sequence[float], first_bin: int = 0) -> str:
     """A binary search for the feature's bin, in SQL."""
     if not cuts:

@@ -18,6 +18,11 @@ from fleetmend.sources.writers import marked_writer
 MAX_NODES_PER_TREE = 2**11 - 1
 MAX_NODES_IN_ALL = 100_000
 
+_MLLIB_NODE = (
+    "id int, leftChild int, rightChild int, impurityStats array<double>, "
+    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>"
+)
+
 
 def current_tree(nodes: DataFrame) -> Tree:
     """The saved tree with the greatest ``model_id``. A table without that column is model 1."""
@@ -94,9 +99,7 @@ class MllibTree:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The tree's nodes."""
-        rows = spark.read.parquet(f"{self.path}/data").limit(MAX_NODES_PER_TREE + 1).collect()
-        _check_size(rows, MAX_NODES_PER_TREE)
-        tree = Tree.of(self._nodes_below({row.id: row for row in rows}, 0, ROOT))
+        tree = Tree.of(self._nodes_below(saved_mllib_nodes(spark, self.path), 0, ROOT))
         return tree.to_table(spark)
 
     def _nodes_below(self, saved: Mapping[int, Row], saved_id: int, node_no: int) -> Iterator[Node]:
@@ -115,6 +118,14 @@ class MllibTree:
         yield from self._nodes_below(saved, row.rightChild, 2 * node_no + 1)
 
 
+def saved_mllib_nodes(spark: SparkSession, path: str) -> dict[int, Row]:
+    """The nodes of a decision tree that MLlib has saved, by their ids. The root has id 0."""
+    nodes = spark.read.schema(_MLLIB_NODE).parquet(f"{path}/data")
+    rows = nodes.limit(MAX_NODES_PER_TREE + 1).collect()
+    _check_size(rows, MAX_NODES_PER_TREE)
+    return {row.id: row for row in rows}
+
+
 def _node_columns(nodes: DataFrame) -> DataFrame:
     if "model_id" not in nodes.columns:
         nodes = nodes.withColumn("model_id", F.lit(1))

@@ -2,26 +2,26 @@
 
 A tree learner sees only the bin that a value falls in. So the training rows are first counted
 per combination of bins and label, and MLlib is given these cells with their counts as weights.
-The tree is the same, but the rows are only scanned, never cached or visited once per level, and
-the fit works on at most 2 * 32^4 cells however many rows there are.
+The rows are thus only scanned, never cached or visited once per level, and the fit works on at
+most 2 * 32^4 cells however many rows there are.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetmend.columns import FEATURES, LABEL
-from fleetmend.functions.metrics import total_if
 from fleetmend.models.binning import CODES, Binning
+from fleetmend.models.store import saved_mllib_nodes
 from fleetmend.models.tree import Tree
 from fleetmend.operators.profiles import MAX_BINS
+from fleetmend.sources.scratch import scratch_folder
 
 MAX_DEPTH = 5
 
@@ -30,9 +30,6 @@ _MIN_GAIN = 1e-12
 _CELLS_PER_TASK = 250_000
 _MAX_CELLS = 2 * MAX_BINS ** len(FEATURES)
 
-# MLlib describes a tree from the root down, left branch first, with such a line for each node.
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) (?:<= |in \{)([\d.,]+)|Predict:")
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -57,28 +54,26 @@ class TrainingSet:
         learner = DecisionTreeRegressor(
             labelCol=LABEL,
             weightCol="row_count",
-            leafCol="leaf",
             maxDepth=max_depth,
             maxBins=MAX_BINS,
             minInfoGain=_MIN_GAIN,
             seed=0,
         )
-        cells = self.binning.with_vectors(self.cells, features)
-        model = learner.fit(cells)
-        counts = (total_if(F.col(LABEL) == label, "row_count") for label in (0, 1))
-        per_leaf = sorted(model.transform(cells).groupBy("leaf").agg(*counts).collect())
-        leaves = (Tree.leaf(int(negatives), int(positives)) for _, negatives, positives in per_leaf)
-        return self._next_branch(_DESCRIBED_NODE.finditer(model.toDebugString), leaves, features)
-
-    def _next_branch(
-        self, described: Iterator[re.Match], leaves: Iterator[Tree], features: Sequence[str]
-    ) -> Tree:
-        """The next node and all below it, with their tests turned back into raw values."""
-        place, test = next(described).groups()
-        if place is None:
-            return next(leaves)
-        feature, codes = features[int(place)], [int(float(code)) for code in test.split(",")]
-        left, right = (self._next_branch(described, leaves, features) for _ in range(2))
+        spark = self.cells.sparkSession
+        path = f"{scratch_folder(spark)}/tree"
+        learner.fit(self.binning.with_vectors(self.cells, features)).save(path)
+        return self._branch(saved_mllib_nodes(spark, path), 0, features)
+
+    def _branch(self, saved: Mapping[int, Row], saved_id: int, features: Sequence[str]) -> Tree:
+        """A fitted node and all below it, with their tests turned back into raw values."""
+        node = saved[saved_id]
+        if node.leftChild < 0:
+            weight, positives = map(round, node.impurityStats[:2])
+            return Tree.leaf(weight - positives, positives)
+        feature = features[node.split.featureIndex]
+        codes = list(map(int, node.split.leftCategoriesOrThreshold))
+        children = node.leftChild, node.rightChild
+        left, right = (self._branch(saved, child, features) for child in children)
         if feature in self.binning.boundaries:
             return Tree.split(feature, left, right, self.binning.boundaries[feature][codes[0]])
         values = self.binning.categories[feature]

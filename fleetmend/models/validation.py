@@ -5,7 +5,7 @@ several times, so they should be stored rather than costly to compute.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -23,6 +23,7 @@ from fleetmend.models.tree import Tree
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.matrix import label_known_before
 from fleetmend.operators.running import numbered
+from fleetmend.sources.scratch import materialize
 from fleetmend.sources.writers import literal_table
 
 FOLDS = 3
@@ -114,32 +115,39 @@ def with_aircraft_fold(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def out_of_fold_predictions(rows: DataFrame) -> DataFrame:
     """Add the ``prediction`` of a tree fitted on the other folds; null if they are empty."""
-    return rows.withColumn("prediction", _prediction_by("fold_no", _fold_trees(rows)))
+    trees = _fold_trees(rows).items()
+    by_fold = (F.when(F.col("fold_no") == no, tree.prediction()) for no, tree in trees)
+    return rows.withColumn("prediction", F.coalesce(*by_fold))
 
 
 def walk_forward(rows: DataFrame, horizon_days: int) -> DataFrame:
-    """Per month, the confusion counts of a tree fitted on the labels known when it began."""
-    dated = rows.withColumn("month_start", month_of("timeid"))
-    first_days = dict(dated.groupBy("month_start").agg(F.min("timeid")).collect())
-    earliest = min(first_days.values(), default=None)
-    months = [month for month in first_days if (month - earliest).days > horizon_days]
-    pasts = [rows.where(label_known_before(month, horizon_days)) for month in months]
-    fits = [partial(fit_tree, past) for past in pasts]
-    trees = dict(zip(map(date.isoformat, months), side_by_side(rows.sparkSession, fits)))
-    train_rows = _choose("month_start", {m: F.lit(t.training_rows) for m, t in trees.items()})
-    return (
-        dated.withColumn("prediction", _prediction_by("month_start", trees))
-        .groupBy("month_start")
-        .agg(*confusion_counts())
-        .select(
-            "month_start",
-            train_rows.cast("bigint").alias("train_rows"),
-            F.expr("tp + fp + fn + tn AS test_rows"),
-            F.expr("tp + fn AS positives"),
-            *CELLS,
-            *ratios("accuracy"),
-        )
-        .where("train_rows > 0")
+    """Per month, the confusion counts of a tree fitted on the labels known when it began.
+
+    The rows are stored by month, so a fit reads only earlier months and a test only its own.
+    """
+    month_start = F.col("month_start")
+    dated = materialize(rows.withColumn("month_start", month_of("timeid")), ["month_start"])
+
+    def tested(month: date) -> dict | None:
+        start = calendar_day(month)
+        settled = (month_start < start) & label_known_before(month, horizon_days)
+        tree = fit_tree(dated.where(settled))
+        if not tree.nodes:
+            return None
+        predicted = dated.where(month_start == start).withColumn("prediction", tree.prediction())
+        counts = predicted.agg(*confusion_counts()).first().asDict()
+        return {"month_start": month, "train_rows": tree.training_rows, **counts}
+
+    months = sorted(month for (month,) in dated.select(month_start).distinct().collect())
+    results = side_by_side(rows.sparkSession, [partial(tested, month) for month in months[1:]])
+    schema = "month_start date, train_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint"
+    return literal_table(rows.sparkSession, list(filter(None, results)), schema).select(
+        "month_start",
+        "train_rows",
+        F.expr("tp + fp + fn + tn AS test_rows"),
+        F.expr("tp + fn AS positives"),
+        *CELLS,
+        *ratios("accuracy"),
     )
 
 
@@ -177,13 +185,3 @@ def _fold_trees(rows: DataFrame, max_depth: int = MAX_DEPTH) -> dict[int, Tree]:
     folds = range(1, FOLDS + 1)
     fits = [partial(fit_tree, rows.where(F.col("fold_no") != no), max_depth) for no in folds]
     return dict(zip(folds, side_by_side(rows.sparkSession, fits)))
-
-
-def _prediction_by(column: str, trees: Mapping[int | str, Tree]) -> Column:
-    """The prediction of the tree that the column's value selects."""
-    return _choose(column, {key: tree.prediction() for key, tree in trees.items()}).cast("int")
-
-
-def _choose(column: str, options: Mapping[int | str, Column]) -> Column:
-    chosen = [F.when(F.col(column) == key, option) for key, option in options.items()]
-    return F.coalesce(*chosen, F.lit(None))

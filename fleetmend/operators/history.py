@@ -1,6 +1,6 @@
 """The exported matrix, whose fields are all text: typing it and coding it for a learner."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,32 @@ MAX_CATEGORIES = 4
 
 # A feature whose distinct values are estimated above this is certainly not categorical.
 _CLEARLY_CONTINUOUS = 4 * MAX_CATEGORIES
+_REPEATS_AT_ONCE = 100_000
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that hashes a line's fields and which of their repeats it is.
+
+    The ids, and the splits drawn from them, do not depend on how the text is cut into parts.
+    """
+    step = _REPEATS_AT_ONCE
+    return (
+        lines.groupBy(*EXPORT_COLUMNS)
+        .count()
+        .selectExpr("*", f"explode(sequence(1, count, {step})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(count, first + {step - 1}))) AS repeat")
+        .select(
+            F.xxhash64(F.to_json(F.array(*EXPORT_COLUMNS)), "repeat").alias("line_id"),
+            *EXPORT_COLUMNS,
+        )
+    )
+
+
+def without_line_breaks(lines: DataFrame) -> DataFrame:
+    """Spell out the line breaks in fields, so that any task can start reading at any line."""
+    return lines.withColumns(
+        {field: F.regexp_replace(field, r"\r\n?|\n", r"\\n") for field in EXPORT_COLUMNS}
+    )
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -86,11 +112,16 @@ def feature_cardinalities(rows: DataFrame) -> DataFrame:
 
 
 def categories_of(rows: DataFrame, feature: str) -> list[float] | None:
-    """A categorical feature's values in the order of their codes: zero first, then ascending."""
+    """A feature's values in the order of their codes, if it is categorical."""
     found = rows.select(feature).distinct().limit(MAX_CATEGORIES + 1).collect()
     if len(found) > MAX_CATEGORIES:
         return None
-    return sorted((row[feature] for row in found), key=lambda value: (value != 0, value))
+    return in_code_order(row[feature] for row in found)
+
+
+def in_code_order(categories: Iterable[float]) -> list[float]:
+    """Zero first, then ascending."""
+    return sorted(categories, key=lambda value: (value != 0, value))
 
 
 def category_code(feature: str, categories: Sequence[float]) -> Column:

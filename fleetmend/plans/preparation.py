@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmend.columns import LABEL
 from fleetmend.functions.splits import DEFAULT_SEED, side
 from fleetmend.inputs import Data
+from fleetmend.models.binning import split_candidates
 from fleetmend.operators import history, profiles
 from fleetmend.operators.matrix import with_sensor_mean
 from fleetmend.plans.fleet import Fleet
-from fleetmend.sources.scratch import output_folder
+from fleetmend.sources.scratch import materialize, output_folder
 from fleetmend.sources.writers import accepted, write_with_quarantine
 
 TRAINING_ROWS = "training_rows"
@@ -43,10 +44,15 @@ def train_test_split(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED)
 
 
 def approx_feature_bins(spark: SparkSession, data: Data) -> DataFrame:
-    """Find boundaries that cut each feature into the 32 bins at which trees are trained."""
+    """Find boundaries that cut each feature into 32 about equally filled bins."""
     return profiles.feature_bins(Fleet(spark, data).history())
 
 
+def tree_split_candidates(spark: SparkSession, data: Data) -> DataFrame:
+    """List the thresholds at which the tree may split each feature, with their Gini gains."""
+    return split_candidates(materialize(Fleet(spark, data).history()))
+
+
 def feature_profile_by_label(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each feature between days with and without coming maintenance."""
     return profiles.profile_by_label(Fleet(spark, data).matrix())

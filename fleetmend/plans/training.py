@@ -1,4 +1,4 @@
-"""Jobs that fit models. Those that save a tree add it to the model store ``models``."""
+"""Jobs that fit models. The last tree in the model store ``models`` is the one that serves."""
 
 from datetime import date
 
@@ -10,6 +10,7 @@ from fleetmend.inputs import Data
 from fleetmend.models import alternatives, validation
 from fleetmend.models.store import ModelStore
 from fleetmend.models.training import fit_tree
+from fleetmend.operators.history import without_line_breaks
 from fleetmend.operators.matrix import complete
 from fleetmend.plans.fleet import Fleet
 from fleetmend.plans.labelling import DEFAULT_CUTOFF
@@ -19,6 +20,7 @@ from fleetmend.sources.scratch import materialize, output_folder
 from fleetmend.sources.writers import literal_table, write_csv, write_table
 
 MODELS = "models"
+TUNED_MODELS = "tuned_models"
 HOLDOUT_METRICS = "holdout_metrics"
 
 
@@ -36,8 +38,8 @@ def train_maintenance_tree(
     fleet = Fleet(spark, data)
     export = fleet.source("history_matrix")
     if not isinstance(export, CsvTable):
-        export = CsvTable(f"{out}/training_input", multi_line=True)
-        write_csv(fleet.history_lines(), export.path)
+        export = CsvTable(f"{out}/training_input")
+        write_csv(without_line_breaks(fleet.history_lines()), export.path)
     usable = load_history_matrix(spark, {"history_matrix": export}, out)
     rows = usable.withColumn("side", side("line_id", seed=seed))
 
@@ -82,20 +84,23 @@ def tree_feature_ablation(spark: SparkSession, data: Data, seed: int = DEFAULT_S
 def tune_tree_depth(
     spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Choose the depth by three-fold cross-validation, then fit and save the tree of that depth."""
+    """Choose the depth by three-fold cross-validation, then fit and save the tree of that depth.
+
+    It is saved in ``tuned_models``, where it does not displace the serving model.
+    """
     folds = fold("line_id", folds=validation.FOLDS, seed=seed)
     rows = _stored_history(spark, data).withColumn("fold_no", folds)
     depth, report = validation.depth_search(rows)
     tree = fit_tree(rows, max_depth=depth)
     if tree.nodes:
-        ModelStore(f"{output_folder(spark, out)}/{MODELS}").save(spark, tree)
+        ModelStore(f"{output_folder(spark, out)}/{TUNED_MODELS}").save(spark, tree)
     return report
 
 
 def walk_forward_backtest(spark: SparkSession, data: Data) -> DataFrame:
     """Retrain at the start of each month on the past only, and test on that month."""
     fleet = Fleet(spark, data)
-    return validation.walk_forward(_stored_matrix(fleet), fleet.horizon_days)
+    return validation.walk_forward(complete(fleet.matrix()), fleet.horizon_days)
 
 
 def unseen_aircraft_validation(
@@ -140,14 +145,14 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Retrain on the fleet, and let the new tree serve only if it does better on the latest days.
 
-    The model store serves the winner. An empty one first takes the current one of ``model_nodes``.
+    The tree to beat is the current one of ``model_nodes``. A challenger that wins is added to the
+    model store; an empty store first takes the current tree.
     """
     fleet = Fleet(spark, data)
     store = ModelStore(f"{output_folder(spark, out)}/{MODELS}")
+    current = fleet.current_tree()
     if store.current_id(spark) is None:
-        current = store.save(spark, fleet.current_tree())
-    else:
-        current = store.current(spark)
+        store.save(spark, current)
     rows = _stored_matrix(fleet)
     winner, account = validation.challenge(rows, current, test_from, fleet.horizon_days)
     if winner:

@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from fleetmend.columns import FEATURES, LABEL
 from fleetmend.definitions import sql_definition
 from fleetmend.sources.schemas import SCHEMAS, declared_schema
 from fleetmend.sources.writers import literal_table
@@ -143,6 +144,25 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_fair_candidates(candidates: Sequence[Row], rows: pd.DataFrame) -> None:
+    """Few values are all thresholds, many fill their bins evenly; counts and gains are exact."""
+
+    def impurity(labels: pd.Series) -> float:
+        return 2 * labels.sum() * (1 - labels.mean()) / len(rows)
+
+    assert sorted(found.feature for found in candidates) == sorted(FEATURES)
+    for feature, row_count, thresholds, *per_threshold in candidates:
+        values = sorted(set(rows[feature]))
+        assert row_count == len(rows) and len(thresholds) < 32
+        assert thresholds == [v for v in values[:-1] if v in thresholds or len(values) <= 32]
+        for _, own in rows[feature].groupby(pd.Series(thresholds).searchsorted(rows[feature])):
+            assert own.nunique() == 1 or len(own) <= 0.08 * len(rows) + 1
+        for threshold, negatives, positives, gain in zip(thresholds, *per_threshold, strict=True):
+            left, right = (rows[LABEL][(rows[feature] > threshold) == side] for side in (0, 1))
+            assert (negatives + positives, positives) == (len(left), left.sum())
+            assert gain == pytest.approx(impurity(rows[LABEL]) - impurity(left) - impurity(right))
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -10,11 +10,12 @@ from pyspark.ml.feature import VectorAssembler
 from fleetmend.columns import FEATURES, LABEL
 from fleetmend.functions.splits import side
 from fleetmend.models import alternatives, validation
+from fleetmend.models.binning import split_candidates
 from fleetmend.models.store import MllibTree, ModelStore, current_tree, saved_trees
 from fleetmend.models.training import fit_tree
 from fleetmend.models.tree import Node, Tree
 from fleetmend.sources import MissingInputError
-from tests.support import table_of
+from tests.support import assert_fair_candidates, table_of
 
 ROW = f"{LABEL} int, " + ", ".join(f"{feature} double" for feature in FEATURES)
 STUMP = Tree.of([Node(1, 5, 5, "sensorvalue", 0.1 + 0.2), Node(2, 4, 1), Node(3, 1, 4)])
@@ -25,22 +26,51 @@ def predictions(tree, rows):
     return [prediction for (prediction,) in rows.select(tree.prediction()).collect()]
 
 
-@pytest.fixture(scope="module")
-def mllib_fit(spark):
-    """Rows with the predictions of MLlib's own Gini classifier, and that classifier."""
-    random, rows = Random(1), []
+# With the uneven values, splits of the fifth level tie exactly, so that either would be right.
+@pytest.fixture(scope="module", params=[([1] * 12, 5), ([60, 1, 1, 2, 1, 1, 2, 1, 1, 1, 40, 1], 4)])
+def mllib_fit(spark, request):
+    """Rows with even or uneven values, predicted by MLlib's own Gini classifier, and that model."""
+    random, rows, (weights, depth) = Random(1), [], request.param
     for _ in range(3000):
-        features = [random.randrange(12) for _ in FEATURES]
+        features = random.choices(range(12), weights, k=len(FEATURES))
         rows.append((int(random.gauss(features[0] + 2 * features[3], 4) > 20), *features))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     vectors = assembler.transform(table_of(spark, ROW, rows))
-    model = DecisionTreeClassifier(labelCol=LABEL).fit(vectors)
+    model = DecisionTreeClassifier(labelCol=LABEL, maxDepth=depth).fit(vectors)
     return model.transform(vectors), model
 
 
 def test_fitting_on_counted_cells_gives_the_gini_tree_of_the_rows(mllib_fit):
-    rows, _ = mllib_fit
-    assert predictions(fit_tree(rows), rows) == [row.prediction for row in rows.collect()]
+    rows, model = mllib_fit
+    tree = fit_tree(rows, model.getMaxDepth())
+    assert predictions(tree, rows) == [row.prediction for row in rows.collect()]
+
+
+@pytest.mark.parametrize(
+    ("feature", "values", "faulty"),
+    [
+        ("sensorvalue", "if(id < 5050, 50 + id % 5, if(id < 5300, 60, 70))", 70),
+        ("flightcycles", "if(id < 300, 1, 4)", 1),
+        ("sensorvalue", "if(id < 5030, id / 100, 70)", 70),
+    ],
+    ids=["rare neighbour", "rare value", "frequent among many"],
+)
+def test_no_value_is_lost_in_the_bin_of_a_frequent_one(spark, feature, values, faulty):
+    features = (f"double({values if name == feature else 1}) AS {name}" for name in FEATURES)
+    rows = spark.range(10_000).selectExpr(*features, f"int({feature} = {faulty}) AS {LABEL}")
+    tree = fit_tree(rows, max_depth=1, find_categories=False)
+    assert predictions(tree, rows) == [row[LABEL] for row in rows.collect()]
+
+
+def test_bins_stay_small_beside_frequent_values(spark):
+    rows = spark.range(20_000).selectExpr(
+        f"int(id % 7 = 0) AS {LABEL}",
+        "double(if(id % 50 = 0, id / 1900, id % 11)) AS flighthours",
+        "double(least(id, 31)) AS flightcycles",
+        "double(least(id, 32)) AS delayedminutes",
+        "double(if(id % 3 = 0, 9000, id)) AS sensorvalue",
+    )
+    assert_fair_candidates(split_candidates(rows).collect(), rows.toPandas())
 
 
 def test_a_tree_saved_by_mllib_can_serve(spark, mllib_fit, tmp_path):

@@ -9,7 +9,9 @@ import pytest
 
 from fleetmend.columns import FEATURES, LABEL, MATRIX_COLUMNS
 from fleetmend.models.store import ModelStore, current_tree
-from tests.support import assert_same_rows, defined, outcomes_of
+from fleetmend.models.tree import Tree
+from fleetmend.plans.training import retrain_and_promote
+from tests.support import assert_fair_candidates, assert_same_rows, defined, outcomes_of
 
 
 def history(outcome):
@@ -147,7 +149,8 @@ def test_the_most_accurate_depth_is_fitted_on_all_rows(spark, outcome):
     assert (depths.usable_rows == len(rows)).all() and (depths.positives == rows[LABEL].sum()).all()
     assert depths.accuracy.min() >= best_rule(rows, FEATURES) - 0.01 - 2 / sqrt(len(rows))
     assert list(depths.index[depths.chosen]) == [depths.accuracy.idxmax()]
-    saved = ModelStore(f"{outcome.out}/models").current(spark)
+    assert ModelStore(f"{outcome.out}/models").current_id(spark) is None
+    saved = ModelStore(f"{outcome.out}/tuned_models").current(spark)
     assert saved.training_rows == len(rows)
     assert max(node.depth for node in saved.nodes.values()) == depths.accuracy.idxmax()
 
@@ -216,6 +219,16 @@ def test_the_better_of_current_and_challenger_serves(spark, outcome):
     assert serving == contest.current_model_id + contest.promoted
 
 
+def test_the_tree_to_beat_is_that_of_the_inputs_even_if_the_store_has_one(spark, folders, tmp_path):
+    ModelStore(f"{tmp_path}/models").save(spark, Tree.leaf(1, 0))
+    assert retrain_and_promote(spark, folders["empty"], tmp_path).first().current_model_id == 12
+
+
+@outcomes_of("tree_split_candidates")
+def test_split_candidates_are_counted_exactly(outcome):
+    assert_fair_candidates(outcome.rows, history(outcome))
+
+
 @outcomes_of("run_all_stages")
 def test_all_stages_answer_every_request_that_has_its_features(outcome):
     columns = ["request_id", "status", *FEATURES]
@@ -246,6 +259,7 @@ def test_new_models_take_over_while_every_request_is_answered_once(outcome):
         for job, row_count in {
             "train_maintenance_tree": 1,
             "fitted_tree_nodes": 0,
+            "tree_split_candidates": 0,
             "tree_holdout_predictions": 0,
             "class_weighted_tree": 0,
             "tree_feature_ablation": 5,
