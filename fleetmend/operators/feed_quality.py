@@ -7,51 +7,69 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY
+from fleetmend.functions.dates import FIRST_FILING_DAY, calendar_day
 from fleetmend.functions.parsing import aircraft_of_file
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
 
+_COPY_SUFFIX = r"_\d+(?=\.\w{3}$)"
+
 
 def delay_distribution(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and ``delay_days``, the rows that came that late and the share in by then.
 
     A source gives the ``row_count`` by the day that rows are about, ``timeid``, and the day that
-    they ``arrived_on``. The window holds one row per length of delay.
+    they ``arrived_on``. Rows whose clock was evidently reset or ran ahead are counted under a null
+    delay and have no share. The window holds one row per length of delay.
     """
-    source = Window.partitionBy("source")
-    arrived, in_all = (F.sum("row_count").over(w) for w in (source.orderBy("delay_days"), source))
+    delay = F.datediff("arrived_on", "timeid")
+    believable = (F.col("timeid") >= calendar_day(FIRST_FILING_DAY)) & (delay >= -1)
+    dated = Window.partitionBy("source", F.isnull("delay_days"))
+    arrived, in_all = (F.sum("row_count").over(w) for w in (dated.orderBy("delay_days"), dated))
     return (
         _by_source(sources)
         .where("timeid IS NOT NULL")
-        .groupBy("source", F.datediff("arrived_on", "timeid").alias("delay_days"))
+        .groupBy("source", F.when(believable, delay).alias("delay_days"))
         .agg(F.sum("row_count").alias("row_count"))
-        .withColumn("arrived_share", arrived / in_all)
+        .withColumn("arrived_share", F.when(F.isnotnull("delay_days"), arrived / in_all))
     )
 
 
 def copied_files(files: DataFrame) -> DataFrame:
     """Each file with the aircraft and the text of one that landed earlier, and that first file.
 
+    A name in other case or with a suffix such as ``_2`` still means the same aircraft here. Other
+    jobs take it for another, so such a copy is in no daily mean twice; see ``counts_twice``.
     Whole texts are compared by their digest, so no text is shuffled.
     """
-    content = ["aircraftid", "digest"]
     digests = materialize(
-        files.select(
+        files.withColumn("plain_name", F.regexp_replace("file_name", _COPY_SUFFIX, "")).select(
             "file_name",
-            "landed_at",
+            F.struct("landed_at", "file_name").alias("landing"),
             aircraft_of_file("file_name").alias("aircraftid"),
+            F.upper(aircraft_of_file("plain_name")).alias("meant"),
             F.unhex(F.sha2("file_text", 256)).alias("digest"),
         )
     )
-    originals = (
-        digests.groupBy(*content)
-        .agg(F.expr("min(struct(landed_at, file_name)) AS first"), F.count("*").alias("copies"))
+    content, as_read = Window.partitionBy("meant", "digest"), ["meant", "digest", "aircraftid"]
+    firsts = (
+        digests.groupBy(*as_read)
+        .agg(F.min("landing").alias("first_as_read"), F.count("*").alias("copies"))
+        .withColumns(
+            {"first": F.min("first_as_read").over(content), "copies": F.sum("copies").over(content)}
+        )
         .where("copies > 1")
     )
     return (
-        lookup(digests, originals, content)
-        .selectExpr("file_name", "aircraftid", "first.file_name AS copy_of", "copies")
-        .where("file_name != copy_of")
+        lookup(digests, firsts, as_read)
+        .where("landing != first")
+        .selectExpr(
+            "file_name",
+            "aircraftid",
+            "first.file_name AS copy_of",
+            "copies",
+            "landing != first_as_read AS counts_twice",
+        )
     )
 
 
@@ -78,9 +96,11 @@ def misspelt_registrations(known: DataFrame, sources: Mapping[str, DataFrame]) -
 def outages(daily: DataFrame, current_kpis: DataFrame) -> DataFrame:
     """Runs of an aircraft's flying days without any readable value. Days on the ground are skipped.
 
-    A day with a value ends the run. The window holds one row per calendar day of an aircraft.
+    A day with a value ends the run. KPI rows under a blank, padded or lower-case registration are
+    of no real aircraft and are left out. The window holds one row per calendar day of an aircraft.
     """
-    flown = current_kpis.where("flightcycles > 0").select(*AIRCRAFT_DAY, "flightcycles")
+    registered = current_kpis.where("aircraftid = upper(trim(aircraftid)) AND aircraftid != ''")
+    flown = registered.where("flightcycles > 0").select(*AIRCRAFT_DAY, "flightcycles")
     measured = daily.where("sensorvalue IS NOT NULL").select(*AIRCRAFT_DAY, "sensorvalue")
     so_far = Window.partitionBy("aircraftid").orderBy("timeid")
     return (

@@ -8,6 +8,7 @@ from fleetmend.functions.parsing import aircraft_of_file
 from fleetmend.inputs import Data
 from fleetmend.operators import feed_quality
 from fleetmend.operators.readings import per_day
+from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
 from fleetmend.plans.ingestion import daily_mean_both_folders
 
@@ -19,12 +20,16 @@ def arrival_delays(spark: SparkSession, data: Data) -> DataFrame:
         days = F.col(day).alias("timeid"), day_of(arrival).alias("arrived_on")
         return rows.select(*days, F.lit(1).alias("row_count"))
 
+    def counted_lines(lines: DataFrame) -> DataFrame:
+        dated = lines.withColumn("arrived_on", day_of("landed_at"))
+        return per_day(dated, ["arrived_on"], row_count=F.count("*"))
+
     fleet = Fleet(spark, data)
-    lines = fleet.sensor_lines("landed_at").withColumn("arrived_on", day_of("landed_at"))
     loads, entries = fleet.utilization("loaded_at"), fleet.interruptions("logged_at")
     return feed_quality.delay_distribution(
         {
-            "sensor_readings": per_day(lines, ["arrived_on"], row_count=F.count("*")),
+            "sensor_readings": counted_lines(fleet.sensor_lines("landed_at")),
+            "sensor_files": counted_lines(file_lines(fleet.sensor_files("landed_at"))),
             "aircraft_utilization": single_rows(loads, "timeid", "loaded_at"),
             "operation_interruptions": single_rows(entries, "start_day", "logged_at"),
         }
@@ -32,7 +37,7 @@ def arrival_delays(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def copied_sensor_files(spark: SparkSession, data: Data) -> DataFrame:
-    """List files that lie in the folder again under another name, and so count a flight twice."""
+    """List files that lie in the folder again under another name, and which count twice."""
     return feed_quality.copied_files(Fleet(spark, data).sensor_files("landed_at"))
 
 

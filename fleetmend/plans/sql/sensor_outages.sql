@@ -12,7 +12,7 @@ FROM (
             WHERE d.aircraftid = k.aircraftid AND d.timeid <= k.timeid AND sensorvalue IS NOT NULL
         ) AS last_measured
     FROM upsert_utilization k
-    WHERE flightcycles > 0
+    WHERE flightcycles > 0 AND aircraftid = upper(trim(aircraftid, ' ')) AND aircraftid <> ''
 )
 WHERE last_measured IS DISTINCT FROM timeid
 GROUP BY aircraftid, last_measured
