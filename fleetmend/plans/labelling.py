@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmend.columns import AIRCRAFT_DAY, EXPORT_COLUMNS
+from fleetmend.columns import AIRCRAFT_DAY, EXPORT_COLUMNS, KPIS
 from fleetmend.inputs import Data, Inputs
-from fleetmend.operators import label_reports, matrix
+from fleetmend.operators import label_reports, matrix, wear
 from fleetmend.operators.interruptions import unscheduled, with_next_start
 from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.scratch import output_folder
@@ -71,6 +71,22 @@ def days_to_next_interruption(spark: SparkSession, data: Data) -> DataFrame:
     return with_next_start(days, fleet.interruptions()).drop("ever_interrupted")
 
 
+def aircraft_history_features(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Store as ``history_features`` each labelled day's recent and usual level, and its wear."""
+    fleet = Fleet(spark, data)
+    features = wear.history_features(
+        fleet.daily_means(), fleet.kpi_records(), fleet.interruptions(), fleet.horizon_days
+    )
+    return write_table(features, f"{output_folder(spark, out)}/history_features")
+
+
+def subsystem_reliability(spark: SparkSession, data: Data) -> DataFrame:
+    """Report each subsystem's unscheduled interruptions per 1,000 flight hours, month by month."""
+    fleet = Fleet(spark, data)
+    kpis = fleet.table("aircraft_utilization", "record_id", *AIRCRAFT_DAY, *KPIS)
+    return wear.fault_rates(kpis, unscheduled(fleet.log(), fleet.label.kinds))
+
+
 def label_balance_by_horizon(spark: SparkSession, data: Data) -> DataFrame:
     """Show how the share of positive labels changes with the length of the warning horizon."""
     return label_reports.balance_by_horizon(*Fleet(spark, data).matrix_sources())
