@@ -15,6 +15,7 @@ from fleetmend.plans.live import LiveJobs
 from fleetmend.plans.serving import classify_requests
 from fleetmend.plans.stages import STAGES, run_stages
 from fleetmend.plans.training import MODELS
+from fleetmend.sources.merged_table import outdated_below
 from fleetmend.sources.readers import MissingInputError, tables_in
 from fleetmend.sources.schemas import declared_schema
 from fleetmend.sources.writers import literal_table, write_table
@@ -63,6 +64,12 @@ def _watch(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) ->
     job.run(None if options.once else options.every)
 
 
+def _outdated(spark: SparkSession, inputs: Inputs, options: argparse.Namespace) -> None:
+    """List the folders in OUT that hold only replaced copies of rows, and are safe to delete."""
+    for folder in outdated_below(spark, options.out):
+        print(folder)
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     """The data folder's tables, overridden by a model trained into OUT, then by the file."""
     tables = tables_in(spark, options.data) if options.data else {}
@@ -103,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("name", choices=LiveJobs.NAMES)
     watch.add_argument("--every", default="1 minute", help="time between batches")
     watch.add_argument("--once", action="store_true", help="take in what has landed, then stop")
+
+    command("outdated", _outdated)
     return parser
 
 

@@ -41,6 +41,11 @@ def filing_day(column: str) -> Column:
     return F.expr(f"least(greatest({column}, date'{FIRST_FILING_DAY}'), date'{LAST_FILING_DAY}')")
 
 
+def filed_under(day: date) -> date:
+    """The ``filing_day`` of a single day."""
+    return min(max(day, FIRST_FILING_DAY), LAST_FILING_DAY)
+
+
 def day_offsets(first: int, last: int) -> Column:
     """One row for each whole number from ``first`` to ``last``, both included."""
     return F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(1)))

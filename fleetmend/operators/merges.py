@@ -4,8 +4,8 @@ A merge rewrites only the partitions that its batch touches, and has no effect i
 has a batch of that name.
 """
 
+import math
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from fleetmend.sources.scratch import materialize
 _DAY = "aircraftid string, timeid date"
 _TOTALS = "readings bigint, total double, sensorvalue double"
 _KPIS = ", ".join(f"{kpi} double" for kpi in KPIS)
+_PIECE = ["file_id", "landed_at", "piece"]
 _MATRIX = f"{_DAY}, {_KPIS}, sensorvalue double, {LABEL} int"
 
 
@@ -38,22 +39,26 @@ def stored_month() -> Column:
     return month_of(filing_day("timeid"))
 
 
-def within_months(months: Collection[str]) -> Column:
-    """A filter on ``timeid`` that keeps these partitions and can be pushed down to a source."""
+class DayTable(MergedTable):
+    """A table that frequent batches update, so that a batch for one day rewrites only that day."""
 
-    def span(start: date) -> str:
-        begun = f"timeid >= date'{start}'" if start > FIRST_FILING_DAY else "true"
-        not_over = f"timeid <= last_day(date'{start}')" if start < LAST_FILING_DAY else "true"
-        return f"{begun} AND {not_over}"
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, filing_day("timeid"), gather=True)
 
-    return F.expr(" OR ".join(span(date.fromisoformat(month)) for month in months) or "false")
 
+def within_days(partitions: Collection[str]) -> Column:
+    """A filter on ``timeid`` for these partitions of a ``DayTable``, fit to be pushed down."""
+    ends = {str(FIRST_FILING_DAY): "<", str(LAST_FILING_DAY): ">"}
+    listed = ", ".join(f"date'{day}'" for day in partitions)
+    beyond = (f" OR timeid {ends[day]} date'{day}'" for day in partitions if day in ends)
+    return F.expr(f"timeid IN ({listed or 'NULL'}){''.join(beyond)}")
 
-class DailyMeansTable(MergedTable):
+
+class DailyMeansTable(DayTable):
     """The number of ``readings``, their ``total`` and their mean per aircraft-day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_DAY}, {_TOTALS}", stored_month())
+        super().__init__(spark, path, f"{_DAY}, {_TOTALS}")
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add sensor lines."""
@@ -61,19 +66,18 @@ class DailyMeansTable(MergedTable):
 
 
 class TrackedMeansTable(MergedTable):
-    """Daily means that also tell how many ``batches`` fed each day, and the ``last_batch``."""
+    """Daily means that also tell in which ``months`` their lines arrived."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_DAY}, {_TOTALS}, batches int, last_batch date"
-        super().__init__(spark, path, schema, stored_month())
+        super().__init__(spark, path, f"{_DAY}, {_TOTALS}, months array<date>", stored_month())
 
     def merge(self, batch: str | int, totals: DataFrame) -> None:
-        """Add one batch's daily totals, which give the batch's date as ``last_batch``."""
+        """Add the daily totals of the lines that arrived in one ``month``."""
         changes = totals.selectExpr(
-            *AIRCRAFT_DAY, "readings", "total", "sensorvalue", "1 AS batches", "last_batch"
+            *AIRCRAFT_DAY, "readings", "total", "sensorvalue", "array(month) AS months"
         )
-        tracking = F.expr("int(sum(batches)) AS batches"), F.expr("max(last_batch) AS last_batch")
-        self.upsert(batch, changes, lambda rows: add_totals(rows, *tracking))
+        months = F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
+        self.upsert(batch, changes, lambda rows: add_totals(rows, months))
 
 
 class CurrentKpisTable(MergedTable):
@@ -94,12 +98,11 @@ class CurrentKpisTable(MergedTable):
         return rows.groupBy(*AIRCRAFT_DAY).agg(*newest_record(), received)
 
 
-class FeaturesTable(MergedTable):
+class FeaturesTable(DayTable):
     """The sensor mean and the newest KPIs of each aircraft-day, whichever of them has come."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_DAY}, {_TOTALS}, record_id bigint, {_KPIS}"
-        super().__init__(spark, path, schema, stored_month())
+        super().__init__(spark, path, f"{_DAY}, {_TOTALS}, record_id bigint, {_KPIS}")
 
     def merge(self, batch: str | int, updates: DataFrame) -> None:
         """Add rows that have either ``readings`` and their ``total``, or a KPI record."""
@@ -109,58 +112,68 @@ class FeaturesTable(MergedTable):
 class CurrentLinesTable(MergedTable):
     """The typed lines of each file's latest delivery, each once.
 
-    Lines stay in the partition of the batch that brought them, which is rewritten only when one of
-    its files comes again. A list of each batch's files shows that without reading stored lines.
+    A delivery is cut into *pieces* of consecutive line numbers, so that a huge file is no hot key.
+    A batch hashes its pieces into *parts* of about ``lines_per_part``, which are the partitions.
+    A list of the pieces shows, without reading lines, which few parts a resent file has to rewrite.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{TYPED_LINE_SCHEMA}, batch_no int", F.col("batch_no"))
-        schema = "file_id bigint, oldest timestamp_ntz, newest timestamp_ntz, batch_no int"
-        self._files = MergedTable(spark, f"{path}/files", schema, F.col("batch_no"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lines_per_part: int = 20_000_000,
+        lines_per_piece: int = 100_000,
+    ):
+        place = "piece bigint, part string"
+        super().__init__(spark, path, f"{TYPED_LINE_SCHEMA}, {place}", F.col("part"))
+        schema = f"file_id bigint, landed_at timestamp_ntz, {place}, batch_no int"
+        self._pieces = MergedTable(spark, f"{path}/pieces", schema, F.col("batch_no"))
+        self._lines_per_part = lines_per_part
+        self._lines_per_piece = lines_per_piece
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add whole deliveries. One that is not later than the stored one is ignored."""
         if self.has_batch(batch):
             return
-        batch_no = F.lit(len(self.batches)).alias("batch_no")
-        landings = F.min("landed_at").alias("oldest"), F.max("landed_at").alias("newest")
+        batch_no, parts = len(self.batches), max(1, math.ceil(lines.count() / self._lines_per_part))
+        # This is the hash by which the shuffle below deals, so each of its tasks writes one part.
+        part = F.concat(F.lit(f"{batch_no}_"), F.pmod(F.hash(*_PIECE), F.lit(parts)))
+        piece = F.floor(F.col("line_no") / self._lines_per_piece)
+        lines = lines.withColumn("piece", piece).withColumn("part", part)
         # Listed under a new name each time, so that the list of a stopped attempt is replaced.
-        files = lines.groupBy("file_id").agg(*landings, batch_no)
-        self._files.replace(len(self._files.batches), files, cleared=[str(len(self.batches))])
-
-        resent = materialize(self._resent_files())
-        replaced = resent.where("replaces")
-        touched = self.partitions_of(replaced) if self.partitions else set()
-        others = self.read(touched).join(replaced, "file_id", "left_anti")
-        kept = (
-            lookup(lines, resent, ["file_id"], "left")
-            .where("newest IS NULL OR (landed_at = newest AND replaces)")
-            .select(*lines.columns, batch_no)
-            .distinct()
-        )
-        self.replace(batch, others.unionByName(kept), touched)
-
-    def _resent_files(self) -> DataFrame:
-        """The few files of this batch that have several deliveries, and where they are stored."""
-        arrived = self._files.read([str(len(self.batches))]).drop("batch_no")
-        earlier = self._files.read([str(number) for number in range(len(self.batches))])
-        stored = earlier.selectExpr("file_id", "newest AS stored_at", "batch_no")
-        return (
-            arrived.join(stored, "file_id", "left")
-            .where("newest > oldest OR stored_at IS NOT NULL")
-            .groupBy("file_id", "newest")
+        pieces = lines.select(*_PIECE).distinct().withColumn("part", part)
+        pieces = pieces.withColumn("batch_no", F.lit(batch_no))
+        self._pieces.replace(len(self._pieces.batches), pieces, cleared=[str(batch_no)])
+
+        outdated = materialize(self._outdated_pieces(batch_no))
+        is_new = F.col("batch_no") == batch_no
+        replaced, ignored = outdated.where(~is_new), outdated.where(is_new)
+        touched = self.partitions_of(replaced) if batch_no else set()
+        new = lines.repartition(parts, *_PIECE).join(ignored, _PIECE, "left_anti").distinct()
+        others = self.read(touched).join(replaced, _PIECE, "left_anti")
+        self.replace(batch, others.unionByName(new), touched)
+
+    def _outdated_pieces(self, batch_no: int) -> DataFrame:
+        """The pieces, new or stored, that lose to another delivery of one of this batch's files."""
+        pieces = self._pieces.read().withColumn("delivery", F.expr("struct(landed_at, -batch_no)"))
+        contested = (
+            pieces.groupBy("file_id")
             .agg(
-                F.expr("every(stored_at IS NULL OR newest > stored_at) AS replaces"),
-                F.expr("max_by(batch_no, struct(stored_at, -batch_no)) AS batch_no"),
+                F.max("delivery").alias("winner"),
+                F.min("delivery").alias("loser"),
+                F.max("batch_no").alias("latest"),
             )
+            .where(f"winner != loser AND latest = {batch_no}")
         )
+        losing = lookup(pieces, contested, ["file_id"]).where("delivery != winner")
+        return losing.select(*_PIECE, "part", "batch_no")
 
 
-class LabelsTable(MergedTable):
+class LabelsTable(DayTable):
     """Matrix rows whose labels follow the log, with the day each positive one was ``known_on``."""
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int):
-        super().__init__(spark, path, f"{_MATRIX}, known_on date", stored_month())
+        super().__init__(spark, path, f"{_MATRIX}, known_on date")
         self._horizon_days = horizon_days
 
     def start_with(self, unlabelled: DataFrame) -> None:
@@ -200,7 +213,7 @@ class StoredMatrix:
         month = stored_month()
         self.matrix = MergedTable(spark, f"{path}/matrix", _MATRIX, month)
         self._horizon_days = horizon_days
-        self._means = DailyMeansTable(spark, f"{path}/daily_means")
+        self._means = MergedTable(spark, f"{path}/daily_means", f"{_DAY}, {_TOTALS}", month)
         self._kpis = MergedTable(spark, f"{path}/kpi_versions", f"{_DAY}, {_KPIS}", month)
         starts_schema = "aircraftid string, start_day date, refresh_no int"
         self._starts = MergedTable(spark, f"{path}/start_days", starts_schema, F.col("refresh_no"))
@@ -221,7 +234,7 @@ class StoredMatrix:
         side_by_side(
             self.matrix.spark,
             [
-                lambda: self._means.merge(batch, lines),
+                lambda: self._means.upsert(batch, daily_totals(lines), add_totals),
                 lambda: self._kpis.upsert(batch, kpi_versions(utilization), kpi_versions),
                 lambda: self._starts.replace(batch, starts),
             ],

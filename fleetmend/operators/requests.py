@@ -1,20 +1,19 @@
 """Requests for a prediction: their features, what they lack, and their answers."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS
-from fleetmend.functions.parsing import (
-    REGISTRATION_LENGTH,
-    aircraft_of_file,
-    parsed_once,
-    request_day,
-)
+from fleetmend.functions.parsing import aircraft_of_file, parsed_once, request_day
 from fleetmend.models.tree import Tree
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.readings import daily_totals
 from fleetmend.operators.running import running
 from fleetmend.operators.utilization import HAS_KEY
+from fleetmend.sources.scratch import materialize
 
 ANSWER_SCHEMA = (
     "request_id bigint, aircraftid string, timeid date, status string, "
@@ -33,41 +32,73 @@ OBSTACLES = {
     "incomplete": " OR ".join(f"{feature} IS NULL" for feature in FEATURES),
 }
 
-# Up to this many requested aircraft are named in a filter, which skips other files unopened.
-MAX_LISTED_AIRCRAFT = 100
+# Up to this many requested aircraft and days are named in filters that reach the sources.
+MAX_LISTED_AIRCRAFT = 10_000
+MAX_LISTED_DAYS = 1000
+# More days are covered by this many ranges.
+_DAY_RANGES = 50
 # Up to about this many are broadcast as 8-byte hashes, which skips other files unparsed.
 MAX_BROADCAST_AIRCRAFT = 1_000_000
 
+# What is known of an aircraft-day, and how arrivals add to it.
+_STATE = {"readings": F.sum, "total": F.sum, "kpis": F.max}
+
 
 def typed_requests(requests: DataFrame) -> DataFrame:
     """Add ``timeid``, the day that ``day_text`` asks for, or null if it is not a real date."""
     return requests.select("*", parsed_once(timeid=request_day("day_text")))
 
 
-def narrowed_to(
-    requests: DataFrame, files: DataFrame, utilization: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Leave out sensor files and KPI rows that no request can need. Answers stay the same.
+class AskedFor:
+    """The aircraft and days that typed requests name, to leave out data that none of them needs.
 
-    When too many aircraft are asked about to broadcast them, all files are read: that is cheaper
-    than shuffling the files' text.
+    Answers stay the same. When too many aircraft are asked about to list or broadcast them, the
+    data of all aircraft are read, which is then cheaper than shuffling them.
     """
-    valid = requests.where(HAS_KEY)
-    aircraft = valid.where(F.length("aircraftid") <= REGISTRATION_LENGTH).select("aircraftid")
-    estimate, first_day, last_day = valid.agg(
-        F.approx_count_distinct("aircraftid"),
-        F.min("timeid").cast("string"),
-        F.max("timeid").cast("string"),
-    ).first()
-    files_aircraft = aircraft_of_file("file_name")
-    if estimate <= MAX_LISTED_AIRCRAFT:
-        listed = [row.aircraftid for row in aircraft.distinct().collect()]
-        files = files.where(files_aircraft.isin(listed))
-    elif estimate <= MAX_BROADCAST_AIRCRAFT:
-        hashes = F.broadcast(aircraft.select(F.xxhash64("aircraftid").alias("asked")).distinct())
-        files = files.join(hashes, F.xxhash64(files_aircraft) == F.col("asked"), "left_semi")
-    days = F.col("timeid").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    return files, utilization.where(days)
+
+    def __init__(self, requests: DataFrame):
+        valid = requests.where(HAS_KEY)
+        self._aircraft = valid.select("aircraftid").distinct()
+        self._estimate, days = valid.agg(
+            F.approx_count_distinct("aircraftid"), F.collect_set("timeid")
+        ).first()
+        self._on_days = _on_days(sorted(days))
+        self._listed = None
+        if self._estimate <= MAX_LISTED_AIRCRAFT:
+            self._listed = [name for (name,) in self._aircraft.collect()]
+
+    def files(self, files: DataFrame) -> DataFrame:
+        """The sensor files of the aircraft."""
+        named = files.withColumn("aircraftid", aircraft_of_file("file_name"))
+        return self._of_aircraft(named).drop("aircraftid")
+
+    def days(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the aircraft and one of the days."""
+        return self._of_aircraft(rows.where(self._on_days))
+
+    def _of_aircraft(self, rows: DataFrame) -> DataFrame:
+        if self._listed is not None:
+            # Spelt in hexadecimal, no typed text can be taken for SQL.
+            names = ", ".join(f"string(X'{name.encode().hex()}')" for name in self._listed)
+            return rows.where(f"aircraftid IN ({names or 'NULL'})")
+        if self._estimate > MAX_BROADCAST_AIRCRAFT:
+            return rows
+        hashes = F.broadcast(self._aircraft.select(F.xxhash64("aircraftid").alias("asked")))
+        hashed = rows.withColumn("asked", F.xxhash64("aircraftid"))
+        return hashed.join(hashes, "asked", "left_semi").drop("asked")
+
+
+def requested_kpis(requests: DataFrame, utilization: DataFrame) -> DataFrame:
+    """The KPI rows that requests ask for, with their number and whether each is ``newest``."""
+    questions = requests.where(HAS_KEY).select(*AIRCRAFT_DAY, "request_id")
+    fetched = materialize(AskedFor(requests).days(utilization))
+    days = (
+        fetched.unionByName(questions, allowMissingColumns=True)
+        .groupBy(*AIRCRAFT_DAY)
+        .agg(F.count("request_id").alias("requests"), F.max("record_id").alias("newest"))
+        .where("requests > 0")
+    )
+    return lookup(fetched, days, AIRCRAFT_DAY).withColumn("newest", F.expr("record_id = newest"))
 
 
 def with_features(requests: DataFrame, days: DataFrame) -> DataFrame:
@@ -114,32 +145,75 @@ def explanations(requests: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
-def then_and_now(
-    requests: DataFrame, lines: DataFrame, utilization: DataFrame, tree: Tree
-) -> DataFrame:
-    """Answer each request twice: from what had arrived when it was asked, and from everything.
-
-    This is an as-of join, done without pairing requests with arrivals. Arrivals and requests
-    share one timeline per aircraft-day, and running aggregates give the state at every point.
-    """
-    landings = daily_totals(lines, "landed_at").selectExpr(
+def arrivals(requests: DataFrame, landings: DataFrame, utilization: DataFrame) -> DataFrame:
+    """Requests, sensor totals and KPI rows as one table, with the time that each arrived ``at``."""
+    totals = landings.where(HAS_KEY).selectExpr(
         *AIRCRAFT_DAY, "landed_at AS at", "readings", "total"
     )
     loads = utilization.where(HAS_KEY).select(
         *AIRCRAFT_DAY, F.col("loaded_at").alias("at"), F.struct("record_id", *KPIS).alias("kpis")
     )
-    timeline = (
+    return (
         requests.selectExpr(*AIRCRAFT_DAY, "requested_at AS at", "request_id")
-        .unionByName(landings, allowMissingColumns=True)
+        .unionByName(totals, allowMissingColumns=True)
         .unionByName(loads, allowMissingColumns=True)
     )
+
+
+def combined_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The summed readings and the newest KPIs per aircraft-day and further keys."""
+    folds = (aggregate(name).alias(name) for name, aggregate in _STATE.items())
+    return rows.groupBy(*AIRCRAFT_DAY, *keys).agg(*folds)
+
+
+def answer_when_ready(requests: DataFrame, data: DataFrame, tree: Tree) -> DataFrame:
+    """Answer each request from the first moment, from its own on, at which its data were complete.
+
+    Both tables are ``arrivals``; ``data`` has one row per aircraft-day and moment. Requests that
+    are still unanswered get the status that all the data give them. Requests are never paired with
+    arrivals: going back in time, a running minimum holds the next complete state.
+    """
+    in_time = Window.partitionBy(*AIRCRAFT_DAY).orderBy("at")
+    so_far = {name: aggregate(name).over(in_time) for name, aggregate in _STATE.items()}
+    known = data.withColumns(so_far | {"until": F.lead("at").over(in_time)})
+    states = _answer_from_state(known, tree)
+    timeline = states.selectExpr(
+        *AIRCRAFT_DAY,
+        "until AS at",
+        "if(status = 'ok', struct(at AS since, record_id, sensorvalue, prediction), NULL) AS ready",
+        "if(until IS NULL, status, NULL) AS last_status",
+    ).unionByName(requests.select(*AIRCRAFT_DAY, "at", "request_id"), allowMissingColumns=True)
+    # A state that ends at the instant of a request comes after it in this order, and so is missed.
+    backwards = [F.desc_nulls_first("at"), F.desc_nulls_last("request_id")]
+    folds = {name: (F.min, name) for name in ("ready", "last_status")}
+    return (
+        running(timeline, AIRCRAFT_DAY, backwards, folds)
+        .where("request_id IS NOT NULL")
+        .selectExpr(
+            *AIRCRAFT_DAY,
+            "at",
+            "request_id",
+            """CASE WHEN timeid IS NULL THEN 'bad_request' WHEN ready IS NOT NULL THEN 'ok'
+               ELSE coalesce(last_status, 'no_sensor') END AS status""",
+            "if(ready.since < at, 0, timestampdiff(SECOND, at, ready.since)) AS waited_seconds",
+            *(f"ready.{name}" for name in ("record_id", "sensorvalue", "prediction")),
+        )
+    )
+
+
+def then_and_now(
+    requests: DataFrame, lines: DataFrame, utilization: DataFrame, tree: Tree
+) -> DataFrame:
+    """Answer each request twice: from what had arrived when it was asked, and from everything.
+
+    This is an as-of join, done without pairing requests with arrivals. Arrivals and requests
+    share one timeline per aircraft-day, and running aggregates give the state at every point.
+    """
+    timeline = arrivals(requests, daily_totals(lines, "landed_at"), utilization)
     # Arrivals have no request_id and so sort before a request of the same instant.
-    states = running(
-        timeline,
-        AIRCRAFT_DAY,
-        ["at", "request_id", "kpis.record_id"],
-        {"readings": (F.sum, "readings"), "total": (F.sum, "total"), "kpis": (F.max, "kpis")},
-    ).where("request_id IS NOT NULL")
+    order = ["at", "request_id", "kpis.record_id"]
+    folds = {name: (aggregate, name) for name, aggregate in _STATE.items()}
+    states = running(timeline, AIRCRAFT_DAY, order, folds).where("request_id IS NOT NULL")
     then = _answer_from_state(states, tree).selectExpr(
         "request_id",
         "timeid",
@@ -161,6 +235,17 @@ def _answer_from_state(states: DataFrame, tree: Tree) -> DataFrame:
     return with_answer(features.withColumn("status", _status()), tree)
 
 
+def _on_days(days: Sequence[date]) -> Column:
+    """A filter for these ascending days. If they are many, it leaves out only their widest gaps."""
+    if len(days) <= MAX_LISTED_DAYS:
+        listed = ", ".join(f"date'{day}'" for day in days)
+        return F.expr(f"timeid IN ({listed or 'NULL'})")
+    by_gap = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])
+    cuts = sorted(by_gap[: _DAY_RANGES - 1])
+    spans = ((days[first], days[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(days)]))
+    return F.expr(" OR ".join(f"timeid >= date'{a}' AND timeid <= date'{b}'" for a, b in spans))
+
+
 def _status() -> Column:
     cases = " ".join(f"WHEN {applies} THEN '{status}'" for status, applies in OBSTACLES.items())
     return F.expr(f"CASE {cases} ELSE 'ok' END")

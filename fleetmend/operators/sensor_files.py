@@ -18,6 +18,7 @@ from fleetmend.operators.readings import typed_readings
 _FIRST_FILLED_LINE = r"(?dm)^ *+[^ \n].*"
 _DATA_LINE = "line_no > 0 AND trim(line) != ''"
 _UNREADABLE_BECAUSE = """CASE
+    WHEN file_text IS NULL THEN 'unread'
     WHEN header_line IS NULL THEN 'empty'
     WHEN date_at IS NULL OR value_at IS NULL THEN 'bad_header'
 END"""

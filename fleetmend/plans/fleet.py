@@ -23,10 +23,10 @@ from fleetmend.inputs import Data, Inputs
 from fleetmend.models import store
 from fleetmend.models.tree import Tree
 from fleetmend.operators import matrix
-from fleetmend.operators.history import usable_rows
+from fleetmend.operators.history import usable_rows, with_line_ids
 from fleetmend.operators.interruptions import qualifying
 from fleetmend.operators.readings import daily_means, daily_totals
-from fleetmend.operators.requests import narrowed_to, typed_requests
+from fleetmend.operators.requests import AskedFor, typed_requests
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.operators.utilization import kpi_versions, newest_kpis, typed_utilization
 from fleetmend.sources.readers import (
@@ -78,23 +78,31 @@ class Fleet:
             rows = rows.where(F.col(ARRIVAL_COLUMNS[name]) < moment(self._before))
         return _columns_of(rows, name, columns)
 
-    def can_watch(self, name: str) -> bool:
-        """Whether a table is a folder of files, and so can be read as a stream."""
-        return isinstance(self.source(name), ParquetTable | SensorFolder)
+    def arrival_times(self, name: str) -> DataFrame:
+        """When each row of a table, or each file of a folder, arrived: the column ``at``."""
+        return select_required(self._open(name), name, [ARRIVAL_COLUMNS[name]]).toDF("at")
 
-    def watch(self, name: str, *columns: str, batch_bytes: int | None = None) -> DataFrame:
-        """Columns of an input table, as a stream of the files that land in its folder."""
-        if not self.can_watch(name):
-            raise MissingInputError(f"{name} is no folder of Parquet or sensor files to watch")
+    def watched_folder(self, name: str) -> ParquetTable | SensorFolder:
+        """The source of a table that is to be read as a stream."""
         source = self.source(name)
+        if not isinstance(source, ParquetTable | SensorFolder):
+            raise MissingInputError(f"{name} is no folder of Parquet or sensor files to watch")
+        return source
+
+    def watch(self, name: str, *columns: str, batch_bytes: int | None = None) -> DataFrame:
+        """Columns of an input table, as a stream of the files that land in its folder.
+
+        Parquet is read with the types of the files that have landed, or else the declared ones,
+        and then typed like any other source.
+        """
+        source = self.watched_folder(name)
         if isinstance(source, SensorFolder):
             return _columns_of(source.watch(self.spark, batch_bytes), name, columns)
-        # A stream reads a missing column as nulls, so files that have landed are checked first.
+        schema = declared_schema(name)
         with suppress(MissingInputError):
-            self._open(name)
-        if name in self._opened:
-            select_required(self._opened[name], name, columns)
-        return source.watch(self.spark, declared_schema(name, *columns), batch_bytes)
+            schema = source.read(self.spark).schema.toDDL()
+        rows = conformed(source.watch(self.spark, schema, batch_bytes), name)
+        return _columns_of(rows, name, columns)
 
     def sensor_lines(self, *extra: str) -> DataFrame:
         """The training lines, as text."""
@@ -108,6 +116,13 @@ class Fleet:
         """The files of the run-time folder."""
         return self.table("sensor_files", "file_name", "file_text", *extra)
 
+    def every_sensor_file(self) -> DataFrame:
+        """The files of the run-time folder, along with those that Spark's reader passes over."""
+        source, files = self.source("sensor_files"), self.sensor_files()
+        if isinstance(source, SensorFolder):
+            return files.union(source.skipped(self.spark))
+        return files
+
     def utilization(self, *extra: str) -> DataFrame:
         """All KPI rows."""
         return typed_utilization(self.table("aircraft_utilization", *extra, *AIRCRAFT_DAY, *KPIS))
@@ -161,15 +176,15 @@ class Fleet:
 
     def days_for(self, requests: DataFrame) -> DataFrame:
         """The run-time features of at least the aircraft-days that these requests ask for."""
-        files, kpis = narrowed_to(requests, self.sensor_files(), self.kpi_records())
-        return matrix.known_days(daily_totals(file_lines(files)), kpis)
+        asked = AskedFor(requests)
+        totals = daily_totals(file_lines(asked.files(self.sensor_files())))
+        return matrix.known_days(totals, asked.days(self.kpi_records()))
 
     def history_lines(self) -> DataFrame:
-        """The exported matrix as text. Lines without an id are numbered by their position."""
+        """The exported matrix as text. Lines without an id get one from their content."""
         if "line_id" in self._open("history_matrix").columns:
             return self.table("history_matrix", "line_id", *EXPORT_COLUMNS)
-        lines = self.table("history_matrix", *EXPORT_COLUMNS)
-        return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        return with_line_ids(self.table("history_matrix", *EXPORT_COLUMNS))
 
     def history(self) -> DataFrame:
         """The usable rows of the exported matrix."""

@@ -1,15 +1,19 @@
 """Jobs that keep stored tables current batch by batch, without a full rebuild.
 
-Run again with the same ``out``, each takes up only what has arrived since its last batch. That
-is told by the arrival times in the tables, so these must never be backdated.
+Run again with the same ``out``, each takes up the rows of every arrival time that it has not merged
+yet, however old that time is. If rows are added under a time that is merged already, nothing tells
+them from their fellows; all rows of that time are then set aside in the folder ``disputed``.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmend.columns import AIRCRAFT_DAY
+from fleetmend.concurrency import Result, side_by_side
 from fleetmend.functions.dates import moment, month_of
 from fleetmend.inputs import Data
 from fleetmend.operators import merges
@@ -17,51 +21,55 @@ from fleetmend.operators.readings import daily_totals, typed_readings
 from fleetmend.operators.utilization import HAS_KEY
 from fleetmend.plans.fleet import Fleet
 from fleetmend.plans.labelling import DEFAULT_CUTOFF
-from fleetmend.sources.merged_table import MergedTable
+from fleetmend.sources.ledger import Ledger
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS
 from fleetmend.sources.scratch import materialize, output_folder
 from fleetmend.sources.writers import write_table
 
-_MATRIX_SOURCES = ("sensor_readings", "aircraft_utilization", "operation_interruptions")
-_TICK = timedelta(microseconds=1)
-
 
 def upsert_daily_means(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Merge each month's readings into ``daily_means``, so that late ones correct old days."""
-    table = merges.TrackedMeansTable(spark, f"{output_folder(spark, out)}/daily_means")
-    lines = _not_yet_in(table, Fleet(spark, data)).sensor_lines("landed_at")
-    batched = lines.withColumn("last_batch", month_of("landed_at"))
-    # One pass over the lines serves all batches, however many months there are to catch up on.
-    totals = materialize(daily_totals(batched, "last_batch", landed_at=F.max("landed_at")))
-    for batch, rows in _monthly_batches(totals, "landed_at"):
-        table.merge(batch, rows)
-    return table.read().drop("total")
+    fleet, path = Fleet(spark, data), f"{output_folder(spark, out)}/daily_means"
+    table = merges.TrackedMeansTable(spark, path)
+    feed = _Feed(fleet, "sensor_readings", fleet.sensor_lines("landed_at"), path)
+    batches, lines = feed.new_months(table.batches)
+    for batch, totals in _by_month(batches, daily_totals(lines, "month")):
+        table.merge(batch, totals)
+    return table.read().selectExpr(
+        *AIRCRAFT_DAY,
+        "readings",
+        "sensorvalue",
+        "size(months) AS batches",
+        "array_max(months) AS last_batch",
+    )
 
 
 def upsert_utilization(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Merge each month's KPI loads into ``current_kpis``, one row per aircraft and day.
 
-    Rows without an aircraft or a day are set aside in ``keyless_kpis``.
+    Rows without an aircraft or a day are set aside in ``keyless_kpis``, in a folder per batch.
     """
-    out = output_folder(spark, out)
-    table = merges.CurrentKpisTable(spark, f"{out}/current_kpis")
-    fleet = Fleet(spark, data)
-    keyless = fleet.utilization("record_id", "loaded_at").where(f"NOT ({HAS_KEY})")
-    write_table(keyless, f"{out}/keyless_kpis")
-    loads = _not_yet_in(table, fleet).utilization("record_id", "loaded_at")
-    for batch, rows in _monthly_batches(loads, "loaded_at"):
-        table.merge(batch, rows)
+    fleet, out = Fleet(spark, data), output_folder(spark, out)
+    path = f"{out}/current_kpis"
+    table = merges.CurrentKpisTable(spark, path)
+    feed = _Feed(fleet, "aircraft_utilization", fleet.utilization("record_id", "loaded_at"), path)
+    for batch, loads in _by_month(*feed.new_months(table.batches)):
+        keyless = loads.where(f"NOT ({HAS_KEY})").drop("month")
+        write_table(keyless, f"{out}/keyless_kpis/batch={batch}")
+        table.merge(batch, loads)
     return table.read()
 
 
 def merge_resent_files(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Merge each month's files into ``current_lines``, where a resent file replaces the old one."""
-    table = merges.CurrentLinesTable(spark, f"{output_folder(spark, out)}/current_lines")
-    lines = _not_yet_in(table, Fleet(spark, data)).sensor_lines("file_id", "line_no", "landed_at")
-    readings = typed_readings(lines).drop("date_text", "value_text")
-    for batch, rows in _monthly_batches(readings, "landed_at"):
-        table.merge(batch, rows)
-    return table.read().drop("landed_at", "batch_no")
+    fleet, path = Fleet(spark, data), f"{output_folder(spark, out)}/current_lines"
+    table = merges.CurrentLinesTable(spark, path)
+    offered = fleet.sensor_lines("file_id", "line_no", "landed_at")
+    batches, lines = _Feed(fleet, "sensor_readings", offered, path).new_months(table.batches)
+    typed = typed_readings(lines).drop("date_text", "value_text")
+    for batch, readings in _by_month(batches, typed):
+        table.merge(batch, readings.drop("month"))
+    return table.read().select("file_id", "line_no", *AIRCRAFT_DAY, "reading")
 
 
 def refresh_labelled_matrix(
@@ -71,41 +79,61 @@ def refresh_labelled_matrix(
 
     If there is no stored matrix yet, one is first built from what arrived before ``cutoff``.
     """
-    fleet = Fleet(spark, data)
-    path = f"{output_folder(spark, out)}/stored_matrix"
+    fleet, path = Fleet(spark, data), f"{output_folder(spark, out)}/stored_matrix"
     stored = merges.StoredMatrix(spark, path, fleet.horizon_days)
+    feeds = [
+        _Feed(fleet, "sensor_readings", fleet.sensor_lines("landed_at"), path),
+        _Feed(fleet, "aircraft_utilization", fleet.utilization("loaded_at"), path),
+        _Feed(fleet, "operation_interruptions", fleet.interruptions("logged_at"), path),
+    ]
+
+    def for_each_feed(step: Callable[[_Feed], Result]) -> list[Result]:
+        return side_by_side(spark, [partial(step, feed) for feed in feeds])
 
     def take_in(before: datetime) -> None:
-        new = _not_yet_in(stored.matrix, fleet, before)
-        arrivals = new.sensor_lines(), new.utilization(), new.interruptions()
-        stored.refresh(_batch_name(before), *arrivals)
+        merged, label = stored.matrix.batches, F.when(F.col("at") < moment(before), "refresh")
+        new = for_each_feed(lambda feed: feed.new(merged, label))
+        if len(merged) < 2 or any(batches for batches, _ in new):
+            stored.refresh(f"{len(merged)}_refresh", *(rows for _, rows in new))
 
     for batch in stored.unfinished_batches():
-        take_in(datetime.fromisoformat(batch))
+        stored.refresh(batch, *for_each_feed(partial(_Feed.rows_of, batches=[batch])))
     if not stored.matrix.batches:
         take_in(cutoff)
-    take_in(max(cutoff, _latest_arrival(fleet) or cutoff) + _TICK)
+    take_in(datetime.max)
     return stored.with_previous_label()
 
 
-def _batch_name(before: datetime) -> str:
-    """A batch is named after the moment before which all its rows arrived."""
-    return before.isoformat(timespec="microseconds").replace(":", "")
+class _Feed:
+    """The rows of one source, and the ledger of those that the table at ``path`` has."""
 
+    def __init__(self, fleet: Fleet, source: str, rows: DataFrame, path: str):
+        times = fleet.arrival_times(source)
+        self._ledger = Ledger(f"{path}/ledger/{source}", times, ARRIVAL_COLUMNS[source])
+        self._disputed_path = f"{path}/disputed/{source}"
+        self._rows = rows
 
-def _not_yet_in(table: MergedTable, fleet: Fleet, before: datetime | None = None) -> Fleet:
-    """The rows that arrived after those of the table's batches."""
-    return fleet.arrived(max(map(datetime.fromisoformat, table.batches), default=None), before)
+    def new(self, merged: Sequence[str], label: Column) -> tuple[list[str], DataFrame]:
+        """The names of the batches that are due, and all their rows."""
+        if merged:
+            write_table(self._ledger.disputed(self._rows, merged), self._disputed_path)
+        batches = self._ledger.assign(merged, label)
+        return batches, self.rows_of(batches)
 
+    def new_months(self, merged: Sequence[str]) -> tuple[list[str], DataFrame]:
+        """A batch for each month with new arrivals, and their rows with that ``month``."""
+        if merged:
+            batches, rows = self.new(merged, month_of("at"))
+        else:
+            batches, rows = self._ledger.assign(merged, month_of("at")), self._rows
+        return batches, rows.withColumn("month", month_of(self._ledger.column))
 
-def _monthly_batches(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows by month of arrival, oldest first, selected by filters that reach the source."""
-    spans = rows.groupBy(month_of(arrival)).agg(F.min(arrival), F.max(arrival)).collect()
-    for _, first, last in sorted(spans):
-        arrived = F.col(arrival).between(moment(first), moment(last))
-        yield _batch_name(last + _TICK), rows.where(arrived)
+    def rows_of(self, batches: Sequence[str]) -> DataFrame:
+        """The rows that the ledger has dealt into these batches."""
+        return self._ledger.rows_of(self._rows, batches)
 
 
-def _latest_arrival(fleet: Fleet) -> datetime | None:
-    readings, kpis, log = (fleet.table(name, ARRIVAL_COLUMNS[name]) for name in _MATRIX_SOURCES)
-    return readings.union(kpis).union(log).agg(F.max("landed_at")).first()[0]
+def _by_month(batches: Sequence[str], rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each batch with its rows. They are stored by month first, so the source is read only once."""
+    staged = materialize(rows, ["month"])
+    return ((batch, staged.where(F.col("month") == batch.partition("_")[2])) for batch in batches)

@@ -15,14 +15,14 @@ def ingest_sensor_files(spark: SparkSession, data: Data, out: str | None = None)
 
     Stores ``file_readings``, with the files that lack a proper header in its quarantine.
     """
-    rows = sensor_files.readings_and_rejects(Fleet(spark, data).sensor_files())
+    rows = sensor_files.readings_and_rejects(Fleet(spark, data).every_sensor_file())
     stored = write_with_quarantine(rows, f"{output_folder(spark, out)}/file_readings")
     return accepted(stored).drop("file_text")
 
 
 def sensor_file_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Check every sensor file: its header, its lines, and the dates and values that are bad."""
-    return sensor_files.audit_files(Fleet(spark, data).sensor_files())
+    return sensor_files.audit_files(Fleet(spark, data).every_sensor_file())
 
 
 def store_typed_readings(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:

@@ -1,13 +1,23 @@
-"""The standing jobs on live feeds: folders in which new files keep landing."""
+"""The standing jobs, set up on folders in which new files keep landing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmend.columns import AIRCRAFT_DAY, KPIS, LINE_COLUMNS, LOG_COLUMNS, REQUEST_COLUMNS
+from fleetmend.concurrency import side_by_side
+from fleetmend.functions.dates import calendar_day, day_of
 from fleetmend.inputs import Data
+from fleetmend.models.training import fit_tree
 from fleetmend.models.tree import Tree
+from fleetmend.operators import matrix
+from fleetmend.operators.readings import add_totals, daily_totals
 from fleetmend.plans.fleet import Fleet
+from fleetmend.sources.folders import Folder
+from fleetmend.sources.scratch import staged
 from fleetmend.streaming.labels import LabelUpdates
 from fleetmend.streaming.readings import (
     ClosedDailyMeans,
@@ -16,16 +26,24 @@ from fleetmend.streaming.readings import (
     FileIngestion,
     RiskBoard,
 )
-from fleetmend.streaming.requests import Classifier
+from fleetmend.streaming.requests import (
+    Classifier,
+    DaysFor,
+    RetrainingClassifier,
+    WaitingClassifier,
+)
 
-# A job that has fallen behind catches up in batches of about this size.
+# A backlog is cut into about so many batches, and no batch is much larger than so many bytes, so
+# that a stop loses only part of the work. No result depends on where batches are cut.
+CATCH_UP_BATCHES = 3
 CATCH_UP_BYTES = 256 * 2**30
 
 
 class LiveJobs:
     """Sets up each standing job, with its progress and outputs in a folder of its own.
 
-    Tables that a job looks up, and the model, are opened anew for every batch.
+    Tables that a job looks up, and the model, are opened anew for every batch. With ``backlog``
+    the files that have landed already are cut into several batches even if they are small.
     """
 
     NAMES = (
@@ -36,17 +54,19 @@ class LiveJobs:
         "risk_board",
         "label_updates",
         "classifier",
+        "retraining_classifier",
+        "waiting_classifier",
     )
 
-    def __init__(self, spark: SparkSession, data: Data, out: str):
+    def __init__(self, spark: SparkSession, data: Data, out: str, backlog: bool = False):
         self._spark = spark
         self._data = data
         self._out = f"{out}/live"
+        self._backlog = backlog
 
     def file_ingestion(self) -> FileIngestion:
         """Type the lines of each sensor file as it lands."""
-        files = self._feed("sensor_files", "file_name", "file_text")
-        return FileIngestion(files, f"{self._out}/file_ingestion")
+        return FileIngestion(self._files(), f"{self._out}/file_ingestion")
 
     def daily_means(self) -> DailyMeans:
         """Keep every day's mean current."""
@@ -54,15 +74,12 @@ class LiveJobs:
 
     def closed_daily_means(self, grace_days: int = 0) -> ClosedDailyMeans:
         """Publish each day's final mean."""
-        # Cutting a backlog into batches could close a day before all its files are read.
-        columns = ["file_id", "line_no", "landed_at", *LINE_COLUMNS]
-        lines = self._fleet().watch("sensor_readings", *columns)
+        lines = self._lines("file_id", "line_no", "landed_at")
         return ClosedDailyMeans(lines, f"{self._out}/closed_daily_means", grace_days)
 
     def feature_table(self) -> FeatureTable:
         """Keep the features current as readings and KPIs come in."""
-        loads = self._feed("aircraft_utilization", "record_id", *AIRCRAFT_DAY, *KPIS)
-        return FeatureTable(self._lines(), loads, f"{self._out}/feature_table")
+        return FeatureTable(self._lines(), self._loads(), f"{self._out}/feature_table")
 
     def risk_board(self) -> RiskBoard:
         """Keep each aircraft's latest score."""
@@ -76,25 +93,63 @@ class LiveJobs:
         folder = f"{self._out}/label_updates"
         return LabelUpdates(log, fleet.unlabelled_matrix(), fleet.label, folder)
 
-    def classifier(self) -> Classifier:
-        """Answer requests as they arrive."""
-        return Classifier(
-            self._feed("prediction_requests", *REQUEST_COLUMNS),
-            lambda requests: self._fleet().days_for(requests),
-            self._model(),
-            f"{self._out}/classifier",
-        )
+    def classifier(self, days_for: DaysFor | None = None) -> Classifier:
+        """Answer requests as they arrive, by default from the sources as they are then."""
+        folder = f"{self._out}/classifier"
+        return Classifier(self._requests(), days_for or self._days_for, self._model(), folder)
+
+    def retraining_classifier(self, days_for: DaysFor | None = None) -> RetrainingClassifier:
+        """Answer requests with a tree that is retrained for every week."""
+        requests, folder = self._requests("requested_at"), f"{self._out}/retraining_classifier"
+        return RetrainingClassifier(requests, days_for or self._days_for, self._trees_as_of, folder)
+
+    def waiting_classifier(self) -> WaitingClassifier:
+        """Answer requests as soon as their data have arrived."""
+        feeds = self._requests("requested_at"), self._files("landed_at"), self._loads("loaded_at")
+        return WaitingClassifier(*feeds, self._model(), f"{self._out}/waiting_classifier")
 
     def _fleet(self) -> Fleet:
         return Fleet(self._spark, self._data)
 
+    def _days_for(self, requests: DataFrame) -> DataFrame:
+        return self._fleet().days_for(requests)
+
     def _model(self) -> Callable[[], Tree]:
         """Loads the serving tree. It is tried now, so that a job without one does not start."""
         self._fleet().current_tree()
         return lambda: self._fleet().current_tree()
 
-    def _lines(self) -> DataFrame:
-        return self._feed("sensor_readings", *LINE_COLUMNS)
+    def _trees_as_of(self, days: Sequence[date]) -> list[Tree]:
+        """For each day, the tree of the labels settled when it began. The lines are read once."""
+        fleet = self._fleet()
+        lines = fleet.sensor_lines("landed_at").withColumn("landed_on", day_of("landed_at"))
+
+        def tree_as_of(day: date, totals: DataFrame) -> Tree:
+            known = fleet.arrived(before=datetime.combine(day, time.min))
+            means = add_totals(totals.where(F.col("landed_on") < calendar_day(day)))
+            sources = means, known.utilization(), known.interruptions()
+            rows = matrix.complete(matrix.training_matrix(*sources, fleet.horizon_days))
+            with staged(rows.where(matrix.label_known_before(day, fleet.horizon_days))) as settled:
+                return fit_tree(settled)
+
+        with staged(daily_totals(lines, "landed_on")) as totals:
+            return side_by_side(self._spark, [partial(tree_as_of, day, totals) for day in days])
+
+    def _lines(self, *extra: str) -> DataFrame:
+        return self._feed("sensor_readings", *extra, *LINE_COLUMNS)
+
+    def _files(self, *extra: str) -> DataFrame:
+        return self._feed("sensor_files", "file_name", "file_text", *extra)
+
+    def _loads(self, *extra: str) -> DataFrame:
+        return self._feed("aircraft_utilization", "record_id", *AIRCRAFT_DAY, *KPIS, *extra)
+
+    def _requests(self, *extra: str) -> DataFrame:
+        return self._feed("prediction_requests", *REQUEST_COLUMNS, *extra)
 
     def _feed(self, table: str, *columns: str) -> DataFrame:
-        return self._fleet().watch(table, *columns, batch_bytes=CATCH_UP_BYTES)
+        fleet, batch_bytes = self._fleet(), CATCH_UP_BYTES
+        if self._backlog:
+            landed = Folder(self._spark, fleet.watched_folder(table).path).size()
+            batch_bytes = min(batch_bytes, landed // CATCH_UP_BATCHES + 1)
+        return fleet.watch(table, *columns, batch_bytes=batch_bytes)

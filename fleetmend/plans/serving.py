@@ -13,6 +13,12 @@ from fleetmend.sources.writers import write_table
 ANSWERS = "answers"
 
 
+def lookup_requested_kpis(spark: SparkSession, data: Data) -> DataFrame:
+    """Fetch from the source only the KPI rows of the aircraft and days that were asked about."""
+    fleet = Fleet(spark, data)
+    return requests.requested_kpis(fleet.requests(), fleet.utilization("record_id"))
+
+
 def request_features(spark: SparkSession, data: Data) -> DataFrame:
     """Validate each request and gather its four features, saying what is missing."""
     found = _requests_with_features(Fleet(spark, data))
@@ -48,9 +54,9 @@ def replay_requests_as_asked(spark: SparkSession, data: Data) -> DataFrame:
     """Compare each request's answer from the data of its time with that from complete data."""
     fleet = Fleet(spark, data)
     tree, asked = fleet.current_tree(), fleet.requests("requested_at")
-    files, loads = requests.narrowed_to(
-        asked, fleet.sensor_files("landed_at"), fleet.utilization("record_id", "loaded_at")
-    )
+    needed = requests.AskedFor(asked)
+    files = needed.files(fleet.sensor_files("landed_at"))
+    loads = needed.days(fleet.utilization("record_id", "loaded_at"))
     return requests.then_and_now(asked, file_lines(files), loads, tree)
 
 

@@ -1,181 +1,94 @@
 """The standing jobs, run over the stored tables until all rows are in.
 
-This is how a standing job is started from history, and how a change to one is tried out.
-Each keeps its progress and outputs under ``out``, and goes on from there after a stop.
+This is how a standing job is started from history, and how a change to one is tried out. Each
+streams its tables where they lie and keeps its progress and outputs under ``out``. Run again, it
+goes on from there with the files that have landed since.
 """
 
-from collections.abc import Callable
-from datetime import datetime
-from functools import partial
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmend.columns import AIRCRAFT_DAY, KPIS, LINE_COLUMNS, LOG_COLUMNS, REQUEST_COLUMNS
-from fleetmend.concurrency import side_by_side
 from fleetmend.inputs import Data
-from fleetmend.models.store import ModelStore
-from fleetmend.models.training import fit_tree
-from fleetmend.models.tree import Tree
-from fleetmend.operators import matrix
-from fleetmend.operators.merges import DailyMeansTable
+from fleetmend.operators.matrix import known_days
 from fleetmend.operators.readings import daily_totals
+from fleetmend.operators.requests import AskedFor
 from fleetmend.operators.sensor_files import file_lines
 from fleetmend.plans.fleet import Fleet
-from fleetmend.sources.folders import Folder
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS
+from fleetmend.plans.live import LiveJobs
 from fleetmend.sources.scratch import materialize, output_folder
-from fleetmend.streaming.backfill import (
-    BACKFILL_BATCHES,
-    Backfill,
-    OrderedBackfill,
-    catch_up,
-    run_backfill,
-)
-from fleetmend.streaming.labels import LabelUpdates
-from fleetmend.streaming.readings import (
-    ClosedDailyMeans,
-    DailyMeans,
-    FeatureTable,
-    FileIngestion,
-    RiskBoard,
-)
-from fleetmend.streaming.requests import Classifier
+from fleetmend.streaming.job import StandingJob
+from fleetmend.streaming.requests import DaysFor
 
 
 def stream_ingest_sensor_files(
     spark: SparkSession, data: Data, out: str | None = None
 ) -> DataFrame:
     """Append each sensor file to the typed readings exactly once, as it lands."""
-    folder = f"{output_folder(spark, out)}/file_ingestion"
-    files = _backfill(Fleet(spark, data), folder, "sensor_files", "file_name", "file_text")
-    return run_backfill(FileIngestion(files.stream, folder), files)
+    return _caught_up(_jobs(spark, data, out).file_ingestion())
 
 
 def stream_daily_sensor_mean(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Keep each aircraft's daily sensor mean current, however late its readings come."""
-    folder = f"{output_folder(spark, out)}/live_daily_means"
-    lines = _backfill(Fleet(spark, data), folder, "sensor_readings", *LINE_COLUMNS)
-    return run_backfill(DailyMeans(lines.stream, folder), lines)
+    return _caught_up(_jobs(spark, data, out).daily_means())
 
 
 def stream_closed_daily_means(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Publish each day's mean for good two days after it ends, and divert later readings."""
-    folder = f"{output_folder(spark, out)}/closed_daily_means"
-    fleet = Fleet(spark, data)
-    lines = _ordered_backfill(fleet, folder, "sensor_readings", "file_id", "line_no", *LINE_COLUMNS)
-    job = ClosedDailyMeans(lines.stream, folder, state_partitions=lines.state_partitions())
-    return run_backfill(job, lines)
+    return _caught_up(_jobs(spark, data, out).closed_daily_means())
 
 
 def stream_feature_matrix(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Join the streams of readings and of KPI loads into a current feature table for serving."""
-    folder = f"{output_folder(spark, out)}/feature_table"
-    fleet = Fleet(spark, data)
-    lines = _backfill(fleet, folder, "sensor_readings", *LINE_COLUMNS)
-    loads = _backfill(fleet, folder, "aircraft_utilization", "record_id", *AIRCRAFT_DAY, *KPIS)
-    return run_backfill(FeatureTable(lines.stream, loads.stream, folder), lines, loads)
+    return _caught_up(_jobs(spark, data, out).feature_table())
 
 
 def stream_fleet_risk_board(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Keep a board of each aircraft's latest risk, rescored as its readings come in."""
-    folder = f"{output_folder(spark, out)}/risk_board"
-    fleet = Fleet(spark, data)
-    tree, kpis = fleet.current_tree(), fleet.kpi_records()
-    lines = _backfill(fleet, folder, "sensor_readings", *LINE_COLUMNS)
-    return run_backfill(RiskBoard(lines.stream, lambda: kpis, lambda: tree, folder), lines)
+    return _caught_up(_jobs(spark, data, out).risk_board())
 
 
 def stream_label_updates(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Turn stored labels to 1 as interruptions are logged, and record when each became known."""
-    folder = f"{output_folder(spark, out)}/label_updates"
-    fleet = Fleet(spark, data)
-    log = _backfill(fleet, folder, "operation_interruptions", *LOG_COLUMNS, "logged_at")
-    job = LabelUpdates(log.stream, fleet.unlabelled_matrix(), fleet.label, folder)
-    return run_backfill(job, log)
+    return _caught_up(_jobs(spark, data, out).label_updates())
 
 
 def stream_classify_requests(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Answer requests with the current model as they arrive, each exactly once."""
-    folder = f"{output_folder(spark, out)}/classifier"
-    fleet = Fleet(spark, data)
-    tree = fleet.current_tree()
-    requests = _backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
-    classifier = _classifier(fleet, requests, lambda: tree, folder)
-    return run_backfill(classifier, requests).drop("model_id")
+    job = _jobs(spark, data, out).classifier(_stored_features(Fleet(spark, data)))
+    return _caught_up(job).drop("model_id")
 
 
 def stream_serve_while_retraining(
     spark: SparkSession, data: Data, out: str | None = None
 ) -> DataFrame:
-    """Keep answering requests while the tree is retrained, and switch models without a stop.
+    """Keep answering requests while the tree is retrained weekly, and switch without a stop.
 
-    While one delivery of requests is being answered, the tree for the next is fitted on the days
-    whose labels are settled by the time it begins. No answer thus rests on a model that knew the
-    future. Returns the answers, each with the ``model_id`` that was serving; until some labels
-    are settled there is none, and so no prediction.
+    Returns the answers, each with the ``model_id`` of the week in which it was asked.
     """
-    folder = f"{output_folder(spark, out)}/retrained_classifier"
-    fleet = Fleet(spark, data)
-    requests = _ordered_backfill(fleet, folder, "prediction_requests", *REQUEST_COLUMNS)
-    store = ModelStore(f"{folder}/models")
-    means = DailyMeansTable(spark, f"{folder}/daily_means")
-    spans = list(pairwise([None, *requests.starts]))
-
-    def retrain(delivery: int) -> Tree:
-        """The tree for a delivery; one without nodes if it is not needed or saved already."""
-        if delivery >= len(spans) or (store.current_id(spark) or 0) > delivery:
-            return Tree()
-        return _tree_as_of(fleet, means, delivery, *spans[delivery])
-
-    def serving_tree() -> Tree:
-        return store.current(spark) if store.current_id(spark) else Tree()
-
-    classifier, tree = side_by_side(
-        spark, [partial(_classifier, fleet, requests, serving_tree, folder), partial(retrain, 0)]
-    )
-    with classifier.running(processingTime="0 seconds") as (query,):
-        for delivery in range(len(spans)):
-            if tree.nodes:
-                store.save(spark, tree)
-            requests.land(delivery)
-            answering, retraining = partial(catch_up, query), partial(retrain, delivery + 1)
-            _, tree = side_by_side(spark, [answering, retraining])
-    return classifier.result()
-
-
-def _tree_as_of(
-    fleet: Fleet, means: DailyMeansTable, batch: int, since: datetime | None, now: datetime
-) -> Tree:
-    """Add the readings that came since the last fit to ``means``, and fit on the settled days."""
-    means.merge(batch, fleet.arrived(since, now).sensor_lines())
-    known = fleet.arrived(before=now)
-    rows = matrix.training_matrix(
-        means.read(), known.utilization(), known.interruptions(), fleet.horizon_days
-    )
-    settled = matrix.label_known_before(now.date(), fleet.horizon_days)
-    return fit_tree(materialize(matrix.complete(rows).where(settled)))
-
-
-def _classifier(
-    fleet: Fleet, requests: Backfill, model: Callable[[], Tree], folder: str
-) -> Classifier:
-    """Stored tables do not change, so the features are computed once rather than per batch."""
-    totals = daily_totals(file_lines(fleet.sensor_files()))
-    days = materialize(matrix.known_days(totals, fleet.kpi_records()))
-    return Classifier(requests.stream, lambda _: days, model, folder)
-
-
-def _backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> Backfill:
-    """A table's rows in any order: straight from its files, if they make several batches."""
-    was_copied = Folder(fleet.spark, folder).has(table)
-    if fleet.can_watch(table) and not was_copied:
-        files, size = Folder(fleet.spark, fleet.source(table).path).files_and_bytes()
-        if files > BACKFILL_BATCHES:
-            return Backfill(fleet.watch(table, *columns, batch_bytes=size // BACKFILL_BATCHES + 1))
-    return _ordered_backfill(fleet, folder, table, *columns)
-
-
-def _ordered_backfill(fleet: Fleet, folder: str, table: str, *columns: str) -> OrderedBackfill:
-    with_arrival = dict.fromkeys([*columns, ARRIVAL_COLUMNS[table]])
-    return OrderedBackfill(table, fleet.table(table, *with_arrival), folder)
+    job = _jobs(spark, data, out).retraining_classifier(_stored_features(Fleet(spark, data)))
+    return _caught_up(job)
+
+
+def stream_answer_when_ready(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Hold requests that come before their data, and answer each as soon as these have arrived."""
+    return _caught_up(_jobs(spark, data, out).waiting_classifier())
+
+
+def _jobs(spark: SparkSession, data: Data, out: str | None) -> LiveJobs:
+    return LiveJobs(spark, data, output_folder(spark, out), backlog=True)
+
+
+def _caught_up(job: StandingJob) -> DataFrame:
+    job.run()
+    return job.result()
+
+
+def _stored_features(fleet: Fleet) -> DaysFor:
+    """Parse the sensor files once per run. A batch then reads only its own aircraft and days."""
+    lines = file_lines(fleet.sensor_files())
+    totals = materialize(daily_totals(lines).sort("timeid", "aircraftid"))
+
+    def days_for(requests: DataFrame) -> DataFrame:
+        asked = AskedFor(requests)
+        return known_days(asked.days(totals), asked.days(fleet.kpi_records()))
+
+    return days_for

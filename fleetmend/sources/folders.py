@@ -39,11 +39,20 @@ class Folder:
         """The subfolders that match a glob pattern and hold a whole write, sorted."""
         return [dirname(marker) for marker in self.matching(f"{pattern}/{SUCCESS_MARKER}")]
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """How many files lie in the folder and below it, and their size in all."""
+    def is_file(self) -> bool:
+        """Whether the path names a single file rather than a folder."""
+        return self._files.isFile(self._root)
+
+    def size(self) -> int:
+        """The bytes in the folder and below it."""
         matches = self._files.globStatus(self._root) or []
-        summaries = [self._files.getContentSummary(match.getPath()) for match in matches]
-        return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def files_that_spark_skips(self) -> dict[str, int]:
+        """The size of each file that is empty or has a name that starts with ``.`` or ``_``."""
+        empty = [e for e in self._files.globStatus(self._child("*")) or [] if not e.getLen()]
+        hidden = self._files.globStatus(self._child("[._]*")) or []
+        return {e.getPath().getName(): e.getLen() for e in (*empty, *hidden) if e.isFile()}
 
     def create(self, name: str) -> None:
         """Make a subfolder, unless it exists."""
@@ -64,12 +73,5 @@ class Folder:
         if subfolder in self._made_here and ".." not in below:
             self._files.delete(self._child(name), True)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken."""
-        if self.has(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
-
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

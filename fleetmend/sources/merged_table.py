@@ -7,8 +7,10 @@ that a batch does not touch are neither read nor written. A table has one writer
 """
 
 from collections.abc import Callable, Collection, Iterator
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.writers import marked_writer, read_folders
@@ -24,13 +26,17 @@ Update = Callable[[DataFrame, DataFrame], DataFrame]
 class MergedTable:
     """The table at ``path`` as of its latest finished batch.
 
-    ``partition`` gives a row's partition as a date, a number or a plain word.
+    ``partition`` gives a row's partition as a date, a number or a plain word. With ``gather`` the
+    rows of a partition are brought together before writing, which keeps its files few.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column, gather: bool = False
+    ):
         self.spark = spark
         self._schema = schema
         self._partition = partition
+        self._gather = gather
         self._folder = Folder(spark, path)
         finished = self._folder.finished_writes("[0-9]*")
         self._written: dict[str, list[str]] = {name: [] for name in finished}
@@ -118,8 +124,9 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write the rows into a new subfolder, and return the partitions that it then has."""
-        writer = marked_writer(rows.withColumn(_PARTITION, self._partition)).partitionBy(_PARTITION)
-        writer.parquet(f"{self._folder.path}/{name}", mode="append")
+        rows = rows.withColumn(_PARTITION, self._partition)
+        writer = marked_writer(rows.hint("rebalance", _PARTITION) if self._gather else rows)
+        writer.parquet(f"{self._folder.path}/{name}", mode="append", partitionBy=_PARTITION)
         entries = self._folder.matching(f"{name}/{_PARTITION}=*")
         return [entry.rpartition("=")[2] for entry in entries]
 
@@ -130,3 +137,12 @@ class MergedTable:
     def _copies(self, batches_ago: int) -> Iterator[tuple[str, str]]:
         for name, values in list(self._written.items())[: -batches_ago or None]:
             yield from ((value, f"{name}/{_PARTITION}={value}") for value in values)
+
+
+def outdated_below(spark: SparkSession, path: str) -> Iterator[str]:
+    """The outdated folders of all merged tables that lie up to three levels below ``path``."""
+    for depth in (1, 2, 3):
+        batches = Folder(spark, path).finished_writes(f"{'*/' * depth}{'[0-9]' * 10}-*")
+        for table in sorted({f"{path}/{dirname(batch)}" for batch in batches}):
+            places = MergedTable(spark, table, schema="", partition=F.lit(None)).outdated()
+            yield from (f"{table}/{place}" for place in places)

@@ -3,15 +3,18 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from posixpath import basename, dirname, join
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import NumericType
 
 from fleetmend.sources.folders import Folder
-from fleetmend.sources.schemas import SCHEMAS
+from fleetmend.sources.schemas import ID_COLUMNS, SCHEMAS
+from fleetmend.sources.writers import literal_table
 
 _NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
@@ -38,7 +41,11 @@ class ParquetTable:
 
     def watch(self, spark: SparkSession, schema: str, batch_bytes: int | None = None) -> DataFrame:
         """The rows of the folder's files, and of those that land in it later, as a stream."""
-        return _file_stream(spark, batch_bytes).schema(schema).parquet(self.path)
+        path = self.path
+        if Folder(spark, path).is_file():
+            # Spark streams a single file only when it is named by a pattern.
+            path = join(dirname(path), f"{{{basename(path)}}}")
+        return _file_stream(spark, batch_bytes).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,7 @@ class SensorFolder:
 
     Each file is one row, which keeps its header next to its lines without a shuffle. A filter
     on ``file_name`` skips files unopened. As with every Spark file source, files of zero bytes
-    and names that start with ``.`` or ``_`` are not listed.
+    and names that start with ``.`` or ``_`` are not read; ``skipped`` reports them.
     """
 
     path: str
@@ -89,6 +96,12 @@ class SensorFolder:
         """The folder's files, and those that land in it later, as a stream."""
         return self._named(_file_stream(spark, batch_bytes).text(self.path, wholetext=True))
 
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """The files that ``read`` leaves out. Their ``file_text`` is empty, or null if unknown."""
+        sizes = Folder(spark, self.path).files_that_spark_skips()
+        files = [{"file_name": name, "file_text": None if n else ""} for name, n in sizes.items()]
+        return literal_table(spark, files, "file_name string, file_text string")
+
     @staticmethod
     def _named(texts: DataFrame) -> DataFrame:
         # Spark reports the name as it stands in a URI, where a plus sign is not a space.
@@ -104,9 +117,10 @@ class SensorFolder:
 class JdbcTable:
     """A database table. Filters and column selections are pushed into the database.
 
-    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. With a numeric or
-    date ``split_column`` the table is read over several connections at once; rows in which that
-    column is null are read too. Without one it is read over a single connection.
+    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. The table is read over
+    several connections at once, cut by a numeric or date ``split_column``; rows in which that is
+    null are read too. It defaults to the table's id column, and only a table that has none is read
+    over a single connection.
     """
 
     url: str = field(repr=False)
@@ -122,15 +136,21 @@ class JdbcTable:
         defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
         return spark.read.format("jdbc").options(**{**defaults, **self.options, "url": self.url})
 
+    def _id_column(self, spark: SparkSession) -> str | None:
+        columns = self._reader(spark).load(dbtable=self.table).schema
+        numbers = (column.name for column in columns if isinstance(column.dataType, NumericType))
+        return next((name for name in numbers if name.lower() in ID_COLUMNS), None)
+
     def _split_options(self, spark: SparkSession) -> dict[str, str]:
-        if self.split_column is None:
+        column = self.split_column or self._id_column(spark)
+        if column is None:
             return {}
-        ends = f"MIN({self.split_column}) AS lowest, MAX({self.split_column}) AS highest"
+        ends = f"MIN({column}) AS lowest, MAX({column}) AS highest"
         lowest, highest = self._reader(spark).load(query=f"SELECT {ends} FROM {self.table}").first()
         if lowest is None:
             return {}
         return {
-            "partitionColumn": self.split_column,
+            "partitionColumn": column,
             "lowerBound": str(lowest),
             "upperBound": str(highest),
             "numPartitions": str(self.connections),

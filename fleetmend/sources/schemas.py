@@ -55,6 +55,8 @@ SCHEMAS = {
     },
 }
 
+ID_COLUMNS = ("file_id", "record_id", "interruption_id", "request_id", "line_id")
+
 ARRIVAL_COLUMNS = {
     "sensor_readings": "landed_at",
     "sensor_files": "landed_at",

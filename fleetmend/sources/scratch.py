@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +30,28 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of a block, as jobs that never end need it."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    name = shared.new_subfolder("fleetmend")
+    try:
+        yield write_table(rows, f"{shared.path}/{name}/rows")
+    finally:
+        shared.discard(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmend-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Stands in for the shared folder when all of Spark runs on this machine."""
+    return Path(tempfile.mkdtemp(prefix="fleetmend-")).as_uri()

@@ -57,7 +57,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True, escape='"')
 
 
-def append_once(rows: DataFrame, path: str, batch: int) -> None:
+def append_once(rows: DataFrame, path: str, batch: int | str) -> None:
     """Add a batch to a table that is partitioned by batch, unless it has been added already."""
     batch_path = f"{path}/batch={batch}"
     if not is_finished(rows.sparkSession, batch_path):

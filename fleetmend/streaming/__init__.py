@@ -1,5 +1,5 @@
 """Standing jobs. Each takes streaming DataFrames and keeps its outputs and progress in a folder.
 
-Where days close, a watermark bounds Spark's state. Where no row is ever too late, state could
-never be let go; it then lives in stored tables, of which a batch reads only the months it touches.
+Files are streamed where they lie and may come in any order. Since no row is ever too late to be
+stored, state lives in tables by day, of which a batch reads and writes only the days it touches.
 """

@@ -1,31 +1,23 @@
 """What all standing jobs have in common."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 _FAILURE_CHECK_SECONDS = 10
-_SETTING_LOCK = Lock()
 
 
 class StandingJob(ABC):
-    """Streaming queries that go on after a stop from the progress recorded in ``folder``.
-
-    Spark fixes the number of a query's ``state_partitions`` at its first start and never adapts
-    it. Without one, it takes the session's number of shuffle partitions.
-    """
+    """Streaming queries that go on after a stop from the progress recorded in ``folder``."""
 
-    def __init__(self, stream: DataFrame, folder: str, state_partitions: int | None = None):
+    def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = str(folder)
-        self._state_partitions = state_partitions
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -42,7 +34,7 @@ class StandingJob(ABC):
             queries = []
             for name, writer in self.writers().items():
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                queries.append(self._start(writer.trigger(**trigger)))
+                queries.append(writer.trigger(**trigger).start())
                 stops.callback(queries[-1].stop)
             yield queries
 
@@ -53,22 +45,6 @@ class StandingJob(ABC):
             while active:
                 active = [q for q in active if not q.awaitTermination(_FAILURE_CHECK_SECONDS)]
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        if self._state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts; it has no option for this one.
-        with _SETTING_LOCK:
-            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-            self.spark.conf.set(SHUFFLE_PARTITIONS, self._state_partitions)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-    def _appended_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        """A query for Spark's file sink, which adds every row exactly once."""
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
-
 
 class BatchwiseJob(StandingJob):
     """A standing job that stores each batch itself.
@@ -83,3 +59,24 @@ class BatchwiseJob(StandingJob):
     @abstractmethod
     def take_in(self, rows: DataFrame, batch: int) -> None:
         """Store one batch of the stream."""
+
+
+class SettlingJob(BatchwiseJob):
+    """A standing job whose decisions are final and depend on the order of arrival.
+
+    The files of a backlog are read in any order, so batches are only stored. Decisions are taken
+    whenever the stream has caught up, when no file that has landed can still change them.
+    """
+
+    def run(self, every: str | None = None) -> None:
+        pause = self.spark.sql(f"SELECT INTERVAL {every}").first()[0] if every else None
+        while True:
+            super().run()
+            self.settle()
+            if pause is None:
+                return
+            time.sleep(pause.total_seconds())
+
+    @abstractmethod
+    def settle(self) -> None:
+        """Decide what the stored batches allow. Called again without new ones, it does nothing."""

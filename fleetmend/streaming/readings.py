@@ -1,27 +1,30 @@
 """Standing jobs that follow the sensor feed."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetmend.columns import AIRCRAFT_DAY, FEATURES, KPIS, LINE_COLUMNS
-from fleetmend.functions.dates import day_of
+from fleetmend.functions.dates import calendar_day, day_of, filed_under
 from fleetmend.models.tree import Tree
 from fleetmend.operators.matrix import scorable_days
-from fleetmend.operators.merges import DailyMeansTable, FeaturesTable, within_months
-from fleetmend.operators.readings import typed_readings
+from fleetmend.operators.merges import DailyMeansTable, FeaturesTable, within_days
+from fleetmend.operators.readings import add_totals, typed_readings
 from fleetmend.operators.sensor_files import readings_and_rejects
 from fleetmend.operators.utilization import typed_utilization
+from fleetmend.sources.folders import Folder
 from fleetmend.sources.merged_table import MergedTable
-from fleetmend.sources.writers import accepted, with_section
-from fleetmend.streaming.job import BatchwiseJob, StandingJob
+from fleetmend.sources.scratch import staged
+from fleetmend.sources.writers import accepted, append_once, read_appended, with_section
+from fleetmend.streaming.job import BatchwiseJob, SettlingJob, StandingJob
 
 # A day's mean is final from 00:00 this many days after the day began.
 DAYS_UNTIL_CLOSED = 3
 
-_SECONDS_PER_DAY = 24 * 60 * 60
+_MEAN_SCHEMA = "aircraftid string, timeid date, readings bigint, sensorvalue double"
 _BOARD_SCHEMA = (
     "aircraftid string, timeid date, sensorvalue double, probability double, prediction int"
 )
@@ -34,7 +37,8 @@ class FileIngestion(StandingJob):
         super().__init__(with_section(readings_and_rejects(files)), folder)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"readings": self._appended_to("readings", self.stream).partitionBy("section")}
+        sink = self.stream.writeStream.format("parquet").option("path", f"{self.folder}/readings")
+        return {"readings": sink.partitionBy("section")}
 
     def result(self) -> DataFrame:
         stored = self.spark.read.schema(self.stream.schema).parquet(f"{self.folder}/readings")
@@ -55,51 +59,60 @@ class DailyMeans(BatchwiseJob):
         return self._means.read().drop("total")
 
 
-class ClosedDailyMeans(StandingJob):
+class ClosedDailyMeans(SettlingJob):
     """Appends each aircraft-day's mean to ``published`` when it closes, later lines to ``late``.
 
-    Lines must be delivered in order of ``landed_at``. For a feed that can be out of order, let
-    publishing wait ``grace_days`` longer; that changes no mean.
+    Days close by the latest ``landed_at``, so a sensor whose own clock runs ahead closes none. A
+    line is late if it landed after its day closed, or is delivered after that day was published.
+    For a feed that delivers out of order, let publishing wait ``grace_days`` longer.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        folder: str,
-        grace_days: int = 0,
-        state_partitions: int | None = None,
-    ):
-        super().__init__(typed_readings(lines), folder, state_partitions)
-        self._grace = f"{grace_days} days"
+    def __init__(self, lines: DataFrame, folder: str, grace_days: int = 0):
+        super().__init__(typed_readings(lines), folder)
+        self._wait = timedelta(days=DAYS_UNTIL_CLOSED + grace_days)
+        self._on_time = DailyMeansTable(self.spark, f"{folder}/on_time")
+        self._clock = MergedTable(self.spark, f"{folder}/clock", "landed_on date", F.lit("feed"))
+        self._published, self._late = f"{folder}/published", f"{folder}/late"
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        late = self.stream.where(day_of("landed_at") >= _closing_day())
-        return {
-            "published": self._appended_to("published", self._closed_means()),
-            "late": self._appended_to("late", late),
-        }
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        if self._clock.has_batch(batch):
+            return
+        late = F.datediff(day_of("landed_at"), "timeid") >= DAYS_UNTIL_CLOSED
+        if last_day := self._last_published_day():
+            late |= F.col("timeid") <= calendar_day(last_day)
+        # One pass over the lines: those on time are summed, while late ones keep their identity.
+        marked = rows.withColumn("late", F.when(late, F.struct(*rows.columns)))
+        groups = marked.groupBy(*AIRCRAFT_DAY, "late").agg(
+            F.count("*").alias("copies"),
+            F.count("reading").alias("readings"),
+            F.sum("reading").alias("total"),
+            F.max(day_of("landed_at")).alias("landed_on"),
+        )
+        with staged(groups) as summary:
+            late_lines = F.inline(F.array_repeat("late", F.col("copies").cast("int")))
+            append_once(summary.dropna(subset="late").select(late_lines), self._late, batch)
+            on_time = add_totals(summary.where("late IS NULL AND timeid IS NOT NULL"))
+            self._on_time.upsert(batch, on_time, add_totals)
+            landings = summary.select("landed_on").union(self._clock.read())
+            self._clock.replace(batch, landings.agg(F.max("landed_on").alias("landed_on")))
+
+    def settle(self) -> None:
+        (landed_on,) = self._clock.read().first() or [None]
+        published = self._last_published_day() or date.min
+        if landed_on is None or (last_day := landed_on - self._wait) <= published:
+            return
+        first_day = published + timedelta(days=1)
+        low, high = str(filed_under(first_day)), str(filed_under(last_day))
+        stored = self._on_time.read([day for day in self._on_time.partitions if low <= day <= high])
+        due = F.col("timeid").between(calendar_day(first_day), calendar_day(last_day))
+        append_once(stored.where(due).drop("total"), self._published, last_day.isoformat())
 
     def result(self) -> DataFrame:
-        schema = self._closed_means().schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/published")
-
-    def _closed_means(self) -> DataFrame:
-        """Spark emits a day when the watermark reaches the moment at which the day is ``due``.
-
-        Of two watermarks Spark takes the earlier, and that of ``clock`` follows the landings alone.
-        So a sensor whose own clock runs ahead cannot close other aircraft's days.
-        """
-        landed = _midnight(day_of("landed_at"))
-        due = F.greatest(_midnight(_closing_day()), landed)
-        lines = self.stream.withColumn("due", due).withWatermark("due", self._grace)
-        clock = self.stream.select("landed_at", landed.alias("due"))
-        return (
-            lines.unionByName(clock.withWatermark("due", self._grace), allowMissingColumns=True)
-            .where(F.col("due") > landed)
-            .groupBy(*AIRCRAFT_DAY, "due")
-            .agg(F.count("reading").alias("readings"), F.avg("reading").alias("sensorvalue"))
-            .drop("due")
-        )
+        return read_appended(self.spark, self._published, _MEAN_SCHEMA)
+
+    def _last_published_day(self) -> date | None:
+        batches = Folder(self.spark, self._published).finished_writes("batch=*")
+        return date.fromisoformat(batches[-1].removeprefix("batch=")) if batches else None
 
 
 class FeatureTable(BatchwiseJob):
@@ -146,7 +159,7 @@ class RiskBoard(BatchwiseJob):
     def take_in(self, rows: DataFrame, batch: int) -> None:
         self._means.merge(batch, rows)
         changed = self._means.changed
-        kpis = self._utilization().where(within_months(changed))
+        kpis = self._utilization().where(within_days(changed))
         rescored = self._model().score(scorable_days(self._means.read(changed), kpis))
         shown = self._board.read()
         # The latest day wins, and for the same day the new score, which alone has a leaf.
@@ -160,12 +173,3 @@ class RiskBoard(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self._board.read()
-
-
-def _closing_day() -> Column:
-    return F.date_add("timeid", DAYS_UNTIL_CLOSED)
-
-
-def _midnight(day: Column) -> Column:
-    """The start of a day in UTC, since a watermark needs a timestamp with a time zone."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)

@@ -1,46 +1,191 @@
-"""The standing classifier."""
+"""The standing classifiers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmend.columns import KPIS
+from fleetmend.concurrency import side_by_side
+from fleetmend.functions.dates import calendar_day, day_of, week_of
+from fleetmend.models.store import ModelStore
 from fleetmend.models.tree import Tree
+from fleetmend.operators.merges import DayTable
+from fleetmend.operators.readings import typed_readings
 from fleetmend.operators.requests import (
     ANSWER_COLUMNS,
     ANSWER_SCHEMA,
+    answer_when_ready,
+    arrivals,
+    combined_arrivals,
     typed_requests,
     with_answer,
     with_features,
 )
+from fleetmend.operators.sensor_files import file_lines
+from fleetmend.operators.utilization import typed_utilization
+from fleetmend.sources.merged_table import MergedTable
+from fleetmend.sources.scratch import staged
 from fleetmend.sources.writers import append_once, read_appended
-from fleetmend.streaming.job import BatchwiseJob
+from fleetmend.streaming.job import BatchwiseJob, SettlingJob
 
+# Gives the features per aircraft-day that some typed requests may need.
+DaysFor = Callable[[DataFrame], DataFrame]
 
-class Classifier(BatchwiseJob):
-    """Answers each request once, as it arrives, and records which model gave the answer.
+# A week's tree is fitted on what had arrived this long before the week began.
+RETRAINING_LEAD = timedelta(days=1)
+
+_ARRIVAL = "aircraftid string, timeid date, at timestamp_ntz"
+_KPI_RECORD = ", ".join(["record_id bigint", *(f"{kpi} double" for kpi in KPIS)])
+_OUTCOME = (
+    "request_id bigint, status string, waited_seconds bigint, record_id bigint, "
+    "sensorvalue double, prediction int"
+)
+
+
+class _Answering(BatchwiseJob):
+    """Appends one answer per request, with the model that gave it."""
+
+    def __init__(self, requests: DataFrame, days_for: DaysFor, folder: str):
+        super().__init__(typed_requests(requests), folder)
+        self._days_for = days_for
+
+    def result(self) -> DataFrame:
+        schema = f"{ANSWER_SCHEMA}, model_id bigint"
+        return read_appended(self.spark, f"{self.folder}/answers", schema)
+
+    def _answer(self, requests: DataFrame, tree: Tree, batch: int | str) -> None:
+        answers = with_answer(with_features(requests, self._days_for(requests)), tree)
+        if not tree.nodes:
+            answers = answers.replace("ok", "no_model", "status")
+        model_id = F.lit(tree.model_id).cast("bigint").alias("model_id")
+        append_once(answers.select(*ANSWER_COLUMNS, model_id), f"{self.folder}/answers", batch)
+
+
+class Classifier(_Answering):
+    """Answers each request once, as it arrives.
 
-    ``days_for`` gives the features per aircraft-day that a batch of typed requests may need.
     ``model`` is asked for the tree before each batch, so a new one takes over without a stop.
     """
 
+    def __init__(
+        self, requests: DataFrame, days_for: DaysFor, model: Callable[[], Tree], folder: str
+    ):
+        super().__init__(requests, days_for, folder)
+        self._model = model
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        self._answer(rows, self._model(), batch)
+
+
+class RetrainingClassifier(_Answering):
+    """Answers each request with the tree of the week, from Monday on, in which it was asked.
+
+    ``fit`` gives for each of some days the tree that was possible when it began. Once requests
+    of a week's last day come in, the next tree is fitted in the background while answering goes on.
+    So no answer rests on later data, or on the order of requests. A tree's ``model_id`` is its week
+    as yyyymmdd. In a week before any label was settled, ``no_model`` takes the place of ``ok``.
+    """
+
     def __init__(
         self,
         requests: DataFrame,
-        days_for: Callable[[DataFrame], DataFrame],
+        days_for: DaysFor,
+        fit: Callable[[Sequence[date]], list[Tree]],
+        folder: str,
+    ):
+        super().__init__(requests, days_for, folder)
+        self._fit = fit
+        self._trainer = ThreadPoolExecutor(max_workers=1)
+        self._fitting: dict[date, Future] = {}
+
+    def run(self, every: str | None = None) -> None:
+        super().run(every)
+        for fitting in self._fitting.values():
+            fitting.result()
+
+    def take_in(self, rows: DataFrame, batch: int) -> None:
+        def answer(week: date) -> None:
+            self._fitting[week].result()
+            store = self._store(week)
+            tree = store.current(self.spark) if store.current_id(self.spark) else Tree()
+            own = rows.where(week_of("requested_at") == calendar_day(week))
+            self._answer(own, tree, f"{batch}_{week}")
+
+        days = [day for (day,) in rows.select(day_of("requested_at")).distinct().collect()]
+        weeks = set(map(_monday, days))
+        self._start_fitting(weeks)
+        self._start_fitting({_monday(day + RETRAINING_LEAD) for day in days})
+        side_by_side(self.spark, [partial(answer, week) for week in weeks])
+
+    def _start_fitting(self, weeks: set[date]) -> None:
+        if new := sorted(weeks.difference(self._fitting)):
+            self._fitting |= dict.fromkeys(new, self._trainer.submit(self._fit_missing, new))
+
+    def _fit_missing(self, weeks: Sequence[date]) -> None:
+        if missing := [week for week in weeks if not self._store(week).current_id(self.spark)]:
+            for week, tree in zip(missing, self._fit([week - RETRAINING_LEAD for week in missing])):
+                if tree.nodes:
+                    named = replace(tree, model_id=int(f"{week:%Y%m%d}"))
+                    self._store(week).save(self.spark, named)
+
+    def _store(self, week: date) -> ModelStore:
+        return ModelStore(f"{self.folder}/models/week={week}")
+
+
+class WaitingClassifier(SettlingJob):
+    """Holds each request until its sensor file and its KPIs have arrived, and answers it then.
+
+    What has arrived is kept by day. Waiting requests and answers are partitions of one table, so
+    one write moves a request from the former to the latter and it is answered exactly once.
+    """
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        files: DataFrame,
+        loads: DataFrame,
         model: Callable[[], Tree],
         folder: str,
     ):
-        super().__init__(typed_requests(requests), folder)
-        self._days_for = days_for
+        lines = typed_readings(file_lines(files)).selectExpr(
+            "*", "int(reading IS NOT NULL) AS readings", "reading AS total"
+        )
+        everything = arrivals(typed_requests(requests), lines, typed_utilization(loads))
+        super().__init__(everything, folder)
         self._model = model
+        data = f"{_ARRIVAL}, readings bigint, total double, kpis struct<{_KPI_RECORD}>"
+        self._data = DayTable(self.spark, f"{folder}/arrivals", data)
+        outcomes = f"{_ARRIVAL}, {_OUTCOME}, section string"
+        self._requests = MergedTable(self.spark, f"{folder}/requests", outcomes, F.col("section"))
 
     def take_in(self, rows: DataFrame, batch: int) -> None:
-        tree = self._model()
-        answers = with_answer(with_features(rows, self._days_for(rows)), tree)
-        model_id = F.lit(tree.model_id).cast("bigint").alias("model_id")
-        append_once(answers.select(*ANSWER_COLUMNS, model_id), f"{self.folder}/answers", batch)
+        if self._requests.has_batch(batch):
+            return
+        with staged(combined_arrivals(rows, "at", "request_id")) as new:
+            data = new.where("request_id IS NULL").drop("request_id")
+            self._data.upsert(batch, data, lambda both: combined_arrivals(both, "at"))
+            asked = new.where("request_id IS NOT NULL").drop("readings", "total", "kpis")
+            waiting = self._requests.read(["waiting"]).unionByName(asked, allowMissingColumns=True)
+            self._requests.replace(batch, waiting.withColumn("section", F.lit("waiting")))
+
+    def settle(self) -> None:
+        batches = self._requests.batches
+        if not batches or batches[-1].startswith("answered"):
+            return
+        waiting, name = self._requests.read(["waiting"]), f"answered_{batches[-1]}"
+        data = self._data.read(self._data.partitions_of(waiting))
+        section = F.when(F.col("status").isin("ok", "bad_request"), name).otherwise("waiting")
+        outcomes = answer_when_ready(waiting, data, self._model()).withColumn("section", section)
+        self._requests.replace(name, outcomes, cleared=["waiting"])
 
     def result(self) -> DataFrame:
-        schema = f"{ANSWER_SCHEMA}, model_id bigint"
-        return read_appended(self.spark, f"{self.folder}/answers", schema)
+        return self._requests.read().drop("aircraftid", "timeid", "at", "section")
+
+
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())

@@ -10,7 +10,7 @@ from tests.support import DATA_SETS, assert_as_defined
 DEFINED_JOBS = [job for job in JOBS if job in defined_results()]
 RUNS = [(job, data_set) for data_set in DATA_SETS for job in DEFINED_JOBS]
 RUNS.remove(("run_stages_separately", "empty"))
-# Streams read a table of many files in another way than one of a single file.
+# A table of many files is streamed in several batches.
 RUNS += [(job, "scattered") for job in DEFINED_JOBS if job.startswith("stream_")]
 
 CASES = [pytest.param(run[0], id="-".join(run), marks=pytest.mark.job(*run)) for run in RUNS]

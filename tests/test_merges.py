@@ -10,10 +10,10 @@ from fleetmend.operators import merges
 from fleetmend.operators.readings import TYPED_LINE_SCHEMA
 from fleetmend.plans import incremental
 from fleetmend.plans.fleet import Fleet
-from fleetmend.sources.merged_table import KEPT_BATCHES
+from fleetmend.sources.merged_table import KEPT_BATCHES, outdated_below
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
 from tests.small_fleet import at
-from tests.support import assert_as_defined, table_of
+from tests.support import assert_as_defined, assert_same_rows, settings, table_of
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 20)
 LINE = "aircraftid string, date_text string, value_text string"
@@ -38,20 +38,20 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     assert (day.readings, day.sensorvalue) == (2, 3)
 
 
-def test_only_touched_months_are_rewritten(spark, tmp_path):
-    table = merges.DailyMeansTable(spark, tmp_path)
-    table.merge(0, lines(spark, (JANUARY, 1), (FEBRUARY, 2)))
-    table.merge(1, lines(spark, (FEBRUARY, 4), ("no day", 9)))
-    assert table.changed == ["2024-02-01"]
-    assert means(table) == {JANUARY: 1, FEBRUARY: 3}
+def test_a_batch_for_one_day_rewrites_only_that_day(spark, tmp_path):
+    table, next_day = merges.DailyMeansTable(spark, tmp_path), date(2024, 2, 2)
+    table.merge(0, lines(spark, (FEBRUARY, 1), (next_day, 2)))
+    table.merge(1, lines(spark, (next_day, 4), ("no day", 9)))
+    assert table.changed == ["2024-02-02"]
+    assert means(table) == {FEBRUARY: 1, next_day: 3}
 
 
 def test_corrupt_dates_share_two_partitions_and_are_found_there(spark, tmp_path):
     days = [date(year, 5, 5) for year in (1, 1970, 1999, 2024, 2061, 9999)]
     table = merges.DailyMeansTable(spark, tmp_path)
     table.merge(0, lines(spark, *((day, 1) for day in days)))
-    assert table.partitions == ["2000-01-01", "2024-05-01", "2060-01-01"]
-    corrupt = table.read().where(merges.within_months(["2000-01-01", "2060-01-01"]))
+    assert table.partitions == ["2000-01-01", "2024-05-05", "2060-01-01"]
+    corrupt = table.read().where(merges.within_days(["2000-01-01", "2060-01-01"]))
     assert sorted(row.timeid.year for row in corrupt.collect()) == [1, 1970, 1999, 2061, 9999]
 
 
@@ -67,24 +67,49 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert means(reopened) == {JANUARY: 2}
 
 
-def test_a_writer_removes_its_own_outdated_copies_and_no_others(spark, tmp_path):
+def test_a_writer_removes_its_own_outdated_copies_and_lists_the_others(spark, tmp_path):
+    out, tmp_path = tmp_path, tmp_path / "job" / "means"
     merges.DailyMeansTable(spark, tmp_path).merge("earlier", lines(spark, (JANUARY, 1)))
     table = merges.DailyMeansTable(spark, tmp_path)
     table.merge("both", lines(spark, (JANUARY, 1), (FEBRUARY, 2)))
     for batch in range(KEPT_BATCHES + 1):
-        table.replace(batch, table.read(["2024-01-01"]))
-    assert len(list(tmp_path.glob("*/partition=2024-01-01"))) == 1 + KEPT_BATCHES
+        table.replace(batch, table.read(["2024-01-31"]))
+    assert len(list(tmp_path.glob("*/partition=2024-01-31"))) == 1 + KEPT_BATCHES
     reopened = merges.DailyMeansTable(spark, tmp_path)
     assert means(reopened) == {JANUARY: 1, FEBRUARY: 2} and reopened.has_batch(0)
-    assert ["earlier" in place for place in reopened.outdated()] == [True]
+    assert list(outdated_below(spark, out)) == list(map(str, tmp_path.glob("*-earlier-*/part*")))
+
+
+def test_kpi_rows_without_a_key_are_set_aside_once(spark, folders, tmp_path):
+    for _ in range(2):
+        incremental.upsert_utilization(spark, folders["awkward"], tmp_path)
+    keys = spark.read.parquet(f"{tmp_path}/keyless_kpis").select("aircraftid", "timeid").collect()
+    expected = [(None, date(2024, 1, 22)), ("XA-AAA", None), (None, None), ("XG-GGG", None)]
+    assert_same_rows(keys, expected)
+
+
+def test_rows_added_under_a_merged_time_are_set_aside(spark, tmp_path):
+    loads = [(no, "XA-AAA", MARCH, no, 1, 0, at(MARCH, no // 2)) for no in range(3)]
+    for offered in (loads[1:], loads):
+        tables = {"aircraft_utilization": table_of(spark, "aircraft_utilization", offered)}
+        assert incremental.upsert_utilization(spark, tables, tmp_path).first().source_rows == 2
+    disputed = spark.read.parquet(f"{tmp_path}/current_kpis/disputed/aircraft_utilization")
+    assert sorted(row.record_id for row in disputed.collect()) == [0, 1]
+
 
+def test_a_huge_file_is_spread_and_a_resent_one_rewrites_little(spark, tmp_path):
+    def delivery(landed_on, line_counts):
+        keys = [(file_id, no) for file_id, count in line_counts.items() for no in range(count)]
+        rows = [(*key, "XA-AAA", JANUARY, 1, at(landed_on)) for key in keys]
+        return table_of(spark, TYPED_LINE_SCHEMA, rows)
 
-def test_the_order_of_kpi_batches_does_not_matter(spark, folders, tmp_path):
-    fleet, cut = Fleet(spark, folders["awkward"]), datetime(2024, 2, 20)
-    table = merges.CurrentKpisTable(spark, tmp_path)
-    table.merge("later", fleet.arrived(since=cut).utilization("record_id"))
-    table.merge("earlier", fleet.arrived(before=cut).utilization("record_id"))
-    assert_as_defined(table.read(), folders["awkward"], "upsert_utilization")
+    table = merges.CurrentLinesTable(spark, tmp_path, lines_per_part=200, lines_per_piece=10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        table.merge(0, delivery(JANUARY, {0: 1000} | dict.fromkeys(range(1, 121), 5)))
+        assert len(table.read().inputFiles()) == len(table.partitions) == 8
+        assert max(count for _, count in table.read().groupBy("part").count().collect()) < 350
+        table.merge(1, delivery(MARCH, {7: 2}))
+    assert len(table.changed) == 2 and table.read().count() == 1597
 
 
 def test_only_a_later_delivery_replaces_a_file(spark, tmp_path, monkeypatch):
@@ -99,7 +124,7 @@ def test_only_a_later_delivery_replaces_a_file(spark, tmp_path, monkeypatch):
     assert after_delivery(FEBRUARY, 1, 2) == [1, 2]
     assert after_delivery(JANUARY, 3, 4, 5) == [1, 2]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merges, "lookup", stop)
+        patch.setattr(merges, "materialize", stop)
         after_delivery(MARCH, 6)
     assert after_delivery(MARCH, 6) == [6]
 
@@ -130,14 +155,19 @@ def test_interruptions_alone_bring_in_and_relabel_old_months(spark, tmp_path):
         incremental.upsert_daily_means,
         incremental.upsert_utilization,
         incremental.merge_resent_files,
+        incremental.refresh_labelled_matrix,
     ],
 )
-def test_a_later_run_takes_up_what_has_arrived_since(spark, folders, tmp_path, job):
-    early = Fleet(spark, folders["awkward"]).arrived(before=datetime(2024, 3, 1))
-    job(spark, {name: early.table(name, *SCHEMAS[name]) for name in ARRIVAL_COLUMNS}, tmp_path)
+def test_a_later_run_takes_up_rows_from_before_between_and_after(spark, folders, tmp_path, job):
+    middle = Fleet(spark, folders["awkward"]).arrived(datetime(2024, 2, 10), datetime(2024, 3, 5))
+    offered = {
+        name: middle.table(name, *SCHEMAS[name]).where(f"day({arrival}) % 2 = 0")
+        for name, arrival in ARRIVAL_COLUMNS.items()
+    }
+    job(spark, offered, tmp_path)
     for _ in range(2):
-        result = job(spark, folders["awkward"], tmp_path)
-        assert_as_defined(result, folders["awkward"], job.__name__)
+        result = job(spark, folders["awkward"], tmp_path).drop("previous_maintenance")
+        assert_as_defined(result, folders["awkward"], job.__name__.removeprefix("refresh_"))
 
 
 def test_a_stopped_or_repeated_refresh_ends_with_the_same_matrix(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fleetmend.operators import requests
 from fleetmend.operators.joins import lookup
 from fleetmend.operators.running import numbered, running
-from fleetmend.plans import labelling, monitoring, preparation, serving
-from tests.support import assert_as_defined, plan_of, settings
+from fleetmend.plans import labelling, monitoring, preparation, serving, streams
+from fleetmend.plans.fleet import Fleet
+from tests.support import assert_as_defined, plan_of, settings, table_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_PARTITIONS = {
@@ -52,6 +53,17 @@ def test_filters_on_arrival_and_kind_reach_the_scans(spark, folders):
     assert "StartsWith(kind,Delay)" in pushed and "StartsWith(subsystem,3453)" in pushed
 
 
+def test_the_requested_aircraft_and_days_reach_the_scans_of_a_batch(spark, folders):
+    fleet = Fleet(spark, folders["awkward"])
+    questions = [("XA-AAA", "2024-03-14"), ("') OR ('%' = '%", "1970-01-01")]
+    batch = table_of(spark, "aircraftid string, timeid date", questions)
+    for days_for, scans in [(fleet.days_for, 1), (streams._stored_features(fleet), 2)]:
+        pushed = re.findall(r"PushedFilters: .*In\(timeid.*", plan_of(days_for(batch)))
+        assert len(pushed) == scans
+        assert all("[1970-01-01,2024-03-14]" in one and "In(aircraftid" in one for one in pushed)
+        assert {row.aircraftid for row in days_for(batch).collect()} == {"XA-AAA"}
+
+
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
     rows = spark.range(90_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = spark.range(90_000).groupBy(F.col("id").alias("key")).count()
@@ -81,6 +93,7 @@ def test_every_way_of_skipping_files_gives_the_same_features(
     spark, folders, monkeypatch, listed, broadcast
 ):
     monkeypatch.setattr(requests, "MAX_LISTED_AIRCRAFT", listed)
+    monkeypatch.setattr(requests, "MAX_LISTED_DAYS", listed)
     monkeypatch.setattr(requests, "MAX_BROADCAST_AIRCRAFT", broadcast)
     with settings(spark, NO_BROADCASTS):
         features = serving.request_features(spark, folders["awkward"])

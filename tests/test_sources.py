@@ -22,7 +22,14 @@ from fleetmend.sources import (
 from fleetmend.sources.folders import Folder
 from fleetmend.sources.scratch import materialize, scratch_folder
 from tests import small_fleet
-from tests.support import assert_as_defined, assert_same_rows, defined, plan_of, write_tables
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    defined,
+    plan_of,
+    settings,
+    write_tables,
+)
 
 # An in-process database that ships with Spark. It has no server and opens no port.
 DATABASE = "jdbc:derby:memory:warehouse;create=true"
@@ -65,6 +72,28 @@ def test_a_folder_of_files_is_read_by_each_header(spark, with_real_files, job):
     assert_as_defined(job(spark, with_real_files), with_real_files, job.__name__)
 
 
+def test_empty_and_hidden_files_are_reported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in {"1-XA-AAA.csv": "", "_2-XA-AAA.csv": "date;value", ".3.csv": "x"}.items():
+        (tmp_path / "in" / name).write_text(text)
+    tables = {"sensor_files": SensorFolder(f"{tmp_path}/in")}
+    expected = [("1-XA-AAA.csv", "empty"), ("_2-XA-AAA.csv", "unread"), (".3.csv", "unread")]
+    audit = ingestion.sensor_file_audit(spark, tables)
+    assert_same_rows(audit.select("file_name", "status").collect(), expected)
+    ingestion.ingest_sensor_files(spark, tables, tmp_path)
+    kept = spark.read.parquet(f"{tmp_path}/file_readings/section=quarantine")
+    assert_same_rows(kept.select("file_name", "reason").collect(), expected)
+
+
+def test_an_export_without_ids_is_split_alike_however_it_is_read(spark, tmp_path):
+    lines = [",".join(EXPORT_COLUMNS), *(f"{no % 2},{no % 300},3,0,60" for no in range(1000))]
+    (tmp_path / "history_matrix.csv").write_text("\n".join(lines))
+    whole = sorted(preparation.train_test_split(spark, tmp_path).collect())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        assert sorted(preparation.train_test_split(spark, tmp_path).collect()) == whole
+    assert len({row.line_id for row in whole}) == 1000
+
+
 def test_file_names_and_byte_order_marks_are_undone(spark, tmp_path):
     (tmp_path / "a b+50%-XA-AAA.csv").write_text("date;value\n2024-01-01;5", encoding="utf-8-sig")
     rows = ingestion.ingest_sensor_files(spark, {"sensor_files": SensorFolder(str(tmp_path))})
@@ -101,6 +130,7 @@ def test_unreadable_files_are_kept_whole_in_quarantine(spark, folders, tmp_path)
         ingestion.extract_utilization,
         ingestion.extract_unscheduled_interruptions,
         labelling.labelled_matrix,
+        serving.lookup_requested_kpis,
     ],
 )
 def test_database_tables_give_the_same_results(spark, folders, database, job):
@@ -112,6 +142,7 @@ def test_the_database_filters_and_is_read_in_parallel(spark, database):
     assert "*StringStartsWith(SUBSYSTEM,3453)" in plan
     assert "LOGGED_AT" not in re.search("ReadSchema: .*", plan).group()
     assert database["aircraft_utilization"].read(spark).rdd.getNumPartitions() == 4
+    assert database["operation_interruptions"].read(spark).rdd.getNumPartitions() == 4
 
 
 def test_text_columns_get_their_declared_types(spark, tmp_path):

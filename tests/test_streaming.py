@@ -2,21 +2,25 @@
 
 import os
 from datetime import date, timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from fleetmend.concurrency import side_by_side
+from fleetmend.definitions import defined_results
 from fleetmend.models.store import ModelStore
 from fleetmend.models.tree import Node, Tree
 from fleetmend.plans import streams
+from fleetmend.plans.catalog import JOBS
 from fleetmend.plans.live import LiveJobs
 from fleetmend.sources import MissingInputError, ParquetTable, SensorFolder
-from fleetmend.sources.schemas import ARRIVAL_COLUMNS, declared_schema
-from fleetmend.streaming.backfill import OrderedBackfill, catch_up
-from fleetmend.streaming.readings import ClosedDailyMeans
+from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, declared_schema
+from fleetmend.streaming.readings import ClosedDailyMeans, DailyMeans
+from tests import small_fleet
 from tests.small_fleet import at
-from tests.support import assert_as_defined, write_rows
+from tests.support import assert_as_defined, scatter_tables, write_rows
 
 DAY = date(2024, 3, 8)
 NEXT_DAY = DAY + timedelta(days=1)
@@ -69,6 +73,13 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
+def catch_up(query):
+    """Wait until a running query has stored everything that had landed before this call."""
+    # The first wait may be ended by a look at the folder that began before the files landed.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def test_each_file_is_ingested_once_however_old(spark, site):
     assert site.run("file_ingestion", "reading") == []
     (site.home / "flights/1-XA-AAA.csv").write_text(f"date;value\n{DAY};1")
@@ -108,6 +119,14 @@ def test_a_day_closes_at_midnight_by_the_landings_alone(spark, site):
     assert late.select("timeid", "reading").collect() == [(DAY, 100)]
 
 
+def test_a_line_delivered_after_its_day_was_published_is_late(spark, site):
+    for hours in (80, 30):
+        site.land_readings(at(DAY, hours), (DAY, hours))
+        assert site.run("closed_daily_means", "timeid") == []
+    late = spark.read.parquet(f"{site.home}/out/live/closed_daily_means/late")
+    assert sorted(row.reading for row in late.collect()) == [30, 80]
+
+
 def test_a_backlog_in_any_order_closes_no_day_too_soon(site, monkeypatch):
     monkeypatch.setattr("fleetmend.plans.live.CATCH_UP_BYTES", 1)
     for hours in (900, 800, 30):
@@ -189,25 +208,90 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
         LiveJobs(spark, tmp_path, tmp_path).daily_means()
 
 
+def test_a_request_waits_for_its_data_and_keeps_its_first_answer(spark, site):
+    def state():
+        return site.run("waiting_classifier", "status", "waited_seconds", "sensorvalue")
+
+    def land_file(name, value):
+        (site.home / "flights" / name).write_text(f"date;value\n{DAY};{value}")
+        os.utime(site.home / "flights" / name, (1, 1))
+
+    site.models.save(spark, ABOVE_65)
+    site.land("prediction_requests", ("XA-AAA", str(DAY), at(DAY, -1)))
+    land_file("1-XA-AAA.csv", 70)
+    assert state() == [("no_kpi", None, None)]
+    site.forget_last_batch("waiting_classifier")
+    site.land_kpis(DAY)
+    assert state() == [("ok", 3600, 70)]
+    land_file("2-XA-AAA.csv", 10)
+    assert state() == [("ok", 3600, 70)]
+
+
+def test_an_early_request_costs_later_ones_no_prediction(site):
+    past = DAY - timedelta(days=30)
+    site.land_readings(at(past), (past, 60))
+    site.land("operation_interruptions", ("XA-AAA", at(past), "Delay", "3453", at(past)))
+    (site.home / "flights/1-XA-AAA.csv").write_text(f"date;value\n{DAY};70")
+    for day in (past, DAY):
+        site.land_kpis(day)
+        site.land("prediction_requests", ("XA-AAA", str(DAY), at(day)))
+    answers = site.run("retraining_classifier", "status", "prediction", "model_id")
+    assert answers == [("no_model", None, None), ("ok", 1, 20240304)]
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, folders, tmp_path, monkeypatch):
-    land = OrderedBackfill.land
+    take_in = DailyMeans.take_in
 
-    def land_and_stop(backfill, delivery):
-        land(backfill, delivery)
-        if delivery == 1:
+    def store_and_stop(job, rows, batch):
+        take_in(job, rows, batch)
+        if batch == 1:
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(OrderedBackfill, "land", land_and_stop)
-        streams.stream_daily_sensor_mean(spark, folders["awkward"], tmp_path)
-    result = streams.stream_daily_sensor_mean(spark, folders["awkward"], tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(DailyMeans, "take_in", store_and_stop)
+        streams.stream_daily_sensor_mean(spark, folders["scattered"], tmp_path)
+    result = streams.stream_daily_sensor_mean(spark, folders["scattered"], tmp_path)
     assert_as_defined(result, folders["awkward"], "daily_sensor_mean")
+    assert len(list(tmp_path.glob("live/daily_means/daily_means/*"))) >= 3
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, folders, tmp_path):
-    lines = spark.read.parquet(f"{folders['awkward']}/sensor_readings.parquet")
-    lines.repartition(9).write.parquet(f"{tmp_path}/sensor_readings.parquet")
-    result = streams.stream_daily_sensor_mean(spark, tmp_path, tmp_path)
-    assert_as_defined(result, folders["awkward"], "daily_sensor_mean")
-    assert not (tmp_path / "live_daily_means/sensor_readings").exists()
-    assert len(list(tmp_path.glob("live_daily_means/daily_means/*"))) >= 3
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_second_run_takes_in_a_new_file(spark, tmp_path, files):
+    names = [name for name in JOBS if name.startswith("stream_") and name in defined_results()]
+    fed_by = {
+        "stream_ingest_sensor_files": "sensor_files",
+        "stream_label_updates": "operation_interruptions",
+        "stream_classify_requests": "prediction_requests",
+        "stream_answer_when_ready": "prediction_requests",
+    }
+
+    def run_twice(name):
+        tables, table = small_fleet.tables(), fed_by.get(name, "sensor_readings")
+        arrival = list(SCHEMAS[table]).index(ARRIVAL_COLUMNS[table])
+        *earlier, one, other = sorted(tables[table][:20], key=lambda row: row[arrival])
+        data = scatter_tables(tmp_path / name, files, **tables | {table: earlier})
+        JOBS[name](spark, data, data)
+        write_rows(Path(data, f"{table}.parquet/new.parquet"), table, [one, other])
+        assert_as_defined(JOBS[name](spark, data, data), data, name)
+
+    side_by_side(spark, [partial(run_twice, name) for name in names])
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_feed_of_other_number_types_is_cast_after_reading(spark, site, files):
+    site.land_readings(at(DAY), (DAY, 60))
+    kpis = spark.range(files, numPartitions=files).selectExpr(
+        "int(id) AS record_id",
+        "'XA-AAA' AS aircraftid",
+        f"date'{DAY}' AS timeid",
+        "1.5D AS flighthours",
+        "1L AS flightcycles",
+        "0 AS delayedminutes",
+    )
+    kpis.write.parquet(f"{site.home}/kpis")
+    tables = {
+        "sensor_readings": ParquetTable(f"{site.home}/sensor_readings"),
+        "aircraft_utilization": ParquetTable(f"{site.home}/kpis"),
+    }
+    features = streams.stream_feature_matrix(spark, tables).collect()
+    assert features == [("XA-AAA", DAY, files - 1, 1.5, 1, 0, 60)]
