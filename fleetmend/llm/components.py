@@ -21,10 +21,11 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     ``links`` has the columns of ``LINK_SCHEMA``, in either direction and without nulls. The least
     nodes themselves get no row.
 
-    In a round, every task reduces its links to stars with a local union-find, before and after a
+    In each pass, every task reduces its links to stars with a local union-find, before and after a
     shuffle that brings a node's parents together. Then every node moves up to its grandparent, so
-    the number of rounds is about logarithmic in the length of chains. No step groups by
-    component: one that holds most of the graph is spread over the tasks like any other.
+    the number of passes is about logarithmic in the length of chains. No step groups by
+    component: one that holds most of the graph is spread over the tasks like any other. Links are
+    sorted first, so that a task that is run again shuffles the very same stars.
     """
     to_stars = partial(_stars_of_batches, links_per_task)
     links = materialize(links)
@@ -32,6 +33,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     while True:
         forest = materialize(
             links.coalesce(tasks)
+            .sortWithinPartitions("node", "parent")
             .mapInArrow(to_stars, LINK_SCHEMA)
             .repartition(tasks, "node")
             .mapInArrow(to_stars, LINK_SCHEMA)

@@ -55,7 +55,9 @@ def near_duplicate_vectors(
 
     @F.arrow_udf("double")
     def leading(embeddings: pa.Array) -> pa.Array:
-        return pa.array(_unit(_matrix(embeddings, len(axes.value))) @ axes.value[:, 0])
+        # Unlike a matrix product, this rounds alike in every batch and thus in a repeated task.
+        unit = _unit(_matrix(embeddings, len(axes.value)))
+        return pa.array((unit * axes.value[:, 0]).sum(axis=1))
 
     projected = distinct.withColumn("leading", leading("embedding"))
     nodes = materialize(numbered(projected, ["leading", "embedding"], "node"))

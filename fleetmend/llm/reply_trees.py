@@ -39,9 +39,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         .select("conv_id", "message_id", "one.*")
         .select(_node("message_id").alias("node"), parent.alias("above"), "score", "role", "text")
     )
-    rounds = _doubling_rounds(nodes.select("node", "above", F.lit(1).alias("length"), "score"))
-    leaves = rounds[-1].where("above IS NULL").join(
-        rounds[0].select(F.col("above").alias("node")).distinct(), "node", "left_anti"
+    levels = _doubling_levels(nodes.select("node", "above", F.lit(1).alias("length"), "score"))
+    leaves = levels[-1].where("above IS NULL").join(
+        levels[0].select(F.col("above").alias("node")).distinct(), "node", "left_anti"
     )
     best_first = F.desc("path_score"), F.desc("length"), "node"
     in_tree = Window.partitionBy("conv_id")
@@ -52,7 +52,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     )
     if paths_per_tree is not None:
         paths = paths.where(F.col("branch") <= paths_per_tree)
-    for jumps in reversed(rounds[:-1]):
+    for jumps in reversed(levels[:-1]):
         paths = _with_ancestors(paths, jumps)
     return paths.join(nodes, "node").select(
         "conv_id", "branch", "path_score", "position", "node.message_id", "role", "text"
@@ -63,21 +63,21 @@ def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("message_id"))
 
 
-def _doubling_rounds(stretches: DataFrame) -> list[DataFrame]:
+def _doubling_levels(stretches: DataFrame) -> list[DataFrame]:
     """Self-join until every message has reached its root, doubling the distance each time.
 
-    In round k a row covers the 2^k messages from ``node`` upwards with their ``length`` and total
+    At level k a row covers the 2^k messages from ``node`` upwards with their ``length`` and total
     ``score``; ``above`` is the next message, or null once the root is included. So a thread of a
-    thousand replies takes ten rounds, and no text takes part.
+    thousand replies takes ten joins, and no text takes part.
     """
-    rounds, unfinished = [materialize(stretches)], None
+    levels, unfinished = [materialize(stretches)], None
     while True:
-        reach = rounds[-1]
+        reach = levels[-1]
         climbing = reach.where("above IS NOT NULL")
-        # Outside cycles, at least the highest unfinished message gets to its root in every round.
+        # Outside cycles, at least the highest unfinished message gets to its root with every join.
         before, unfinished = unfinished, climbing.count()
         if unfinished in (0, before):
-            return rounds
+            return levels
         upper = reach.select(F.col("node").alias("above"), F.struct("*").alias("upper"))
         longer = climbing.join(upper, "above", "left").select(
             "node",
@@ -85,7 +85,7 @@ def _doubling_rounds(stretches: DataFrame) -> list[DataFrame]:
             (F.col("length") + F.zeroifnull("upper.length")).alias("length"),
             (F.col("score") + F.zeroifnull("upper.score")).alias("score"),
         )
-        rounds.append(materialize(reach.where("above IS NULL").union(longer).hint("rebalance")))
+        levels.append(materialize(reach.where("above IS NULL").union(longer).hint("rebalance")))
 
 
 def _with_ancestors(paths: DataFrame, jumps: DataFrame) -> DataFrame:
