@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fleetmend.llm.arrays import combined_hash, offsets_of, text_slices
+from fleetmend.llm.arrays import combined_hash, offsets_of, ranges, slices, text_slices
 from fleetmend.llm.frames import once, text_or_empty, unwrapped, wrapped
 from fleetmend.llm.scripts import N_SCRIPTS, Words
 from fleetmend.llm.viterbi import best_spans
@@ -90,13 +90,13 @@ class LanguageModel:
 
     def _word_scores(self, words: Words, possible: np.ndarray) -> np.ndarray:
         """``[language, word]``: log-likelihoods relative to the word's best language."""
-        of_letters, of_words = _features(words)
-        first_letters = offsets_of(words.lengths)[:-1]
         scores = np.zeros(possible.shape, np.float32)
-        for language in np.flatnonzero(possible.any(axis=1)):
-            weights = self.log_chances[language]
-            by_letter = weights.take(of_letters).sum(axis=0)
-            scores[language] = np.add.reduceat(by_letter, first_letters) + weights.take(of_words)
+        for part, of_letters, of_words in _features(words):
+            first_letters = offsets_of(words.lengths[part])[:-1]
+            for language in np.flatnonzero(possible[:, part].any(axis=1)):
+                weights = self.log_chances[language]
+                spelling = np.add.reduceat(weights.take(of_letters).sum(axis=0), first_letters)
+                scores[language, part] = spelling + weights.take(of_words)
         best = scores.max(axis=0, where=possible, initial=-np.inf)
         return np.where(possible, scores - best, _WRONG_SCRIPT_PER_LETTER * words.lengths)
 
@@ -168,18 +168,19 @@ def _with_verdicts(docs: DataFrame, model: LanguageModel, switch_penalty: float)
     return wrapped(docs, verdict=once(verdicts(text_or_empty())))
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Three features for each letter, alone and with its neighbours, and one for each word."""
+def _features(words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For some words at a time: three features of each letter and its neighbours, one per word."""
 
     def bucket(kind: int, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64) + kind * _BUCKETS
 
-    at = words.positions()
-    before, letter, after = (words.characters[at + shift] for shift in (-1, 0, 1))
-    triples = combined_hash(letter, before, after)
-    of_letters = [letter % _BUCKETS, bucket(1, combined_hash(letter, before)), bucket(2, triples)]
-    whole = np.add.reduceat(triples, offsets_of(words.lengths)[:-1])
-    return np.stack(of_letters), bucket(3, whole)
+    for part in slices(words.lengths, _BYTES_AT_ONCE):
+        at = ranges(words.starts[part], words.lengths[part])
+        before, letter, after = (words.characters[at + shift] for shift in (-1, 0, 1))
+        pairs, triples = combined_hash(letter, before), combined_hash(letter, before, after)
+        of_letters = np.stack([letter % _BUCKETS, bucket(1, pairs), bucket(2, triples)])
+        whole = np.add.reduceat(triples, offsets_of(words.lengths[part])[:-1])
+        yield part, of_letters, bucket(3, whole)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +192,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             own = counts[language.as_py()]
             for part in text_slices(texts, _BYTES_AT_ONCE):
                 words = Words.of(texts[part].to_pylist())
-                for features in _features(words):
-                    own += np.bincount(features.ravel(), minlength=len(own))
+                for _, of_letters, of_words in _features(words):
+                    own += np.bincount(np.append(of_letters, of_words), minlength=len(own))
                 np.add.at(own[_FEATURES:], words.scripts, words.lengths)
     for language, own in counts.items():
         seen = np.flatnonzero(own)

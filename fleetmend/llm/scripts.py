@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fleetmend.llm.arrays import code_points, offsets_of, ranges, starts_run
+from fleetmend.llm.arrays import code_points, offsets_of, starts_run
 
 # The Unicode blocks of the common scripts, by first and last code point.
 SCRIPT_RANGES = {
@@ -63,10 +63,6 @@ class Words:
         text_starts = 1 + offsets_of(np.array([len(text) + 1 for text in texts]))
         return cls(folded[points], starts, lengths[is_word], scripts[starts], text_starts)
 
-    def positions(self) -> np.ndarray:
-        """Where the characters of all words lie, word by word."""
-        return ranges(self.starts, self.lengths)
-
 
 def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The script, the lower case and whether it is a letter, for each code point that occurs."""
