@@ -1,5 +1,6 @@
 """Finds passages of benchmark items in training documents by winnowing, in DataFrame code only."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Beyond so many, the benchmark's fingerprints are joined by a shuffle. Each takes about 32 bytes.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
+_POSITION_BITS = 2**32 - 1
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20
@@ -25,7 +28,7 @@ def find_contamination(
     An item of fewer words must occur whole; one without words matches nothing.
 
     Every row comes back with ``n_words``, ``n_hit``, ``hits`` (spans of word positions), ``items``
-    (the sorted ids that occur) and ``contaminated``: at least one in ``words_per_hit`` words is hit.
+    (the sorted ids that occur) and ``contaminated``: one in ``words_per_hit`` words is hit.
     An item with a null id marks words but is not listed, and a repeated id is listed once.
     """
     hits = F.coalesce("spans", F.array())
@@ -107,27 +110,30 @@ def winnowed(rows: DataFrame, guarantee: int) -> DataFrame:
     together cover ``guarantee`` words, so texts that share so many share a fingerprint in them.
     """
     k = guarantee // 2 + 1
-    width = guarantee - k + 1
-    words, first = F.col("words"), F.col("first")
-    grams = F.transform(
-        F.sequence(F.lit(1), F.size(words) - k + 1), lambda at: F.xxhash64(F.slice(words, at, k))
-    )
-    hashes = [F.get("hashes", first + shift) for shift in range(width)]
-    least = F.least(*hashes) if width > 1 else hashes[0]
-    place = F.coalesce(*(F.when(one == F.col("fingerprint"), no) for no, one in enumerate(hashes)))
-    # A window's choice is new if it has just come in, or if the former choice has just dropped out.
-    dropped_out = F.get("hashes", first - 1) <= F.col("fingerprint")
+    hashed = _sliding(rows.where(F.size("words") >= guarantee), "words", k, F.xxhash64, "hashes")
+    # With the position in a hash's lower half, one minimum picks the k-gram and tells where it is.
+    ranks = F.transform("hashes", lambda one, at: F.xxhash64(one).bitwiseAND(~_POSITION_BITS) + at)
+    ranked = hashed.withColumn("ranks", once(ranks))
     return (
-        rows.where(F.size(words) >= guarantee)
-        .withColumn("hashes", once(grams))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("hashes") - width)))
-        .withColumn("fingerprint", least)
-        .withColumn("at", first + place)
-        .where((first == 0) | dropped_out | (F.col("at") == first + width - 1))
-        .drop("hashes", "first")
+        _sliding(ranked, "ranks", guarantee - k + 1, F.least, "ranks")
+        .withColumn("at", F.explode(F.array_distinct("ranks")))
+        .withColumn("at", F.col("at").bitwiseAND(_POSITION_BITS).cast("int"))
+        .withColumn("fingerprint", F.xxhash64(F.get("hashes", "at")))
+        .drop("hashes", "ranks")
     )
 
 
+def _sliding(rows: DataFrame, array: str, length: int, combine: Callable, name: str) -> DataFrame:
+    """Add the array that combines every ``length`` consecutive items, by doubling the reach."""
+    rows, reach = rows.withColumn(name, F.col(array)), 1
+    while reach < length:
+        step = min(reach, length - reach)
+        near, far = (F.slice(name, first, F.size(name) - step) for first in (1, step + 1))
+        rows = rows.withColumn(name, once(F.zip_with(near, far, lambda a, b: combine(a, b))))
+        reach += step
+    return rows
+
+
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     items = F.sort_array(F.collect_set("item_id")).alias("items")
     hits = checkpointed(merged_spans(shared_passages(docs, benchmark, window), items))
