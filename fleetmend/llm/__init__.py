@@ -1,7 +1,7 @@
 """Prepares text for training language models: extraction, cleaning, deduplication and packing.
 
-Operators take and return DataFrames. Those on documents read ``doc_id`` and ``text`` and, unless
-their docstrings say otherwise, share these rules:
+Operators take and return DataFrames. Those on documents read an integer ``doc_id`` and ``text``.
+Unless their docstrings say otherwise, they share these rules:
 
 - Other columns pass through, whatever their names. A result column replaces one of the same name.
 - A null text counts as empty.
