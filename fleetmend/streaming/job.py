@@ -1,9 +1,9 @@
 """What all standing jobs have in common."""
 
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -75,7 +75,7 @@ class SettlingJob(BatchwiseJob):
             self.settle()
             if pause is None:
                 return
-            time.sleep(pause.total_seconds())
+            sleep(pause.total_seconds())
 
     @abstractmethod
     def settle(self) -> None:

@@ -127,6 +127,19 @@ def test_a_line_delivered_after_its_day_was_published_is_late(spark, site):
     assert sorted(row.reading for row in late.collect()) == [30, 80]
 
 
+def test_a_job_that_goes_on_publishes_before_each_pause(site, monkeypatch):
+    def stop_instead(seconds):
+        raise InterruptedError(seconds)
+
+    monkeypatch.setattr("fleetmend.streaming.job.sleep", stop_instead)
+    site.land_readings(at(DAY), (DAY, 1))
+    site.land_readings(at(DAY, 72), (DAY, 2))
+    job = site.jobs.closed_daily_means()
+    with pytest.raises(InterruptedError, match="120"):
+        job.run(every="2 minutes")
+    assert job.result().collect() == [("XA-AAA", DAY, 1, 1.0)]
+
+
 def test_a_backlog_in_any_order_closes_no_day_too_soon(site, monkeypatch):
     monkeypatch.setattr("fleetmend.plans.live.CATCH_UP_BYTES", 1)
     for hours in (900, 800, 30):
