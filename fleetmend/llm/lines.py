@@ -1,25 +1,36 @@
 """Removes lines that repeat elsewhere in the corpus, exactly or nearly."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import product
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmend.llm.arrays import combined_hash, flattened, listed_by, starts_run
+from fleetmend.llm.arrays import (
+    combined_hash,
+    flattened,
+    list_lengths,
+    listed_by,
+    offsets_of,
+    slices,
+    starts_run,
+)
 from fleetmend.llm.components import LINK_SCHEMA, connected_components, stars
 from fleetmend.llm.frames import checkpointed, document_key, groups_needed, once, unwrapped, wrapped
-from fleetmend.llm.minhash import MinHasher
+from fleetmend.llm.minhash import MinHasher, ShingleSets
 from fleetmend.llm.tiles import bucket_chunks, tiles
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
 
 _BLANKS = " \t\r\n"
 _BAND_KEYS_PER_GROUP = 400_000
-_LINES_PER_CHUNK = 128
+_SMALL_BUCKET = 16
+_LINES_PER_CHUNK = 256
+_BYTES_AT_ONCE = 2**16
 
 
 def dedup_lines(
@@ -59,26 +70,25 @@ def similar_lines(lines: DataFrame, threshold: float, hasher: MinHasher) -> Data
     The components are those that comparing every pair of every bucket would give.
     """
     members = checkpointed(_shared_buckets(lines, hasher))
-    texts = checkpointed(
-        lines.join(members.select("node").distinct(), "node", "left_semi")
-        .groupBy("node")
-        .agg(F.min("line").alias("line"))
-    )
-    verify = partial(_verified_links, hasher, threshold)
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    others = lookup(members, pivots, ["bucket"]).where("node != pivot")
+    candidates = lookup(lines.select("node", "line"), members.select("node").distinct(), ["node"])
+    texts = checkpointed(candidates.groupBy("node").agg(F.min("line").alias("line")))
+    verify = partial(_verified_links, hasher.shingle_chars, threshold)
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    others = materialize(lookup(members, pivots, ["bucket"]).where("node != pivot"))
     first = materialize(
         connected_components(_pivot_tiles(others, texts).mapInArrow(verify, LINK_SCHEMA))
     )
-    more_links = _remaining_tiles(others, texts, first).mapInArrow(verify, LINK_SCHEMA)
-    components = connected_components(more_links.union(first))
+    remaining = _remaining_tiles(others.where("size > 2"), texts, first)
+    components = connected_components(remaining.mapInArrow(verify, LINK_SCHEMA).union(first))
     known = texts.select("node", F.crc32("line").alias("checksum"))
     roots = known.select(F.col("node").alias("component"), F.struct("*").alias("root"))
     return lookup(components.join(known, "node"), roots, ["component"]).drop("component")
 
 
 def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_BLANKS))
+    """Trimming a set of characters walks the whole text, so it is done only where it is needed."""
+    edges = (F.startswith(text, blank) | F.endswith(text, blank) for blank in map(F.lit, _BLANKS))
+    return F.when(reduce(or_, edges), F.btrim(text, F.lit(_BLANKS))).otherwise(text)
 
 
 def _rewritten(docs: DataFrame, threshold: float, hasher: MinHasher) -> DataFrame:
@@ -116,11 +126,15 @@ def _rewritten(docs: DataFrame, threshold: float, hasher: MinHasher) -> DataFram
 
 
 def _shared_buckets(lines: DataFrame, hasher: MinHasher) -> DataFrame:
-    """``bucket`` and ``node`` for the band keys that several different lines have."""
+    """``bucket`` and ``node`` for the band keys that several different lines have.
+
+    Sorting puts a line's copies into one batch, and gives a repeated task the same batches.
+    """
     groups = groups_needed(lines, F.lit(hasher.bands), _BAND_KEYS_PER_GROUP)
     return (
         lines.where(F.substring("line", hasher.shingle_chars, 1) != "")
         .select("node", "line")
+        .sortWithinPartitions("node")
         .mapInArrow(
             partial(_route_band_keys, hasher, groups),
             "group long, buckets array<long>, nodes array<long>",
@@ -134,35 +148,46 @@ def _shared_buckets(lines: DataFrame, hasher: MinHasher) -> DataFrame:
 def _route_band_keys(
     hasher: MinHasher, groups: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each key of a batch to its group once, however many of the batch's lines have it.
+    """Send each key of a batch to its group, with no more lines than show its bucket to be large.
 
-    Lines that share a key within the batch go together to a salted group, where the key shows as
-    shared too. So a key that a third of all lines have overloads no group.
+    All lines of such a bucket also go to a salted group, where the key shows as shared too. So a
+    key that a third of all lines have overloads no group.
     """
     for batch in filter(len, batches):
         nodes, distinct = np.unique(batch["node"].to_numpy(), return_index=True)
         keys = hasher.band_keys(batch["line"].take(distinct)).ravel()
         order = np.argsort(keys)
         keys, nodes = keys[order], nodes[order // hasher.bands]
-        first = starts_run(keys)
-        shared = ~(first & np.roll(first, -1))
-        salted = combined_hash((keys[shared] ^ nodes.sum()).view(np.uint64)).view(np.int64)
+        starts, sizes = _runs(keys)
+        home = np.arange(len(keys)) - np.repeat(starts, sizes) <= _SMALL_BUCKET
+        large = np.repeat(sizes > _SMALL_BUCKET, sizes)
+        salted = combined_hash((keys[large] ^ nodes.sum()).view(np.uint64)).view(np.int64)
         yield from listed_by(
             "group",
-            np.concatenate([keys[first], salted]) % groups,
-            buckets=np.concatenate([keys[first], keys[shared]]),
-            nodes=np.concatenate([nodes[first], nodes[shared]]),
+            np.concatenate([keys[home], salted]) % groups,
+            buckets=np.concatenate([keys[home], keys[large]]),
+            nodes=np.concatenate([nodes[home], nodes[large]]),
         ).to_batches()
 
 
 def _keep_shared_keys(group: pa.Table) -> pa.Table:
+    """A small bucket is here in full and is named after its lines, so that its repeats collapse."""
     keys, nodes = flattened(group["buckets"]), flattened(group["nodes"])
-    order = np.argsort(keys)
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(starts_run(keys))
-    varied = np.minimum.reduceat(nodes, starts) != np.maximum.reduceat(nodes, starts)
-    shared = np.repeat(varied, np.diff(starts, append=len(keys)))
-    return pa.table({"bucket": keys[shared], "node": nodes[shared]})
+    ordered = np.sort(keys)
+    repeated = pc.is_in(keys, pa.array(ordered[~starts_run(ordered)])).to_numpy(False)
+    entries = np.array([keys[repeated], nodes[repeated]])
+    keys, nodes = entries[:, np.lexsort(entries[::-1])]
+    distinct = starts_run(keys) | starts_run(nodes)
+    keys, nodes = keys[distinct], nodes[distinct]
+    starts, sizes = _runs(keys)
+    names = np.where(sizes <= _SMALL_BUCKET, np.add.reduceat(nodes, starts), keys[starts])
+    shared = np.repeat(sizes > 1, sizes)
+    return pa.table({"bucket": np.repeat(names, sizes)[shared], "node": nodes[shared]})
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(starts_run(ordered))
+    return starts, np.diff(starts, append=len(ordered))
 
 
 def _pivot_tiles(others: DataFrame, texts: DataFrame) -> DataFrame:
@@ -171,7 +196,7 @@ def _pivot_tiles(others: DataFrame, texts: DataFrame) -> DataFrame:
     followers = others.select(F.col("pivot").alias("bucket"), "node").distinct()
     chunks = bucket_chunks(followers.join(with_text, "node"), _LINES_PER_CHUNK)
     pivots = with_text.select(F.col("node").alias("bucket"), F.array("member").alias("left"))
-    return chunks.join(pivots, "bucket").select("left", F.col("members").alias("right"))
+    return _side_by_side(lookup(chunks, pivots, ["bucket"]).withColumnRenamed("members", "right"))
 
 
 def _remaining_tiles(others: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -197,36 +222,30 @@ def _remaining_tiles(others: DataFrame, texts: DataFrame, components: DataFrame)
     )
     outsiders = bucket_chunks(unsettled.where("outside"), _LINES_PER_CHUNK)
     everyone = bucket_chunks(unsettled, _LINES_PER_CHUNK)
-    return (
-        tiles(outsiders, everyone)
-        .repartition("bucket", "left_chunk", "right_chunk")
-        .select("left", "right")
-    )
+    spread = tiles(outsiders, everyone).repartition("bucket", "left_chunk", "right_chunk")
+    return _side_by_side(spread)
+
+
+def _side_by_side(tiled: DataFrame) -> DataFrame:
+    return tiled.select(F.concat("left", "right").alias("members"), F.size("left").alias("n_left"))
 
 
 def _verified_links(
-    hasher: MinHasher, threshold: float, batches: Iterator[pa.RecordBatch]
+    shingle_chars: int, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Compare the lines of each tile exactly, except those that are connected by then."""
-    shingles = lru_cache(2 * _LINES_PER_CHUNK)(hasher.shingles)
-
-    def similar(left: str, right: str) -> bool:
-        one, other = shingles(left), shingles(right)
-        common = len(one & other)
-        return common / (len(one) + len(other) - common) >= threshold
-
-    def root(node: int) -> int:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        parents: dict[int, int] = {}
-        for tile in zip(batch["left"], batch["right"]):
-            for left, right in product(*(side.as_py() for side in tile)):
-                one, other = root(left["node"]), root(right["node"])
-                if one != other and similar(left["line"], right["line"]):
-                    parents[other] = one
-            shingles.cache_clear()
-        yield stars(np.fromiter(parents, np.int64), np.fromiter(parents.values(), np.int64))
+    """Compare each tile's left lines with its right ones exactly, and yield spanning links."""
+    for batch in filter(len, batches):
+        line_bytes = pc.binary_length(batch["members"].flatten().field("line")).to_numpy()
+        tile_bytes = np.add.reduceat(line_bytes, offsets_of(list_lengths(batch["members"]))[:-1])
+        for part in slices(tile_bytes, _BYTES_AT_ONCE):
+            members = batch["members"][part].flatten()
+            nodes = members.field("node").to_numpy()
+            sets = ShingleSets(members.field("line"), shingle_chars)
+            offsets = offsets_of(list_lengths(batch["members"][part])).tolist()
+            lefts, rights = [], []
+            for start, end, n_left in zip(offsets, offsets[1:], batch["n_left"][part].to_pylist()):
+                for left in range(start, start + n_left):
+                    similar = sets.similarities(left, start + n_left, end) >= threshold
+                    lefts.append(left)
+                    rights.append(nodes[start + n_left : end][similar])
+            yield stars(np.repeat(nodes[lefts], list(map(len, rights))), np.concatenate(rights))

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetmend.llm.arrays import code_points, combined_hash, gram_hashes, offsets_of, slices
+from fleetmend.llm.arrays import (
+    code_points,
+    combined_hash,
+    gram_hashes,
+    offsets_of,
+    ranges,
+    slices,
+    starts_run,
+)
 
 _EMPTY = np.uint32(2**32 - 1)
 _CELLS_AT_ONCE = 2**17
@@ -32,11 +40,6 @@ class MinHasher:
         """The chance that two texts of this Jaccard similarity share a band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
-    def shingles(self, text: str) -> set[str]:
-        """The exact set of shingles that a signature stands for."""
-        size = self.shingle_chars
-        return {text[start : start + size] for start in range(len(text) - size + 1)}
-
     def band_keys(self, texts: pa.Array) -> np.ndarray:
         """``[text, band]``: a 64-bit key. Every text must have at least one shingle."""
         width = self.bands * self.rows
@@ -63,6 +66,47 @@ class MinHasher:
         return minima
 
 
+class ShingleSets:
+    """The exact sets of character shingles of some texts, each of which has at least one."""
+
+    def __init__(self, texts: pa.Array, shingle_chars: int):
+        lengths = pc.utf8_length(texts).to_numpy()
+        counts = lengths - shingle_chars + 1
+        codes = _shingle_codes(code_points("".join(texts.to_pylist())), shingle_chars)
+        numbers = _numbered(codes[ranges(offsets_of(lengths)[:-1], counts)])
+        firsts = np.arange(len(texts) + 1) << 32
+        entries = np.sort(np.repeat(firsts[:-1], counts) + numbers)
+        entries = entries[starts_run(entries)]
+        self._offsets = np.searchsorted(entries, firsts)
+        self._sizes = np.diff(self._offsets)
+        self._shingles = entries & (2**32 - 1)
+        self._marked = np.zeros(numbers.max() + 1, np.int32)
+
+    def similarities(self, text: int, first: int, end: int) -> np.ndarray:
+        """The Jaccard similarity of one text with each of a range of them."""
+        own = self._shingles[self._offsets[text] : self._offsets[text + 1]]
+        offsets = self._offsets[first : end + 1]
+        self._marked[own] = 1
+        shared = self._marked.take(self._shingles[offsets[0] : offsets[-1]])
+        self._marked[own] = 0
+        common = np.add.reduceat(shared, offsets[:-1] - offsets[0], dtype=np.int32)
+        return common / (len(own) + self._sizes[first:end] - common)
+
+
+def _shingle_codes(points: np.ndarray, shingle_chars: int) -> np.ndarray:
+    """For each position a number that only equal shingles share."""
+    base, codes = int(points.max()) + 1, points.astype(np.int64)
+    for shift in range(1, shingle_chars):
+        if (int(codes.max()) + 1) * base >= 2**63:
+            codes = _numbered(codes)
+        codes = codes[:-1] * base + points[shift:]
+    return codes
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _densified(minima: np.ndarray, donors: np.ndarray) -> np.ndarray:
     filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
     cell = empty % len(donors)
