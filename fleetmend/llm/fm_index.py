@@ -64,20 +64,21 @@ class FMIndex:
         self._around = _enclosing_ranges(self._common)
 
     def matching_statistics(
-        self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray
+        self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray, threshold: int = 0
     ) -> np.ndarray:
         """For each position of each pattern, the longest run from there that a lesser owner has.
 
         Patterns are given like the passages, and use no greater symbols. All are read backwards in
         step. Where a match cannot grow to the left, it is shortened on the right, which widens its
-        range of suffixes, and tried again.
+        range of suffixes, and tried again. A pattern is given up, leaving zeros, once none of its
+        remaining positions can reach ``threshold``.
         """
         statistics = np.zeros(len(symbols), np.int32)
         offsets = offsets_of(lengths)
         first, at = offsets[:-1], offsets[1:] - 1
         bounds = np.repeat(self._everything, len(lengths), axis=1)
         matched = np.zeros(len(lengths), np.int64)
-        while len(going := np.flatnonzero(at >= first)):
+        while len(going := np.flatnonzero(at - first >= np.maximum(0, threshold - matched - 1))):
             first, at, owners, matched = first[going], at[going], owners[going], matched[going]
             bounds, symbol = bounds.take(going, axis=1), symbols[at]
             longer = self._smaller[symbol] + self._transform.rank(symbol, bounds)

@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, **sizes: int)
     """Remove every word that lies in a run of ``min_words`` words which an earlier document has.
 
     Words are split at ASCII white space and compared exactly. Earlier means a smaller ``doc_id``,
-    so repeats within a document, or between rows of the same id, stay. Runs are judged on the input.
+    so repeats within a document or between rows of one id stay. Runs are judged on the input.
 
     Every row comes back with ``n_words``, ``n_removed`` and ``removed`` (spans of word positions),
     and ``text`` without these words and the white space after them. Texts that lose nothing, null
@@ -142,7 +142,8 @@ class _Sharder:
         return listed_by("block", blocks[shared], anchors=anchors[shared], crowded=crowded)
 
     def send_excerpts(self, block: pa.Table, shared: pa.Table) -> pa.Table:
-        """The block's excerpts at shared anchors, each with its shard."""
+        """The block's excerpts at shared anchors, each with a shard that no row order changes."""
+        block = block.sort_by([("rank", "ascending"), ("text_hash", "ascending")])
         words, first_words, anchors, starts, n_windows = self._excerpts(block)
         known, crowded = flattened(shared["anchors"]), flattened(shared["crowded"]).astype(bool)
         whole, split = np.isin(anchors, known[~crowded]), np.isin(anchors, known[crowded])
@@ -163,22 +164,32 @@ class _Sharder:
         return excerpts.take(sent).append_column("shard", pa.array(shards))
 
     def search(self, shard: pa.Table) -> pa.Table:
-        """Index the first copy of each excerpt, stream all of them past it, report long matches."""
+        """Index the distinct excerpts, stream the documents' copies past it, report long matches.
+
+        All copies in later documents than an excerpt's first have the same matches, so one of them
+        is streamed for all.
+        """
         shard = shard.sort_by("rank").combine_chunks()
-        _, owners = np.unique(shard["rank"].to_numpy(), return_inverse=True)
-        excerpts = shard["words"].chunk(0).dictionary_encode()
+        ranks, excerpts = shard["rank"].to_numpy(), shard["words"].chunk(0).dictionary_encode()
         copy_of, words = excerpts.indices.to_numpy(), pc.split_pattern(excerpts.dictionary, " ")
         symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
         lengths = list_lengths(words)
-        index = FMIndex(symbols, lengths, owners[np.unique(copy_of, return_index=True)[1]])
+        first_ranks = ranks[np.unique(copy_of, return_index=True)[1]]
+        owners = np.unique(first_ranks)
+        index = FMIndex(symbols, lengths, np.searchsorted(owners, first_ranks))
 
+        alike = 2 * copy_of + (ranks > first_ranks[copy_of])
+        _, streamed, n_alike = np.unique(alike, return_index=True, return_counts=True)
         offsets, found = offsets_of(lengths), []
-        for part in slices(lengths[copy_of], _WORDS_AT_ONCE):
-            sizes = lengths[copy_of[part]]
-            streamed = symbols[ranges(offsets[copy_of[part]], sizes)]
-            matched = index.matching_statistics(streamed, sizes, owners[part])
-            found.append(_long_matches(matched, sizes, self.window) + [[part.start], [0], [0]])
-        row, starts, ends = np.concatenate(found, axis=1)
+        for part in slices(lengths[copy_of[streamed]], _WORDS_AT_ONCE):
+            own, askers = copy_of[streamed[part]], np.searchsorted(owners, ranks[streamed[part]])
+            patterns = symbols[ranges(offsets[own], lengths[own])]
+            matched = index.matching_statistics(patterns, lengths[own], askers, self.window)
+            found.append(_long_matches(matched, lengths[own], self.window))
+            found[-1][0] += part.start
+        pattern, *span = np.concatenate(found, axis=1)
+        row = np.argsort(alike)[ranges(offsets_of(n_alike)[pattern], n_alike[pattern])]
+        starts, ends = np.repeat(span, n_alike[pattern], axis=1)
         shift = shard["start"].to_numpy()[row]
         return (
             shard.select(["rank", "text_hash"])
