@@ -2,22 +2,23 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fleetmend.llm.arrays import offsets_of, ranges, starts_run, utf8_bytes
+from fleetmend.llm.arrays import offsets_of, ranges, starts_run, text_slices, utf8_bytes
 
 # First bytes of the UTF-8 characters beyond ASCII that can be white space.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE = 0x20
 
 _BYTES_PER_CALL = 2**12
-_BYTES_AT_ONCE = 2**18
+_BYTES_PER_DICTIONARY = 12 * 2**20
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -28,8 +29,8 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the library's ids for whole texts. Special tokens' strings in them are plain text.
 
-    A byte-level BPE never merges across the space that starts a word. With such a vocabulary each
-    distinct word of a batch is therefore encoded only once, which is several times faster.
+    A byte-level BPE never merges across the ends of a word. With such a vocabulary each distinct
+    word of some megabytes of text is encoded only once, which is several times faster.
     """
 
     def __init__(self, vocabulary: str):
@@ -44,7 +45,12 @@ class Encoder:
         if self._token_bytes is None:
             yield from (np.array(self._ids(text.as_py() or ""), np.uint32) for text in texts)
             return
-        words, first_words = _cut_before_words(texts)
+        for part in text_slices(texts, _BYTES_PER_DICTIONARY):
+            yield from self._encode_by_words(texts[part])
+        pa.default_memory_pool().release_unused()
+
+    def _encode_by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
         ids, id_offsets = self._encode_words(words.dictionary)
         codes, id_counts = words.indices.to_numpy(), np.diff(id_offsets)
@@ -52,7 +58,7 @@ class Encoder:
             yield ids[ranges(id_offsets[codes[first:end]], id_counts[codes[first:end]])]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All words' ids end to end, and their offsets. Words that start with a space share calls."""
+        """All words' ids end to end, and their offsets. Words led by a space share a call."""
         data, offsets = utf8_bytes(words)
         starts = offsets[:-1]
         joinable = _starts_word(data)[starts] & (np.diff(offsets) > 1)
@@ -83,21 +89,24 @@ def _bytes_per_token(vocabulary: dict) -> np.ndarray | None:
     return lengths
 
 
+def _byte_class(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 def _starts_word(data: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether it is a space before what is surely none."""
-    solid = np.arange(256) > _SPACE
-    solid[list(_WIDE_SPACE_LEADS)] = False
+    solid = ~_byte_class([*range(_SPACE + 1), *_WIDE_SPACE_LEADS])
     starts = np.zeros(len(data) + 1, bool)
-    for at in range(0, len(data), _BYTES_AT_ONCE):
-        part = data[at : at + _BYTES_AT_ONCE + 1]
-        starts[at : at + len(part) - 1] = (part[:-1] == _SPACE) & solid[part[1:]]
+    starts[:-2] = (data[:-1] == _SPACE) & solid[data[1:]]
     return starts
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut into words with their leading space, and each text's offset among these."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each word's space and before a stop after it. Also give each text's first cut."""
     data, offsets = utf8_bytes(texts)
     is_cut = _starts_word(data)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = _byte_class(ascii_letters.encode())[data[stops - 1]] & is_cut[stops + 1]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
