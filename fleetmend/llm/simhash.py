@@ -12,7 +12,7 @@ from xxhash import xxh64_digest
 
 from fleetmend.llm.arrays import flattened, list_lengths, offsets_of, ranges, slices
 from fleetmend.llm.components import LINK_SCHEMA, first_of_components, stars
-from fleetmend.llm.frames import document_key, text_or_empty, unwrapped, wrapped
+from fleetmend.llm.frames import document_key, groups_needed, text_or_empty, unwrapped, wrapped
 from fleetmend.llm.tiles import bucket_chunks, tiles
 from fleetmend.operators.joins import lookup
 from fleetmend.sources.scratch import materialize
@@ -21,6 +21,7 @@ BITS = 64
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 2**15
+_VARIANTS_PER_TASK = 2**21
 _FINGERPRINTS_PER_CHUNK = 512
 _PAIRS_AT_ONCE = 2**20
 
@@ -94,7 +95,10 @@ def _grouped_fingerprints(
     node = fingerprint(text_or_empty(), shingle_words)
     prints = materialize(docs.select("doc_id", document_key().alias("key"), node.alias("node")))
     distinct = prints.groupBy("node").agg(F.min(F.struct("key", "doc_id")).alias("first"))
-    return prints, first_of_components(distinct, close_fingerprints(distinct, max_distance))
+    # Left to itself, Spark would size the tasks by the fingerprints and not by their variants.
+    tasks = groups_needed(prints, F.lit(BITS), _VARIANTS_PER_TASK)
+    nodes = prints.select("node").distinct().repartition(tasks)
+    return prints, first_of_components(distinct, close_fingerprints(nodes, max_distance))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
