@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 # Letters, pairs, triples and whole words are each hashed into their own range of buckets.
 _BUCKET_BITS = 15
 _KINDS, _BUCKETS = 4, 2**_BUCKET_BITS
+_TRIPLES = 2
 _FEATURES = _KINDS * _BUCKETS
 
 _UNSEEN_SHARE = 0.01
@@ -31,6 +32,10 @@ _MIN_SCRIPT_SHARE = 0.02
 _WRONG_SCRIPT_PER_LETTER = -10.0
 _BYTES_AT_ONCE = 2**18
 
+# A span looks foreign once its letter triples surprise a language by so many nats more than that
+# language's own do, per letter and in all. The allowance in all protects short texts.
+_FOREIGN_PER_LETTER, _FOREIGN_IN_ALL = 4.0, 100.0
+
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 _VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 
@@ -42,6 +47,7 @@ class LanguageModel:
     languages: tuple[str, ...]  # the one with the most training text first
     writes: np.ndarray  # [language, script]: whether the language is written in the script
     log_chances: np.ndarray  # [language, feature]
+    entropies: np.ndarray  # [language]: the mean surprise of its own letter triples, in nats
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -66,19 +72,21 @@ class LanguageModel:
         order = np.argsort(-counts[:, _FEATURES:].sum(axis=1), kind="stable")
         features = counts[order, :_FEATURES].reshape(-1, _KINDS, _BUCKETS)
         scripts = counts[order, _FEATURES:]
-        chances = features / features.sum(axis=2, keepdims=True) + _UNSEEN_SHARE / _BUCKETS
+        shares = features / features.sum(axis=2, keepdims=True)
+        log_chances = np.log(shares + _UNSEEN_SHARE / _BUCKETS)
         return cls(
             tuple(languages[row] for row in order),
             scripts >= _MIN_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True),
             # The kinds describe the same letters, so together they count as one observation.
-            np.log(chances).reshape(-1, _FEATURES) / _KINDS,
+            log_chances.reshape(-1, _FEATURES) / _KINDS,
+            -(shares * log_chances)[:, _TRIPLES].sum(axis=1),
         )
 
     def label(self, texts: Sequence[str], switch_penalty: float) -> Iterator[tuple]:
         """Yield each text's main language, its score and its spans."""
         words = Words.of(texts)
         possible = self.writes[:, words.scripts]
-        scores = self._word_scores(words, possible)
+        scores, foreign = self._word_scores(words, possible)
         first_words = np.searchsorted(words.starts, words.text_starts).tolist()
         for text_start, (first, end) in zip(words.text_starts, pairwise(first_words)):
             own = slice(first, end)
@@ -86,23 +94,36 @@ class LanguageModel:
                 yield UNDETERMINED, 0.0, []
             else:
                 places = words.starts[own] - text_start, words.lengths[own]
-                yield self._verdict(scores[:, own], possible[:, own], *places, switch_penalty)
+                evidence = scores[:, own], foreign[:, own], possible[:, own]
+                yield self._verdict(*evidence, *places, switch_penalty)
+
+    def _word_scores(self, words: Words, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two tables ``[language, word]``, in nats.
 
-    def _word_scores(self, words: Words, possible: np.ndarray) -> np.ndarray:
-        """``[language, word]``: log-likelihoods relative to the word's best language."""
-        scores = np.zeros(possible.shape, np.float32)
+        One has log-likelihoods relative to the word's best language. The other has the evidence
+        that the word belongs to some language that was not learnt rather than to this one.
+        """
+        scores, surprise = np.zeros((2, *possible.shape), np.float32)
         for part, of_letters, of_words in _features(words):
             first_letters = offsets_of(words.lengths[part])[:-1]
             for language in np.flatnonzero(possible[:, part].any(axis=1)):
                 weights = self.log_chances[language]
-                spelling = np.add.reduceat(weights.take(of_letters).sum(axis=0), first_letters)
+                by_kind = weights.take(of_letters)
+                spelling = np.add.reduceat(by_kind.sum(axis=0), first_letters)
                 scores[language, part] = spelling + weights.take(of_words)
+                triples = np.add.reduceat(by_kind[_TRIPLES], first_letters)
+                surprise[language, part] = -_KINDS * triples
         best = scores.max(axis=0, where=possible, initial=-np.inf)
-        return np.where(possible, scores - best, _WRONG_SCRIPT_PER_LETTER * words.lengths)
+        allowed = np.outer(self.entropies + _FOREIGN_PER_LETTER, words.lengths)
+        return (
+            np.where(possible, scores - best, _WRONG_SCRIPT_PER_LETTER * words.lengths),
+            np.where(possible, surprise - allowed, 0),
+        )
 
     def _verdict(
         self,
         scores: np.ndarray,
+        foreign: np.ndarray,
         possible: np.ndarray,
         starts: np.ndarray,
         lengths: np.ndarray,
@@ -111,16 +132,20 @@ class LanguageModel:
         candidates = np.flatnonzero(possible.any(axis=1))
         if not len(candidates):
             return self.languages[0], 0.0, []
-        scores = scores[candidates]
-        spans, letters = [], np.zeros(len(self.languages))
+        scores, n_letters = scores[candidates], lengths.sum()
+        spans, (letters, familiar) = [], np.zeros((2, len(self.languages)))
         for first, end, candidate in best_spans(scores, switch_penalty):
             language, totals = candidates[candidate], scores[:, first:end].sum(axis=1)
             odds = np.exp(totals - totals.max())
             readable = lengths[first:end].sum(where=possible[language, first:end])
-            letters[language] += readable * odds[candidate] / odds.sum()
+            won = readable * odds[candidate] / odds.sum()
+            against = foreign[language, first:end].sum() - _FOREIGN_IN_ALL * readable / n_letters
+            letters[language] += won
+            familiar[language] += won * np.exp(-np.logaddexp(0, against))
             last = starts[end - 1] + lengths[end - 1]
             spans.append((starts[first], last, self.languages[language]))
-        return self.languages[letters.argmax()], min(1.0, letters.max() / lengths.sum()), spans
+        main = letters.argmax()
+        return self.languages[main], min(1.0, familiar[main] / n_letters), spans
 
 
 def identify_languages(
@@ -131,7 +156,9 @@ def identify_languages(
     The scripts in a text narrow down its candidate languages. Each word is scored under these, and
     the Viterbi path that pays ``switch_penalty`` (in nats) per change of language gives ``spans``:
     ``start`` and exclusive ``end`` in code points, and ``lang``. ``lang_pred`` covers the most
-    letters; ``score`` is its share of them, discounted by the doubt about each span.
+    letters; ``score`` is its share of them, discounted by the doubt about each span. Spans that
+    are spelt quite unlike their language do not count, so noise and languages far from all learnt
+    ones get the nearest language with a score near 0.
 
     A null text or one without letters is ``und`` with score 0, as is every text if the model has
     learnt nothing. One wholly in scripts that no learnt language uses gets the commonest language,

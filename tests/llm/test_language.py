@@ -1,7 +1,9 @@
 """Language identification: the best path, scripts, spans and held-out accuracy."""
 
 import zlib
+from base64 import b64encode
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -74,6 +76,19 @@ def test_odd_texts_have_defined_verdicts(spark, model):
     assert kept.columns == docs.columns and sorted(row[0] for row in kept.collect()) == [4, 5, 6]
 
 
+def test_noise_in_a_known_script_is_rejected_but_text_that_quotes_some_is_kept(spark, model):
+    # The noise is made up for the test.
+    random = Random(4)
+    mashed = " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(40))
+    encoded = b64encode(random.randbytes(300)).decode()
+    quoting = f"{corpus.prose(random, 100)} {encoded[:40]} {corpus.prose(random, 20)}"
+    texts = [mashed, encoded, quoting, *(corpus.prose(random, size, "de") for size in (2, 5, 50))]
+    for lang, score, _ in verdicts(spark, model, texts[:2]):
+        assert lang in model.languages and score < 0.05
+    kept = keep_identified(corpus.documents(spark, enumerate(texts)), model).collect()
+    assert sorted(row.doc_id for row in kept) == [2, 3, 4, 5]
+
+
 def test_without_rows_nothing_is_learnt_or_labelled(spark, model):
     ignorant = LanguageModel.fit(table_of(spark, LABELLED, []))
     assert verdicts(spark, ignorant, ["words"]) == [("und", 0, [])]
