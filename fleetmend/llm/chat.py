@@ -5,16 +5,19 @@ one backslash is added between every ``<`` and ``|`` that have only backslashes
 roles are URL-encoded. Both are undone exactly on reading.
 """
 
+import codecs
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmend.llm.frames import text_or_empty
-from fleetmend.llm.reply_trees import best_paths
+from fleetmend.llm.reply_trees import as_reply_chains, best_paths, ranked_paths, with_messages
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+_UTF32_WIDTH, _UTF32_MARK = 4, codecs.BOM_UTF32_BE
+
 
 def format_conversations(
     messages: DataFrame, paths_per_tree: int | None = 1, trained_role: str = "assistant"
@@ -25,6 +28,20 @@ def format_conversations(
     the ``start`` (from 0) and ``length``, in code points, of each text of ``trained_role``.
     A null role or text is written as empty. Texts of any length are written whole.
     """
+    return format_paths(best_paths(messages, paths_per_tree), trained_role)
+
+
+def format_turns(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """``format_conversations`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    The links of a chain do not depend on what is said, so paths are found without the texts.
+    """
+    paths = ranked_paths(as_reply_chains(turns.withColumn("text", F.lit(""))))
+    return format_paths(with_messages(paths, as_reply_chains(turns)), trained_role)
+
+
+def format_paths(steps: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Write each path of a result of ``best_paths`` as one row of ``format_conversations``."""
     path = ("conv_id", "branch")
     head = F.concat(F.lit(TURN_START), F.url_encode(text_or_empty("role")), F.lit("\n"))
     so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
@@ -32,8 +49,7 @@ def format_conversations(
     masked = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
     turns = F.sort_array(F.collect_list(F.struct("position", "turn")))
     return (
-        best_paths(messages, paths_per_tree)
-        .withColumns({"head": head, "body": _escaped(text_or_empty())})
+        steps.withColumns({"head": head, "body": _escaped(text_or_empty())})
         .withColumn("end", F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far))
         .withColumn("turn", F.concat("head", "body", F.lit(TURN_END)))
         .withColumn("masked", F.when(F.col("role") == trained_role, masked))
@@ -57,10 +73,18 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_masked(formatted: Column, loss_mask: Column) -> Column:
-    """The original texts that lie under a loss mask."""
-    return F.transform(
-        loss_mask, lambda span: _unescaped(F.substr(formatted, span.start + 1, span.length))
-    )
+    """The original texts that lie under a loss mask.
+
+    Each cut from UTF-8 would walk the conversation from its start, so it is made UTF-32 once.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        part = F.substr(wide, _UTF32_WIDTH * span.start + 1, _UTF32_WIDTH * span.length)
+        # The decoder swallows one leading byte order mark, which must not be the text's own.
+        return _unescaped(F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32"))
+
+    encoded = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(encoded, lambda wide: F.transform(loss_mask, lambda at: cut(wide, at)))[0]
 
 
 def _escaped(text: Column) -> Column:

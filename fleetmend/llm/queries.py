@@ -19,7 +19,6 @@ from fleetmend.llm import (
     substrings,
 )
 from fleetmend.llm.frames import text_or_empty
-from fleetmend.llm.reply_trees import as_reply_chains
 from fleetmend.llm.tokens import read_vocabulary
 from fleetmend.sources.scratch import output_folder
 
@@ -96,7 +95,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
     trained = F.array_join(chat.read_masked(formatted, F.col("loss_mask")), "")
     return (
-        chat.format_conversations(as_reply_chains(turns))
+        chat.format_turns(turns)
         .withColumns({"written": written, "trained": trained})
         .select(
             "conv_id",

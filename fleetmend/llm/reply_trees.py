@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetmend.sources.scratch import materialize
 
+_MAX_LARGE_TREES = 1000
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into messages for ``best_paths``.
@@ -31,13 +33,17 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     and are on no path. Of rows with the same ids, the one with the highest score counts. Null ids
     are otherwise values like any other.
     """
+    return with_messages(ranked_paths(messages, paths_per_tree), messages)
+
+
+def ranked_paths(links: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
+    """The rows of ``best_paths`` without ``role`` and ``text``, from ids and scores alone."""
     parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
-    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
     nodes = (
-        messages.groupBy("conv_id", "message_id")
-        .agg(F.max(F.struct(score.alias("score"), "parent_id", "role", "text")).alias("one"))
+        links.groupBy("conv_id", "message_id")
+        .agg(F.max(F.struct(_score(), "parent_id")).alias("one"))
         .select("conv_id", "message_id", "one.*")
-        .select(_node("message_id").alias("node"), parent.alias("above"), "score", "role", "text")
+        .select(_node("message_id").alias("node"), parent.alias("above"), "score")
     )
     levels = _doubling_levels(nodes.select("node", "above", F.lit(1).alias("length"), "score"))
     leaves = levels[-1].where("above IS NULL").join(
@@ -54,11 +60,44 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
         paths = paths.where(F.col("branch") <= paths_per_tree)
     for jumps in reversed(levels[:-1]):
         paths = _with_ancestors(paths, jumps)
-    return paths.join(nodes, "node").select(
-        "conv_id", "branch", "path_score", "position", "node.message_id", "role", "text"
+    return materialize(paths.withColumn("message_id", F.col("node.message_id")).drop("node"))
+
+
+def with_messages(paths: DataFrame, messages: DataFrame, large_tree: int = 10_000) -> DataFrame:
+    """Add ``role`` and ``text`` to each step of ``ranked_paths``.
+
+    Texts are shuffled once, by ``conv_id``, so each path can be formatted where it lands. Trees
+    of more than ``large_tree`` messages would overload a task that way. The thousand largest of
+    them first lose the messages that are on no path, in a join that spreads them by message.
+    """
+    message = F.struct(_score(), "parent_id", "role", "text").alias("message")
+    needed = _thinned(messages.select("conv_id", "message_id", message), paths, large_tree)
+    chosen = F.max("message").over(Window.partitionBy("conv_id", "message_id"))
+    return (
+        paths.repartition("conv_id")
+        .unionByName(needed.repartition("conv_id"), allowMissingColumns=True)
+        .withColumn("message", chosen)
+        .where("branch IS NOT NULL")
+        .select(*paths.columns, "message.role", "message.text")
     )
 
 
+def _thinned(messages: DataFrame, paths: DataFrame, large_tree: int) -> DataFrame:
+    tree = F.xxhash64("conv_id")
+    sizes = messages.groupBy(tree.alias("tree")).count().where(F.col("count") > large_tree)
+    large = [row.tree for row in sizes.orderBy(F.desc("count")).take(_MAX_LARGE_TREES)]
+    if not large:
+        return messages
+    steps = paths.where(tree.isin(large)).select(_node("message_id").alias("step")).distinct()
+    on_path = _node("message_id") == F.col("step")
+    thinned = messages.where(tree.isin(large)).join(steps, on_path, "left_semi")
+    return messages.where(~tree.isin(large)).union(thinned)
+
+
+def _score() -> Column:
+    return F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
+
+
 def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("message_id"))
 

@@ -5,7 +5,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from fleetmend.llm import chat
-from fleetmend.llm.reply_trees import as_reply_chains, best_paths
+from fleetmend.llm.reply_trees import as_reply_chains, best_paths, ranked_paths, with_messages
 from tests.support import assert_same_rows, plan_of, table_of
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -49,6 +49,27 @@ def test_orphans_are_roots_and_cycles_lead_nowhere(spark):
     )
 
 
+def test_large_trees_give_the_same_messages_when_they_are_thinned_first(spark):
+    rows = [(tree, no, no // 3 if no else None, no % 7) for tree in (1, None) for no in range(30)]
+    trees = messages(spark, [*rows, *rows[:9], (2, 1, None, 0), (2, None, 1, 0)])
+    paths = ranked_paths(trees, paths_per_tree=2)
+    expected = [(*step, "user", f"text {step.message_id}") for step in paths.collect()]
+    for large_tree in (1, 10, 100):
+        assert_same_rows(with_messages(paths, trees, large_tree).collect(), expected)
+
+
+def test_turns_are_formatted_like_their_chains_and_keep_a_byte_order_mark(spark):
+    texts = ["\ufeffa\U0001f600", None, "\ufffe", "b", "b"]
+    rows = [(conv, no // 2, "assistant", one) for conv in (1, None) for no, one in enumerate(texts)]
+    turns = table_of(spark, TURN, rows)
+    formatted = chat.format_turns(turns)
+    masked = chat.read_masked(F.col("formatted"), F.col("loss_mask"))
+    chains = chat.format_conversations(as_reply_chains(turns)).collect()
+    assert {row[0]: row[1:] for row in formatted["conv_id", "formatted", masked].collect()} == {
+        row.conv_id: (row.formatted, [texts[0], "", "b", "\ufffe", "b"]) for row in chains
+    }
+
+
 def test_the_template_marks_turns_and_masks_the_assistant(spark):
     turns = table_of(spark, TURN, [(1, 0, "user", "\U0001f600?"), (1, 1, "assistant", "<|x")])
     formatted = chat.format_conversations(as_reply_chains(turns))
