@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmend.llm.frames import checkpointed, document_key, once, text_or_empty, unwrapped, wrapped
+from fleetmend.llm.frames import document_key, once, sieved, text_or_empty, unwrapped, wrapped
 from fleetmend.llm.spans import covered, merged_spans
 from fleetmend.sources.scratch import materialize
 
@@ -30,6 +30,8 @@ def find_contamination(
     Every row comes back with ``n_words``, ``n_hit``, ``hits`` (spans of word positions), ``items``
     (the sorted ids that occur) and ``contaminated``: one in ``words_per_hit`` words is hit.
     An item with a null id marks words but is not listed, and a repeated id is listed once.
+    A null or empty text has no words and is clean, as is every text if the benchmark is empty.
+    Repeated rows each come back, and a column that has the name of a result is replaced by it.
     """
     hits = F.coalesce("spans", F.array())
     rows = _with_hits(docs, benchmark, window).withColumn("n_words", once(_count_words()))
@@ -55,7 +57,7 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> DataF
     """Spans (``key``, ``start``, ``end``, ``item_id``) that together cover every occurring window.
 
     Both sides are winnowed, so any shared window has a fingerprint in common. Only documents with
-    such a seed are read again, and each seed is extended both ways by comparing the words.
+    such a seed are shuffled, and each seed is extended both ways by comparing the words.
     Items shorter than ``window`` are winnowed with a smaller guarantee, a power of two.
     """
     if window < 1:
@@ -79,14 +81,15 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> DataF
 
     texts = docs.select(document_key().alias("key"), "text")
     words = texts.select("key", _words("text"))
-    seeds = (
+    seeds = materialize(
         _union([winnowed(words, span).select("key", "at", "fingerprint") for span in guarantees])
         .join(known, "fingerprint", "left_semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("at", "fingerprint")).alias("seeds"))
     )
+    seeded, _ = sieved(texts, seeds)
     return (
-        texts.join(seeds, "key")
+        seeded.join(seeds, "key")
         .select("key", "seeds", _words("text"))
         .select("key", "words", F.inline("seeds"))
         .select("key", "at", "fingerprint", _surroundings(window).alias("in_doc"))
@@ -136,8 +139,9 @@ def _sliding(rows: DataFrame, array: str, length: int, combine: Callable, name:
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     items = F.sort_array(F.collect_set("item_id")).alias("items")
-    hits = checkpointed(merged_spans(shared_passages(docs, benchmark, window), items))
-    return wrapped(docs, key=document_key()).join(hits, "key", "left")
+    hits = materialize(merged_spans(shared_passages(docs, benchmark, window), items))
+    suspects, clean = sieved(wrapped(docs, key=document_key()), hits)
+    return suspects.join(hits, "key", "left").unionByName(clean, allowMissingColumns=True)
 
 
 def _is_contaminated(n_words: Column, words_per_hit: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetmend.sources.scratch import scratch_folder
 
 _LAST_ID = 2**63 - 1
+_SIEVE_SLOTS = 2**22
 
 
 def document_key() -> Column:
@@ -49,6 +50,20 @@ def groups_needed(rows: DataFrame, weight: Column, per_group: int) -> int:
     return max(1, math.ceil(total / per_group))
 
 
+def sieved(
+    rows: DataFrame, wanted: DataFrame, slots: int = _SIEVE_SLOTS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose ``key`` may be in ``wanted`` and the others.
+
+    Keys are hashed into ``slots``, and only the slots that are taken are broadcast. The more are
+    taken, the more rows land in the first part needlessly; none lands in the second wrongly.
+    """
+    slot = F.pmod(F.xxhash64("key"), F.lit(slots))
+    taken = F.broadcast(wanted.select(slot.alias("taken")).distinct())
+    is_taken = slot == F.col("taken")
+    return rows.join(taken, is_taken, "left_semi"), rows.join(taken, is_taken, "left_anti")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Save a small result of large shuffles in the shared folder, and free those shuffles' disk."""
     context = rows.sparkSession.sparkContext
