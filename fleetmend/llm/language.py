@@ -32,9 +32,9 @@ _MIN_SCRIPT_SHARE = 0.02
 _WRONG_SCRIPT_PER_LETTER = -10.0
 _BYTES_AT_ONCE = 2**18
 
-# A span looks foreign once its letter triples surprise a language by so many nats more than that
-# language's own do, per letter and in all. The allowance in all protects short texts.
-_FOREIGN_PER_LETTER, _FOREIGN_IN_ALL = 4.0, 100.0
+# A language's profile is its commonest letter triples. A span looks foreign if it has under this
+# fraction of the usual number of them. A text may fall a few short, which protects short ones.
+_PROFILE_SIZE, _MIN_PROFILE_FRACTION, _ALLOWED_SHORTFALL = 2048, 0.3, 10
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 _VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
@@ -42,12 +42,12 @@ _VERDICT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans",
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Naive Bayes over the spelling of words, half a megabyte per language."""
+    """Naive Bayes over the spelling of words, under a megabyte per language."""
 
     languages: tuple[str, ...]  # the one with the most training text first
     writes: np.ndarray  # [language, script]: whether the language is written in the script
     log_chances: np.ndarray  # [language, feature]
-    entropies: np.ndarray  # [language]: the mean surprise of its own letter triples, in nats
+    shortfalls: np.ndarray  # [language, triple]: what it adds to the case for a foreign text
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -73,13 +73,12 @@ class LanguageModel:
         features = counts[order, :_FEATURES].reshape(-1, _KINDS, _BUCKETS)
         scripts = counts[order, _FEATURES:]
         shares = features / features.sum(axis=2, keepdims=True)
-        log_chances = np.log(shares + _UNSEEN_SHARE / _BUCKETS)
         return cls(
             tuple(languages[row] for row in order),
             scripts >= _MIN_SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True),
             # The kinds describe the same letters, so together they count as one observation.
-            log_chances.reshape(-1, _FEATURES) / _KINDS,
-            -(shares * log_chances)[:, _TRIPLES].sum(axis=1),
+            np.log(shares + _UNSEEN_SHARE / _BUCKETS).reshape(-1, _FEATURES) / _KINDS,
+            _profile_shortfalls(shares[:, _TRIPLES]),
         )
 
     def label(self, texts: Sequence[str], switch_penalty: float) -> Iterator[tuple]:
@@ -98,26 +97,24 @@ class LanguageModel:
                 yield self._verdict(*evidence, *places, switch_penalty)
 
     def _word_scores(self, words: Words, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two tables ``[language, word]``, in nats.
+        """Two tables ``[language, word]``.
 
-        One has log-likelihoods relative to the word's best language. The other has the evidence
-        that the word belongs to some language that was not learnt rather than to this one.
+        One has log-likelihoods relative to the word's best language. The other tells by how many
+        triples of the language's profile the word falls short.
         """
-        scores, surprise = np.zeros((2, *possible.shape), np.float32)
+        scores, foreign = np.zeros((2, *possible.shape), np.float32)
         for part, of_letters, of_words in _features(words):
             first_letters = offsets_of(words.lengths[part])[:-1]
             for language in np.flatnonzero(possible[:, part].any(axis=1)):
                 weights = self.log_chances[language]
-                by_kind = weights.take(of_letters)
-                spelling = np.add.reduceat(by_kind.sum(axis=0), first_letters)
+                spelling = np.add.reduceat(weights.take(of_letters).sum(axis=0), first_letters)
                 scores[language, part] = spelling + weights.take(of_words)
-                triples = np.add.reduceat(by_kind[_TRIPLES], first_letters)
-                surprise[language, part] = -_KINDS * triples
+                lacking = self.shortfalls[language].take(of_letters[_TRIPLES] - _TRIPLES * _BUCKETS)
+                foreign[language, part] = np.add.reduceat(lacking, first_letters)
         best = scores.max(axis=0, where=possible, initial=-np.inf)
-        allowed = np.outer(self.entropies + _FOREIGN_PER_LETTER, words.lengths)
         return (
             np.where(possible, scores - best, _WRONG_SCRIPT_PER_LETTER * words.lengths),
-            np.where(possible, surprise - allowed, 0),
+            np.where(possible, foreign, 0),
         )
 
     def _verdict(
@@ -139,9 +136,10 @@ class LanguageModel:
             odds = np.exp(totals - totals.max())
             readable = lengths[first:end].sum(where=possible[language, first:end])
             won = readable * odds[candidate] / odds.sum()
-            against = foreign[language, first:end].sum() - _FOREIGN_IN_ALL * readable / n_letters
+            allowed = _ALLOWED_SHORTFALL * readable / n_letters
+            against = foreign[language, first:end].sum() - allowed
             letters[language] += won
-            familiar[language] += won * np.exp(-np.logaddexp(0, against))
+            familiar[language] += won * np.exp(-max(0, against))
             last = starts[end - 1] + lengths[end - 1]
             spans.append((starts[first], last, self.languages[language]))
         main = letters.argmax()
@@ -195,6 +193,19 @@ def _with_verdicts(docs: DataFrame, model: LanguageModel, switch_penalty: float)
     return wrapped(docs, verdict=once(verdicts(text_or_empty())))
 
 
+def _profile_shortfalls(shares: np.ndarray) -> np.ndarray:
+    """The share of a text's triples that must be in the profile, less 1 for those that are.
+
+    Profiles go by rank, which a flood of copies hardly changes. One that is not full, for want of
+    training text, covers less of any new text, and so less is asked.
+    """
+    last = np.sort(shares, axis=1)[:, -_PROFILE_SIZE, None]
+    in_profile = (shares >= last) & (shares > 0)
+    usual = shares.sum(axis=1, where=in_profile, keepdims=True)
+    filled = np.minimum(1, in_profile.sum(axis=1, keepdims=True) / _PROFILE_SIZE)
+    return (_MIN_PROFILE_FRACTION * usual * np.sqrt(filled) - in_profile).astype(np.float32)
+
+
 def _features(words: Words) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For some words at a time: three features of each letter and its neighbours, one per word."""
 

@@ -89,6 +89,14 @@ def test_noise_in_a_known_script_is_rejected_but_text_that_quotes_some_is_kept(s
     assert sorted(row.doc_id for row in kept) == [2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("flood", [[], ["again and " * 50_000], 2000 * ["One line, often copied."]])
+def test_scarce_or_repetitive_training_text_makes_no_prose_look_foreign(spark, flood):
+    taught = "The ferry leaves the harbour in the morning and is back before it gets dark."
+    untaught = "Most of the passengers work on the island, and some of them bring their dogs. " * 20
+    model = LanguageModel.fit(table_of(spark, LABELLED, [("en", one) for one in (taught, *flood)]))
+    assert all(score > 0.9 for _, score, _ in verdicts(spark, model, [taught, untaught]))
+
+
 def test_without_rows_nothing_is_learnt_or_labelled(spark, model):
     ignorant = LanguageModel.fit(table_of(spark, LABELLED, []))
     assert verdicts(spark, ignorant, ["words"]) == [("und", 0, [])]
