@@ -45,6 +45,8 @@ def dedup_lines(
 
     Every row comes back, with ``text`` cut down and ``n_lines_removed`` added. Blank lines always
     stay, and a null text stays null. A line shorter than a shingle matches only its exact copies.
+    Null ids come last. Rows of the same id and text count as one document and get the same result.
+    Other columns pass through whatever their names, and an empty table stays empty.
     """
     return unwrapped(
         _rewritten(docs, threshold, hasher), text=F.col("text"), n_lines_removed=F.col("n_removed")
@@ -222,8 +224,7 @@ def _remaining_tiles(others: DataFrame, texts: DataFrame, components: DataFrame)
     )
     outsiders = bucket_chunks(unsettled.where("outside"), _LINES_PER_CHUNK)
     everyone = bucket_chunks(unsettled, _LINES_PER_CHUNK)
-    spread = tiles(outsiders, everyone).repartition("bucket", "left_chunk", "right_chunk")
-    return _side_by_side(spread)
+    return _side_by_side(tiles(outsiders, everyone))
 
 
 def _side_by_side(tiled: DataFrame) -> DataFrame:

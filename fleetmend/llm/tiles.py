@@ -18,9 +18,13 @@ def bucket_chunks(members: DataFrame, chunk_size: int, min_members: int = 1) ->
 
 
 def tiles(left_chunks: DataFrame, right_chunks: DataFrame) -> DataFrame:
-    """One row for each ``left`` and ``right`` chunk of a bucket, for a task to compare."""
+    """One row for each ``left`` and ``right`` chunk of a bucket, for a task to compare.
+
+    The tiles of one bucket are dealt over all tasks.
+    """
 
     def side(chunks: DataFrame, name: str) -> DataFrame:
         return chunks.withColumnsRenamed({"chunk": f"{name}_chunk", "members": name})
 
-    return side(left_chunks, "left").join(side(right_chunks, "right"), "bucket")
+    paired = side(left_chunks, "left").join(side(right_chunks, "right"), "bucket")
+    return paired.repartition("bucket", "left_chunk", "right_chunk")

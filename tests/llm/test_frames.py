@@ -1,8 +1,12 @@
 """The helpers that the operators share."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmend.llm.frames import sieved
+from fleetmend.llm.tiles import bucket_chunks, tiles
 
 
 @pytest.mark.parametrize(("slots", "most_suspects"), [(1, 200), (64, 60), (2**22, 10)])
@@ -11,3 +15,15 @@ def test_the_sieve_loses_no_row_and_lets_no_wanted_one_pass(spark, slots, most_s
     suspects, others = ([row.key for row in part.collect()] for part in sieved(rows, wanted, slots))
     assert sorted(suspects + others) == list(range(200))
     assert set(range(0, 200, 20)) <= set(suspects) and len(suspects) <= most_suspects
+
+
+def test_the_tiles_of_one_bucket_cover_all_pairs_and_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chunks = bucket_chunks(session.range(200).selectExpr("id % 1 AS bucket", "id AS member"), 10)
+    found = tiles(chunks, chunks).select(F.spark_partition_id(), F.size("left") * F.size("right"))
+    pairs = Counter()
+    for task, size in found.collect():
+        pairs[task] += size
+    assert pairs.total() == 200**2 and max(pairs.values()) < pairs.total() / 4
