@@ -2,7 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, extra ones included. An empty
-table passes through all stages.
+table passes through all stages, and texts of any length are read whole. Where one of several
+documents stays, it is the one with the least id, and null ids come last. Rows that repeat both id
+and text share their fate until the SimHash stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,8 @@ from fleetmend.sources.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are in none of them.
 
-    Null texts and those without letters go. A null ``lang`` is no reason to go, and if no
-    document is labelled there is nothing to judge by, so all texts with letters stay.
+    Null texts go, and so do those without letters or spelt like no learnt language. A null ``lang``
+    is no reason to go. If no document is labelled, all texts with letters stay.
     """
     model = language.LanguageModel.fit(docs)
     if not model.languages:
