@@ -7,11 +7,15 @@ from fleetmend.operators.joins import lookup
 
 
 def bucket_chunks(members: DataFrame, chunk_size: int, min_members: int = 1) -> DataFrame:
-    """Hash each ``bucket``'s ``member`` values into arrays ``members`` of about ``chunk_size``."""
+    """Hash each ``bucket``'s ``member`` values into arrays ``members`` of about ``chunk_size``.
+
+    The members are never broadcast. Spark takes exploded rows to be as few as those they were made
+    from, and would otherwise gather tens of millions of them on the driver.
+    """
     sizes = members.groupBy("bucket").count().where(F.col("count") >= min_members)
     chunk = F.pmod(F.xxhash64("member"), F.ceil(F.col("count") / chunk_size))
     return (
-        lookup(members, sizes, ["bucket"])
+        lookup(members.hint("merge"), sizes, ["bucket"])
         .groupBy("bucket", chunk.alias("chunk"))
         .agg(F.collect_list("member").alias("members"))
     )

@@ -1,5 +1,6 @@
 """SimHash groups against fingerprints and distances that are computed bit by bit."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -8,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from fleetmend.llm import simhash
 from tests.llm import corpus
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, plan_of, table_of
 
 
 def signed(bits):
@@ -27,6 +28,11 @@ def plain_fingerprint(text):
     return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
 
 
+def broadcast_rows(collected):
+    counts = re.findall(r"BroadcastQueryStage .*rowCount=([^)]+)", plan_of(collected))
+    return [float(count) for count in counts]
+
+
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     random = Random(1)
     originals = [corpus.prose(random, size) for size in (2, 3, 4, 150, 300, 300)]
@@ -53,6 +59,15 @@ def test_no_close_pair_is_missed_in_buckets_of_many_chunks(spark, monkeypatch, m
     assert corpus.least_reachable(prints, links.collect()) == corpus.least_reachable(prints, close)
 
 
+def test_variants_are_not_broadcast_because_their_fingerprints_are_few(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    prints = session.range(2000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS node")
+    links = simhash.close_fingerprints(prints, 3)
+    assert len(set(links.collect())) == 1000
+    assert max(broadcast_rows(links), default=0) <= 2000
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (corpus.prose(Random(seed), 50) for seed in range(3))
     rows = [(None, one), (4, one), (4, one), (5, one), (4, other)]
