@@ -34,7 +34,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Texts without words, null ones included, have the fingerprint 0 and so form one group.
     """
     prints, firsts = _grouped_fingerprints(docs, shingle_words, max_distance)
-    return lookup(prints, firsts, ["node"]).select(
+    # The fingerprints of copies compress so well that millions would pass for a small table.
+    return lookup(prints.hint("merge"), firsts, ["node"]).select(
         "doc_id", F.col("node").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 

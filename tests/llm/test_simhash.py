@@ -68,6 +68,13 @@ def test_variants_are_not_broadcast_because_their_fingerprints_are_few(spark):
     assert max(broadcast_rows(links), default=0) <= 2000
 
 
+def test_the_fingerprints_of_all_documents_are_not_broadcast(spark):
+    texts = [corpus.prose(Random(seed), 20) for seed in range(5)]
+    groups = simhash.near_duplicates(corpus.documents(spark, enumerate(100 * texts)))
+    assert sorted(row.component_id for row in groups.collect()) == sorted(100 * [*range(5)])
+    assert max(broadcast_rows(groups), default=0) <= len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (corpus.prose(Random(seed), 50) for seed in range(3))
     rows = [(None, one), (4, one), (4, one), (5, one), (4, other)]
