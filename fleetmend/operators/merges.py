@@ -27,6 +27,9 @@ from fleetmend.operators.utilization import HAS_KEY, kpi_versions, newest_record
 from fleetmend.sources.merged_table import MergedTable
 from fleetmend.sources.scratch import materialize
 
+# A task sorts the lines that it writes, and they take many times their stored size in memory.
+LINES_PER_TASK = 1_000_000
+
 _DAY = "aircraftid string, timeid date"
 _TOTALS = "readings bigint, total double, sensorvalue double"
 _KPIS = ", ".join(f"{kpi} double" for kpi in KPIS)
@@ -115,6 +118,7 @@ class CurrentLinesTable(MergedTable):
     A delivery is cut into *pieces* of consecutive line numbers, so that a huge file is no hot key.
     A batch hashes its pieces into *parts* of about ``lines_per_part``, which are the partitions.
     A list of the pieces shows, without reading lines, which few parts a resent file has to rewrite.
+    However large the parts are, a task holds only about ``LINES_PER_TASK`` lines.
     """
 
     def __init__(
@@ -129,17 +133,22 @@ class CurrentLinesTable(MergedTable):
         schema = f"file_id bigint, landed_at timestamp_ntz, {place}, batch_no int"
         self._pieces = MergedTable(spark, f"{path}/pieces", schema, F.col("batch_no"))
         self._lines_per_part = lines_per_part
-        self._lines_per_piece = lines_per_piece
+        self._piece = F.floor(F.col("line_no") / lines_per_piece)
+
+    def spread(self, lines: DataFrame, count: int) -> DataFrame:
+        """Deal about ``count`` lines by piece to tasks that are small enough to sort them."""
+        return lines.repartition(self._tasks(count), "file_id", "landed_at", self._piece)
 
     def merge(self, batch: str | int, lines: DataFrame) -> None:
         """Add whole deliveries. One that is not later than the stored one is ignored."""
         if self.has_batch(batch):
             return
-        batch_no, parts = len(self.batches), max(1, math.ceil(lines.count() / self._lines_per_part))
-        # This is the hash by which the shuffle below deals, so each of its tasks writes one part.
+        batch_no, count = len(self.batches), lines.count()
+        parts = max(1, math.ceil(count / self._lines_per_part))
+        tasks = parts * self._tasks(count / parts)
+        # This is the hash by which the shuffle below deals, so each task writes into one part.
         part = F.concat(F.lit(f"{batch_no}_"), F.pmod(F.hash(*_PIECE), F.lit(parts)))
-        piece = F.floor(F.col("line_no") / self._lines_per_piece)
-        lines = lines.withColumn("piece", piece).withColumn("part", part)
+        lines = lines.withColumn("piece", self._piece).withColumn("part", part)
         # Listed under a new name each time, so that the list of a stopped attempt is replaced.
         pieces = lines.select(*_PIECE).distinct().withColumn("part", part)
         pieces = pieces.withColumn("batch_no", F.lit(batch_no))
@@ -149,9 +158,18 @@ class CurrentLinesTable(MergedTable):
         is_new = F.col("batch_no") == batch_no
         replaced, ignored = outdated.where(~is_new), outdated.where(is_new)
         touched = self.partitions_of(replaced) if batch_no else set()
-        new = lines.repartition(parts, *_PIECE).join(ignored, _PIECE, "left_anti").distinct()
-        others = self.read(touched).join(replaced, _PIECE, "left_anti")
-        self.replace(batch, others.unionByName(new), touched)
+        new = lines.repartition(tasks, *_PIECE).join(ignored, _PIECE, "left_anti").distinct()
+        self.replace(batch, self._staying(touched, replaced).unionByName(new), touched)
+
+    @staticmethod
+    def _tasks(lines: float) -> int:
+        return max(1, math.ceil(lines / LINES_PER_TASK))
+
+    def _staying(self, parts: Collection[str], replaced: DataFrame) -> DataFrame:
+        """The lines of these parts that are not replaced, in ranges so that files stay few."""
+        stored = self.read(parts)
+        staying = stored.join(replaced, _PIECE, "left_anti")
+        return staying.repartitionByRange(self._tasks(stored.count()), "part", "file_id", "piece")
 
     def _outdated_pieces(self, batch_no: int) -> DataFrame:
         """The pieces, new or stored, that lose to another delivery of one of this batch's files."""

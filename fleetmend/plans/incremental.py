@@ -67,7 +67,7 @@ def merge_resent_files(spark: SparkSession, data: Data, out: str | None = None)
     offered = fleet.sensor_lines("file_id", "line_no", "landed_at")
     batches, lines = _Feed(fleet, "sensor_readings", offered, path).new_months(table.batches)
     typed = typed_readings(lines).drop("date_text", "value_text")
-    for batch, readings in _by_month(batches, typed):
+    for batch, readings in _by_month(batches, table.spread(typed, lines.count())):
         table.merge(batch, readings.drop("month"))
     return table.read().select("file_id", "line_no", *AIRCRAFT_DAY, "reading")
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from fleetmend.plans import incremental
 from fleetmend.plans.fleet import Fleet
 from fleetmend.sources.merged_table import KEPT_BATCHES, outdated_below
 from fleetmend.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS
+from fleetmend.sources.scratch import materialize
 from tests.small_fleet import at
 from tests.support import assert_as_defined, assert_same_rows, settings, table_of
 
@@ -112,6 +114,34 @@ def test_a_huge_file_is_spread_and_a_resent_one_rewrites_little(spark, tmp_path)
     assert len(table.changed) == 2 and table.read().count() == 1597
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_no_task_holds_a_whole_month_or_part(spark, tmp_path, monkeypatch, broadcast_up_to):
+    monkeypatch.setattr(merges, "LINES_PER_TASK", 100, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    staged = []
+
+    def noted(rows, partition_by):
+        staged.append(materialize(rows, partition_by))
+        return staged[-1]
+
+    monkeypatch.setattr(incremental, "materialize", noted)
+    readings = session.range(1002, numPartitions=1).selectExpr(
+        "id DIV 5 % 200 AS file_id",
+        "int(id % 5) AS line_no",
+        "'XA-AAA' AS aircraftid",
+        f"'{JANUARY}' AS date_text",
+        "string(id) AS value_text",
+        f"to_timestamp_ntz(if(id < 1000, '{JANUARY}', '{MARCH}')) AS landed_at",
+    )
+    result = incremental.merge_resent_files(session, {"sensor_readings": readings}, tmp_path)
+    assert sorted(row.reading for row in result.collect()) == list(range(5, 1002))
+    stored = tmp_path.glob("current_lines/[0-9]*/*/*.parquet")
+    for files in (stored, staged[0].inputFiles()):
+        assert max(pq.read_metadata(file).num_rows for file in files) <= 200
+
+
 def test_only_a_later_delivery_replaces_a_file(spark, tmp_path, monkeypatch):
     table = merges.CurrentLinesTable(spark, tmp_path)
 
